@@ -1,0 +1,164 @@
+"""Finding sets that overlap, exactly, without pairing up everything that shares a popular token.
+
+The input, ``members``, has one distinct row per (owner, token): a product and its buyers, say, or a
+user and their products. It is read several times and should be materialized.
+
+The method is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Order all tokens from rare
+to popular. If two sets share at least t tokens, the rarest of those is not among the t - 1 most
+popular tokens of either set. So those tokens, the set's *tail*, need not produce candidates; they
+are only looked up afterwards. A token that most sets hold is in their tails and pairs nobody.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketgraph.operators.running import sum_after, sum_before, with_running
+from marketgraph.operators.skew import skew_join, top_per_group, with_group_size
+from marketgraph.session import shuffle_partitions
+from marketgraph.storage.scratch import materialize
+
+# The members of a group are paired in tiles of about this many by this many.
+TILE_ROWS = 2_000
+
+
+def candidate_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """The pairs (a, b), with a before b, of the ``member`` values left in each ``group``.
+
+    Callers first thin the groups down to the members that can still be part of a result. A group
+    that stays large is cut into tiles, which are spread over the tasks.
+    """
+    sized = with_group_size(rows.select(group, member), group, "size")
+    sized = materialize(sized.where(F.col("size") > 1))
+    n_strips = F.ceil(F.col("size") / TILE_ROWS)
+    tile = [group, "strip_a", "strip_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return sized.select(
+            group,
+            F.col(member).alias(own),
+            F.pmod(F.xxhash64(member), n_strips).alias(f"strip_{own}"),
+            F.explode(F.sequence(F.lit(0), n_strips - 1)).alias(f"strip_{other}"),
+        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), tile)
+    return pairs.where(F.col("a") < F.col("b")).select(group, "a", "b")
+
+
+def jaccard() -> Column:
+    """The size of two sets' intersection over that of their union."""
+    return F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
+
+
+def pairs_sharing(members: DataFrame, at_least: int) -> DataFrame:
+    """All pairs of owners that share ``at_least`` tokens, which must be two or more.
+
+    Columns: ``a`` before ``b``, ``n_shared``, and the set sizes ``n_a`` and ``n_b``.
+    """
+    if at_least < 2:
+        raise ValueError("listing every pair that shares a single token is quadratic")
+    ranked = _with_popularity(members)
+    tails = top_per_group(ranked, ["owner"], [F.desc("popularity")], at_least - 1)
+    marked = ranked.join(tails.drop("popularity"), ["owner", "token"], "left")
+    return _pairs(marked.withColumn("in_tail", F.col("position").isNotNull()), F.lit(at_least))
+
+
+def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
+    """All pairs of sets of ``min_size`` or more whose :func:`jaccard` reaches ``min_jaccard``.
+
+    The columns are those of :func:`pairs_sharing`.
+    """
+    threshold = Fraction(min_jaccard).limit_denominator(1_000)
+
+    def share_of(count: Column, share: Fraction) -> Column:
+        return F.ceil(count * share.numerator / share.denominator)
+
+    placed = with_running(
+        _with_popularity(members),
+        ["owner"],
+        ["popularity"],
+        n_rarer=sum_before(F.lit(1)),
+        n_commoner=sum_after(F.lit(1)),
+    )
+    from_end = F.zeroifnull("n_commoner") + 1
+    size = F.zeroifnull("n_rarer") + from_end
+    # A set has at least the threshold's share of its tokens in common with any match.
+    marked = placed.withColumn("in_tail", from_end < share_of(size, threshold))
+    needed = share_of(F.col("n_a") + F.col("n_b"), threshold / (1 + threshold))
+    return _pairs(marked.where(size >= min_size), needed)
+
+
+def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame:
+    """For each owner ``a``, its ``limit`` best partners ``b`` among all that share a token with it.
+
+    Partners rank by :func:`jaccard` or else by ``n_shared``, then by id, and get a ``position``.
+
+    Partners with two or more common tokens come from :func:`pairs_sharing`. Those with one are the
+    bulk, but how they rank among themselves depends only on their own size and id. A partner that
+    is not among a token's first ``limit`` + 1 owners in that order is therefore beaten by ``limit``
+    others, and leaving it out changes nothing.
+    """
+    strong = materialize(pairs_sharing(members, 2))
+    mirrored = strong.toDF("b", "a", "n_shared", "n_b", "n_a")
+
+    sized = with_group_size(members, "owner", "size").select("token", "owner", "size")
+    own_merit = ["size", "owner"] if by_jaccard else ["owner"]
+    front = top_per_group(sized, ["token"], own_merit, limit + 1).drop("position")
+    weak = (
+        skew_join(sized.toDF("token", "a", "n_a"), front.toDF("token", "b", "n_b"), "token")
+        .where(F.col("a") != F.col("b"))
+        .select("a", "b", F.lit(1).alias("n_shared"), "n_a", "n_b")
+    )
+
+    partners = (
+        strong.unionByName(mirrored)
+        .unionByName(weak)
+        .groupBy("a", "b", "n_a", "n_b")
+        .agg(F.max("n_shared").alias("n_shared"))
+    )
+    merit = jaccard() if by_jaccard else F.col("n_shared")
+    return top_per_group(partners, ["a"], [merit.desc(), "b"], limit)
+
+
+def _with_popularity(members: DataFrame) -> DataFrame:
+    popularity = F.struct("n_owners", "token").alias("popularity")
+    return with_group_size(members, "token", "n_owners").select("owner", "token", popularity)
+
+
+def _pairs(marked: DataFrame, needed: Column) -> DataFrame:
+    """The pairs with ``needed`` common tokens, from members whose tails are marked.
+
+    Of two sets, take the one whose head ends on the rarer token. Up to there every common token is
+    in both heads and has been counted by the pairing; the rest can only be in that set's tail.
+    """
+    marked = materialize(marked.select("owner", "token", "popularity", "in_tail"))
+    in_head = ~F.col("in_tail")
+    shapes = marked.groupBy("owner").agg(
+        F.struct(
+            F.max(F.when(in_head, F.col("popularity"))).alias("head_end"),
+            F.count_if("in_tail").alias("n_tail"),
+            F.count("*").alias("size"),
+            "owner",
+        )
+    )
+    matches = candidate_pairs(marked.where(in_head), "token", "owner").groupBy("a", "b").count()
+    for end in ("a", "b"):
+        matches = skew_join(matches, shapes.toDF(end, f"shape_{end}"), end)
+
+    shorter, longer = F.least("shape_a", "shape_b"), F.greatest("shape_a", "shape_b")
+    pair = ["a", "b", "n_a", "n_b", "count"]
+    hopeful = (
+        matches.withColumns({"n_a": F.col("shape_a.size"), "n_b": F.col("shape_b.size")})
+        .where(F.col("count") + shorter["n_tail"] >= needed)
+        .select(*pair, shorter["owner"].alias("prober"), longer["owner"].alias("owner"))
+    )
+    tails = marked.where("in_tail").select(F.col("owner").alias("prober"), "token")
+    held = marked.select("owner", "token", F.lit(True).alias("held"))
+    return (
+        skew_join(skew_join(hopeful, tails, "prober", "left"), held, ["owner", "token"], "left")
+        .groupBy(*pair)
+        .agg((F.col("count") + F.count("held")).alias("n_shared"))
+        .where(F.col("n_shared") >= needed)
+        .select("a", "b", "n_shared", "n_a", "n_b")
+    )

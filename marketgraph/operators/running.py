@@ -1,0 +1,124 @@
+"""Running aggregates over ordered rows, without ever sorting a large group in one task.
+
+A window function sends each of its groups to a single task. That fails when the group is the whole
+table, or one account behind a third of the events. Here such input is cut into ranges of about
+equal size; each range is handled alone and then corrected by the totals of the ranges around it.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketgraph.session import shuffle_partitions
+from marketgraph.storage.scratch import materialize
+
+# A group of up to this many rows is not worth splitting, whatever its share of the input.
+SMALL_GROUP_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate over the rows strictly before or after a row; null where there are none."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+    after: bool = False
+
+    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of ``value`` as a window function."""
+        # Frames that reach forward take quadratic time in Spark, so the order is turned instead.
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.after else F.asc, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _add(a: Column, b: Column) -> Column:
+    return F.coalesce(a + b, a, b)
+
+
+def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows."""
+    return Running(value, F.sum, _add)
+
+
+def sum_after(value: Column | str) -> Running:
+    """The sum over the later rows."""
+    return Running(value, F.sum, _add, after=True)
+
+
+def max_before(value: Column | str) -> Running:
+    """The greatest earlier value. Of a struct led by the order columns, that is the previous row."""
+    return Running(value, F.max, F.greatest)
+
+
+def min_before(value: Column | str) -> Running:
+    """The least earlier value."""
+    return Running(value, F.min, F.least)
+
+
+def min_after(value: Column | str) -> Running:
+    """The least later value. Of a struct led by the order columns, that is the next row."""
+    return Running(value, F.min, F.least, after=True)
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Add running aggregates within each group of ``keys``, which may be empty.
+
+    ``order`` must tell a group's rows apart. The input is read more than once, first to measure its
+    largest group, so it should be a plain scan or a materialized table.
+    """
+    if _has_hot_group(rows, keys):
+        return _running_by_range(rows, keys, order, columns)
+    return rows.withColumns({name: r.over(r.value, keys, order) for name, r in columns.items()})
+
+
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, as a 64-bit integer."""
+    counted = with_running(rows, keys, order, **{name: sum_before(F.lit(1))})
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+
+def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group is larger than one task's even share of the rows."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
+    if not total:
+        return False
+    return largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(rows.sparkSession))
+
+
+def _running_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    # Range bounds come from a sample, so the ranges are fixed by writing them down.
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+
+    totals = ranges.groupBy("_range", *keys).agg(
+        *(r.aggregate(r.value).alias(name) for name, r in columns.items())
+    )
+    carried = F.struct(*(r.over(name, keys, ["_range"]).alias(name) for name, r in columns.items()))
+    piece = F.struct("_range", *keys).alias("_piece")
+    n_pieces = F.count("*").over(Window.partitionBy(*keys))
+    # Only a range's first and last group can go on elsewhere: at most two rows per range.
+    carries = (
+        totals.select(piece, carried.alias("_carried"), n_pieces.alias("_n_pieces"))
+        .where(F.col("_n_pieces") > 1)
+        .drop("_n_pieces")
+    )
+
+    local = {name: r.over(r.value, ["_range", *keys], order) for name, r in columns.items()}
+    merged = {name: r.merge(F.col(name), F.col("_carried")[name]) for name, r in columns.items()}
+    return (
+        ranges.withColumns(local)
+        .select("*", piece)
+        .join(F.broadcast(carries), "_piece", "left")
+        .withColumns(merged)
+        .drop("_piece", "_carried", "_range")
+    )

@@ -1,0 +1,46 @@
+"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which Spark can split the hot keys of ``left`` over many tasks.
+
+    Adaptive execution broadcasts ``right`` if it measures it as small, and otherwise cuts oversized
+    partitions into pieces. It cuts only when both sides come straight from a shuffle and no later
+    step builds on the join's partitioning, which rules out the most common case: joining rows to an
+    aggregate by the same key. Adding the keys' hash to the join keys gives the join shuffles of its
+    own, and a cheap leading sort key.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``position`` from 1.
+
+    For limits up to 1,000 Spark trims every group in each task before the shuffle, so a hot group
+    is never gathered whole.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, keys, order, 1).drop("position")
+
+
+def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of rows that share a row's non-null ``key``. Reads ``rows`` twice."""
+    return skew_join(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key)
