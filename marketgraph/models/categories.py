@@ -1,0 +1,13 @@
+"""The list of known categories, for models that have one feature or class per category."""
+
+from pyspark.sql import DataFrame, Row
+
+MAX_CATEGORIES = 500
+
+
+def known_bands(bands: DataFrame) -> list[Row]:
+    """The rows of the price-band table, sorted by category."""
+    rows = bands.orderBy("product_cat").take(MAX_CATEGORIES + 1)
+    if not 0 < len(rows) <= MAX_CATEGORIES:
+        raise ValueError(f"this model needs between 1 and {MAX_CATEGORIES} price bands")
+    return rows
