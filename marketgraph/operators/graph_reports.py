@@ -67,5 +67,6 @@ def user_seller_paths(events: DataFrame) -> DataFrame:
 
 def widest_sellers(events: DataFrame, how_many: int) -> DataFrame:
     """The ``id`` of the sellers who offer the most products; ties go to the least id."""
-    ranges = graph.offers(events).groupBy(F.col("seller_id").alias("id")).count()
-    return ranges.orderBy(F.desc("count"), "id").limit(how_many).select("id")
+    sellers = events.where(present("seller_id")).groupBy(F.col("seller_id").alias("id"))
+    ranges = sellers.agg(F.count_distinct("product_id").alias("n_products"))
+    return ranges.orderBy(F.desc("n_products"), "id").limit(how_many).select("id")
