@@ -1,53 +1,87 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every vertex takes the name of the vertex with the least hash among itself and its
-neighbours, and vertices with the same name fuse. The graph shrinks by a constant factor whatever
-its diameter, so the steps are logarithmic in number and ever cheaper. They consist of aggregations
-and lookups only; no vertex's neighbours are ever gathered in one place.
+In each step, every task joins up the links that it holds and elects the member with the least hash
+as the root of each piece. A vertex that was met under several roots links those roots, and they are
+the graph of the next step. That graph is smaller by a constant factor whatever the diameter, so the
+steps are few and ever cheaper. A hub's links are spread over many tasks like any others.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import both_ways
-from marketgraph.operators.graph import undirected
-from marketgraph.operators.skew import skew_join, with_group_size
+from marketgraph.operators.skew import skew_join
 from marketgraph.storage.scratch import materialize
 
+# A task joins up this many Arrow batches of links at a time, which bounds its memory.
+BATCHES_AT_A_TIME = 200
+
+_Batches = Iterator[pa.RecordBatch]
+
 
 def components(links: DataFrame) -> DataFrame:
-    """For every ``id`` at an end of the links (a, b): ``component_id``, its component's least id."""
+    """For every ``id`` at an end of the links (a, b), loops included: its component.
+
+    ``component_id`` is the component's least id and ``component_size`` its number of vertices.
+    """
     renamings = []
-    links = materialize(links)
-    while True:
-        renaming = materialize(_fused_names(links, seed=len(renamings)))
-        renamings.append(renaming)
-        half = skew_join(links, renaming.toDF("a", "src"), "a")
-        links = materialize(undirected(skew_join(half, renaming.toDF("b", "dst"), "b")))
-        if links.isEmpty():
+    for seed in count():
+        fused = materialize(_fuse(links, seed))
+        renamings.append(fused.where(F.col("root") == F.col("name")).select("id", "name"))
+        left = fused.where(F.col("root") != F.col("name"))
+        if left.isEmpty():
             break
+        links = left.select("root", "name").toDF("a", "b").distinct()
 
     # Composed from the last and smallest renaming back to the first.
     final = renamings.pop()
     for renaming in reversed(renamings):
         chained = skew_join(renaming, final.toDF("name", "later"), "name", "left")
-        final = chained.select("id", F.coalesce("later", "name").alias("name"))
-    final = materialize(final)
-    least = final.groupBy("name").agg(F.min("id").alias("component_id"))
-    return skew_join(final, least, "name").select("id", "component_id")
+        final = materialize(chained.select("id", F.coalesce("later", "name").alias("name")))
+    found = final.groupBy("name").agg(
+        F.min("id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return skew_join(final, found, "name").select("id", "component_id", "component_size")
 
 
-def components_with_sizes(links: DataFrame, ids: DataFrame) -> DataFrame:
-    """Component and ``component_size`` of all ``ids``. An id without links is its own component."""
-    members = ids.distinct().join(components(links), "id", "left")
-    members = materialize(members.withColumn("component_id", F.coalesce("component_id", "id")))
-    sized = with_group_size(members, "component_id", "component_size")
-    return sized.select("id", "component_id", "component_size")
+def _fuse(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``id`` with each ``root`` that it was found under, and the least of them as ``name``."""
+    lots = {f"lot_{end}": F.xxhash64(end, F.lit(str(seed))) for end in ("a", "b")}
+    # Rebalancing brings a vertex's links together, but splits any partition that grows too large.
+    grouped = links.select("a", "b").hint("rebalance", "a").withColumns(lots)
+    rooted = grouped.mapInArrow(_root_finder(BATCHES_AT_A_TIME), "id string, root string")
+    # An id has at most one root for each portion of links, however many links it has.
+    name = F.min("root").over(Window.partitionBy("id"))
+    return rooted.repartition("id").distinct().withColumn("name", name)
 
 
-def _fused_names(links: DataFrame, seed: int) -> DataFrame:
-    lots = (
-        F.struct(F.xxhash64(end, F.lit(str(seed))).alias("lot"), F.col(end).alias("name"))
-        for end in ("id", "neighbour")
-    )
-    return both_ways(links).groupBy("id").agg(F.min(F.least(*lots))["name"].alias("name"))
+def _root_finder(batches_at_a_time: int) -> Callable[[_Batches], _Batches]:
+    """The work of one task, as a closure, which executors can run without having this package."""
+
+    def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        parent = np.arange(size)
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while ((above := parent[parent]) != parent).any():
+                parent = above
+            a, b = parent[a], parent[b]
+        return parent
+
+    def find_roots(batches: _Batches) -> _Batches:
+        while portion := list(islice(batches, batches_at_a_time)):
+            links = pa.Table.from_batches(portion)
+            ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
+            codes = ends.indices.to_numpy()
+            lots = np.empty(len(ends.dictionary), np.int64)
+            lots[codes] = np.concatenate([links["lot_a"], links["lot_b"]])
+            by_lot = np.argsort(lots)
+            roots = least_connected(len(lots), *np.split(np.argsort(by_lot)[codes], 2))
+            ids = ends.dictionary.take(by_lot)
+            yield pa.record_batch({"id": ids, "root": ids.take(roots)})
+
+    return find_roots

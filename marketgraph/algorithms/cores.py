@@ -13,20 +13,15 @@ def core(network: Network, min_neighbours: int = 5) -> DataFrame:
     Vertices with too few neighbours leave, all at once, and tell their neighbours so, until no
     vertex has to leave any more.
     """
-    state = network.vertices.select(
-        "id", F.col("degree").alias("core_neighbours"), F.col("degree").alias("n_neighbours")
-    )
+    state = network.vertices.withColumn("core_neighbours", F.col("degree"))
     stays = F.col("core_neighbours") >= min_neighbours
     while not (leaving := state.where(~stays)).isEmpty():
-        losses = network.send(leaving.select("id", F.lit(-1).alias("core_neighbours")))
+        losses = network.send(leaving.withColumn("core_neighbours", F.lit(-1)))
         state = checkpoint(
             state.where(stays)
             .unionByName(losses, allowMissingColumns=True)
             .groupBy("id")
-            .agg(
-                F.sum("core_neighbours").alias("core_neighbours"),
-                F.max("n_neighbours").alias("n_neighbours"),
-            )
-            .where(F.col("n_neighbours").isNotNull())
+            .agg(F.max("degree").alias("degree"), F.sum("core_neighbours").alias("core_neighbours"))
+            .where(F.col("degree").isNotNull())
         )
-    return state
+    return state.select("id", "core_neighbours", F.col("degree").alias("n_neighbours"))

@@ -7,13 +7,15 @@ Then every community is fused into one vertex and the next level starts on that
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.network import Network, both_ways, open_network
 from marketgraph.operators.skew import skew_join
 from marketgraph.storage.scratch import materialize
 
+_PERCENT_MOVING_DOWN = 60
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -25,23 +27,20 @@ class _Level:
     modularity: float
 
 
-def community_hierarchy(
-    links: DataFrame, ids: DataFrame, sweeps: int = 6, min_gain: float = 0.1
-) -> DataFrame:
+def community_hierarchy(links: DataFrame, sweeps: int = 4, min_gain: float = 0.1) -> DataFrame:
     """One row per vertex and ``level``, from 1 (finest), with its community on that level.
 
     A community is named by its least id and lies wholly within ``parent_id`` on the next level.
     ``modularity`` rates the level's whole partition. Levels are added while each still accounts for
-    ``min_gain`` of the modularity reached.
+    ``min_gain`` of the modularity reached. A loop in ``links`` only says that its vertex exists.
     """
-    links = materialize(links.select("a", "b", F.lit(1).cast("bigint").alias("weight")))
+    links = materialize(links.withColumn("weight", (F.col("a") != F.col("b")).cast("bigint")))
     nodes = materialize(
         both_ways(links)
-        .unionByName(ids, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.zeroifnull(F.sum("weight")).alias("strength"), F.lit(1).cast("bigint").alias("size"))
+        .agg(F.sum("weight").alias("strength"), F.lit(1).cast("bigint").alias("size"))
     )
-    total = max(2 * links.count(), 1)
+    total = nodes.agg(F.sum("strength")).first()[0] or 1
 
     levels = [_next_level(nodes, links, total, sweeps)]
     gain = levels[0].modularity
@@ -56,15 +55,12 @@ def community_hierarchy(
 
 def _next_level(nodes: DataFrame, links: DataFrame, total: int, sweeps: int) -> _Level:
     state = nodes.withColumn("community", F.col("id"))
-    with open_network(links, nodes.select("id")) as network:
+    with open_network(links) as network:
         for sweep in range(sweeps):
             state = materialize(_sweep(network, state, total, sweep))
 
-    groups = materialize(
-        state.groupBy("community").agg(
-            F.min("id").alias("id"), F.sum("strength").alias("strength"), F.sum("size").alias("size")
-        )
-    )
+    sums = (F.sum(name).alias(name) for name in ("strength", "size"))
+    groups = materialize(state.groupBy("community").agg(F.min("id").alias("id"), *sums))
     names = groups.select("community", F.col("id").alias("parent"))
     parents = materialize(skew_join(state, names, "community").select("id", "parent"))
     lifted = skew_join(skew_join(links, parents.toDF("a", "x"), "a"), parents.toDF("b", "y"), "b")
@@ -80,10 +76,10 @@ def _next_level(nodes: DataFrame, links: DataFrame, total: int, sweeps: int) ->
 
 
 def _sweep(network: Network, state: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Move every vertex to its best community, if that lies in this sweep's direction.
+    """Move the vertices to their best communities, all at the same time.
 
-    Neighbours that move at the same time could swap communities for ever. So communities are put in
-    a random order, and moves go down that order in one sweep and up in the next.
+    Neighbours could then swap communities for ever. So a move to a larger community is always made,
+    but one to a smaller community only by lot, and never in the first sweep.
     """
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     offered = skew_join(state, volumes, "community").select(
@@ -96,20 +92,18 @@ def _sweep(network: Network, state: DataFrame, total: int, sweep: int) -> DataFr
         .agg(F.sum("weight").alias("weight"))
     )
 
-    def lot(community: Column | str) -> Column:
-        return F.xxhash64(community, F.lit(str(sweep // 2)))
-
     stays = F.col("target") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)
-    best = F.max(F.struct(gain, stays, lot("target"), "target"))["target"]
-    allowed = (lot("best") < lot("community")) == (sweep % 2 == 0)
+    option = F.struct("volume", "target")
+    best = F.max(F.struct(gain, stays, option.alias("option")))["option"]
+    own = F.max(F.when(stays, option))
+    lot = F.pmod(F.xxhash64("id", F.lit(str(sweep))), 100)
+    moves = (best > own) | (lot < (_PERCENT_MOVING_DOWN if sweep else 0))
     return (
         skew_join(ties, state, "id")
-        .groupBy(*state.columns)
-        .agg(best.alias("best"))
-        .withColumn("community", F.when(allowed, F.col("best")).otherwise(F.col("community")))
-        .drop("best")
+        .groupBy("id", "strength", "size")
+        .agg(F.when(moves, best).otherwise(own)["target"].alias("community"))
     )
 
 
@@ -119,7 +113,8 @@ def _memberships(levels: list[_Level]) -> DataFrame:
     for number, level in enumerate(levels, start=1):
         about = level.communities.select("id", "size").toDF("community_id", "community_size")
         if number < len(levels):
-            about = about.join(levels[number].parents.toDF("community_id", "parent_id"), "community_id")
+            parents = levels[number].parents.toDF("community_id", "parent_id")
+            about = about.join(parents, "community_id")
         else:
             about = about.withColumn("parent_id", F.lit(None).cast("string"))
         tables.append(

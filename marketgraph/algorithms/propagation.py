@@ -14,10 +14,12 @@ def label_communities(network: Network, steps: int = 5) -> DataFrame:
     Vertices start with their own id as label. In each step all of them take the most frequent label
     among their neighbours and themselves; ties go to the greatest label.
     """
-    labels = network.vertices.select("id", F.col("id").alias("community_id"))
+    labels = network.vertices.withColumn("community_id", F.col("id"))
+    winner = F.max(F.struct("count", "community_id"))["community_id"].alias("community_id")
+    degree = (F.sum("count") - 1).alias("degree")
     for _ in range(steps):
-        votes = labels.unionByName(network.send(labels)).groupBy("id", "community_id").count()
-        winner = F.max(F.struct("count", "community_id"))["community_id"]
-        labels = checkpoint(votes.groupBy("id").agg(winner.alias("community_id")))
+        votes = labels.drop("degree").unionByName(network.send(labels))
+        tally = votes.groupBy("id", "community_id").count()
+        labels = checkpoint(tally.groupBy("id").agg(winner, degree))
     sized = with_group_size(labels, "community_id", "community_size")
     return sized.select("id", "community_id", "community_size")

@@ -25,7 +25,7 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.009)
 
     weight = 1.0
     for step in count():
-        shares = state.select("id", F.try_divide(value, degree).alias("share"))
+        shares = state.select("id", "degree", F.try_divide(value, degree).alias("share"))
         state = checkpoint(
             state.unionByName(network.send(shares), allowMissingColumns=True)
             .groupBy("id")
@@ -56,7 +56,9 @@ def _error_bound(state: DataFrame, damping: float, flat: float) -> float:
     return (flat + relative) / (1 - relative) if relative < 1 else float("inf")
 
 
-def walk_from(network: Network, source: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
+def walk_from(
+    network: Network, source: DataFrame, steps: int = 10, damping: float = 0.85
+) -> DataFrame:
     """Where a walker is after ``steps`` steps who starts at ``source`` and keeps returning to it.
 
     ``source`` has at most one row, an ``id``. The result holds the vertices with a positive
@@ -68,7 +70,7 @@ def walk_from(network: Network, source: DataFrame, steps: int = 10, damping: flo
     state = start
     # From a linked source the walker never meets a vertex without neighbours.
     for _ in range(steps if home and home.degree else 0):
-        shares = state.select("id", (damping * F.col("score") / F.col("degree")).alias("score"))
+        shares = state.withColumn("score", damping * F.col("score") / F.col("degree"))
         returned = start.select("id", F.lit(1 - damping).alias("score"))
         state = checkpoint(
             network.vertices.unionByName(network.send(shares), allowMissingColumns=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.operators.overlap import candidate_pairs
 from marketgraph.operators.skew import skew_join
+from marketgraph.storage.scratch import materialize
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -13,28 +13,30 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 
 def triangles(links: DataFrame) -> DataFrame:
-    """Each triangle once, as (corner, a, b), from distinct links (a, b) with a before b.
+    """Each triangle once, as its corners (x, y, z), from distinct links (a, b) with a before b.
 
-    A link is handed to its end of lower degree, and only that end looks for triangles through it
-    (Cohen, "Graph twiddling in a MapReduce world", 2009). Of m links no vertex gets more than the
-    square root of 2m, and a hub gets next to none.
+    Links are made to point at their end of higher degree. A triangle is then a path x, y, z with a
+    shortcut from x to z (Schank and Wagner, 2005). Of m links, no more than the square root of 2m
+    leave any vertex, and next to none leave a hub, so few such paths exist.
     """
     degrees = _degrees(links)
     sized = links.select("a", "b")
     for end in ("a", "b"):
         sized = skew_join(sized, degrees.toDF(end, f"degree_{end}"), end)
     a_is_lower = F.col("degree_a") <= F.col("degree_b")
-    handed = sized.select(
-        F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("corner"),
-        F.when(a_is_lower, F.col("b")).otherwise(F.col("a")).alias("other"),
+    upward = materialize(
+        sized.select(
+            F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("x"),
+            F.when(a_is_lower, F.col("b")).otherwise(F.col("a")).alias("y"),
+        )
     )
-    wedges = candidate_pairs(handed, "corner", "other")
-    return skew_join(wedges, links, ["a", "b"], "left_semi").select("corner", "a", "b")
+    paths = skew_join(upward, upward.toDF("y", "z"), "y")
+    return skew_join(paths, upward.toDF("x", "z"), ["x", "z"], "left_semi").select("x", "y", "z")
 
 
 def clustering(links: DataFrame) -> DataFrame:
     """Per linked vertex: its neighbours, its triangles, and the share of possible triangles."""
-    corners = triangles(links).select(F.explode(F.array("corner", "a", "b")).alias("id"))
+    corners = triangles(links).select(F.explode(F.array("x", "y", "z")).alias("id"))
     n_triangles = F.zeroifnull("count")
     possible = F.col("n_neighbours") / 2 * (F.col("n_neighbours") - 1)
     return (

@@ -27,6 +27,8 @@ _ISO_TIME = (
     r"(:\d\d(?:[.,]\d+)?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
+# The form that senders use, which is nearly all of the feed.
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -62,8 +64,9 @@ def iso_timestamp(text: Column) -> Column:
             F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")), F.lit(default)
         )
 
-    complete = F.concat(part(1, None), F.translate(part(2, ":00"), ",", "."), part(3, "Z"))
-    return complete.try_cast("timestamp")
+    completed = F.concat(part(1, None), F.translate(part(2, ":00"), ",", "."), part(3, "Z"))
+    with_zone = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(completed)
+    return with_zone.try_cast("timestamp")
 
 
 def event_fields(raw: Column) -> list[Column]:

@@ -1,7 +1,7 @@
 """Finding rings of accounts that like and buy the same products at the same time.
 
 Common taste alone does not make a ring. Two accounts are in lockstep on a product if their first
-like or purchase of it lie close in time, and they are accomplices if that holds for several products.
+like or purchase of it lie close in time. They are accomplices if that holds for several products.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from marketgraph.algorithms.components import components
 from marketgraph.algorithms.network import both_ways
 from marketgraph.functions.events import is_action
 from marketgraph.functions.times import HOUR, MICROS_PER_SECOND, slot
+from marketgraph.operators import overlap
 from marketgraph.operators.journeys import timed_interactions
-from marketgraph.operators.overlap import pairs_sharing
-from marketgraph.operators.skew import skew_join, with_group_size
+from marketgraph.operators.skew import skew_join, tiled_matches
 from marketgraph.schema import LIKE, PURCHASE
 from marketgraph.storage.scratch import materialize
 
@@ -29,11 +29,10 @@ def collusion_rings(
     endorsements = materialize(
         timed_interactions(events)
         .where(is_action(LIKE, PURCHASE))
-        .groupBy("user_id", "product_id")
+        .groupBy(F.col("user_id").alias("owner"), F.col("product_id").alias("token"))
         .agg(F.min("event_time").alias("at"))
     )
     ties = materialize(_accomplices(endorsements, within_seconds, min_products))
-    rings = with_group_size(materialize(components(ties.select("a", "b"))), "component_id", "size")
     evidence = (
         both_ways(ties)
         .groupBy("id")
@@ -45,27 +44,38 @@ def collusion_rings(
         )
     )
     return (
-        rings.where(F.col("size") >= min_members)
+        components(ties)
+        .where(F.col("component_size") >= min_members)
         .join(evidence, "id")
-        .select("component_id", "size", *evidence.columns)
-        .withColumnsRenamed({"component_id": "ring_id", "size": "ring_size", "id": "user_id"})
+        .select("component_id", "component_size", *evidence.columns)
+        .withColumnsRenamed(
+            {"component_id": "ring_id", "component_size": "ring_size", "id": "user_id"}
+        )
     )
 
 
 def _accomplices(endorsements: DataFrame, within_seconds: int, min_products: int) -> DataFrame:
-    # Each endorsement is filed under its own time slot and the next, so two in lockstep always
-    # meet in a slot. Pairs that meet often enough are then checked against the exact times.
+    """The pairs (a, b) that are in lockstep on ``min_products`` or more.
+
+    The least popular of those products is in neither account's tail, so accounts need to meet only
+    on their other products, and a bestseller pairs nobody. An endorsement is filed under its own
+    time slot and the next, so that two in lockstep always share one.
+    """
+    marked = overlap.with_tails(endorsements, min_products)
     own_slot = slot("at", within_seconds)
-    filed = endorsements.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1))).select(
-        F.col("user_id").alias("owner"), F.concat_ws(":", "slot", "product_id").alias("token")
+    filed = (
+        marked.where(~F.col("in_tail"))
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
+        .withColumn("place", F.struct("token", "slot"))
     )
-    a_is_smaller = F.col("n_a") <= F.col("n_b")
-    suspects = pairs_sharing(filed, min_products).select(
-        F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")).alias("a"),
-        F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")).alias("b"),
-    )
-    of_smaller = skew_join(suspects, endorsements.toDF("a", "product_id", "at_a"), "a")
-    of_both = skew_join(of_smaller, endorsements.toDF("b", "product_id", "at_b"), ["b", "product_id"])
+    met = tiled_matches(filed, "place", "profile", overlap.most_shared() >= min_products)
+    # The products of the less active account are looked up among those of the other.
+    by_size = F.array_sort(F.array(*(F.struct(f"{end}.size", f"{end}.owner") for end in "ab")))
+    suspects = met.select(by_size[0]["owner"], by_size[1]["owner"]).toDF("a", "b").distinct()
+
+    times = marked.select("owner", "token", "at")
+    of_a = skew_join(suspects, times.toDF("a", "token", "at_a"), "a")
+    of_both = skew_join(of_a, times.toDF("b", "token", "at_b"), ["b", "token"])
     apart = F.abs(F.unix_micros("at_a") - F.unix_micros("at_b"))
     return (
         of_both.where(apart <= within_seconds * MICROS_PER_SECOND)

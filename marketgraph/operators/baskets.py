@@ -85,7 +85,9 @@ def lookalike_users(events: DataFrame, min_jaccard: float = 0.7, min_size: int =
     )
 
 
-def purchase_rules(events: DataFrame, min_support: int = 3, min_confidence: float = 0.5) -> DataFrame:
+def purchase_rules(
+    events: DataFrame, min_support: int = 3, min_confidence: float = 0.5
+) -> DataFrame:
     """Association rules from one bought product (``if_b`` is null) or two to another product."""
     buyers = _buyers(events)
     pairs = materialize(overlap.pairs_sharing(buyers, min_support))
@@ -118,7 +120,7 @@ def _frequent_triples(pairs: DataFrame, buyers: DataFrame, min_support: int) ->
     """
     ends = [F.struct(F.col(f"n_{end}").alias("n"), F.col(end).alias("id")) for end in ("a", "b")]
     sized_links = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    by_buyers = F.array_sort(F.array("corner", "a", "b"))["id"]
+    by_buyers = F.array_sort(F.array("x", "y", "z"))["id"]
     triple = ["rarest", "second", "third"]
     candidates = triangles(sized_links).select(*(by_buyers[i] for i in range(3))).toDF(*triple)
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.operators import graph
 from marketgraph.operators.running import with_row_number
+from marketgraph.operators.skew import first_per_group
 from marketgraph.schema import OFFER, Graph
 
 
@@ -16,6 +18,14 @@ def cut_into_batches(deliveries: DataFrame, batch_size: int) -> DataFrame:
     ).drop("_row")
 
 
+def graph_per_batch(batched: DataFrame) -> Graph:
+    """The graph of each ``batch_no``, from that batch's events alone."""
+    # A batch is small and repeats few ids, so moving its events is cheaper than moving its vertices.
+    sightings = graph.vertex_sightings(batched.repartition("batch_no"), "batch_no", "event_time")
+    vertices = first_per_group(sightings, ["batch_no", "id"], graph.newest_first("event_time"))
+    return Graph(vertices.drop("event_time"), graph.edges(batched, ["batch_no"]))
+
+
 def batch_sizes(batched: DataFrame, graphs: Graph) -> DataFrame:
     """Per batch with a vertex: its first delivery and the sizes of its graph."""
     openers = batched.where("opens_batch").select("batch_no", "delivery_id")

@@ -61,7 +61,8 @@ def graph_panels(exports: Graph) -> DataFrame:
 def recent_events(deliveries: DataFrame, limit: int = RECENT) -> DataFrame:
     """The last delivered events that have any content; ``position`` 1 is the newest."""
     newest_first = [F.desc("arrived_at"), F.desc("delivery_id")]
-    newest = deliveries.where(has_content()).orderBy(*newest_first).limit(limit)
+    is_recent = _among_newest(deliveries.where(present("action_type")), "arrived_at", limit)
+    newest = deliveries.where(is_recent & has_content()).orderBy(*newest_first).limit(limit)
     others = (name for name in deliveries.columns if name != "delivery_id")
     return top_per_group(newest, [], newest_first, limit).select("delivery_id", "position", *others)
 
@@ -69,10 +70,8 @@ def recent_events(deliveries: DataFrame, limit: int = RECENT) -> DataFrame:
 def events_of_newest_files(files: DataFrame, limit: int = RECENT) -> DataFrame:
     """The events in the newest ``*.json`` files. A file that is not one JSON object is skipped."""
     files = files.where(F.col("file_name").endswith(".json"))
-    # Finding the oldest time of interest first spares reading the content of all older files.
-    times = files.select("modified_at").orderBy(F.desc("modified_at")).limit(limit)
     newest = (
-        files.where(F.col("modified_at") >= times.agg(F.min("modified_at")).scalar())
+        files.where(_among_newest(files, "modified_at", limit))
         .orderBy(F.desc("modified_at"), F.desc("file_id"))
         .limit(limit)
     )
@@ -91,3 +90,14 @@ def activity_panels(recent: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("position", F.row_number().over(most_first))
     )
+
+
+def _among_newest(rows: DataFrame, time: str, limit: int) -> Column:
+    """A filter that rules out whatever is older than ``limit`` of the ``rows``.
+
+    It takes a scan of little more than the times, and lets the scan of whole rows skip old files.
+    """
+    times = rows.select(F.unix_micros(time).alias("micros")).orderBy(F.desc("micros")).take(limit)
+    if not times or len(times) < limit:
+        return F.lit(True)
+    return F.col(time) >= F.timestamp_micros(F.lit(times[-1].micros))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketgraph.functions.events import is_interaction
 from marketgraph.operators import graph
 from marketgraph.operators.skew import top_per_group
-from marketgraph.schema import EDGE_COLUMNS, OFFER, SELLER, USER, Graph
+from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, SELLER, USER, Graph
 
 
 def busiest_links(events: DataFrame, n_products: int = 20, n_partners: int = 5) -> DataFrame:
@@ -17,13 +17,14 @@ def busiest_links(events: DataFrame, n_products: int = 20, n_partners: int = 5)
     traffic = events.where(is_interaction()).groupBy("product_id").count()
     busiest = traffic.orderBy(F.desc("count"), "product_id").limit(n_products)
     src_type = F.when(F.col("relationship") == OFFER, SELLER).otherwise(USER)
+    kinds = (F.when(F.bool_or(F.col("relationship") == kind), kind) for kind in (*ACTIONS, OFFER))
     partners = (
         graph.edge_sightings(events.join(F.broadcast(busiest), "product_id", "left_semi"))
         .groupBy("dst", src_type.alias("src_type"), "src")
-        .agg(F.count("*").alias("n_events"), F.collect_set("relationship").alias("relationships"))
+        .agg(F.count("*").alias("n_events"), F.array_compact(F.array(*kinds)).alias("relationships"))
     )
-    strongest = top_per_group(partners, ["dst", "src_type"], [F.desc("n_events"), "src"], n_partners)
-    return strongest.drop("position")
+    most_first = [F.desc("n_events"), "src"]
+    return top_per_group(partners, ["dst", "src_type"], most_first, n_partners).drop("position")
 
 
 def sample_edges(events: DataFrame, per_relationship: int = 250) -> DataFrame:
@@ -35,8 +36,8 @@ def sample_edges(events: DataFrame, per_relationship: int = 250) -> DataFrame:
     by_lot = [F.xxhash64(*EDGE_COLUMNS), "src", "dst"]
     sample = top_per_group(edges, ["relationship"], by_lot, per_relationship)
     # One row for each of the four relationships.
-    population = edges.groupBy("relationship").agg(F.count("*").alias("n_population"))
-    return sample.join(F.broadcast(population), "relationship").select(*EDGE_COLUMNS, "n_population")
+    population = F.broadcast(edges.groupBy("relationship").agg(F.count("*").alias("n_population")))
+    return sample.join(population, "relationship").select(*EDGE_COLUMNS, "n_population")
 
 
 def with_vertices(excerpt_edges: DataFrame, events: DataFrame) -> Graph:

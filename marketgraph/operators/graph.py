@@ -57,19 +57,23 @@ def edge_sightings(events: DataFrame, *keep: Column | str) -> DataFrame:
     return sightings.where(present("src", "dst"))
 
 
-def newest_vertices(sightings: DataFrame, recency: str, scope: Sequence[str] = ()) -> DataFrame:
-    """One vertex per id: the sighting with the greatest ``recency``, null being the oldest.
+def newest_first(recency: str) -> list[Column]:
+    """The order in which an id's sightings count: by greatest ``recency``, null being the oldest.
 
     Ties go to the least type, then to the greatest label; nulls lose.
     """
-    variants = sightings.groupBy(*scope, *VERTEX_COLUMNS).agg(F.max(recency).alias(recency))
-    order = [F.desc_nulls_last(recency), F.asc_nulls_last("type"), F.desc_nulls_last("label")]
-    return first_per_group(variants, [*scope, "id"], order).drop(recency)
+    return [F.desc_nulls_last(recency), F.asc_nulls_last("type"), F.desc_nulls_last("label")]
 
 
-def vertices(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def newest_vertices(sightings: DataFrame, recency: str) -> DataFrame:
+    """One vertex per id: the first of its sightings by :func:`newest_first`."""
+    variants = sightings.groupBy(*VERTEX_COLUMNS).agg(F.max(recency).alias(recency))
+    return first_per_group(variants, ["id"], newest_first(recency)).drop(recency)
+
+
+def vertices(events: DataFrame) -> DataFrame:
     """The vertex table. Type and label come from the id's latest event."""
-    return newest_vertices(vertex_sightings(events, *scope, "event_time"), "event_time", scope)
+    return newest_vertices(vertex_sightings(events, "event_time"), "event_time")
 
 
 def user_edges(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -90,13 +94,16 @@ def seller_edges(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def edges(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The edge table. Only the offers are shuffled; the far more numerous actions are not."""
+    """The edge table, or a separate one for each value of the ``scope`` columns.
+
+    Only the offers are shuffled; the far more numerous actions are not.
+    """
     return user_edges(events, scope).unionByName(seller_edges(events, scope))
 
 
-def graph_of(events: DataFrame, scope: Sequence[str] = ()) -> Graph:
-    """The graph of ``events``, or a separate graph for each value of the ``scope`` columns."""
-    return Graph(vertices(events, scope), edges(events, scope))
+def graph_of(events: DataFrame) -> Graph:
+    """The graph of ``events``."""
+    return Graph(vertices(events), edges(events))
 
 
 def weighted_edges(edge_rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -116,6 +123,17 @@ def links(events: DataFrame) -> DataFrame:
     return undirected(edge_sightings(events))
 
 
+def links_and_loops(events: DataFrame) -> DataFrame:
+    """The :func:`links`, and a loop for each id that some event names without linking it.
+
+    So every vertex is an end of a row, and the whole graph comes from one pass over the events.
+    """
+    acted_on = F.when(is_action(*ACTIONS), F.col("product_id"))
+    pairs = F.stack(F.lit(2), "user_id", acted_on, "seller_id", "product_id").alias("x", "y")
+    ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
+    return events.select(pairs).select(*ends).where(present("a")).distinct()
+
+
 def mentioned_ids(events: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per non-null ``id`` of each event. Unlike a sighting, it reads no labels."""
     ids = F.array(*(id_field for id_field, _ in VERTEX_FIELDS.values()))

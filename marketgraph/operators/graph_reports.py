@@ -1,31 +1,36 @@
 """Sizes, degrees and paths of the interaction graph."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import action_counters, is_interaction, present
 from marketgraph.functions.times import utc_day
 from marketgraph.operators import graph
 from marketgraph.operators.skew import skew_join
-from marketgraph.schema import EDGE_COLUMNS
+from marketgraph.schema import EDGE_COLUMNS, OFFER
 
 
 def degrees(events: DataFrame) -> DataFrame:
     """Per vertex: the edges that end and start there, and its distinct other neighbours."""
-    weighted = graph.weighted_edges(graph.edge_sightings(events))
-    nothing = F.lit(0).cast("bigint")
-    at_source = ("src", "dst", nothing, "edge_count")
-    at_target = ("dst", "src", "edge_count", nothing)
-    ends = weighted.select(
-        F.stack(F.lit(2), *at_source, *at_target).alias("id", "other", "n_in", "n_out")
+    is_offer, is_forward = F.col("relationship") == OFFER, F.col("src") <= F.col("dst")
+
+    def n_edges(chosen: Column) -> Column:
+        return F.count_if(chosen & ~is_offer) + F.max((chosen & is_offer).cast("int"))
+
+    pairs = (
+        graph.edge_sightings(events)
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .agg(n_edges(is_forward).alias("a_to_b"), n_edges(~is_forward).alias("b_to_a"))
     )
+    ends = F.stack(F.lit(2), "a", "b_to_a", "a_to_b", "b", "a_to_b", "b_to_a")
     return (
-        ends.unionByName(graph.mentioned_ids(events), allowMissingColumns=True)
+        pairs.select(ends.alias("id", "n_in", "n_out"), (F.col("a") != F.col("b")).alias("is_link"))
+        .unionByName(graph.mentioned_ids(events), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.zeroifnull(F.sum("n_in")).alias("in_degree"),
             F.zeroifnull(F.sum("n_out")).alias("out_degree"),
-            F.count_distinct(F.nullif("other", "id")).alias("n_neighbours"),
+            F.count_if("is_link").alias("n_neighbours"),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.events import in_event_order, is_action, is_interaction, present
 from marketgraph.functions.times import utc_day
-from marketgraph.operators.running import max_before, with_running
+from marketgraph.operators.running import previous_row, with_running
 from marketgraph.operators.skew import skew_join
 from marketgraph.schema import LIKE, PURCHASE, VIEW
 from marketgraph.storage.scratch import materialize
@@ -66,10 +66,10 @@ def purchase_funnel(deliveries: DataFrame) -> DataFrame:
 
 
 def with_previous_step(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Each timed interaction with some columns, and as ``previous`` those of the user's last one."""
+    """Some columns of each timed interaction, and as ``previous`` those of the user's last one."""
     order = ["event_time", "delivery_id"]
     steps = timed_interactions(deliveries).select("user_id", *order, *columns)
-    return with_running(steps, ["user_id"], order, previous=max_before(in_event_order(*columns)))
+    return with_running(steps, ["user_id"], order, previous=previous_row(in_event_order(*columns)))
 
 
 def action_transitions(deliveries: DataFrame) -> DataFrame:

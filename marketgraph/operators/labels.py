@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.events import present
 from marketgraph.operators import graph
-from marketgraph.operators.running import max_before, min_after, sum_after, sum_before, with_running
+from marketgraph.operators.running import next_row, previous_row, sum_before, with_running
 from marketgraph.schema import PRODUCT, USER, VERTEX_COLUMNS
 from marketgraph.storage.scratch import materialize
 from marketgraph.storage.upserts import UpsertTable
@@ -13,15 +13,16 @@ from marketgraph.storage.upserts import UpsertTable
 
 def conflicts(events: DataFrame) -> DataFrame:
     """The ids that occur with several types or several labels, of which a vertex keeps one."""
+    seen_as = (F.bool_or(F.col("type") == kind).alias(kind) for kind in graph.VERTEX_FIELDS)
     return (
         graph.vertex_sightings(events)
-        .groupBy(*VERTEX_COLUMNS)
-        .count()
+        .groupBy("id", "label")
+        .agg(F.count("*").alias("n_offers"), *seen_as)
         .groupBy("id")
         .agg(
-            F.count_distinct("type").cast("int").alias("n_types"),
-            F.count_distinct("label").alias("n_labels"),
-            F.sum("count").alias("n_offers"),
+            sum(F.bool_or(kind).cast("int") for kind in graph.VERTEX_FIELDS).alias("n_types"),
+            F.count("label").alias("n_labels"),
+            F.sum("n_offers").alias("n_offers"),
         )
         .where((F.col("n_types") > 1) | (F.col("n_labels") > 1))
     )
@@ -29,7 +30,7 @@ def conflicts(events: DataFrame) -> DataFrame:
 
 def label_history(deliveries: DataFrame) -> DataFrame:
     """Each unbroken run of one town for a user, or one category for a product, as a period."""
-    keys, order = ["type", "id"], ["event_time", "delivery_id"]
+    keys, order = ["id", "type"], ["event_time", "delivery_id"]
     sightings = graph.vertex_sightings(
         deliveries.where(present("event_time")), *order, types=(USER, PRODUCT)
     ).where(present("label"))
@@ -37,29 +38,33 @@ def label_history(deliveries: DataFrame) -> DataFrame:
         sightings,
         keys,
         order,
-        previous=max_before(F.struct(*order, "label")),
-        n_later=sum_after(F.lit(1)),
+        n_earlier=sum_before(F.lit(1)),
+        previous=previous_row(F.struct(*order, "label")),
+        next_time=next_row("event_time"),
     )
-    # A run is as long as the drop in remaining sightings from its start to the next start.
-    starts = materialize(
-        compared.where(~F.col("label").eqNullSafe(F.col("previous.label"))).select(
-            *keys, *order, "label", (F.zeroifnull("n_later") + 1).alias("remaining")
-        )
+
+    # A run reaches from the sighting that opens it to the next such one, or through the last one.
+    opens = ~F.col("label").eqNullSafe(F.col("previous.label"))
+    marks = compared.where(opens | ~present("next_time")).select(
+        *keys, *order, "label", opens.alias("opens"), F.zeroifnull("n_earlier").alias("index")
     )
     runs = with_running(
-        starts,
+        materialize(marks),
         keys,
         order,
         n_earlier=sum_before(F.lit(1)),
-        following=min_after(F.struct(*order, "remaining")),
+        end=next_row(F.struct(*order, "opens", "index")),
     )
-    return runs.select(
-        *keys,
+    past_last = F.coalesce("end.index", "index") + 1
+    stop = F.when(F.col("end.opens"), F.col("end.index")).otherwise(past_last)
+    return runs.where("opens").select(
+        "type",
+        "id",
         (F.zeroifnull("n_earlier") + 1).cast("int").alias("version"),
         "label",
         F.col("event_time").alias("valid_from"),
-        F.col("following.event_time").alias("valid_to"),
-        (F.col("remaining") - F.zeroifnull("following.remaining")).alias("n_events"),
+        F.when(F.col("end.opens"), F.col("end.event_time")).alias("valid_to"),
+        (stop - F.col("index")).alias("n_events"),
     )
 
 

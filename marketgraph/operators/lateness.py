@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.events import present
 from marketgraph.functions.times import (
+    DAY,
     HOUR,
     MICROS_PER_SECOND,
     MINUTE,
@@ -13,7 +14,12 @@ from marketgraph.functions.times import (
     slot,
     slot_start,
 )
-from marketgraph.operators.running import max_before, sum_before, with_running
+from marketgraph.operators.running import (
+    max_before,
+    sum_before,
+    with_running,
+    with_running_by_period,
+)
 from marketgraph.operators.skew import skew_join
 from marketgraph.operators.windows import window_bounds
 from marketgraph.settings import Pacing, Windowing
@@ -39,7 +45,8 @@ def admissions(
         .select("trigger_start", *window_bounds(), "action_type", "n_events", "newest")
     )
     triggers = cells.groupBy("trigger_start").agg(F.max("newest").alias("newest"))
-    clocks = with_running(triggers, [], ["trigger_start"], clock=max_before("newest"))
+    day = slot("trigger_start", DAY)
+    clocks = with_running_by_period(triggers, day, ["trigger_start"], clock=max_before("newest"))
     closed = F.col("window_end") <= plus_seconds("clock", -windowing.lateness_seconds)
     return (
         skew_join(cells.drop("newest"), clocks.drop("newest"), "trigger_start")
@@ -152,13 +159,14 @@ def _lag_percentiles(lags: DataFrame, histogram: DataFrame, hours: DataFrame) ->
 def outages(deliveries: DataFrame, silence_seconds: int = 5 * MINUTE) -> DataFrame:
     """The gaps between arrivals that last over ``silence_seconds``, and the events each held back.
 
-    No such gap fits inside a slot of that length, so only each slot's first and last arrival matter.
+    No such gap fits into a slot of that length, so only each slot's first and last arrival matter.
     """
     slots = deliveries.groupBy(slot("arrived_at", silence_seconds).alias("slot")).agg(
         F.min("arrived_at").alias("gap_end"), F.max("arrived_at").alias("last")
     )
+    day = slot("gap_end", DAY)
     gaps = materialize(
-        with_running(materialize(slots), [], ["slot"], gap_start=max_before("last"))
+        with_running_by_period(materialize(slots), day, ["slot"], gap_start=max_before("last"))
         .where(F.col("gap_end") > plus_seconds("gap_start", silence_seconds))
         .select("gap_start", "gap_end")
     )

@@ -5,8 +5,10 @@ user and their products. It is read several times and should be materialized.
 
 The method is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Order all tokens from rare
 to popular. If two sets share at least t tokens, the rarest of those is not among the t - 1 most
-popular tokens of either set. So those tokens, the set's *tail*, need not produce candidates; they
-are only looked up afterwards. A token that most sets hold is in their tails and pairs nobody.
+popular tokens of either set. So only the other tokens, the set's *head*, need to find candidates;
+those of its *tail* are looked up afterwards. A token that most sets hold is in their tails and
+pairs nobody. Each set also carries a small bitmap of its tokens, by which the join itself turns
+down most sets that meet by chance (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from fractions import Fraction
@@ -14,36 +16,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.operators.running import sum_after, sum_before, with_running
-from marketgraph.operators.skew import skew_join, top_per_group, with_group_size
-from marketgraph.session import shuffle_partitions
+from marketgraph.operators.running import with_row_number
+from marketgraph.operators.skew import skew_join, tiled_matches, top_per_group, with_group_size
 from marketgraph.storage.scratch import materialize
 
-# The members of a group are paired in tiles of about this many by this many.
-TILE_ROWS = 2_000
-
-
-def candidate_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """The pairs (a, b), with a before b, of the ``member`` values left in each ``group``.
-
-    Callers first thin the groups down to the members that can still be part of a result. A group
-    that stays large is cut into tiles, which are spread over the tasks.
-    """
-    sized = with_group_size(rows.select(group, member), group, "size")
-    sized = materialize(sized.where(F.col("size") > 1))
-    n_strips = F.ceil(F.col("size") / TILE_ROWS)
-    tile = [group, "strip_a", "strip_b"]
-
-    def side(own: str, other: str) -> DataFrame:
-        return sized.select(
-            group,
-            F.col(member).alias(own),
-            F.pmod(F.xxhash64(member), n_strips).alias(f"strip_{own}"),
-            F.explode(F.sequence(F.lit(0), n_strips - 1)).alias(f"strip_{other}"),
-        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
-
-    pairs = side("a", "b").join(side("b", "a").hint("merge"), tile)
-    return pairs.where(F.col("a") < F.col("b")).select(group, "a", "b")
+_WORD_BITS = 64
+_WORDS = [f"word_{index}" for index in range(4)]
 
 
 def jaccard() -> Column:
@@ -56,12 +34,7 @@ def pairs_sharing(members: DataFrame, at_least: int) -> DataFrame:
 
     Columns: ``a`` before ``b``, ``n_shared``, and the set sizes ``n_a`` and ``n_b``.
     """
-    if at_least < 2:
-        raise ValueError("listing every pair that shares a single token is quadratic")
-    ranked = _with_popularity(members)
-    tails = top_per_group(ranked, ["owner"], [F.desc("popularity")], at_least - 1)
-    marked = ranked.join(tails.drop("popularity"), ["owner", "token"], "left")
-    return _pairs(marked.withColumn("in_tail", F.col("position").isNotNull()), F.lit(at_least))
+    return _pairs(with_tails(members, at_least), at_least)
 
 
 def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
@@ -69,24 +42,20 @@ def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFr
 
     The columns are those of :func:`pairs_sharing`.
     """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("the least similarity must be above 0 and at most 1")
     threshold = Fraction(min_jaccard).limit_denominator(1_000)
-
-    def share_of(count: Column, share: Fraction) -> Column:
-        return F.ceil(count * share.numerator / share.denominator)
-
-    placed = with_running(
-        _with_popularity(members),
-        ["owner"],
-        ["popularity"],
-        n_rarer=sum_before(F.lit(1)),
-        n_commoner=sum_after(F.lit(1)),
-    )
-    from_end = F.zeroifnull("n_commoner") + 1
-    size = F.zeroifnull("n_rarer") + from_end
+    ranked = materialize(_with_popularity(members))
     # A set has at least the threshold's share of its tokens in common with any match.
-    marked = placed.withColumn("in_tail", from_end < share_of(size, threshold))
-    needed = share_of(F.col("n_a") + F.col("n_b"), threshold / (1 + threshold))
-    return _pairs(marked.where(size >= min_size), needed)
+    n_tail = _share_of(F.col("size"), threshold) - 1
+    shapes = (
+        _summaries(members)
+        .where(F.col("size") >= min_size)
+        .withColumns({"n_tail": n_tail, "n_head": F.col("size") - n_tail})
+        .join(with_row_number(ranked, ["owner"], ["popularity"], "n_head"), ["owner", "n_head"])
+        .withColumnRenamed("popularity", "head_end")
+    )
+    return _pairs(_marked(ranked, shapes), 1, threshold / (1 + threshold))
 
 
 def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame:
@@ -99,8 +68,8 @@ def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame
     is not among a token's first ``limit`` + 1 owners in that order is therefore beaten by ``limit``
     others, and leaving it out changes nothing.
     """
-    strong = materialize(pairs_sharing(members, 2))
-    mirrored = strong.toDF("b", "a", "n_shared", "n_b", "n_a")
+    directions = F.stack(F.lit(2), "a", "b", "n_a", "n_b", "b", "a", "n_b", "n_a")
+    strong = pairs_sharing(members, 2).select(directions.alias("a", "b", "n_a", "n_b"), "n_shared")
 
     sized = with_group_size(members, "owner", "size").select("token", "owner", "size")
     own_merit = ["size", "owner"] if by_jaccard else ["owner"]
@@ -108,57 +77,98 @@ def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame
     weak = (
         skew_join(sized.toDF("token", "a", "n_a"), front.toDF("token", "b", "n_b"), "token")
         .where(F.col("a") != F.col("b"))
-        .select("a", "b", F.lit(1).alias("n_shared"), "n_a", "n_b")
+        .select("a", "b", "n_a", "n_b", F.lit(1).alias("n_shared"))
     )
 
-    partners = (
-        strong.unionByName(mirrored)
-        .unionByName(weak)
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
+    found = strong.unionByName(weak).groupBy("a", "b", "n_a", "n_b")
+    partners = found.agg(F.max("n_shared").alias("n_shared"))
     merit = jaccard() if by_jaccard else F.col("n_shared")
     return top_per_group(partners, ["a"], [merit.desc(), "b"], limit)
 
 
-def _with_popularity(members: DataFrame) -> DataFrame:
-    popularity = F.struct("n_owners", "token").alias("popularity")
-    return with_group_size(members, "token", "n_owners").select("owner", "token", popularity)
+def with_tails(members: DataFrame, at_least: int) -> DataFrame:
+    """The members of the sets that could share ``at_least`` tokens with another, materialized.
+
+    ``in_tail`` marks the tokens that need not find candidates, and ``profile`` describes the set.
+    """
+    if at_least < 2:
+        raise ValueError("listing every pair that shares a single token is quadratic")
+    ranked = _with_popularity(members)
+    head_ends = (
+        top_per_group(ranked, ["owner"], [F.desc("popularity")], at_least)
+        .where(F.col("position") == at_least)
+        .select("owner", F.col("popularity").alias("head_end"), F.lit(at_least - 1).alias("n_tail"))
+    )
+    return _marked(ranked, head_ends.join(_summaries(members), "owner"))
 
 
-def _pairs(marked: DataFrame, needed: Column) -> DataFrame:
-    """The pairs with ``needed`` common tokens, from members whose tails are marked.
+def most_shared() -> Column:
+    """An upper bound on the tokens that the profiles ``a`` and ``b`` share, from their bitmaps."""
+    common = (F.bit_count(F.col("a")[word].bitwiseAND(F.col("b")[word])) for word in _WORDS)
+    return sum(common) + F.least("a.n_hidden", "b.n_hidden")
 
-    Of two sets, take the one whose head ends on the rarer token. Up to there every common token is
-    in both heads and has been counted by the pairing; the rest can only be in that set's tail.
-    """
-    marked = materialize(marked.select("owner", "token", "popularity", "in_tail"))
-    in_head = ~F.col("in_tail")
-    shapes = marked.groupBy("owner").agg(
-        F.struct(
-            F.max(F.when(in_head, F.col("popularity"))).alias("head_end"),
-            F.count_if("in_tail").alias("n_tail"),
-            F.count("*").alias("size"),
-            "owner",
-        )
+
+def _share_of(count: Column, share: Fraction) -> Column:
+    return F.ceil(count * share.numerator / share.denominator)
+
+
+def _with_popularity(members: DataFrame) -> DataFrame:
+    counted = with_group_size(members, "token", "n_owners")
+    return counted.withColumn("popularity", F.struct("n_owners", "token")).drop("n_owners")
+
+
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each set's ``size``, and the words of a bitmap in which each of its tokens sets one bit."""
+    place = F.pmod(F.xxhash64("token"), _WORD_BITS * len(_WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % _WORD_BITS)
+    words = (
+        F.bit_or(F.when(F.floor(place / _WORD_BITS) == index, bit).otherwise(0)).alias(word)
+        for index, word in enumerate(_WORDS)
     )
-    matches = candidate_pairs(marked.where(in_head), "token", "owner").groupBy("a", "b").count()
-    for end in ("a", "b"):
-        matches = skew_join(matches, shapes.toDF(end, f"shape_{end}"), end)
+    return members.groupBy("owner").agg(F.count("*").alias("size"), *words)
+
+
+def _marked(ranked: DataFrame, shapes: DataFrame) -> DataFrame:
+    # Tokens are hidden from the bitmap where another token of the set has taken their bit.
+    n_hidden = (F.col("size") - sum(map(F.bit_count, _WORDS))).alias("n_hidden")
+    profile = F.struct("head_end", "owner", "size", "n_tail", n_hidden, *_WORDS).alias("profile")
+    described = skew_join(ranked, shapes.select("owner", profile), "owner")
+    in_tail = F.col("popularity") > F.col("profile.head_end")
+    return materialize(described.withColumn("in_tail", in_tail).drop("popularity"))
+
 
-    shorter, longer = F.least("shape_a", "shape_b"), F.greatest("shape_a", "shape_b")
-    pair = ["a", "b", "n_a", "n_b", "count"]
+def _pairs(marked: DataFrame, at_least: int, share: Fraction = Fraction(0)) -> DataFrame:
+    """The pairs whose common tokens number ``at_least``, and ``share`` of their two sizes' sum.
+
+    Of two sets, take the one whose head ends on the rarer token: the one with the lesser profile.
+    Up to there every common token is in both heads and has been counted when they met; the rest can
+    only be in that set's tail, which is looked up in the other set.
+    """
+    needed = F.greatest(F.lit(at_least), _share_of(F.col("a.size") + F.col("b.size"), share))
+    heads = marked.where(~F.col("in_tail"))
+    pair = ["prober", "owner", "n_prober", "n_owner", "needed"]
     hopeful = (
-        matches.withColumns({"n_a": F.col("shape_a.size"), "n_b": F.col("shape_b.size")})
-        .where(F.col("count") + shorter["n_tail"] >= needed)
-        .select(*pair, shorter["owner"].alias("prober"), longer["owner"].alias("owner"))
+        tiled_matches(heads, "token", "profile", most_shared() >= needed)
+        .select("a.owner", "b.owner", "a.size", "b.size", needed, "a.n_tail")
+        .toDF(*pair, "n_tail")
+        .groupBy(*pair, "n_tail")
+        .count()
+        .where(F.col("count") + F.col("n_tail") >= F.col("needed"))
     )
+
     tails = marked.where("in_tail").select(F.col("owner").alias("prober"), "token")
     held = marked.select("owner", "token", F.lit(True).alias("held"))
+    in_order = F.col("prober") < F.col("owner")
     return (
         skew_join(skew_join(hopeful, tails, "prober", "left"), held, ["owner", "token"], "left")
-        .groupBy(*pair)
+        .groupBy(*pair, "count")
         .agg((F.col("count") + F.count("held")).alias("n_shared"))
-        .where(F.col("n_shared") >= needed)
-        .select("a", "b", "n_shared", "n_a", "n_b")
+        .where(F.col("n_shared") >= F.col("needed"))
+        .select(
+            F.least("prober", "owner").alias("a"),
+            F.greatest("prober", "owner").alias("b"),
+            "n_shared",
+            F.when(in_order, F.col("n_prober")).otherwise(F.col("n_owner")).alias("n_a"),
+            F.when(in_order, F.col("n_owner")).otherwise(F.col("n_prober")).alias("n_b"),
+        )
     )

@@ -5,37 +5,43 @@ table, or one account behind a third of the events. Here such input is cut into
 equal size; each range is handled alone and then corrected by the totals of the ranges around it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from marketgraph.session import shuffle_partitions
-from marketgraph.storage.scratch import materialize
 
 # A group of up to this many rows is not worth splitting, whatever its share of the input.
 SMALL_GROUP_ROWS = 20_000
 
+_SAMPLES_PER_RANGE = 200
+_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows strictly before or after a row; null where there are none."""
+    """An aggregate over the rows strictly before or ``after`` a row; null where there are none.
+
+    With ``adjacent``, the aggregate is known to be the value of the nearest of those rows.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
     after: bool = False
+    adjacent: bool = False
 
     def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate of ``value`` as a window function."""
+        group = Window.partitionBy(*keys)
+        if self.adjacent:
+            return (F.lead if self.after else F.lag)(value).over(group.orderBy(*order))
         # Frames that reach forward take quadratic time in Spark, so the order is turned instead.
-        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.after else F.asc, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _add(a: Column, b: Column) -> Column:
-    return F.coalesce(a + b, a, b)
+        ordered = group.orderBy(*map(F.desc if self.after else F.asc, order))
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sum_before(value: Column | str) -> Running:
@@ -49,7 +55,7 @@ def sum_after(value: Column | str) -> Running:
 
 
 def max_before(value: Column | str) -> Running:
-    """The greatest earlier value. Of a struct led by the order columns, that is the previous row."""
+    """The greatest earlier value."""
     return Running(value, F.max, F.greatest)
 
 
@@ -59,21 +65,50 @@ def min_before(value: Column | str) -> Running:
 
 
 def min_after(value: Column | str) -> Running:
-    """The least later value. Of a struct led by the order columns, that is the next row."""
+    """The least later value."""
     return Running(value, F.min, F.least, after=True)
 
 
+def previous_row(value: Column | str) -> Running:
+    """The previous row's ``value``, which must sort as the rows do, like a struct led by the order."""
+    return Running(value, F.max, F.greatest, adjacent=True)
+
+
+def next_row(value: Column | str) -> Running:
+    """The next row's ``value``, which must sort as the rows do, like a struct led by the order."""
+    return Running(value, F.min, F.least, after=True, adjacent=True)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running aggregates within each group of ``keys``, which may be empty.
 
-    ``order`` must tell a group's rows apart. The input is read more than once, first to measure its
-    largest group, so it should be a plain scan or a materialized table.
+    ``order`` must tell a group's rows apart. The rows are shuffled once but read several times,
+    first to measure their largest group, so they should be a plain scan or a materialized table.
     """
-    if _has_hot_group(rows, keys):
-        return _running_by_range(rows, keys, order, columns)
-    return rows.withColumns({name: r.over(r.value, keys, order) for name, r in columns.items()})
+    n_ranges = shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
+    if not total or largest <= max(SMALL_GROUP_ROWS, total / n_ranges):
+        return rows.withColumns({name: r.over(r.value, keys, order) for name, r in columns.items()})
+
+    ranges = _Ranges(rows, keys, order, n_ranges, total)
+    # Only a group that a cut falls into can go on in another range: at most two groups per range.
+    carries = F.broadcast(_carries(ranges.assign(rows.where(ranges.is_cut)), keys, columns))
+    spread = ranges.assign(rows).repartitionById(n_ranges, "_range")
+    return _corrected(spread, carries, keys, order, columns)
+
+
+def with_running_by_period(
+    rows: DataFrame, period: Column, order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Add running aggregates over a table that has at most one row per slot of the calendar.
+
+    Such a table needs no measuring: a ``period`` like the day cuts it into ranges of bounded size.
+    """
+    ranged = rows.withColumn("_range", period)
+    return _corrected(ranged, _carries(ranged, [], columns), [], order, columns)
 
 
 def with_row_number(
@@ -84,41 +119,85 @@ def with_row_number(
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is larger than one task's even share of the rows."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
-    if not total:
-        return False
-    return largest > max(SMALL_GROUP_ROWS, total / shuffle_partitions(rows.sparkSession))
+def _add(a: Column, b: Column) -> Column:
+    return F.coalesce(a + b, a, b)
 
 
-def _running_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
-) -> DataFrame:
-    # Range bounds come from a sample, so the ranges are fixed by writing them down.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+class _Ranges:
+    """Cut points that split rows, sorted by ``keys`` and ``order``, into about equal ranges.
 
-    totals = ranges.groupBy("_range", *keys).agg(
+    They come from a sample of fixed size, which affects only how even the ranges are. Being
+    constants, they put a row into the same range in every pass and every retry, as Spark's own
+    range partitioning would not.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_ranges: int, n_rows: int
+    ) -> None:
+        self._place = F.struct(*keys, *order)
+        self._n_ranges = n_ranges
+        share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / n_rows)
+        starts = (
+            rows.sample(share, seed=0)
+            .select(self._place.alias("place"))
+            .withColumn("range", F.ntile(n_ranges).over(Window.orderBy("place")))
+            .where(F.col("range") > 1)
+            .groupBy("range")
+            .agg(F.min("place").alias("place"))
+        )
+
+        def parsed(text: Column) -> Column:
+            schema = ArrayType(starts.schema["place"].dataType)
+            return F.sort_array(F.from_json(text, schema, _TO_THE_MICROSECOND))
+
+        def group_hash(place: Column) -> Column:
+            return F.xxhash64(F.lit(0), *(place[key] for key in keys))
+
+        # As JSON, the cuts become a constant without their types having to pass through Python.
+        as_json = F.to_json(F.collect_list("place"), _TO_THE_MICROSECOND).alias("text")
+        hashed = F.transform(parsed(F.col("text")), group_hash)
+        text, hashes = starts.agg(as_json).select("text", hashed).first()
+        self._cuts = parsed(F.lit(text))
+        self.is_cut = group_hash(self._place).isin(hashes)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of cuts at or before the row, found by binary search."""
+        passed = F.col("_range")
+        rows = rows.withColumns({"_place": self._place, "_range": F.lit(0)})
+        for bit in reversed(range((self._n_ranges - 1).bit_length())):
+            further = passed + (1 << bit)
+            reaches = F.get(self._cuts, further - 1) <= F.col("_place")
+            rows = rows.withColumn("_range", F.when(reaches, further).otherwise(passed))
+        return rows.drop("_place")
+
+
+def _carries(ranged: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """For each ``_piece`` of a group, what is ``_carried`` into it from the group's other ranges."""
+    totals = ranged.groupBy(*keys, "_range").agg(
         *(r.aggregate(r.value).alias(name) for name, r in columns.items())
     )
     carried = F.struct(*(r.over(name, keys, ["_range"]).alias(name) for name, r in columns.items()))
-    piece = F.struct("_range", *keys).alias("_piece")
-    n_pieces = F.count("*").over(Window.partitionBy(*keys))
-    # Only a range's first and last group can go on elsewhere: at most two rows per range.
-    carries = (
-        totals.select(piece, carried.alias("_carried"), n_pieces.alias("_n_pieces"))
-        .where(F.col("_n_pieces") > 1)
-        .drop("_n_pieces")
-    )
+    return totals.select(_piece(keys), carried.alias("_carried"))
+
 
-    local = {name: r.over(r.value, ["_range", *keys], order) for name, r in columns.items()}
+def _corrected(
+    ranged: DataFrame,
+    carries: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+) -> DataFrame:
+    local = {name: r.over(r.value, [*keys, "_range"], order) for name, r in columns.items()}
     merged = {name: r.merge(F.col(name), F.col("_carried")[name]) for name, r in columns.items()}
     return (
-        ranges.withColumns(local)
-        .select("*", piece)
-        .join(F.broadcast(carries), "_piece", "left")
+        ranged.withColumns(local)
+        .select("*", _piece(keys))
+        .join(carries, "_piece", "left")
         .withColumns(merged)
         .drop("_piece", "_carried", "_range")
     )
+
+
+def _piece(keys: Sequence[str]) -> Column:
+    # Inside a struct, null keys match each other.
+    return (F.struct("_range", *keys) if keys else F.col("_range")).alias("_piece")

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.session import shuffle_partitions
+
+# The members of a large group are compared in tiles of about this many by this many.
+TILE_ROWS = 2_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -44,3 +49,27 @@ def first_per_group(
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share a row's non-null ``key``. Reads ``rows`` twice."""
     return skew_join(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key)
+
+
+def tiled_matches(rows: DataFrame, group: str, member: str, condition: Column) -> DataFrame:
+    """The ``member`` values (a, b) of one ``group``, a before b, that meet the ``condition``.
+
+    Callers first thin the groups down to the members that can still be part of a result. A group
+    that stays large is cut into tiles, which are spread over the tasks. The condition is tested
+    inside the join, so what fails it is never emitted. Reads ``rows`` several times.
+    """
+    sized = with_group_size(rows.select(group, member), group, "_size").where(F.col("_size") > 1)
+    n_strips = F.ceil(F.col("_size") / TILE_ROWS)
+    strip = F.pmod(F.xxhash64(member), n_strips)
+    tile = [group, "_strip_a", "_strip_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return sized.select(
+            group,
+            F.col(member).alias(own),
+            strip.alias(f"_strip_{own}"),
+            F.explode(F.sequence(F.lit(0), n_strips - 1)).alias(f"_strip_{other}"),
+        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    met = side("a", "b").join(side("b", "a").hint("merge"), tile)
+    return met.where(condition & (F.col("a") < F.col("b"))).select(group, "a", "b")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.functions.events import present
 from marketgraph.operators.graph import newest_vertices, weighted_edges
-from marketgraph.operators.running import min_after, with_running
+from marketgraph.operators.running import next_row, with_running
 from marketgraph.operators.skew import skew_join
 from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, Graph
 from marketgraph.storage.scratch import materialize
@@ -76,7 +76,7 @@ def changes(snapshot_edges: DataFrame) -> DataFrame:
     edge has both entries, nothing changed.
     """
     ids = materialize(snapshot_edges.select("snapshot_id").distinct())
-    successors = with_running(ids, [], ["snapshot_id"], successor=min_after("snapshot_id"))
+    successors = with_running(ids, [], ["snapshot_id"], successor=next_row("snapshot_id"))
     entries = F.stack(F.lit(2), "snapshot_id", F.lit(True), "successor", F.lit(False))
     return (
         skew_join(snapshot_edges.where(present(*EDGE_COLUMNS)), successors, "snapshot_id")

@@ -1,10 +1,12 @@
 """Action counts per sliding window of event time."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import is_action
-from marketgraph.functions.times import DAY, plus_seconds, sliding_window, slot
+from marketgraph.functions.times import DAY, plus_seconds, sliding_window, slot, slot_start
 from marketgraph.schema import ACTIONS
 from marketgraph.settings import Windowing
 from marketgraph.storage.folder import Folder
@@ -30,8 +32,18 @@ def action_counts(events: DataFrame, windowing: Windowing = Windowing()) -> Data
 
     Null and unknown actions are groups of their own; events without a time count nowhere.
     """
-    counts = events.groupBy(sliding_window(windowing), "action_type").count()
-    return counts.select(*window_bounds(), "action_type", F.col("count").alias("event_count"))
+    if events.isStreaming:
+        panes = events.withColumn("count", F.lit(1))
+    else:
+        # A table is first counted in panes that no window boundary cuts, so that it is these few
+        # counts, and not the events, that are copied into the overlapping windows.
+        pane = slot_start("event_time", math.gcd(windowing.window_seconds, windowing.slide_seconds))
+        panes = events.groupBy(pane.alias("event_time"), "action_type").count()
+    return (
+        panes.groupBy(sliding_window(windowing), "action_type")
+        .agg(F.sum("count").alias("event_count"))
+        .select(*window_bounds(), "action_type", "event_count")
+    )
 
 
 def live_counts_table(folder: Folder) -> UpsertTable:

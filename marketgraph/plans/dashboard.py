@@ -7,14 +7,14 @@ from marketgraph.operators import dashboard, excerpts, graph
 from marketgraph.plans.sql_parts import EDGES, FEED, VERTICES
 from marketgraph.schema import VERTEX_COLUMNS
 from marketgraph.sources.exports import decode_exports
-from marketgraph.sources.tables import event_files, export_files, feed_events
+from marketgraph.sources.tables import event_files, feed_events, read_for_parsing
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.scratch import materialize, output_folder
 
 
 def dashboard_graph_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archived CSV export and list its styled nodes and drawable edges."""
-    return dashboard.graph_panels(decode_exports(export_files(spark, data_dir)))
+    return dashboard.graph_panels(decode_exports(read_for_parsing(spark, data_dir, "export_files")))
 
 
 def dashboard_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,9 @@ def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.graph_size(graph.graph_of(feed_events(spark, data_dir)))
 
 
-def busiest_subgraph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def busiest_subgraph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the 20 busiest products with their five strongest users and sellers for drawing."""
     events = feed_events(spark, data_dir)
     links = materialize(excerpts.busiest_links(events))

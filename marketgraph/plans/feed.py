@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketgraph.operators import quality
 from marketgraph.operators.ingest import EventHistory, LoadedFiles
 from marketgraph.plans.sql_parts import FEED, KNOWN_ACTION, LINES
-from marketgraph.sources.tables import event_files, feed_events, price_bands
+from marketgraph.sources.tables import feed_events, price_bands, read_for_parsing
 from marketgraph.storage.scratch import output_folder
 from marketgraph.storage.versions import publish_tables
 
@@ -15,15 +15,17 @@ def ingest_event_files(
 ) -> DataFrame:
     """Load the landed files into a typed table and a quarantine; return the lines of both."""
     loaded = LoadedFiles(output_folder(spark, output_dir) / "loaded_files")
-    loaded.load(event_files(spark, data_dir))
+    loaded.load(read_for_parsing(spark, data_dir, "event_files"))
     return loaded.lines()
 
 
-def merge_new_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_new_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the history with the landed events that it lacked; return the counts per day."""
     history = EventHistory(output_folder(spark, output_dir) / "history")
     history.start_from(feed_events(spark, data_dir))
-    return history.merge(event_files(spark, data_dir))
+    return history.merge(read_for_parsing(spark, data_dir, "event_files"))
 
 
 def split_valid_events(

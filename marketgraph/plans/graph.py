@@ -42,7 +42,7 @@ def replay_batch_graphs(
     output = output_folder(spark, output_dir)
     deliveries = feed_events(spark, data_dir).drop("price")
     batched = materialize(batch_graphs.cut_into_batches(deliveries, pacing.files_per_batch))
-    built = graph.graph_of(batched, ["batch_no"])
+    built = batch_graphs.graph_per_batch(batched)
     tables = {"vertices": built.vertices, "edges": built.edges}
     written = Graph(**publish_tables(output / "batch_graphs", tables))
     GraphExports(output / "graph").publish(batch_graphs.last_graph(written))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketgraph.plans.sql_parts import EDGES, FEED, VERTICES, WINDOWED
 from marketgraph.settings import LiveSettings, Pacing, Windowing
 from marketgraph.sources import replay
+from marketgraph.sources.replay import ARRIVAL_ORDER, EVENT_ORDER
 from marketgraph.storage.scratch import output_folder
 from marketgraph.streaming import drills
 from marketgraph.streaming.counts import ActionCounts
@@ -16,16 +17,18 @@ def stream_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
 ) -> DataFrame:
     """Stream the landed JSON files into a table of action counts per sliding window."""
-    job = ActionCounts(output_folder(spark, output_dir) / "action_counts")
-    return job.run_replay(replay.archived_json(spark, data_dir, pacing))
+    output = output_folder(spark, output_dir)
+    feed = replay.archived_json(output / replay.FOLDER, data_dir, pacing)
+    return ActionCounts(output / "action_counts").run_replay(feed)
 
 
 def stream_graph_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
 ) -> DataFrame:
     """Publish the graph of each batch of landed JSON files as CSV; return all batches combined."""
-    job = GraphExport(output_folder(spark, output_dir) / "graph")
-    return job.run_replay(replay.archived_json(spark, data_dir, pacing))
+    output = output_folder(spark, output_dir)
+    feed = replay.archived_json(output / replay.FOLDER, data_dir, pacing)
+    return GraphExport(output / "graph").run_replay(feed)
 
 
 def run_both_streams(
@@ -33,15 +36,15 @@ def run_both_streams(
     data_dir: str,
     output_dir: str | None = None,
     windowing: Windowing = Windowing(),
+    pacing: Pacing | None = None,
 ) -> DataFrame:
     """Run the live service over the history, delivered as JSON, and sum up what it wrote."""
     output = output_folder(spark, output_dir)
-    feed = replay.history_as_json(spark, data_dir, replay.EVENT_ORDER)
+    feed = replay.history_as_json(output / replay.FOLDER, data_dir, pacing)
     feed.land()
-    checkpoints = output / "_checkpoints"
-    service = LiveService(
-        spark, LiveSettings(feed.landing.path, output.path, checkpoints.path, windowing, feed.pacing)
-    )
+    progress = output / "_checkpoints"
+    settings = LiveSettings(feed.landing.path, output.path, progress.path, windowing, feed.pacing)
+    service = LiveService(spark, settings)
     with feed.sized():
         service.run()
     return service.summary()
@@ -51,16 +54,18 @@ def restart_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Drill: stop the counting job halfway through the history, resume it, return the counts."""
-    feed = replay.history(spark, data_dir, replay.EVENT_ORDER, ActionCounts.columns)
-    return drills.stop_and_resume_counts(feed, output_folder(spark, output_dir) / "action_counts")
+    output = output_folder(spark, output_dir)
+    feed = replay.history(output / replay.FOLDER, data_dir, EVENT_ORDER, ActionCounts.columns)
+    return drills.stop_and_resume_counts(feed, output / "action_counts")
 
 
 def restart_graph_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Drill: fail the graph job in mid-batch, recover it, return the edges of all its batches."""
-    feed = replay.history(spark, data_dir, replay.ARRIVAL_ORDER, GraphExport.columns)
-    return drills.fail_and_recover_export(feed, output_folder(spark, output_dir) / "graph").edges
+    output = output_folder(spark, output_dir)
+    feed = replay.history(output / replay.FOLDER, data_dir, ARRIVAL_ORDER, GraphExport.columns)
+    return drills.fail_and_recover_export(feed, output / "graph").edges
 
 
 RUN_BOTH_STREAMS_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.operators import snapshots
 from marketgraph.sources import tables
-from marketgraph.storage.formats import Csv
+from marketgraph.storage.formats import CSV
 from marketgraph.storage.scratch import output_folder
 from marketgraph.storage.versions import publish_tables
 
@@ -16,7 +16,7 @@ def graph_csv_roundtrip(
     """Export all snapshots as CSV and return what loading the export gives, which is the same."""
     stored = tables.snapshots(spark, data_dir)
     halves = {"vertices": stored.vertices, "edges": stored.edges}
-    loaded = publish_tables(output_folder(spark, output_dir) / "snapshots_csv", halves, Csv())
+    loaded = publish_tables(output_folder(spark, output_dir) / "snapshots_csv", halves, CSV)
     vertices = loaded["vertices"].select(F.lit("vertex").alias("kind"), "*")
     edges = loaded["edges"].select(F.lit("edge").alias("kind"), "*")
     return vertices.unionByName(edges, allowMissingColumns=True)

@@ -15,18 +15,19 @@ from marketgraph.sources import replay, tables
 from marketgraph.sources.replay import ARRIVAL_ORDER, EVENT_ORDER
 from marketgraph.storage.scratch import output_folder
 from marketgraph.streaming.conversions import LikeReminders, PurchaseAttribution
-from marketgraph.streaming.counts import BurstUsers, ClosedWindows, TrendingProducts, WindowUsers
+from marketgraph.streaming.counts import ClosedWindows, WindowUsers
 from marketgraph.streaming.graphs import ComponentTracker, RecentGraph
 from marketgraph.streaming.heavy_hitters import HeavyVertices
 from marketgraph.streaming.job import StreamJob
 from marketgraph.streaming.screening import FirstSightings, PriceBandAlerts, SetAside
 from marketgraph.streaming.service import run_together
 from marketgraph.streaming.sessions import UserSessions
+from marketgraph.streaming.surges import BurstUsers, TrendingProducts
 from marketgraph.streaming.totals import CategoryPurchases, EdgeTotals, ProductState
 
 
 def _over_history(job: StreamJob, data_dir: str, order: tuple[str, ...]) -> DataFrame:
-    return job.run_replay(replay.history(job.spark, data_dir, order, job.columns))
+    return job.run_replay(replay.history(job.folder / replay.FOLDER, data_dir, order, job.columns))
 
 
 def stream_closed_windows(
@@ -130,7 +131,7 @@ def stream_dedup_events(
     """Pass each event on once; set aside deliveries that are untimed or over a day late."""
     output = output_folder(spark, output_dir)
     first, aside = FirstSightings(output / "first_sightings"), SetAside(output / "set_aside")
-    feed = replay.history(spark, data_dir, ARRIVAL_ORDER, aside.columns)
+    feed = replay.history(output / replay.FOLDER, data_dir, ARRIVAL_ORDER, aside.columns)
     with feed.sized():
         run_together([first, aside], feed.land(), feed.pacing)
     return first.result()
@@ -141,7 +142,7 @@ def stream_price_band_alerts(
 ) -> DataFrame:
     """Raise an alert for each landed event that is priced outside its category's band."""
     job = PriceBandAlerts(output_folder(spark, output_dir), tables.price_bands(spark, data_dir))
-    return job.run_replay(replay.archived_files(spark, data_dir, job.columns))
+    return job.run_replay(replay.archived_files(job.folder / replay.FOLDER, data_dir, job.columns))
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""

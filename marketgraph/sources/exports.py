@@ -1,38 +1,40 @@
 """Archived CSV exports of the graph, stored as one row of raw text per file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.functions.csv_text import csv_fields, csv_records
-from marketgraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
+from marketgraph.operators.skew import skew_join
+from marketgraph.schema import EDGE_COLUMNS, VERTEX_COLUMNS, Graph
+from marketgraph.storage.scratch import materialize
 
 # The two files of an export.
 VERTEX_FILE = "graph_vertices.csv"
 EDGE_FILE = "graph_edges.csv"
 
+# Both files have three text fields, so they are parsed in the same pass.
+_FIELDS = "first string, second string, third string"
+
 
 def decode_exports(files: DataFrame) -> Graph:
     """The records of every complete export, under its ``export_id``.
 
     An export that lacks one of its files, or whose file is empty, is not a graph yet and gives no
-    rows. Of a file that was written twice, the later content counts.
+    rows.
     """
-
-    def content_of(file_name: str) -> Column:
-        state = F.struct("modified_at", "file_id", "content")
-        return F.max(F.when(F.col("file_name") == file_name, state))["content"]
-
-    pairs = (
-        files.groupBy("export_id")
-        .agg(content_of(VERTEX_FILE).alias("vertices"), content_of(EDGE_FILE).alias("edges"))
-        .where((F.col("vertices") != "") & (F.col("edges") != ""))
+    filled = files.where(F.col("file_name").isin(VERTEX_FILE, EDGE_FILE) & (F.col("content") != ""))
+    filled = filled.withColumn("is_vertex", F.col("file_name") == VERTEX_FILE)
+    has_both = F.bool_or("is_vertex") & ~F.bool_and("is_vertex")
+    complete = filled.groupBy("export_id").agg(has_both.alias("has_both")).where("has_both")
+
+    records = materialize(
+        skew_join(filled, complete, "export_id", "left_semi")
+        .select("export_id", "is_vertex", F.posexplode(csv_records(F.col("content"))))
+        .where(F.col("pos") > 0)
+        .select("export_id", "is_vertex", F.inline(F.array(csv_fields(F.col("col"), _FIELDS))))
+    )
+    vertices, edges = (records.where(F.col("is_vertex") == side) for side in (True, False))
+    return Graph(
+        vertices.drop("is_vertex").toDF("export_id", *VERTEX_COLUMNS),
+        edges.drop("is_vertex").toDF("export_id", *EDGE_COLUMNS),
     )
-
-    def records(half: str, schema: str) -> DataFrame:
-        return (
-            pairs.select("export_id", F.posexplode(csv_records(F.col(half))).alias("index", "text"))
-            .where(F.col("index") > 0)
-            .select("export_id", F.inline(F.array(csv_fields(F.col("text"), schema))))
-        )
-
-    return Graph(records("vertices", VERTEX_SCHEMA), records("edges", EDGE_SCHEMA))

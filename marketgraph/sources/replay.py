@@ -5,33 +5,42 @@ import time
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.functions.json_events import event_json
 from marketgraph.session import scoped_conf, shuffle_partitions
 from marketgraph.settings import Pacing
 from marketgraph.sources import landing, tables
-from marketgraph.storage.scratch import scratch_folder
+from marketgraph.storage.folder import Folder
+from marketgraph.storage.formats import PARQUET, TEXT
+from marketgraph.storage.versions import VersionedTables
 
 EVENT_ORDER = ("event_time", "delivery_id")
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 FILE_ORDER = ("modified_at", "file_id")
 
+# Where a job keeps the files of its replay, inside its output folder.
+FOLDER = "replay"
+
 MIN_BATCHES = 3
-_BYTES_PER_TASK = 128 << 20
+
+# How much of the stored table goes into one file, and so into one task.
+MIN_FILE_BYTES = 512 << 10
+MAX_FILE_BYTES = 128 << 20
 
 
 class Replay:
     """A stored table, cut into consecutive files that wait to be moved into a landing folder.
 
-    With ``as_json`` the only column is JSON text, which goes through the live feed's reader. By
-    default, batches follow back to back and have at least one file per core of the cluster.
+    The files are kept in ``folder``, so a later replay there goes on where this one stopped. With
+    ``as_json`` the only column is JSON text, which goes through the live feed's reader. Unless a
+    ``pacing`` is given, batches follow back to back and are as wide as the table and cluster allow.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        folder: Folder,
         data_dir: str,
         table: str,
         order: Sequence[str],
@@ -39,33 +48,34 @@ class Replay:
         as_json: bool = False,
         pacing: Pacing | None = None,
     ) -> None:
-        cores = spark.sparkContext.defaultParallelism
-        self.pacing = pacing or Pacing(max(Pacing().files_per_batch, cores), drain=True)
+        self._spark = spark = folder.spark
+        source = tables.location(spark, data_dir, table)
+        n_bytes = source.size_in_bytes()
+
+        fillable = max(2, n_bytes // (MIN_BATCHES * MIN_FILE_BYTES))
+        width = min(spark.sparkContext.defaultParallelism, fillable)
+        least = Pacing().files_per_batch if as_json else 1
+        self.pacing = pacing or Pacing(max(least, width), drain=True)
         per_batch = self.pacing.files_per_batch
-        n_tasks = math.ceil(tables.location(spark, data_dir, table).size_in_bytes() / _BYTES_PER_TASK)
-        n_files = per_batch * max(MIN_BATCHES, math.ceil(n_tasks / per_batch))
+        n_files = per_batch * max(MIN_BATCHES, math.ceil(n_bytes / MAX_FILE_BYTES / per_batch))
+        self._partitions = min(max(shuffle_partitions(spark), width), 4 * width, fillable)
 
-        folder = scratch_folder(spark, "replay")
-        self.landing = (folder / "landing").create()
-        self._staged = folder / "staged"
-        parts = tables.read(spark, data_dir, table).repartitionByRange(n_files, *order).select(*columns)
-        parts.write.format("text" if as_json else "parquet").save(self._staged.path)
-
-        names = (name for name in self._staged.names() if name.startswith("part-"))
-        self._waiting = sorted(names, key=lambda name: int(name.split("-")[1]))
-        self.n_batches = math.ceil(len(self._waiting) / per_batch)
-        self._spark = spark
+        ordered = tables.read(spark, data_dir, table).repartitionByRange(n_files, *order)
+        parts = ordered.select(*columns)
         self._schema = None if as_json else parts.schema
-        self._partitions = min(shuffle_partitions(spark), max(cores, n_tasks))
-        self._stamp_millis = int(time.time()) * 1000
+        origin = {"table": source.path, "bytes": n_bytes, "order": list(order)}
+        self._staged = _stage(folder / "staged", parts, as_json, origin)
+        self.landing = (folder / "landing").create()
+
+        self._waiting = _in_order(self._staged)
+        self.n_batches = math.ceil((len(self._waiting) + len(_in_order(self.landing))) / per_batch)
 
     def land(self, share: float = 1.0) -> DataFrame:
         """Let the next ``share`` of the waiting files arrive, and return the folder's stream."""
-        due = math.ceil(len(self._waiting) * share)
+        due, now = math.ceil(len(self._waiting) * share), int(time.time())
         for name in self._waiting[:due]:
             # Spark takes files in the order of their modification times.
-            self._stamp_millis += 1000
-            self._staged.deliver(name, self.landing, self._stamp_millis)
+            self._staged.deliver(name, self.landing, (now + _part_number(name)) * 1000)
         del self._waiting[:due]
 
         if self._schema is None:
@@ -74,31 +84,47 @@ class Replay:
         return reader.schema(self._schema).parquet(self.landing.path)
 
     def sized(self) -> AbstractContextManager[None]:
-        """Within a ``with`` block, start queries with no more partitions than this input can fill.
+        """Within a ``with`` block, start queries with as many partitions as suit a batch.
 
-        Spark shrinks a batch shuffle to its data by itself, but not the state of a stream.
+        Spark fits a batch shuffle to its data by itself, but not the state of a stream.
         """
         return scoped_conf(self._spark, {"spark.sql.shuffle.partitions": str(self._partitions)})
 
 
-def history(
-    spark: SparkSession, data_dir: str, order: Sequence[str], columns: Sequence[str]
-) -> Replay:
+def history(folder: Folder, data_dir: str, order: Sequence[str], columns: Sequence[str]) -> Replay:
     """Some columns of the event history, as typed rows."""
-    return Replay(spark, data_dir, "feed_events", order, columns)
+    return Replay(folder, data_dir, "feed_events", order, columns)
 
 
-def history_as_json(spark: SparkSession, data_dir: str, order: Sequence[str]) -> Replay:
-    """The event history, as the JSON lines that senders deliver."""
-    return Replay(spark, data_dir, "feed_events", order, [event_json()], as_json=True)
+def history_as_json(folder: Folder, data_dir: str, pacing: Pacing | None = None) -> Replay:
+    """The event history in order of event time, as the JSON lines that senders deliver."""
+    line = event_json().alias("text")
+    return Replay(folder, data_dir, "feed_events", EVENT_ORDER, [line], as_json=True, pacing=pacing)
 
 
-def archived_files(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Replay:
+def archived_files(folder: Folder, data_dir: str, columns: Sequence[str]) -> Replay:
     """The archived landing folder, as one row per file."""
-    return Replay(spark, data_dir, "event_files", FILE_ORDER, columns)
+    return Replay(folder, data_dir, "event_files", FILE_ORDER, columns)
 
 
-def archived_json(spark: SparkSession, data_dir: str, pacing: Pacing | None = None) -> Replay:
+def archived_json(folder: Folder, data_dir: str, pacing: Pacing | None = None) -> Replay:
     """The archived landing folder as raw text, with neighbouring small files packed together."""
-    text = F.coalesce("content", F.lit(""))
-    return Replay(spark, data_dir, "event_files", FILE_ORDER, [text], as_json=True, pacing=pacing)
+    text = F.coalesce("content", F.lit("")).alias("text")
+    return Replay(folder, data_dir, "event_files", FILE_ORDER, [text], as_json=True, pacing=pacing)
+
+
+def _stage(folder: Folder, parts: DataFrame, as_json: bool, origin: dict) -> Folder:
+    """Write one file per partition, unless an earlier replay of the same table has done so."""
+    store = VersionedTables(folder, {"parts": parts.schema}, TEXT if as_json else PARQUET)
+    version = store.latest() or store.publish({"parts": parts}, notes=origin)
+    if version.notes() != origin:
+        raise ValueError(f"{folder.path} holds the replay of other input; use a new output folder")
+    return version.folder / "parts"
+
+
+def _in_order(folder: Folder) -> list[str]:
+    return sorted((name for name in folder.names() if name.startswith("part-")), key=_part_number)
+
+
+def _part_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])

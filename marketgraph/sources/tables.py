@@ -1,6 +1,7 @@
 """The stored tables. Each is ``<name>.parquet``, a file or a folder, inside one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketgraph.schema import DELIVERY_SCHEMA, EDGE_SCHEMA, VERTEX_SCHEMA, Graph
 from marketgraph.storage.folder import Folder
@@ -16,6 +17,13 @@ SCHEMAS = {
     "price_bands": "product_cat string, min_price double, max_price double",
 }
 
+# A stored table up to this size is sent to every executor instead of being shuffled.
+_BROADCAST_BYTES = 1 << 20
+
+# Stored raw text keeps a task busy parsing from this size on, but is read in far larger pieces.
+_PARSE_TASK_BYTES = 128 << 10
+_SCAN_TASK_BYTES = 4 << 20
+
 
 def location(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a table is stored."""
@@ -27,6 +35,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(location(spark, data_dir, name).path)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw files. One too small for its scan to occupy all cores is spread over them."""
+    files, n_bytes = read(spark, data_dir, name), location(spark, data_dir, name).size_in_bytes()
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _PARSE_TASK_BYTES)
+    is_underused = n_tasks > max(1, n_bytes / _SCAN_TASK_BYTES)
+    return files.repartition(n_tasks, "file_id") if is_underused else files
+
+
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event history, typed but not cleaned: one row per delivery."""
     return read(spark, data_dir, "feed_events")
@@ -52,11 +68,8 @@ def snapshots(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(snapshot_vertices(spark, data_dir), snapshot_edges(spark, data_dir))
 
 
-def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived CSV exports: one row per file, with its raw text."""
-    return read(spark, data_dir, "export_files")
-
-
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known categories with their lowest and highest allowed price."""
-    return read(spark, data_dir, "price_bands")
+    """The known categories with their lowest and highest allowed price; broadcast while small."""
+    bands = read(spark, data_dir, "price_bands")
+    is_small = location(spark, data_dir, "price_bands").size_in_bytes() <= _BROADCAST_BYTES
+    return F.broadcast(bands) if is_small else bands

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,38 +19,37 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def exists(self) -> bool:
         """Whether anything is at this path."""
-        files, path = self._resolve()
-        return files.exists(path)
+        return self._files.exists(self._location)
+
+    def is_mounted(self) -> bool:
+        """Whether this is on a disk that the operating system has mounted."""
+        return self._files.getUri().getScheme() == "file"
 
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
-        files, path = self._resolve()
-        if not files.mkdirs(path):
+        if not self._files.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
         return self
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        files, path = self._resolve()
-        if not files.exists(path):
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+        # The listing leaves the JVM as one string instead of with several calls per entry.
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size_in_bytes(self) -> int:
         """The size of everything under this path."""
-        files, path = self._resolve()
-        return files.getContentSummary(path).getLength()
+        return self._files.getContentSummary(self._location).getLength()
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small file. Fails if it exists."""
-        files, path = (self / name)._resolve()
-        stream = files.create(path, False)
+        stream = self._files.create((self / name)._location, False)
         try:
             stream.write(text.encode())
         finally:
@@ -56,8 +57,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        files, path = (self / name)._resolve()
-        stream = files.open(path)
+        stream = self._files.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -65,9 +65,9 @@ class Folder:
 
     def deliver(self, name: str, target: Folder, modified_millis: int) -> None:
         """Hand a finished file over to ``target``, stamped with a modification time."""
-        files, source = (self / name)._resolve()
-        files.setTimes(source, modified_millis, -1)
-        if not files.rename(source, (target / name)._resolve()[1]):
+        source = (self / name)._location
+        self._files.setTimes(source, modified_millis, -1)
+        if not self._files.rename(source, (target / name)._location):
             raise OSError(f"cannot move {name} from {self.path} to {target.path}")
 
     def claim(self, name: str) -> OwnFolder:
@@ -78,11 +78,21 @@ class Folder:
         child.create()
         return child
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 class OwnFolder(Folder):
     """A folder made by :meth:`Folder.claim` in this run: the only kind that is ever removed."""
 
     def remove(self) -> None:
         """Delete the folder with its content."""
-        files, path = self._resolve()
-        files.delete(path, True)
+        self._files.delete(self._location, True)

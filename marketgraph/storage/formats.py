@@ -1,7 +1,8 @@
-"""The two file formats that tables are stored in. Both are read with a fixed schema."""
+"""The file formats that tables are stored in. All are read with a fixed schema."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,33 +10,35 @@ from pyspark.sql.types import StructType
 from marketgraph.functions.csv_text import QUOTING
 
 
-class Parquet:
-    """The format for tables that Spark reads again."""
+@dataclass(frozen=True)
+class FileFormat:
+    """One of Spark's file formats, with the options under which a round trip loses nothing."""
+
+    name: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder."""
-        rows.write.parquet(path)
+        rows.write.save(path, self.name, **self.write_options)
 
     def read(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
         """Read the folders as one table."""
-        return spark.read.schema(schema).parquet(*paths)
-
+        return spark.read.load(list(paths), self.name, schema, **self.read_options)
 
-class Csv:
-    """UTF-8 CSV with a header. Null is an empty field and empty text is a pair of quotes."""
 
-    _OPTIONS = {**QUOTING, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+PARQUET = FileFormat("parquet")
 
-    # Fields may span lines, so a file cannot be split between tasks and has to stay moderate.
-    _ROWS_PER_FILE = 2_000_000
+TEXT = FileFormat("text")
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder."""
-        rows.write.options(**self._OPTIONS, maxRecordsPerFile=self._ROWS_PER_FILE).csv(path)
+_CSV_DIALECT = {**QUOTING, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
-    def read(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        """Read the folders as one table."""
-        # By default Spark also reads quoted empty text as null. With a null marker that occurs
-        # nowhere, only the truly empty fields become null.
-        reader = spark.read.schema(schema).options(**self._OPTIONS, nullValue=uuid.uuid4().hex)
-        return reader.csv(list(paths), multiLine=True)
+# UTF-8 CSV with a header. Null is an empty field and empty text is a pair of quotes.
+CSV = FileFormat(
+    "csv",
+    # Fields may span lines, so a file cannot be split between tasks and has to stay moderate.
+    write_options={**_CSV_DIALECT, "maxRecordsPerFile": "2000000"},
+    # By default Spark also reads quoted empty text as null. With a null marker that occurs
+    # nowhere, only the truly empty fields become null.
+    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
+)

@@ -2,7 +2,7 @@
 
 from marketgraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.formats import Csv
+from marketgraph.storage.formats import CSV
 from marketgraph.storage.versions import VersionedTables
 
 
@@ -11,7 +11,7 @@ class GraphExports:
 
     def __init__(self, folder: Folder) -> None:
         schemas = {"graph_vertices": VERTEX_SCHEMA, "graph_edges": EDGE_SCHEMA}
-        self._store = VersionedTables(folder, schemas, Csv())
+        self._store = VersionedTables(folder, schemas, CSV)
 
     def publish(self, graph: Graph, number: int | None = None) -> None:
         """Export a graph under the next number, or in place of export ``number``."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketgraph.storage.folder import Folder, OwnFolder
-from marketgraph.storage.formats import Csv, Parquet
+from marketgraph.storage.formats import PARQUET, FileFormat
 
 _ATTEMPT = re.compile(r"(\d{10})\.\d{3}")
 _MARKER = "_PUBLISHED"
@@ -46,10 +46,16 @@ class VersionedTables:
     """Numbered versions of a set of tables, given as a mapping from table name to schema."""
 
     def __init__(
-        self, folder: Folder, schemas: Mapping[str, str], file_format: Parquet | Csv = Parquet()
+        self,
+        folder: Folder,
+        schemas: Mapping[str, StructType | str],
+        file_format: FileFormat = PARQUET,
     ) -> None:
         self.folder = folder
-        self._schemas = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
+        self._schemas = {
+            name: StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            for name, schema in schemas.items()
+        }
         self._format = file_format
         self._own: list[tuple[int, OwnFolder]] = []
 
@@ -111,10 +117,10 @@ class VersionedTables:
 
 
 def publish_tables(
-    folder: Folder, tables: Mapping[str, DataFrame], file_format: Parquet | Csv = Parquet()
+    folder: Folder, tables: Mapping[str, DataFrame], file_format: FileFormat = PARQUET
 ) -> dict[str, DataFrame]:
     """Make ``tables`` the current content of ``folder``, all at once, and read them back."""
-    schemas = {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()}
+    schemas = {name: rows.schema for name, rows in tables.items()}
     store = VersionedTables(folder, schemas, file_format)
     version = store.publish(tables)
     return {name: store.read(name, version) for name in tables}

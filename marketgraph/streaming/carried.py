@@ -1,13 +1,13 @@
-"""Jobs whose state is a set of tables that each batch hands on to the next.
+"""Jobs whose state is a table that each batch hands on to the next.
 
 Spark's session windows and stream-stream joins hold all rows of one key in a single task, and the
-join emits every matching pair. With the state in tables, a batch can use ordinary aggregations and
-joins instead, which spread a hot key over the cluster. Batch n always starts from the state that
-batch n - 1 published, so a replay gives the same result.
+join emits every matching pair. With the state in a table, a batch can use ordinary aggregations and
+joins instead, which spread a hot key over the cluster, and whatever opens and closes within one
+batch is never stored at all. Batch n always starts from the state that batch n - 1 published, so a
+replay gives the same result.
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.versions import VersionedTables
+from marketgraph.storage.versions import Version, VersionedTables
 from marketgraph.streaming.job import StreamJob, for_each_batch
 
+# Where a clock stands before it has seen a time: over a hundred thousand years before the epoch.
+_DAWN_MICROS = -(1 << 62)
+
+
+@dataclass(frozen=True)
+class Clock:
+    """The greatest time that a job had seen ``before`` a batch, and has seen ``now``, with it."""
+
+    before: Column
+    now: Column
+
 
 @dataclass(frozen=True)
 class Step:
@@ -30,18 +41,18 @@ class Step:
 class CarriedJob(StreamJob):
     """A job defined by one step from the last state and a batch to the next state."""
 
-    # The column whose greatest value so far is passed to each step, if the job needs a clock.
+    # The column that moves the job's clock, if it needs one.
     clock_column: str | None = None
 
     def __init__(self, folder: Folder, state_schema: str, output_schema: str | None = None) -> None:
         super().__init__(folder)
         self._states = VersionedTables(folder / "state", {"rows": state_schema})
-        outputs: Mapping[str, str] = {"rows": output_schema} if output_schema else {}
+        outputs = {"rows": output_schema} if output_schema else {}
         self._outputs = VersionedTables(folder / "output", outputs)
 
     @abstractmethod
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
-        """Work in one batch. ``clock`` already includes it, and is null until a time is seen."""
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
+        """Work in one batch."""
 
     def first_state(self) -> DataFrame:
         """The state that the first batch starts from."""
@@ -49,8 +60,11 @@ class CarriedJob(StreamJob):
 
     def state(self) -> DataFrame:
         """The state that the last batch left."""
-        latest = self._states.latest()
-        return self._states.read("rows", latest) if latest else self.first_state()
+        return self._state_of(self._states.latest())
+
+    def time(self) -> Column:
+        """Where the last batch left the clock."""
+        return _instant(_micros_of(self._states.latest()))
 
     def output(self) -> DataFrame:
         """The final rows of all batches up to the one that left :meth:`state`."""
@@ -61,17 +75,27 @@ class CarriedJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream.select(*self.columns), self._advance)
 
+    def _state_of(self, version: Version | None) -> DataFrame:
+        return self._states.read("rows", version) if version else self.first_state()
+
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         last = self._states.latest(before=batch_id)
-        state = self._states.read("rows", last) if last else self.first_state()
-        clock = last.notes()["clock"] if last else None
+        before = now = _micros_of(last)
         if self.clock_column:
             newest = F.max(F.unix_micros(self.clock_column))
-            clock = batch.agg(F.greatest(newest, F.lit(clock))).first()[0]
+            now = batch.agg(F.greatest(newest, F.lit(before))).first()[0]
 
-        step = self.step(state, batch, F.timestamp_micros(F.lit(clock).cast("bigint")))
+        step = self.step(self._state_of(last), batch, Clock(_instant(before), _instant(now)))
         if step.output is not None:
             self._outputs.publish({"rows": step.output}, batch_id)
-        self._states.publish({"rows": step.state}, batch_id, {"clock": clock})
+        self._states.publish({"rows": step.state}, batch_id, {"clock": now})
         # Until Spark has recorded this batch as done, a replay may need the state before it.
         self._states.retire(before=batch_id - 1)
+
+
+def _micros_of(state: Version | None) -> int:
+    return state.notes()["clock"] if state else _DAWN_MICROS
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))

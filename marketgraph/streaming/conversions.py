@@ -1,6 +1,6 @@
 """Following views and likes to purchases as the events stream in, in event-time order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import is_action
@@ -10,7 +10,7 @@ from marketgraph.operators.journeys import timed_interactions
 from marketgraph.schema import LIKE, PURCHASE, VIEW
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.scratch import materialize
-from marketgraph.streaming.carried import CarriedJob, Step
+from marketgraph.streaming.carried import CarriedJob, Clock, Step
 
 _COLUMNS = ("delivery_id", "user_id", "product_id", "action_type", "event_time")
 _SUBJECT_SCHEMA = "delivery_id bigint, user_id string, product_id string"
@@ -35,9 +35,9 @@ class PurchaseAttribution(CarriedJob):
         self._lookback = lookback_seconds
         self._lateness = lateness_seconds
 
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         events = timed_interactions(batch).where(is_action(VIEW, PURCHASE)).unionByName(state)
-        watermark = plus_seconds(clock, -self._lateness)
+        watermark = plus_seconds(clock.now, -self._lateness)
         settled = F.col("event_time") < watermark
         in_reach = is_action(VIEW) & (plus_seconds("event_time", self._lookback) >= watermark)
         return Step(events.where(~settled | in_reach), self._attribute(events.where(settled)))
@@ -68,12 +68,12 @@ class LikeReminders(CarriedJob):
         self._deadline = deadline_seconds
         self._lateness = lateness_seconds
 
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         events = timed_interactions(batch).unionByName(state)
         likes, purchases = events.where(is_action(LIKE)), events.where(is_action(PURCHASE))
         unanswered = materialize(likes_without_purchase(likes, purchases, self._deadline))
 
-        watermark = plus_seconds(clock, -self._lateness)
+        watermark = plus_seconds(clock.now, -self._lateness)
         due_at = plus_seconds("event_time", self._deadline)
         waiting = unanswered.where(due_at >= watermark)
         recent_purchases = purchases.where(F.col("event_time") >= watermark)

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketgraph.functions.events import is_action, present
-from marketgraph.functions.times import HOUR, plus_seconds, sliding_window
+from marketgraph.functions.events import present
+from marketgraph.functions.times import sliding_window
 from marketgraph.operators import windows
 from marketgraph.operators.sketches import user_sketch
-from marketgraph.operators.skew import top_per_group
-from marketgraph.schema import ACTIONS
 from marketgraph.settings import Windowing
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.upserts import UpsertTable
-from marketgraph.storage.versions import VersionedTables
 from marketgraph.streaming.job import StreamJob, append_to, for_each_batch, upsert_into
 
 
@@ -36,7 +33,8 @@ class ActionCounts(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self._refresh_view()
         bounded = windows.with_lateness_bound(stream, self._windowing)
-        return for_each_batch(windows.action_counts(bounded, self._windowing), self._write, "update")
+        counts = windows.action_counts(bounded, self._windowing)
+        return for_each_batch(counts, self._write, "update")
 
     def _write(self, changed: DataFrame, _batch_id: int) -> None:
         self.table.upsert(changed)
@@ -68,7 +66,7 @@ class ClosedWindows(StreamJob):
 
 
 class WindowUsers(StreamJob):
-    """Keeps an estimate of the distinct users per window and action, from a sketch of fixed size."""
+    """Estimates the distinct users per window and action, from a sketch of fixed size."""
 
     columns = ("event_time", "action_type", "user_id")
 
@@ -95,86 +93,3 @@ class WindowUsers(StreamJob):
 
     def result(self) -> DataFrame:
         return self._table.current()
-
-
-class BurstUsers(StreamJob):
-    """Appends an alert for each user with ``min_events`` in a window, as the window closes.
-
-    Events are first counted per product, which spreads a crawler over many tasks and counts its
-    distinct products without keeping them in a set.
-    """
-
-    columns = ("event_time", "user_id", "product_id")
-
-    def __init__(
-        self, folder: Folder, windowing: Windowing = Windowing(), min_events: int = 20
-    ) -> None:
-        super().__init__(folder)
-        self._alerts = folder / "alerts"
-        self._windowing = windowing
-        self._min_events = min_events
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        bounded = windows.with_lateness_bound(stream.where(present("user_id")), self._windowing)
-        per_product = bounded.groupBy(sliding_window(self._windowing), "user_id", "product_id")
-        return append_to(self._bursts(per_product.count()), self._alerts)
-
-    def _bursts(self, per_product: DataFrame) -> DataFrame:
-        return (
-            per_product.groupBy("window", "user_id")
-            .agg(F.sum("count").alias("n_events"), F.count("product_id").alias("n_products"))
-            .where(F.col("n_events") >= self._min_events)
-            .select("user_id", F.col("window.start").alias("window_start"), "n_events", "n_products")
-        )
-
-    def result(self) -> DataFrame:
-        """The alerts that were written, and those that the open windows have already earned."""
-        still_open = self._bursts(self.open_groups(1, "count: bigint"))
-        written = self.spark.read.schema(still_open.schema).parquet(self._alerts.path)
-        return written.unionByName(still_open)
-
-
-class TrendingProducts(StreamJob):
-    """Publishes, as each hour closes, the products whose activity rose most on the hour before.
-
-    Counting in windows of two hours puts both numbers in one row, so no join is needed.
-    """
-
-    columns = ("event_time", "action_type", "product_id")
-
-    def __init__(self, folder: Folder, lateness_seconds: int = 10, limit: int = 10) -> None:
-        super().__init__(folder)
-        schema = "hour_start timestamp, position int, product_id string, n_events bigint, gain bigint"
-        self._store = VersionedTables(folder, {"trending": schema})
-        self._windowing = Windowing(2 * HOUR, HOUR, lateness_seconds)
-        self._limit = limit
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        activity = stream.where(is_action(*ACTIONS) & present("product_id"))
-        in_second_hour = F.col("event_time") >= plus_seconds("window.start", HOUR)
-        counts = (
-            windows.with_lateness_bound(activity, self._windowing)
-            .select(sliding_window(self._windowing), "event_time", "product_id")
-            .select("window", "product_id", in_second_hour.alias("in_second_hour"))
-            .groupBy("window", "product_id")
-            .agg(F.count_if("in_second_hour").alias("n_events"), F.count("*").alias("n_both"))
-        )
-        return for_each_batch(counts, self._publish)
-
-    def _publish(self, closed: DataFrame, batch_id: int) -> None:
-        self._store.publish({"trending": self._risers(closed)}, batch_id)
-
-    def _risers(self, counts: DataFrame) -> DataFrame:
-        gains = counts.withColumns(
-            {
-                "hour_start": plus_seconds("window.start", HOUR),
-                "gain": F.col("n_events") - (F.col("n_both") - F.col("n_events")),
-            }
-        ).where(F.col("gain") > 0)
-        best = top_per_group(gains, ["hour_start"], [F.desc("gain"), "product_id"], self._limit)
-        return best.select("hour_start", "position", "product_id", "n_events", "gain")
-
-    def result(self) -> DataFrame:
-        """The published hours, and the standings of the hours that are still open."""
-        still_open = self._risers(self.open_groups(0, "n_events: bigint, n_both: bigint"))
-        return self._store.read_all("trending").unionByName(still_open)

@@ -1,6 +1,6 @@
 """Graphs that are built, expired and split into components as the events stream in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from marketgraph.storage.folder import Folder
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.scratch import cached, materialize, scratch_scope
 from marketgraph.storage.versions import VersionedTables
-from marketgraph.streaming.carried import CarriedJob, Step
+from marketgraph.streaming.carried import CarriedJob, Clock, Step
 from marketgraph.streaming.job import StreamJob, for_each_batch
 
 _LINK_COLUMNS = ("user_id", "product_id", "seller_id", "action_type")
@@ -69,11 +69,11 @@ class RecentGraph(CarriedJob):
         super().__init__(folder, f"{EDGE_SCHEMA}, last_seen timestamp")
         self._span = span_seconds
 
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         return Step(
             graph.edge_sightings(batch, F.col("event_time").alias("last_seen"))
             .unionByName(state)
-            .where(F.col("last_seen") > plus_seconds(clock, -self._span))
+            .where(F.col("last_seen") > plus_seconds(clock.now, -self._span))
             .groupBy(*EDGE_COLUMNS)
             .agg(F.max("last_seen").alias("last_seen"))
         )
@@ -107,12 +107,12 @@ class ComponentTracker(CarriedJob):
     def first_state(self) -> DataFrame:
         return self._stored.read("components", self._stored.latest())
 
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         lifted = graph.links(batch)
         for end, name in (("a", "src"), ("b", "dst")):
             known = state.select(F.col("id").alias(end), F.col("component_id").alias(name))
             lifted = skew_join(lifted, known, end, "left").withColumn(name, F.coalesce(name, end))
-        merges = materialize(components(graph.undirected(lifted)))
+        merges = materialize(components(graph.undirected(lifted)).select("id", "component_id"))
 
         renamed = skew_join(state, merges.toDF("component_id", "merged"), "component_id", "left")
         renamed = renamed.withColumn("component_id", F.coalesce("merged", "component_id"))

@@ -1,13 +1,13 @@
 """Finding the ids that dominate the stream with a fixed number of counters."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import present
 from marketgraph.operators.graph import VERTEX_FIELDS
 from marketgraph.operators.skew import top_per_group
 from marketgraph.storage.folder import Folder
-from marketgraph.streaming.carried import CarriedJob, Step
+from marketgraph.streaming.carried import CarriedJob, Clock, Step
 
 
 class HeavyVertices(CarriedJob):
@@ -28,7 +28,7 @@ class HeavyVertices(CarriedJob):
         self._share = share
         self._counters = counters
 
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         cells = (cell for kind, (field, _) in VERTEX_FIELDS.items() for cell in (F.lit(kind), field))
         tallies = (
             batch.select(F.stack(F.lit(len(VERTEX_FIELDS)), *cells).alias("type", "id"))

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketgraph.session import scoped_conf
@@ -14,12 +13,21 @@ from marketgraph.storage.folder import Folder
 from marketgraph.storage.scratch import scratch_scope
 from marketgraph.storage.upserts import UpsertTable
 
-# State lives in RocksDB, where it can outgrow memory, unless the cluster has chosen a store.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# State that can outgrow memory lives in RocksDB. Counting its rows would cost a read per write.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted disk, a plain rename is atomic and Hadoop already keeps a checksum of every file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -33,6 +41,9 @@ class StreamJob(ABC):
     # The input columns that the job reads.
     columns: tuple[str, ...]
 
+    # Whether Spark's state for the job grows with the number of users, products or events.
+    has_large_state = False
+
     def __init__(self, folder: Folder, checkpoint: Folder | None = None) -> None:
         self.spark = folder.spark
         self.folder = folder
@@ -72,20 +83,12 @@ class StreamJob(ABC):
         return self.result()
 
     def conf(self) -> dict[str, str]:
-        """The SQL settings that the query runs with, beyond the session's."""
-        chosen = self.spark.conf.get
-        return {key: chosen(key, default) for key, default in _STATE_DEFAULTS.items()}
-
-    def open_groups(self, operator_id: int, totals: str) -> DataFrame:
-        """The groups that an aggregation still holds, read from its checkpointed state.
-
-        The columns are the grouping keys, then the running totals under the schema ``totals``.
-        Spark numbers a query's stateful operators from 0, starting at the sink.
-        """
-        reader = self.spark.read.format("statestore").option("operatorId", operator_id)
-        state = reader.load(self.checkpoint.path)
-        named = state.select("key", F.col("value").cast(f"struct<{totals}>"))
-        return named.select("key.*", "value.*")
+        """The SQL settings that suit the job. Those that the session has chosen take priority."""
+        suited = {
+            **(_LARGE_STATE if self.has_large_state else {}),
+            **(_MOUNTED_CHECKPOINT if self.checkpoint.is_mounted() else {}),
+        }
+        return {key: self.spark.conf.get(key, default) for key, default in suited.items()}
 
 
 def for_each_batch(

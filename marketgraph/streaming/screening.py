@@ -27,6 +27,7 @@ class FirstSightings(StreamJob):
     """
 
     columns = ("arrived_at", *EVENT_FIELDS)
+    has_large_state = True
 
     def __init__(self, folder: Folder, horizon_seconds: int = DAY, lateness_seconds: int = 10) -> None:
         super().__init__(folder)

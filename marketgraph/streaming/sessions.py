@@ -9,7 +9,7 @@ from marketgraph.operators.skew import skew_join
 from marketgraph.schema import PURCHASE
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.scratch import materialize
-from marketgraph.streaming.carried import CarriedJob, Step
+from marketgraph.streaming.carried import CarriedJob, Clock, Step
 
 _SESSION = ("user_id", "session_start", "session_end")
 _SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp"
@@ -36,25 +36,27 @@ class UserSessions(CarriedJob):
         self._gap = gap_seconds
         self._lateness = lateness_seconds
 
-    def step(self, state: DataFrame, batch: DataFrame, clock: Column) -> Step:
-        # Events within one slot as long as the gap always belong to the same session.
-        fresh = (
-            batch.where(present("user_id", "event_time"))
-            .groupBy("user_id", slot("event_time", self._gap), "product_id")
-            .agg(
-                F.min("event_time").alias("session_start"),
-                F.max("event_time").alias("session_end"),
-                F.count("*").alias("n_events"),
-                F.count_if(is_action(PURCHASE)).alias("n_purchases"),
-            )
+    def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
+        # An event starts out as a session of its own.
+        is_purchase = is_action(PURCHASE).eqNullSafe(True).cast("int")
+        fresh = batch.where(present("user_id", "event_time")).select(
+            "user_id", "event_time", "event_time", "product_id", F.lit(1), is_purchase
         )
-        parts = materialize(self._joined_up(fresh.select(*state.columns).unionByName(state)))
-        finished = plus_seconds("session_end", self._gap + self._lateness) < clock
-        return Step(parts.where(~finished), _summaries(parts.where(finished)))
-
-    def _joined_up(self, parts: DataFrame) -> DataFrame:
-        """Widen each part to the whole session that it lies in."""
+        parts = fresh.toDF(*state.columns).unionByName(state)
+        # Whatever ends within one slot as long as the gap belongs to the same session.
         parts = parts.withColumn("slot", slot("session_end", self._gap))
+        sessions = materialize(self._session_of_each_slot(parts))
+
+        joined = skew_join(parts.drop("session_start", "session_end"), sessions, ["user_id", "slot"])
+        finished = plus_seconds("session_end", self._gap + self._lateness) < clock.now
+        going_on = joined.where(~finished).groupBy(*_SESSION, "product_id").agg(*_totals())
+        return Step(going_on, _summaries(joined.where(finished)))
+
+    def result(self) -> DataFrame:
+        """The finished sessions and those that are still open."""
+        return self.output().unionByName(_summaries(self.state()))
+
+    def _session_of_each_slot(self, parts: DataFrame) -> DataFrame:
         # A user has at most one span per slot of the calendar, however many events they send.
         spans = parts.groupBy("user_id", "slot").agg(
             F.min("session_start").alias("first"), F.max("session_end").alias("last")
@@ -62,28 +64,19 @@ class UserSessions(CarriedJob):
         in_order = Window.partitionBy("user_id").orderBy("first", "slot")
         reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("first") <= plus_seconds(reached, self._gap)
-        sessions = (
+        whole_session = Window.partitionBy("user_id", "session_start")
+        return (
             spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
             .withColumn("session_start", F.max("opening").over(in_order))
-            .withColumn(
-                "session_end", F.max("last").over(Window.partitionBy("user_id", "session_start"))
-            )
+            .withColumn("session_end", F.max("last").over(whole_session))
             .select("slot", *_SESSION)
         )
-        return (
-            skew_join(parts.drop("session_start", "session_end"), sessions, ["user_id", "slot"])
-            .groupBy(*_SESSION, "product_id")
-            .agg(F.sum("n_events").alias("n_events"), F.sum("n_purchases").alias("n_purchases"))
-        )
 
-    def result(self) -> DataFrame:
-        """The finished sessions and those that are still open."""
-        return self.output().unionByName(_summaries(self.state()))
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_events", "n_purchases")]
 
 
 def _summaries(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_SESSION).agg(
-        F.sum("n_events").alias("n_events"),
-        F.count("product_id").alias("n_products"),
-        F.sum("n_purchases").alias("n_purchases"),
-    )
+    n_products = F.count_distinct("product_id").alias("n_products")
+    return parts.groupBy(*_SESSION).agg(*_totals(), n_products)

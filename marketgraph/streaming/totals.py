@@ -53,6 +53,7 @@ class EdgeTotals(StreamJob):
     """The cumulative graph's edges, each with its weight and its first and last event time."""
 
     columns = ("event_time", "user_id", "product_id", "seller_id", "action_type")
+    has_large_state = True
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
@@ -75,6 +76,7 @@ class ProductState(StreamJob):
     """Each product's action counts and its latest price by event time, not by arrival."""
 
     columns = ("delivery_id", "event_time", "product_id", "action_type", "price")
+    has_large_state = True
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from marketgraph.algorithms import network
-from marketgraph.operators import overlap, running
+from marketgraph.operators import running, skew
 from marketgraph.session import get_session
 from marketgraph.storage.folder import Folder
 from tests.support.marketplace import awkward_tables, write_tables
@@ -36,6 +36,11 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # On tables this small, the time goes into compiling rather than running.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = get_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -52,7 +57,7 @@ def folder(spark, tmp_path):
 def everything_is_hot(monkeypatch):
     """Make a handful of rows take the paths that are meant for very large groups."""
     monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 0)
-    monkeypatch.setattr(overlap, "TILE_ROWS", 3)
+    monkeypatch.setattr(skew, "TILE_ROWS", 3)
     monkeypatch.setattr(network, "MIN_TASK_ARCS", 40)
 
 

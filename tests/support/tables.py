@@ -57,4 +57,4 @@ class Tables:
         with duckdb.connect() as db:
             for name in SCHEMAS:
                 db.register(name, pq.read_table(f"{self.path}/{name}.parquet"))
-            return db.execute(statement).to_arrow_table()
+            return db.sql(statement).to_arrow_table()
