@@ -13,8 +13,8 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.009)
     """Every vertex's PageRank ``score``, each within the relative ``tolerance``; they sum to 1.
 
     Up to a factor, the scores solve x = 1 + damping * P x, where P spreads a vertex's value evenly
-    over its neighbours. On an undirected graph P has real eigenvalues, so Chebyshev's method applies
-    and takes under a third of the steps of plain iteration. It stops on a proven error bound.
+    over its neighbours. On an undirected graph P has real eigenvalues, so Chebyshev's method
+    applies and takes under a third of the steps of plain iteration. It stops on a proven bound.
     """
     degree, value, previous = F.col("degree"), F.col("value"), F.col("previous")
     # The first guess has the exact total, and every step preserves it.

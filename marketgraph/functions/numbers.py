@@ -7,6 +7,6 @@ from pyspark.sql import functions as F
 def exact_sum(value: Column) -> Column:
     """Aggregate: a sum to six decimals that comes out the same in any order.
 
-    A floating-point sum depends on how the rows are split, so two runs could break a tie differently.
+    A floating-point sum depends on how the rows are split, so ties could break either way.
     """
     return F.sum(value.cast("decimal(18, 6)")).cast("double")

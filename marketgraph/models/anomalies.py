@@ -55,7 +55,7 @@ def _deviation(trait: str) -> Column:
 
 
 def _behaviour(events: DataFrame) -> DataFrame:
-    """Each account's traits. Distinct counts are taken in two steps, which spreads a hot account."""
+    """Each account's traits. Distinct counts take two steps, which spreads a hot account."""
     roles = F.stack(
         F.lit(2), F.lit(USER), "user_id", "seller_id", F.lit(SELLER), "seller_id", "user_id"
     )
@@ -72,8 +72,9 @@ def _behaviour(events: DataFrame) -> DataFrame:
         (F.count_if(is_action(PURCHASE)) / n_events).alias("purchases"),
         (1 - F.count_if(sound) / n_events).alias("faulty"),
     )
+    hour, minute = slot("event_time", HOUR).alias("hour"), slot("event_time", MINUTE)
     pace = (
-        acts.groupBy("type", "id", slot("event_time", HOUR).alias("hour"), slot("event_time", MINUTE))
+        acts.groupBy("type", "id", hour, minute)
         .agg(F.count("event_time").alias("in_minute"))
         .groupBy("type", "id", "hour")
         .agg(F.max("in_minute").alias("in_minute"), F.sum("in_minute").alias("in_hour"))

@@ -60,7 +60,8 @@ def fair_prices(deliveries: DataFrame, bands: DataFrame) -> DataFrame:
     return (
         _with_others(products, ["product_cat"], ["n", "level"])
         .join(peers, "product_id", "left")
-        .select("product_id", "product_cat", "price", F.exp(estimate / _LOG_UNITS).alias("fair_price"))
+        .withColumn("fair_price", F.exp(estimate / _LOG_UNITS))
+        .select("product_id", "product_cat", "price", "fair_price")
     )
 
 
@@ -72,11 +73,12 @@ def infer_categories(events: DataFrame, bands: DataFrame) -> DataFrame:
     known = known_bands(bands)
     names = F.lit([band.product_cat for band in known])
     mentions = F.array(*(F.count_if(F.col("product_cat") == band.product_cat) for band in known))
+    commonest = _best(names, F.col("mentions"))
     products = materialize(
         events.where(present("product_id"))
         .groupBy("product_id")
         .agg(mentions.alias("mentions"), F.array(*map(_band_fit, known)).alias("fits"))
-        .withColumn("known_cat", F.when(F.array_max("mentions") > 0, _best(names, F.col("mentions"))))
+        .withColumn("known_cat", F.when(F.array_max("mentions") > 0, commonest))
     )
     ballots = {
         f"vote_{index}": F.col("known_cat").eqNullSafe(band.product_cat).cast("int")
@@ -120,7 +122,7 @@ def _with_others(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -
 def _peer_means(
     events: DataFrame, listings: DataFrame, values: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Per product: its peer groups' total ``say``, and their means weighted by it, ``peer_<value>``.
+    """Per product: its peer groups' total ``say``, and ``peer_<value>``, their means times it.
 
     ``n`` in ``listings`` tells whether a product has the values. A group gains say with its first
     few products and loses it again as it grows indiscriminate, like a crawler's.

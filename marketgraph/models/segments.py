@@ -21,7 +21,8 @@ def user_segments(
     categories = [band.product_cat for band in known_bands(bands)]
     shares = (F.count_if(F.col("product_cat") == name) / F.count("*") for name in categories)
     profiles = materialize(
-        events.where(is_action(*ACTIONS) & present("user_id") & F.col("product_cat").isin(categories))
+        events.where(is_action(*ACTIONS) & present("user_id"))
+        .where(F.col("product_cat").isin(categories))
         .groupBy("user_id")
         .agg(F.count("*").alias("n_events"), F.array(*shares).alias("shares"))
     )

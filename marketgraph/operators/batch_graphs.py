@@ -20,7 +20,7 @@ def cut_into_batches(deliveries: DataFrame, batch_size: int) -> DataFrame:
 
 def graph_per_batch(batched: DataFrame) -> Graph:
     """The graph of each ``batch_no``, from that batch's events alone."""
-    # A batch is small and repeats few ids, so moving its events is cheaper than moving its vertices.
+    # A batch is small and repeats few ids, so its events are cheaper to move than its vertices.
     sightings = graph.vertex_sightings(batched.repartition("batch_no"), "batch_no", "event_time")
     vertices = first_per_group(sightings, ["batch_no", "id"], graph.newest_first("event_time"))
     return Graph(vertices.drop("event_time"), graph.edges(batched, ["batch_no"]))

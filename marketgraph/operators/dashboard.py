@@ -97,7 +97,6 @@ def _among_newest(rows: DataFrame, time: str, limit: int) -> Column:
 
     It takes a scan of little more than the times, and lets the scan of whole rows skip old files.
     """
-    times = rows.select(F.unix_micros(time).alias("micros")).orderBy(F.desc("micros")).take(limit)
-    if not times or len(times) < limit:
-        return F.lit(True)
-    return F.col(time) >= F.timestamp_micros(F.lit(times[-1].micros))
+    times = rows.select(time).orderBy(F.desc(time)).limit(limit)
+    n_times, oldest = times.agg(F.count("*"), F.unix_micros(F.min(time))).first()
+    return F.col(time) >= F.timestamp_micros(F.lit(oldest)) if n_times == limit else F.lit(True)

@@ -18,10 +18,11 @@ def busiest_links(events: DataFrame, n_products: int = 20, n_partners: int = 5)
     busiest = traffic.orderBy(F.desc("count"), "product_id").limit(n_products)
     src_type = F.when(F.col("relationship") == OFFER, SELLER).otherwise(USER)
     kinds = (F.when(F.bool_or(F.col("relationship") == kind), kind) for kind in (*ACTIONS, OFFER))
+    relationships = F.array_compact(F.array(*kinds)).alias("relationships")
     partners = (
         graph.edge_sightings(events.join(F.broadcast(busiest), "product_id", "left_semi"))
         .groupBy("dst", src_type.alias("src_type"), "src")
-        .agg(F.count("*").alias("n_events"), F.array_compact(F.array(*kinds)).alias("relationships"))
+        .agg(F.count("*").alias("n_events"), relationships)
     )
     most_first = [F.desc("n_events"), "src"]
     return top_per_group(partners, ["dst", "src_type"], most_first, n_partners).drop("position")

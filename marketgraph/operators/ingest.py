@@ -27,7 +27,7 @@ class LoadedFiles:
         )
 
     def load(self, files: DataFrame) -> None:
-        """Add the files that are not in the ledger. The three tables grow together or not at all."""
+        """Add the files that the ledger lacks. The three tables grow together or not at all."""
         new = files.join(self._store.read_all("ledger"), ["file_id", "file_name"], "left_anti")
         if new.isEmpty():
             return

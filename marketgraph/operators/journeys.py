@@ -89,7 +89,7 @@ def action_transitions(deliveries: DataFrame) -> DataFrame:
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
-    """Of the users first seen on each UTC day, how many were active a given number of days later."""
+    """Of the users first seen on each UTC day, how many were active on each later day."""
     # In both windows a group has at most one row per calendar day.
     cohort_day = F.min("day").over(Window.partitionBy("user_id"))
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort_day"))

@@ -1,33 +1,27 @@
-"""How late events arrive, and what that did to the live counts."""
+"""What late events did to the live counts, worked out from the stored arrival times."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.functions.events import present
 from marketgraph.functions.times import (
     DAY,
     HOUR,
-    MICROS_PER_SECOND,
     MINUTE,
     plus_seconds,
     sliding_window,
     slot,
     slot_start,
 )
-from marketgraph.operators.running import (
-    max_before,
-    sum_before,
-    with_running,
-    with_running_by_period,
-)
+from marketgraph.operators.running import max_before, with_running_by_period
 from marketgraph.operators.skew import skew_join
 from marketgraph.operators.windows import window_bounds
 from marketgraph.settings import Pacing, Windowing
 from marketgraph.storage.scratch import materialize
 from marketgraph.storage.upserts import UpsertTable
 
-_LAG_PERCENTS = (50, 99)
-_LAG_BUCKET_MICROS = 100_000
+_CANDIDATE_BOUNDS = (0, 10, 30, MINUTE, 5 * MINUTE, HOUR, DAY)
 
 
 def admissions(
@@ -35,8 +29,8 @@ def admissions(
 ) -> DataFrame:
     """Per trigger, window and action: the events that arrived, and whether they came too ``late``.
 
-    A trigger's watermark is the greatest event time of all earlier triggers less the lateness
-    bound. It closes the windows that end at or before it.
+    A trigger's ``clock`` is the greatest event time of all earlier triggers. Less the lateness
+    bound, that is the watermark, which closes the windows that end at or before it.
     """
     trigger_start = slot_start("arrived_at", pacing.trigger_seconds).alias("trigger_start")
     cells = materialize(
@@ -47,12 +41,12 @@ def admissions(
     triggers = cells.groupBy("trigger_start").agg(F.max("newest").alias("newest"))
     day = slot("trigger_start", DAY)
     clocks = with_running_by_period(triggers, day, ["trigger_start"], clock=max_before("newest"))
-    closed = F.col("window_end") <= plus_seconds("clock", -windowing.lateness_seconds)
-    return (
-        skew_join(cells.drop("newest"), clocks.drop("newest"), "trigger_start")
-        .withColumn("late", F.coalesce(closed, F.lit(False)))
-        .drop("clock")
-    )
+    timed = skew_join(cells.drop("newest"), clocks.drop("newest"), "trigger_start")
+    return timed.withColumn("late", _is_late(windowing.lateness_seconds))
+
+
+def _is_late(lateness_seconds: int) -> Column:
+    return (F.col("window_end") <= plus_seconds("clock", -lateness_seconds)).eqNullSafe(True)
 
 
 def changelog(admitted: DataFrame) -> DataFrame:
@@ -76,6 +70,29 @@ def live_and_late_counts(admitted: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_bound(admitted: DataFrame, bounds: Sequence[int] = _CANDIDATE_BOUNDS) -> DataFrame:
+    """From :func:`admissions`: what the live counts would have missed under each lateness bound.
+
+    ``n_missed`` counts an event once for each window that misses it, and ``n_low_counts`` is the
+    number of stored counts that this leaves too low.
+    """
+    missed = {bound: f"missed_{bound}" for bound in bounds}
+    counts = admitted.groupBy("window_start", "action_type").agg(
+        F.sum("n_events").alias("n_events"),
+        *(F.sum(F.when(_is_late(b), F.col("n_events"))).alias(name) for b, name in missed.items()),
+    )
+    options = (
+        F.struct(
+            F.lit(bound).alias("lateness_seconds"),
+            F.zeroifnull(F.sum(name)).alias("n_missed"),
+            F.zeroifnull(F.sum(name) / F.sum("n_events")).alias("missed_share"),
+            F.count(name).alias("n_low_counts"),
+        )
+        for bound, name in missed.items()
+    )
+    return counts.agg(F.array(*options).alias("options")).select(F.inline("options"))
+
+
 def repair_counts(table: UpsertTable, counts: DataFrame) -> DataFrame:
     """Store the full count of every window that missed events, and return those windows.
 
@@ -86,99 +103,3 @@ def repair_counts(table: UpsertTable, counts: DataFrame) -> DataFrame:
     )
     table.upsert(repairs.withColumnRenamed("repaired_count", "event_count"))
     return repairs.drop("window_end")
-
-
-def lag_profile(deliveries: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """Per hour of arrival: how many seconds after their own time the events arrived.
-
-    The percentiles are exact, yet no lags are sorted whole. A histogram of tenths of a second shows
-    which bucket holds each percentile, and a second pass looks into those buckets only.
-    """
-    lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-    lags = deliveries.where(present("event_time")).select(
-        slot_start("arrived_at", HOUR).alias("hour_start"),
-        (lag - F.pmod(lag, _LAG_BUCKET_MICROS)).alias("bucket"),
-        lag.alias("lag"),
-    )
-    bound = windowing.lateness_seconds * MICROS_PER_SECOND
-    histogram = materialize(
-        lags.groupBy("hour_start", "bucket").agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col("lag") < 0).alias("n_early"),
-            F.count_if(F.col("lag") > bound).alias("n_over_bound"),
-            F.max("lag").alias("max_lag"),
-        )
-    )
-    hours = histogram.groupBy("hour_start").agg(
-        F.sum("n").alias("n_events"),
-        F.sum("n_early").alias("n_early"),
-        F.sum("n_over_bound").alias("n_over_bound"),
-        F.max("max_lag").alias("max_lag"),
-    )
-    in_micros = [*(f"p{percent}_lag" for percent in _LAG_PERCENTS), "max_lag"]
-    return hours.join(_lag_percentiles(lags, histogram, hours), "hour_start").select(
-        "hour_start",
-        "n_events",
-        "n_early",
-        "n_over_bound",
-        *((F.col(name) / MICROS_PER_SECOND).alias(name) for name in in_micros),
-    )
-
-
-def _lag_percentiles(lags: DataFrame, histogram: DataFrame, hours: DataFrame) -> DataFrame:
-    bucket = ["hour_start", "bucket"]
-    stacked = with_running(
-        histogram.select(*bucket, "n"), ["hour_start"], ["bucket"], below=sum_before("n")
-    )
-    rank_in_hour = F.ceil(F.col("n_events") * F.col("percent") / 100)
-    targets = (
-        skew_join(stacked, hours.select("hour_start", "n_events"), "hour_start")
-        .withColumn("percent", F.explode(F.lit(list(_LAG_PERCENTS))))
-        .withColumn("rank", rank_in_hour - F.zeroifnull("below"))
-        .where(F.col("rank").between(1, F.col("n")))
-        .select(*bucket, "percent", "rank")
-    )
-    # A bucket has no more distinct lags than it is wide.
-    reached = F.sum("count").over(Window.partitionBy("hour_start", "percent").orderBy("lag"))
-    return (
-        skew_join(lags, materialize(targets), bucket)
-        .groupBy("hour_start", "percent", "rank", "lag")
-        .count()
-        .withColumn("reached", reached)
-        .where(F.col("reached") >= F.col("rank"))
-        .groupBy("hour_start")
-        .agg(
-            *(
-                F.min(F.when(F.col("percent") == percent, F.col("lag"))).alias(f"p{percent}_lag")
-                for percent in _LAG_PERCENTS
-            )
-        )
-    )
-
-
-def outages(deliveries: DataFrame, silence_seconds: int = 5 * MINUTE) -> DataFrame:
-    """The gaps between arrivals that last over ``silence_seconds``, and the events each held back.
-
-    No such gap fits into a slot of that length, so only each slot's first and last arrival matter.
-    """
-    slots = deliveries.groupBy(slot("arrived_at", silence_seconds).alias("slot")).agg(
-        F.min("arrived_at").alias("gap_end"), F.max("arrived_at").alias("last")
-    )
-    day = slot("gap_end", DAY)
-    gaps = materialize(
-        with_running_by_period(materialize(slots), day, ["slot"], gap_start=max_before("last"))
-        .where(F.col("gap_end") > plus_seconds("gap_start", silence_seconds))
-        .select("gap_start", "gap_end")
-    )
-    # Matching by hour turns the range join into an equi-join with a few gaps per key.
-    hours = F.sequence(slot("gap_start", HOUR), slot("gap_end", HOUR))
-    timed = deliveries.select("arrived_at", "event_time", slot("event_time", HOUR).alias("hour"))
-    inside = (F.col("event_time") > F.col("gap_start")) & (F.col("event_time") < F.col("gap_end"))
-    held_back = skew_join(timed, gaps.withColumn("hour", F.explode(hours)), "hour").where(
-        inside & (F.col("arrived_at") >= F.col("gap_end"))
-    )
-    return (
-        gaps.unionByName(held_back, allowMissingColumns=True)
-        .groupBy("gap_start", "gap_end")
-        .agg(F.count("event_time").alias("n_held_back"))
-    )

@@ -41,13 +41,40 @@ def conformance(events: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def split_valid(events: DataFrame, bands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events that pass every rule, and the others with their first failing field as ``reason``."""
+    """The events that pass every rule, and the rest with their first bad field as ``reason``."""
     failures = (F.when(~rule.eqNullSafe(True), name) for name, rule in _rules().items())
     reason = F.coalesce(*failures).alias("reason")
     judged = _with_bands(events, bands).select(*events.columns, reason)
     return judged.where(~present("reason")).drop("reason"), judged.where(present("reason"))
 
 
+def salvage(events: DataFrame, bands: DataFrame) -> DataFrame:
+    """The events that fail the rules only by their spelling, spelled right, with their ``reason``.
+
+    Blanks around a value and its case are put right, as are ids without their prefix and categories
+    with decomposed accents. Nothing is guessed: a missing value or a wrong price stays a failure.
+    """
+
+    def respelled(name: str) -> Column:
+        text = F.lower(F.trim(name))
+        is_bare = text.rlike(r"\A[0-9]+\z")
+        return F.when(is_bare, F.concat(F.lit(ID_PREFIXES[name]), text)).otherwise(text)
+
+    spelling = F.collate(F.trim("product_cat"), "UNICODE_CI").alias("spelling")
+    known = F.when(F.count("*") == 1, F.min("product_cat")).alias("known")
+    categories = bands.groupBy(spelling).agg(known)
+    _, held = split_valid(events, bands)
+    tidied = held.select("*", spelling).join(categories, "spelling", "left").withColumns(
+        {
+            **{name: respelled(name) for name in ID_PREFIXES},
+            "action_type": F.upper(F.trim("action_type")),
+            "product_cat": F.coalesce("known", "product_cat"),
+        }
+    )
+    saved, _ = split_valid(tidied.withColumnRenamed("reason", "held_for"), bands)
+    return saved.select(*events.columns, F.col("held_for").alias("reason"))
+
+
 def prices_out_of_band(events: DataFrame, bands: DataFrame) -> DataFrame:
     """The events, from a table or a stream, priced on either ``side`` of their category's band."""
     price = F.col("price")

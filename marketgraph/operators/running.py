@@ -17,6 +17,7 @@ from marketgraph.session import shuffle_partitions
 # A group of up to this many rows is not worth splitting, whatever its share of the input.
 SMALL_GROUP_ROWS = 20_000
 
+_RANGES_PER_SMALL_GROUP = 4
 _SAMPLES_PER_RANGE = 200
 _TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -70,12 +71,15 @@ def min_after(value: Column | str) -> Running:
 
 
 def previous_row(value: Column | str) -> Running:
-    """The previous row's ``value``, which must sort as the rows do, like a struct led by the order."""
+    """The previous row's ``value``, which must sort like the rows.
+
+    Any columns do so inside a struct that starts with the order columns.
+    """
     return Running(value, F.max, F.greatest, adjacent=True)
 
 
 def next_row(value: Column | str) -> Running:
-    """The next row's ``value``, which must sort as the rows do, like a struct led by the order."""
+    """The next row's ``value``, which must sort like the rows."""
     return Running(value, F.min, F.least, after=True, adjacent=True)
 
 
@@ -87,12 +91,13 @@ def with_running(
     ``order`` must tell a group's rows apart. The rows are shuffled once but read several times,
     first to measure their largest group, so they should be a plain scan or a materialized table.
     """
-    n_ranges = shuffle_partitions(rows.sparkSession)
+    n_tasks = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
-    if not total or largest <= max(SMALL_GROUP_ROWS, total / n_ranges):
+    if not total or largest <= max(SMALL_GROUP_ROWS, total / n_tasks):
         return rows.withColumns({name: r.over(r.value, keys, order) for name, r in columns.items()})
 
+    n_ranges = min(n_tasks, _RANGES_PER_SMALL_GROUP * total // SMALL_GROUP_ROWS)
     ranges = _Ranges(rows, keys, order, n_ranges, total)
     # Only a group that a cut falls into can go on in another range: at most two groups per range.
     carries = F.broadcast(_carries(ranges.assign(rows.where(ranges.is_cut)), keys, columns))
@@ -172,7 +177,7 @@ class _Ranges:
 
 
 def _carries(ranged: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    """For each ``_piece`` of a group, what is ``_carried`` into it from the group's other ranges."""
+    """For each ``_piece`` of a group, what is ``_carried`` into it from the other pieces."""
     totals = ranged.groupBy(*keys, "_range").agg(
         *(r.aggregate(r.value).alias(name) for name, r in columns.items())
     )

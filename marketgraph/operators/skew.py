@@ -21,6 +21,8 @@ def skew_join(
     step builds on the join's partitioning, which rules out the most common case: joining rows to an
     aggregate by the same key. Adding the keys' hash to the join keys gives the join shuffles of its
     own, and a cheap leading sort key.
+
+    Equal keys must hash alike, so they need the same types on both sides and no collation.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))

@@ -44,7 +44,7 @@ def dangling_edges(graph: Graph, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def integrity(snapshots: Graph) -> DataFrame:
-    """Per snapshot: its sizes, and whether it is ``sound``: unique vertices and no dangling edge."""
+    """Per snapshot: its sizes, and whether it is ``sound``: unique ids and no dangling edge."""
     ends = snapshots.edges.select("snapshot_id", F.explode(F.array("src", "dst")).alias("id"))
     ids = (
         snapshots.vertices.select("snapshot_id", "id", F.lit(True).alias("is_vertex"))

@@ -91,5 +91,6 @@ def action_spikes(
         .withColumn("earlier", F.zeroifnull(F.sum(count).over(lookback)))
         .where(F.col("period") == own_period)
         .where((count >= min_events) & (count * baseline_windows > earlier * factor))
-        .select("window_start", "action_type", count, (earlier / baseline_windows).alias("baseline"))
+        .withColumn("baseline", earlier / baseline_windows)
+        .select("window_start", "action_type", "event_count", "baseline")
     )

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,24 @@ from marketgraph.plans import (
 
 AREAS = (live, counts, feed, dashboard, graph, snapshots, streams, sales, baskets, network, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for area in AREAS
-    for name, member in vars(area).items()
-    if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
-}
+Job = Callable[..., DataFrame]
+
+
+def jobs_of(area: ModuleType) -> dict[str, Job]:
+    """The jobs of one of the :data:`AREAS`, which are its public functions."""
+    return {
+        name: member
+        for name, member in vars(area).items()
+        if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
+    }
+
+
+JOBS = {name: job for area in AREAS for name, job in jobs_of(area).items()}
+
+
+def summary_of(described: ModuleType | Job) -> str:
+    """In one line, what an area or a job is for."""
+    return inspect.getdoc(described).partition("\n")[0]
 
 
 def sql_of(job_name: str) -> str | None:

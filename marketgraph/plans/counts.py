@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.functions.times import HOUR
-from marketgraph.operators import lateness, windows
+from marketgraph.operators import arrivals, lateness, windows
 from marketgraph.plans.sql_parts import FEED, KNOWN_ACTION, WINDOWED
-from marketgraph.settings import Windowing
+from marketgraph.settings import Pacing, Windowing
 from marketgraph.sources.tables import feed_events
 from marketgraph.storage.scratch import materialize, output_folder
 
@@ -20,7 +20,7 @@ def backfill_action_counts(
 
 
 def hourly_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each action in one-hour windows that start every half hour, to show the day's course."""
+    """Count each action in one-hour windows every half hour, to show the course of the day."""
     return windows.action_counts(feed_events(spark, data_dir), Windowing(HOUR, HOUR // 2))
 
 
@@ -51,14 +51,24 @@ def late_window_repair(
     return lateness.repair_counts(table, counts)
 
 
+def lateness_bound_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the live counts would miss under lateness bounds from none to a day."""
+    return lateness.losses_by_bound(lateness.admissions(feed_events(spark, data_dir)))
+
+
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per hour how late events arrive, to judge the lateness bound by."""
-    return lateness.lag_profile(feed_events(spark, data_dir))
+    return arrivals.lag_profile(feed_events(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the silences of over five minutes in the feed, and the events that each held back."""
-    return lateness.outages(feed_events(spark, data_dir))
+    return arrivals.outages(feed_events(spark, data_dir))
+
+
+def landing_backlog(spark: SparkSession, data_dir: str, pacing: Pacing = Pacing()) -> DataFrame:
+    """Measure per hour how many files queue up, and for how long, at ten files per trigger."""
+    return arrivals.backlog(feed_events(spark, data_dir), pacing)
 
 
 BACKFILL_ACTION_COUNTS_SQL = f"""
@@ -85,7 +95,8 @@ counts AS (
 compared AS (
     SELECT *, coalesce(sum(event_count) OVER (
         PARTITION BY action_type ORDER BY window_start
-        RANGE BETWEEN INTERVAL 3630 SECOND PRECEDING AND INTERVAL 60 SECOND PRECEDING), 0) AS earlier
+        RANGE BETWEEN INTERVAL 3630 SECOND PRECEDING AND INTERVAL 60 SECOND PRECEDING
+    ), 0) AS earlier
     FROM counts)
 SELECT window_start, action_type, event_count, earlier / 120 AS baseline
 FROM compared WHERE event_count >= 10 AND event_count * 120 > earlier * 3
@@ -117,6 +128,17 @@ SELECT window_start, action_type, count(*) FILTER (NOT late) AS live_count,
 FROM admitted GROUP BY ALL HAVING late_count > 0
 """
 
+LATENESS_BOUND_OPTIONS_SQL = f"""
+WITH {_ADMITTED},
+bounds AS (SELECT unnest([0, 10, 30, 60, 300, 3600, 86400]) AS lateness_seconds)
+SELECT lateness_seconds, count(window_start) AS n_missed,
+    n_missed / greatest((SELECT count(*) FROM admitted), 1) AS missed_share,
+    count(DISTINCT (window_start, action_type)) FILTER (window_start IS NOT NULL) AS n_low_counts
+FROM bounds LEFT JOIN admitted
+    ON epoch_us(watermark) - epoch_us(window_end) >= (lateness_seconds - 10) * 1000000::BIGINT
+GROUP BY lateness_seconds
+"""
+
 ARRIVAL_LAG_PROFILE_SQL = f"""
 WITH {FEED},
 lags AS (
@@ -143,3 +165,17 @@ SELECT gap_start, gap_end, count(*) FILTER (arrived_at >= gap_end) AS n_held_bac
 FROM gaps LEFT JOIN feed ON event_time > gap_start AND event_time < gap_end
 GROUP BY ALL
 """
+
+LANDING_BACKLOG_SQL = f"""
+WITH {FEED},
+triggers AS (
+    SELECT time_bucket(INTERVAL 5 SECOND, arrived_at) AS start, count(*) AS n
+    FROM feed GROUP BY ALL),
+levels AS (
+    SELECT *, sum(n) OVER (ORDER BY start) - n - 10 * (epoch_us(start) // 5000000) AS surplus
+    FROM triggers),
+queues AS (SELECT *, n + surplus - min(surplus) OVER (ORDER BY start) AS queue FROM levels)
+SELECT date_trunc('hour', start) AS hour_start, sum(n)::BIGINT AS n_files,
+    max(queue)::BIGINT AS peak_queue, (peak_queue - 1) // 10 * 5 AS max_wait_seconds
+FROM queues GROUP BY hour_start
+"""

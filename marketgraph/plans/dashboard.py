@@ -68,7 +68,7 @@ def sample_display_edges(
 
 DASHBOARD_RECENT_ACTIVITY_SQL = r"""
 WITH newest AS (
-    SELECT CASE WHEN json_valid(content) AND regexp_matches(content, '^\s*\{') THEN content END AS doc
+    SELECT if(json_valid(content) AND regexp_matches(content, '^\s*\{'), content, NULL) AS doc
     FROM event_files WHERE ends_with(file_name, '.json')
     ORDER BY modified_at DESC, file_id DESC LIMIT 100),
 items AS (

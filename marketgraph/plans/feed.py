@@ -38,6 +38,11 @@ def split_valid_events(
     return written["quarantine"].select("delivery_id", "reason")
 
 
+def salvage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the quarantined events that only a spelling slip keeps out of the clean table."""
+    return quality.salvage(feed_events(spark, data_dir), price_bands(spark, data_dir))
+
+
 def feed_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and the invalid values of each event field."""
     return quality.conformance(feed_events(spark, data_dir), price_bands(spark, data_dir))
@@ -56,7 +61,7 @@ held AS (SELECT * EXCLUDE (delivery_id, arrived_at) FROM feed),
 incoming AS (
     SELECT * EXCLUDE (file_id, line_no, malformed) FROM lines
     WHERE event_time IS NOT NULL OR price IS NOT NULL
-        OR coalesce(user_id, user_city, product_id, product_cat, seller_id, action_type) IS NOT NULL),
+        OR coalesce(user_id, user_city, product_id, product_cat, seller_id, action_type) NOTNULL),
 tagged AS (
     SELECT event_time, 'before' AS part FROM held
     UNION ALL SELECT event_time, 'incoming' FROM incoming
@@ -87,6 +92,23 @@ SELECT delivery_id, arg_min(field, step) AS reason
 FROM verdicts WHERE field <> 'user_city' AND (missing OR NOT valid) GROUP BY delivery_id
 """
 
+SALVAGE_EVENTS_SQL = rf"""
+WITH {FEED},
+held AS ({SPLIT_VALID_EVENTS_SQL}),
+tidied AS (
+    SELECT feed.* REPLACE (
+        regexp_replace(lower(trim(user_id, ' ')), '^([0-9]+)$', 'usr_\1') AS user_id,
+        regexp_replace(lower(trim(product_id, ' ')), '^([0-9]+)$', 'prod_\1') AS product_id,
+        regexp_replace(lower(trim(seller_id, ' ')), '^([0-9]+)$', 'sel_\1') AS seller_id,
+        upper(trim(action_type, ' ')) AS action_type, band.product_cat AS product_cat), reason
+    FROM feed JOIN held USING (delivery_id) JOIN price_bands band
+        ON lower(nfc_normalize(trim(feed.product_cat, ' '))) = lower(band.product_cat)
+    WHERE event_time IS NOT NULL AND price BETWEEN min_price AND max_price)
+SELECT * FROM tidied
+WHERE regexp_full_match(user_id, 'usr_[0-9]+') AND regexp_full_match(product_id, 'prod_[0-9]+')
+    AND regexp_full_match(seller_id, 'sel_[0-9]+') AND {KNOWN_ACTION}
+"""
+
 FEED_CONFORMANCE_SQL = f"""
 WITH {_VERDICTS},
 fields AS (

@@ -17,18 +17,18 @@ def stream_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
 ) -> DataFrame:
     """Stream the landed JSON files into a table of action counts per sliding window."""
-    output = output_folder(spark, output_dir)
-    feed = replay.archived_json(output / replay.FOLDER, data_dir, pacing)
-    return ActionCounts(output / "action_counts").run_replay(feed)
+    job = ActionCounts(output_folder(spark, output_dir) / "action_counts")
+    with replay.workspace(spark, output_dir) as folder:
+        return job.run_replay(replay.archived_json(folder, data_dir, pacing))
 
 
 def stream_graph_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
 ) -> DataFrame:
     """Publish the graph of each batch of landed JSON files as CSV; return all batches combined."""
-    output = output_folder(spark, output_dir)
-    feed = replay.archived_json(output / replay.FOLDER, data_dir, pacing)
-    return GraphExport(output / "graph").run_replay(feed)
+    job = GraphExport(output_folder(spark, output_dir) / "graph")
+    with replay.workspace(spark, output_dir) as folder:
+        return job.run_replay(replay.archived_json(folder, data_dir, pacing))
 
 
 def run_both_streams(
@@ -40,13 +40,13 @@ def run_both_streams(
 ) -> DataFrame:
     """Run the live service over the history, delivered as JSON, and sum up what it wrote."""
     output = output_folder(spark, output_dir)
-    feed = replay.history_as_json(output / replay.FOLDER, data_dir, pacing)
-    feed.land()
-    progress = output / "_checkpoints"
-    settings = LiveSettings(feed.landing.path, output.path, progress.path, windowing, feed.pacing)
-    service = LiveService(spark, settings)
-    with feed.sized():
-        service.run()
+    with replay.workspace(spark, output_dir) as folder:
+        feed = replay.history_as_json(folder, data_dir, pacing)
+        feed.land()
+        folders = feed.landing.path, output.path
+        service = LiveService(spark, LiveSettings(*folders, None, windowing, feed.pacing))
+        with feed.sized():
+            service.run()
     return service.summary()
 
 
@@ -54,18 +54,20 @@ def restart_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Drill: stop the counting job halfway through the history, resume it, return the counts."""
-    output = output_folder(spark, output_dir)
-    feed = replay.history(output / replay.FOLDER, data_dir, EVENT_ORDER, ActionCounts.columns)
-    return drills.stop_and_resume_counts(feed, output / "action_counts")
+    output = output_folder(spark, output_dir) / "action_counts"
+    with replay.workspace(spark, output_dir) as folder:
+        feed = replay.history(folder, data_dir, EVENT_ORDER, ActionCounts.columns)
+        return drills.stop_and_resume_counts(feed, output)
 
 
 def restart_graph_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Drill: fail the graph job in mid-batch, recover it, return the edges of all its batches."""
-    output = output_folder(spark, output_dir)
-    feed = replay.history(output / replay.FOLDER, data_dir, ARRIVAL_ORDER, GraphExport.columns)
-    return drills.fail_and_recover_export(feed, output / "graph").edges
+    output = output_folder(spark, output_dir) / "graph"
+    with replay.workspace(spark, output_dir) as folder:
+        feed = replay.history(folder, data_dir, ARRIVAL_ORDER, GraphExport.columns)
+        return drills.fail_and_recover_export(feed, output).edges
 
 
 RUN_BOTH_STREAMS_SQL = f"""

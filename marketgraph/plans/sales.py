@@ -89,7 +89,8 @@ FROM counts WHERE n_purchases > 0 QUALIFY position <= 10
 """
 
 PURCHASE_CUBE_SQL = f"""
-SELECT ['city_category', 'city', 'category', 'total'][grouping(user_city, product_cat) + 1] AS grain,
+SELECT
+    ['city_category', 'city', 'category', 'total'][grouping(user_city, product_cat) + 1] AS grain,
     user_city, product_cat, count(*) AS n_purchases, count(DISTINCT user_id) AS n_buyers,
     coalesce(sum(price) FILTER ({PRICED}), 0) AS revenue
 FROM feed_events WHERE action_type = 'ACHAT'
@@ -138,7 +139,8 @@ WITH timed AS (SELECT * FROM feed_events WHERE {INTERACTION} AND event_time IS N
 entries AS (
     SELECT user_id, product_id, product_cat, event_time AS entered
     FROM timed WHERE action_type = 'VUES'
-    QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY event_time, delivery_id) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, product_id ORDER BY event_time, delivery_id) = 1),
 pairs AS (
     SELECT user_id, product_id, e.product_cat,
         min(event_time) FILTER (action_type = 'AIME') AS liked,

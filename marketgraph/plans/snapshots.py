@@ -80,7 +80,8 @@ vertex_sizes AS (
         count(DISTINCT id) FILTER (used IS NULL) AS isolated
     FROM snapshot_vertices LEFT JOIN ends USING (snapshot_id, id) GROUP BY snapshot_id),
 edge_sizes AS (
-    SELECT snapshot_id, count(*) AS edges, count(*) FILTER (NOT (src_missing OR dst_missing)) AS good
+    SELECT snapshot_id, count(*) AS edges,
+        count(*) FILTER (NOT (src_missing OR dst_missing)) AS good
     FROM checked GROUP BY snapshot_id)
 SELECT snapshot_id, coalesce(n_rows, 0) AS n_vertices, coalesce(ids, 0) AS n_ids,
     coalesce(edges, 0) AS n_edges, coalesce(good, 0) AS n_valid_edges,

@@ -26,43 +26,51 @@ from marketgraph.streaming.surges import BurstUsers, TrendingProducts
 from marketgraph.streaming.totals import CategoryPurchases, EdgeTotals, ProductState
 
 
-def _over_history(job: StreamJob, data_dir: str, order: tuple[str, ...]) -> DataFrame:
-    return job.run_replay(replay.history(job.folder / replay.FOLDER, data_dir, order, job.columns))
+def _over_history(
+    job: StreamJob, data_dir: str, output_dir: str | None, order: tuple[str, ...]
+) -> DataFrame:
+    with replay.workspace(job.spark, output_dir) as folder:
+        return job.run_replay(replay.history(folder, data_dir, order, job.columns))
 
 
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive each window's action counts once, when the watermark closes the window."""
-    return _over_history(ClosedWindows(output_folder(spark, output_dir)), data_dir, EVENT_ORDER)
+    job = ClosedWindows(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def approx_window_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate live the distinct users behind each action in each sliding window."""
-    return _over_history(WindowUsers(output_folder(spark, output_dir)), data_dir, EVENT_ORDER)
+    job = WindowUsers(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def stream_burst_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flag accounts with 20 or more events in a minute, which is faster than people browse."""
-    return _over_history(BurstUsers(output_folder(spark, output_dir)), data_dir, EVENT_ORDER)
+    job = BurstUsers(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def stream_trending_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish for each hour the ten products that gained most activity on the hour before."""
-    return _over_history(TrendingProducts(output_folder(spark, output_dir)), data_dir, EVENT_ORDER)
+    job = TrendingProducts(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cut each user's events into sessions at pauses of more than 30 minutes."""
-    return _over_history(UserSessions(output_folder(spark, output_dir)), data_dir, EVENT_ORDER)
+    job = UserSessions(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def stream_view_purchase_join(
@@ -70,14 +78,15 @@ def stream_view_purchase_join(
 ) -> DataFrame:
     """Attribute each purchase to the buyer's views of that product in the hour before."""
     job = PurchaseAttribution(output_folder(spark, output_dir))
-    return _over_history(job, data_dir, EVENT_ORDER)
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def stream_unconverted_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise a reminder for each like that no purchase followed within a day."""
-    return _over_history(LikeReminders(output_folder(spark, output_dir)), data_dir, EVENT_ORDER)
+    job = LikeReminders(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
 
 def stream_category_purchases(
@@ -85,35 +94,39 @@ def stream_category_purchases(
 ) -> DataFrame:
     """Keep hourly purchases and revenue per category, with late events correcting their hour."""
     job = CategoryPurchases(output_folder(spark, output_dir))
-    return _over_history(job, data_dir, ARRIVAL_ORDER)
+    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
 
 def stream_edge_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a cumulative table of weighted edges with their first and last event time."""
-    return _over_history(EdgeTotals(output_folder(spark, output_dir)), data_dir, ARRIVAL_ORDER)
+    job = EdgeTotals(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
 
 def stream_product_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each product's action counts and latest price, whatever order events arrive in."""
-    return _over_history(ProductState(output_folder(spark, output_dir)), data_dir, ARRIVAL_ORDER)
+    job = ProductState(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
 
 def stream_recent_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a moving graph of the edges seen in the last 24 hours."""
-    return _over_history(RecentGraph(output_folder(spark, output_dir)), data_dir, ARRIVAL_ORDER)
+    job = RecentGraph(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
 
 def approx_heavy_vertices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Spot the users, products and sellers behind 0.5% or more of the stream, in fixed space."""
-    return _over_history(HeavyVertices(output_folder(spark, output_dir)), data_dir, ARRIVAL_ORDER)
+    job = HeavyVertices(output_folder(spark, output_dir))
+    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
 
 def stream_component_merges(
@@ -122,7 +135,7 @@ def stream_component_merges(
     """Find the components of the stored snapshots and keep them current as events link them."""
     job = ComponentTracker(output_folder(spark, output_dir))
     job.start_from(tables.snapshot_edges(spark, data_dir))
-    return _over_history(job, data_dir, ARRIVAL_ORDER)
+    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
 
 def stream_dedup_events(
@@ -131,9 +144,10 @@ def stream_dedup_events(
     """Pass each event on once; set aside deliveries that are untimed or over a day late."""
     output = output_folder(spark, output_dir)
     first, aside = FirstSightings(output / "first_sightings"), SetAside(output / "set_aside")
-    feed = replay.history(output / replay.FOLDER, data_dir, ARRIVAL_ORDER, aside.columns)
-    with feed.sized():
-        run_together([first, aside], feed.land(), feed.pacing)
+    with replay.workspace(spark, output_dir) as folder:
+        feed = replay.history(folder, data_dir, ARRIVAL_ORDER, aside.columns)
+        with feed.sized():
+            run_together([first, aside], feed.land(), feed.pacing)
     return first.result()
 
 
@@ -142,7 +156,8 @@ def stream_price_band_alerts(
 ) -> DataFrame:
     """Raise an alert for each landed event that is priced outside its category's band."""
     job = PriceBandAlerts(output_folder(spark, output_dir), tables.price_bands(spark, data_dir))
-    return job.run_replay(replay.archived_files(job.folder / replay.FOLDER, data_dir, job.columns))
+    with replay.workspace(spark, output_dir) as folder:
+        return job.run_replay(replay.archived_files(folder, data_dir, job.columns))
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""

@@ -39,10 +39,13 @@ class Pacing:
 
 @dataclass(frozen=True)
 class LiveSettings:
-    """Everything the live service needs: where events land, where results and progress go."""
+    """Everything the live service needs: where events land, where results and progress go.
+
+    Without a ``checkpoint_dir``, progress is recorded inside ``output_dir``.
+    """
 
     events_dir: str
     output_dir: str
-    checkpoint_dir: str
+    checkpoint_dir: str | None = None
     windowing: Windowing = Windowing()
     pacing: Pacing = Pacing()

@@ -41,14 +41,17 @@ def stream_events(spark: SparkSession, events_dir: str, pacing: Pacing = Pacing(
 
 
 def read_files(spark: SparkSession, events_dir: str) -> DataFrame:
-    """The folder's files in the shape of the ``event_files`` table, one row each."""
+    """The folder's files in the shape of the ``event_files`` table, one row each.
+
+    Files that a filter on name or modification time rules out are not opened.
+    """
     return (
         spark.read.format("binaryFile")
         .load(events_dir)
         .select(
             F.xxhash64("_metadata.file_name").alias("file_id"),
             "_metadata.file_name",
-            F.col("modificationTime").alias("modified_at"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         )
     )

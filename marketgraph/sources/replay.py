@@ -2,10 +2,10 @@
 
 import math
 import time
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.functions.json_events import event_json
@@ -14,15 +14,13 @@ from marketgraph.settings import Pacing
 from marketgraph.sources import landing, tables
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.formats import PARQUET, TEXT
+from marketgraph.storage.scratch import scratch_folder
 from marketgraph.storage.versions import VersionedTables
 
 EVENT_ORDER = ("event_time", "delivery_id")
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 FILE_ORDER = ("modified_at", "file_id")
 
-# Where a job keeps the files of its replay, inside its output folder.
-FOLDER = "replay"
-
 MIN_BATCHES = 3
 
 # How much of the stored table goes into one file, and so into one task.
@@ -58,7 +56,7 @@ class Replay:
         self.pacing = pacing or Pacing(max(least, width), drain=True)
         per_batch = self.pacing.files_per_batch
         n_files = per_batch * max(MIN_BATCHES, math.ceil(n_bytes / MAX_FILE_BYTES / per_batch))
-        self._partitions = min(max(shuffle_partitions(spark), width), 4 * width, fillable)
+        self._partitions = min(shuffle_partitions(spark), max(width, n_bytes // MAX_FILE_BYTES))
 
         ordered = tables.read(spark, data_dir, table).repartitionByRange(n_files, *order)
         parts = ordered.select(*columns)
@@ -91,6 +89,23 @@ class Replay:
         return scoped_conf(self._spark, {"spark.sql.shuffle.partitions": str(self._partitions)})
 
 
+@contextmanager
+def workspace(spark: SparkSession, output_dir: str | None) -> Iterator[Folder]:
+    """The folder for a replay's files, inside a ``with`` block.
+
+    In an ``output_dir`` they stay, so that the job can be resumed. Without one nobody can resume
+    it, and they go to a scratch folder that is removed at the end.
+    """
+    if output_dir:
+        yield Folder(spark, output_dir) / "replay"
+        return
+    folder = scratch_folder(spark, "replay")
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def history(folder: Folder, data_dir: str, order: Sequence[str], columns: Sequence[str]) -> Replay:
     """Some columns of the event history, as typed rows."""
     return Replay(folder, data_dir, "feed_events", order, columns)

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder inside the shared folder."""
     application = shared_folder(spark) / f"marketgraph-{spark.sparkContext.applicationId}"
     folder = application.claim(f"{label}-{uuid.uuid4().hex}")

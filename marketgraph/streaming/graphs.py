@@ -52,7 +52,7 @@ class GraphExport(StreamJob):
         whole = self.cumulative()
         vertices = whole.vertices.withColumns({"kind": F.lit("vertex"), "n": F.lit(1)})
         edges = whole.edges.withColumnsRenamed({"src": "id", "edge_count": "n"})
-        rows = vertices.unionByName(edges.withColumn("kind", F.lit("edge")), allowMissingColumns=True)
+        rows = vertices.unionByName(edges, allowMissingColumns=True).fillna({"kind": "edge"})
         return rows.select("kind", "id", "dst", "relationship", "type", "label", "n")
 
 

@@ -29,9 +29,9 @@ class HeavyVertices(CarriedJob):
         self._counters = counters
 
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
-        cells = (cell for kind, (field, _) in VERTEX_FIELDS.items() for cell in (F.lit(kind), field))
+        ids = [F.col(id_field).alias(kind) for kind, (id_field, _) in VERTEX_FIELDS.items()]
         tallies = (
-            batch.select(F.stack(F.lit(len(VERTEX_FIELDS)), *cells).alias("type", "id"))
+            batch.unpivot([], ids, "type", "id")
             .where(present("id"))
             .withColumns({"weight": F.lit(1), "n_events": F.lit(1)})
         )

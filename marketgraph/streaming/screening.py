@@ -29,7 +29,9 @@ class FirstSightings(StreamJob):
     columns = ("arrived_at", *EVENT_FIELDS)
     has_large_state = True
 
-    def __init__(self, folder: Folder, horizon_seconds: int = DAY, lateness_seconds: int = 10) -> None:
+    def __init__(
+        self, folder: Folder, horizon_seconds: int = DAY, lateness_seconds: int = 10
+    ) -> None:
         super().__init__(folder)
         self._store = VersionedTables(folder, {"events": EVENT_SCHEMA})
         self._horizon = horizon_seconds
@@ -94,7 +96,8 @@ class PriceBandAlerts(StreamJob):
         self._bands = bands
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = decode_files(stream).select("file_id", "line_no", "product_id", "product_cat", "price")
+        lines = decode_files(stream)
+        events = lines.select("file_id", "line_no", "product_id", "product_cat", "price")
         return append_to(prices_out_of_band(events, self._bands), self._table)
 
     def result(self) -> DataFrame:

@@ -7,8 +7,9 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgraph.operators import dashboard
 from marketgraph.settings import LiveSettings, Pacing
-from marketgraph.sources.landing import stream_events
+from marketgraph.sources.landing import read_files, stream_events
 from marketgraph.storage.folder import Folder
 from marketgraph.streaming.counts import ActionCounts
 from marketgraph.streaming.graphs import GraphExport
@@ -46,20 +47,31 @@ class LiveService:
 
     def __init__(self, spark: SparkSession, settings: LiveSettings) -> None:
         self._spark = spark
-        self._settings = settings
-        output, checkpoints = Folder(spark, settings.output_dir), Folder(spark, settings.checkpoint_dir)
+        self._pacing = settings.pacing
+        self._events = Folder(spark, settings.events_dir)
+        self._output = output = Folder(spark, settings.output_dir)
+        self._progress = Folder(spark, settings.checkpoint_dir or (output / "_checkpoints").path)
         self.counts = ActionCounts(
-            output / "action_counts", checkpoints / "action_counts", settings.windowing
+            output / "action_counts", self._progress / "action_counts", settings.windowing
         )
-        self.graph = GraphExport(output / "graph", checkpoints / "graph")
+        self.graph = GraphExport(output / "graph", self._progress / "graph")
 
     def run(self, stop: Event | None = None) -> None:
         """Create any missing folder and run both jobs, as :func:`run_together` does."""
-        settings = self._settings
-        for path in (settings.events_dir, settings.output_dir, settings.checkpoint_dir):
-            Folder(self._spark, path).create()
-        events = stream_events(self._spark, settings.events_dir, settings.pacing)
-        run_together([self.counts, self.graph], events, settings.pacing, stop)
+        for folder in (self._events, self._output, self._progress):
+            folder.create()
+        events = stream_events(self._spark, self._events.path, self._pacing)
+        run_together([self.counts, self.graph], events, self._pacing, stop)
+
+    def panels(self) -> dict[str, DataFrame]:
+        """What the dashboard shows at this moment, by title. It can be read from any process."""
+        current = self.graph.exports.current()
+        panels = {"graph size": dashboard.graph_size(current), "graph": dashboard.drawing(current)}
+        if self._events.exists():
+            newest = dashboard.events_of_newest_files(read_files(self._spark, self._events.path))
+            panels["recent activity"] = dashboard.activity_panels(newest)
+        newest_first = F.desc("window_start"), "action_type"
+        return {**panels, "action counts": self.counts.result().orderBy(*newest_first)}
 
     def summary(self) -> DataFrame:
         """What both jobs have written: the number of keys and their total, per result and item."""

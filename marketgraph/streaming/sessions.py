@@ -47,7 +47,8 @@ class UserSessions(CarriedJob):
         parts = parts.withColumn("slot", slot("session_end", self._gap))
         sessions = materialize(self._session_of_each_slot(parts))
 
-        joined = skew_join(parts.drop("session_start", "session_end"), sessions, ["user_id", "slot"])
+        unplaced = parts.drop("session_start", "session_end")
+        joined = skew_join(unplaced, sessions, ["user_id", "slot"])
         finished = plus_seconds("session_end", self._gap + self._lateness) < clock.now
         going_on = joined.where(~finished).groupBy(*_SESSION, "product_id").agg(*_totals())
         return Step(going_on, _summaries(joined.where(finished)))

@@ -19,7 +19,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="check the jobs on these tables: awkward, empty, a name under TEST_DATA_DIR, or a path",
+        help="tables to check the jobs on: awkward, empty, a name under TEST_DATA_DIR, or a path",
     )
 
 
@@ -30,10 +30,11 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with a half-hour offset and a clock change inside the data exposes any use of local time.
+def spark(tmp_path_factory):
     conf = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
+        # A half-hour offset and a clock change inside the data expose any use of local time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         # On tables this small, the time goes into compiling rather than running.
@@ -56,7 +57,7 @@ def folder(spark, tmp_path):
 @pytest.fixture
 def everything_is_hot(monkeypatch):
     """Make a handful of rows take the paths that are meant for very large groups."""
-    monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 1)
     monkeypatch.setattr(skew, "TILE_ROWS", 3)
     monkeypatch.setattr(network, "MIN_TASK_ARCS", 40)
 
@@ -78,9 +79,3 @@ def tables(spark, built_tables, tables_name, request):
     if tables_name in built_tables:
         return Tables(spark, built_tables[tables_name])
     return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / tables_name)
-
-
-@pytest.fixture
-def sample(spark):
-    """Stored tables that are large enough to judge a model by."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

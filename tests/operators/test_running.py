@@ -1,0 +1,64 @@
+"""Running aggregates give the same values whether or not a group is split, and split it evenly."""
+
+import random
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from marketgraph.operators import running
+from marketgraph.session import scoped_conf
+from tests.support.plans import rows_per_task
+from tests.support.tables import assert_same_rows, rows_of
+
+
+@pytest.mark.parametrize("n_ranges", [1, 2, 13])
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_values_match_a_plain_loop(spark, everything_is_hot, keys, n_ranges):
+    rng = random.Random(n_ranges)
+    key_choices = ["hot"] * 12 + [None] * 5 + ["", "a", "🏡"]
+    rows = [(rng.choice(key_choices), n, rng.choice([None, *range(-3, 9)])) for n in range(300)]
+
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[0] if keys else ()].append(row)
+    expected = []
+    for group in groups.values():
+        places = [None, *(row[1] for row in group), None]
+        for index, row in enumerate(group):
+            earlier, later = (
+                [value for _, _, value in part if value is not None]
+                for part in (group[:index], group[index + 1 :])
+            )
+            sums = (sum(values) if values else None for values in (earlier, later))
+            extremes = max(earlier, default=None), min(later, default=None)
+            expected.append((*row, *sums, *extremes, places[index], places[index + 2]))
+
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": str(n_ranges)}):
+        actual = running.with_running(
+            spark.createDataFrame(rows, "key string, place int, value int"),
+            keys,
+            ["place"],
+            sum_before=running.sum_before("value"),
+            sum_after=running.sum_after("value"),
+            max_before=running.max_before("value"),
+            min_after=running.min_after("value"),
+            previous=running.previous_row("place"),
+            following=running.next_row("place"),
+        )
+        assert_same_rows(rows_of(actual), expected)
+
+
+def test_a_hot_group_is_spread_over_all_tasks(spark):
+    key = F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id"))
+    rows = spark.range(40_000).withColumn("key", key)
+    sizes = rows_per_task(running.with_row_number(rows, ["key"], ["id"], "number"))
+    assert len(sizes) == 4 and max(sizes) < 13_000
+
+
+def test_periods_carry_their_totals_forward(spark):
+    rows = spark.range(0, 100, 7)
+    period = F.floor(F.col("id") / 20)
+    actual = running.with_running_by_period(rows, period, ["id"], total=running.sum_before("id"))
+    expected = [(n, sum(range(0, n, 7)) if n else None) for n in range(0, 100, 7)]
+    assert_same_rows(rows_of(actual), expected)

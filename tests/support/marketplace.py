@@ -18,7 +18,8 @@ from marketgraph.sources.tables import SCHEMAS
 START = datetime(2026, 3, 7, 10, 0)
 BANDS = [("Mode", 5.0, 300.0), ("Maison", 10.0, 800.0), ("Électronique", 20.0, 2000.0)]
 
-ODD_TEXTS = ["", " ", "NA", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", " pad ", "🏡", "\uff5e", "#x"]
+ODD_TEXTS = ["", " ", "NA", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", " pad "]
+ODD_TEXTS += ["🏡", "\uff5e", "#x"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -109,14 +110,16 @@ def _history(rng: random.Random, count: int) -> list[dict]:
     # Times cluster around the lengths of windows, sessions and deadlines, a microsecond either way.
     steps = [0, 0, 10, 30, 40, 60, 70, 300, 1_800, 3_600, 3_630, 50_400]
     lags = [0, 0, 0, 0, 1, 5, 10, 10.000001, 45, 400, -20, 86_400, 86_400.000001, -200_000]
-    prices = [5.0, 10.0, 19.99, 20.0, 150.0, 150.0, 300.0, 300.01, 0.0, -5.0, math.nan, math.inf, None]
+    prices = [5.0, 10.0, 19.99, 20.0, 150.0, 150.0, 300.0, 300.01]
+    prices += [0.0, -5.0, math.nan, math.inf, None]
+    actions = ["VUES"] * 5 + ["AIME"] * 3 + ["ACHAT"] * 5 + ["achat", "PROPOSE", "", None]
     rows = []
     while len(rows) < count:
         seconds = rng.choice([0, 1, 2, 5, 6, 7]) * 86_400 + rng.choice(steps) + rng.choice(steps)
         seconds += rng.choice([0, 0, 0, -1e-6, 1e-6])
         row = event(
             seconds if rng.random() < 0.96 else None,
-            rng.choice(["VUES"] * 5 + ["AIME"] * 3 + ["ACHAT"] * 5 + ["achat", "PROPOSE", "", None]),
+            rng.choice(actions),
             arrived_at=at(seconds + rng.choice(lags)),
             user_id=_some_id(rng, "usr_", 40),
             user_city=rng.choice(["Paris"] * 20 + ["Lyon"] * 5 + [None, *ODD_TEXTS]),
@@ -193,7 +196,8 @@ def _export_files(rng: random.Random, vertices: list[tuple], edges: list[tuple])
         for number in sorted({row[0] for row in vertices + edges})
     ]
     nodes, links = pairs[-1]
-    pairs += [(nodes, None), (nodes, ""), ("", links), (f"\r\n{nodes}\r\nusr_2,Us", f"{links}usr_1")]
+    pairs += [(nodes, None), (nodes, ""), ("", links)]
+    pairs += [(f"\r\n{nodes}\r\nusr_2,Us", f"{links}usr_1")]
     files = [
         (export_id, name, at(rng.randrange(9)), content)
         for export_id, pair in enumerate(pairs)

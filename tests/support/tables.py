@@ -31,11 +31,13 @@ def assert_same_rows(actual, expected) -> None:
         exact = repr([value for value in row if not isinstance(value, float)])
         return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
+    def near(value):
+        return pytest.approx(value, 1e-9, nan_ok=True) if isinstance(value, float) else value
+
     actual, expected = sorted(actual, key=order), sorted(expected, key=order)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            near = (pytest.approx(v, 1e-9, nan_ok=True) if isinstance(v, float) else v for v in wanted)
-            assert tuple(got) == tuple(near), f"{got} is not {wanted}"
+            assert tuple(got) == tuple(map(near, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
