@@ -55,9 +55,12 @@ def community_hierarchy(links: DataFrame, sweeps: int = 4, min_gain: float = 0.1
 
 def _next_level(nodes: DataFrame, links: DataFrame, total: int, sweeps: int) -> _Level:
     state = nodes.withColumn("community", F.col("id"))
+    placed = state.withColumn("volume", F.col("strength"))
     with open_network(links) as network:
         for sweep in range(sweeps):
-            state = materialize(_sweep(network, state, total, sweep))
+            state = materialize(_moved(state, _ties(network, placed), total, sweep))
+            volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
+            placed = skew_join(state, volumes, "community")
 
     sums = (F.sum(name).alias(name) for name in ("strength", "size"))
     groups = materialize(state.groupBy("community").agg(F.min("id").alias("id"), *sums))
@@ -75,23 +78,26 @@ def _next_level(nodes: DataFrame, links: DataFrame, total: int, sweeps: int) ->
     return _Level(parents, groups.drop("community"), between, round(modularity, 9))
 
 
-def _sweep(network: Network, state: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Move the vertices to their best communities, all at the same time.
+def _ties(network: Network, placed: DataFrame) -> DataFrame:
+    """The ``weight`` from each vertex to each ``target``: its own and its neighbours' communities.
 
-    Neighbours could then swap communities for ever. So a move to a larger community is always made,
-    but one to a smaller community only by lot, and never in the first sweep.
+    A community's ``volume`` is the summed strength, or weighted degree, of its members.
     """
-    volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
-    offered = skew_join(state, volumes, "community").select(
-        "id", F.col("community").alias("target"), "volume"
-    )
-    ties = (
+    offered = placed.select("id", F.col("community").alias("target"), "volume")
+    return (
         network.send(offered)
         .unionByName(offered.withColumn("weight", F.lit(0)))
         .groupBy("id", "target", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
 
+
+def _moved(state: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataFrame:
+    """Move the vertices to their best communities, all at the same time.
+
+    Neighbours could then swap communities for ever. So a move to a larger community is always made,
+    but one to a smaller community only by lot, and never in the first sweep.
+    """
     stays = F.col("target") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketgraph.functions.events import is_action, is_finite, present
 from marketgraph.operators.skew import skew_join
 from marketgraph.schema import ACTIONS, EVENT_FIELDS, EXPECTED_SHARES, ID_PREFIXES
+from marketgraph.storage.scratch import materialize
 
 
 def _with_bands(events: DataFrame, bands: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def salvage(events: DataFrame, bands: DataFrame) -> DataFrame:
             "product_cat": F.coalesce("known", "product_cat"),
         }
     )
-    saved, _ = split_valid(tidied.withColumnRenamed("reason", "held_for"), bands)
+    saved, _ = split_valid(materialize(tidied.withColumnRenamed("reason", "held_for")), bands)
     return saved.select(*events.columns, F.col("held_for").alias("reason"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.session import shuffle_partitions
+from marketgraph.storage.scratch import materialize
 
 # The members of a large group are compared in tiles of about this many by this many.
 TILE_ROWS = 2_000
@@ -60,8 +61,9 @@ def tiled_matches(rows: DataFrame, group: str, member: str, condition: Column) -
     that stays large is cut into tiles, which are spread over the tasks. The condition is tested
     inside the join, so what fails it is never emitted. Reads ``rows`` several times.
     """
-    sized = with_group_size(rows.select(group, member), group, "_size").where(F.col("_size") > 1)
-    n_strips = F.ceil(F.col("_size") / TILE_ROWS)
+    large = materialize(rows.groupBy(group).count().where(F.col("count") > TILE_ROWS))
+    sized = skew_join(rows.select(group, member), large, group, "left")
+    n_strips = F.greatest(F.ceil(F.col("count") / TILE_ROWS), F.lit(1))
     strip = F.pmod(F.xxhash64(member), n_strips)
     tile = [group, "_strip_a", "_strip_b"]
 

@@ -15,7 +15,7 @@ from marketgraph.streaming.counts import ActionCounts
 from marketgraph.streaming.graphs import GraphExport
 from marketgraph.streaming.job import StreamJob
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.1
 
 
 def run_together(

@@ -1,18 +1,10 @@
-"""The Spark session and the folders of tables that the tests run on."""
-
-import os
-from pathlib import Path
+"""The Spark session that all tests share."""
 
 import pytest
 
-from marketgraph.algorithms import network
-from marketgraph.operators import running, skew
 from marketgraph.session import get_session
 from marketgraph.storage.folder import Folder
-from tests.support.marketplace import awkward_tables, write_tables
-from tests.support.tables import Tables
-
-DEFAULT_TABLES = ("awkward", "empty", "sf0.001")
+from tests.support.plans import treat_everything_as_hot
 
 
 def pytest_addoption(parser):
@@ -23,12 +15,6 @@ def pytest_addoption(parser):
     )
 
 
-def pytest_generate_tests(metafunc):
-    if "tables_name" in metafunc.fixturenames:
-        usual = getattr(metafunc.module, "TABLES", DEFAULT_TABLES)
-        metafunc.parametrize("tables_name", metafunc.config.getoption("tables") or usual)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
@@ -37,11 +23,12 @@ def spark(tmp_path_factory):
         # A half-hour offset and a clock change inside the data expose any use of local time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # On tables this small, the time goes into compiling rather than running.
+        # On tables this small, the time goes into planning and compiling rather than running.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = get_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -56,26 +43,4 @@ def folder(spark, tmp_path):
 
 @pytest.fixture
 def everything_is_hot(monkeypatch):
-    """Make a handful of rows take the paths that are meant for very large groups."""
-    monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 1)
-    monkeypatch.setattr(skew, "TILE_ROWS", 3)
-    monkeypatch.setattr(network, "MIN_TASK_ARCS", 40)
-
-
-@pytest.fixture(scope="session")
-def built_tables(tmp_path_factory):
-    root = tmp_path_factory.mktemp("tables")
-    return {
-        "awkward": write_tables(root / "awkward", **awkward_tables()),
-        "empty": write_tables(root / "empty"),
-    }
-
-
-@pytest.fixture
-def tables(spark, built_tables, tables_name, request):
-    """Each set of tables in turn."""
-    if tables_name == "awkward":
-        request.getfixturevalue("everything_is_hot")
-    if tables_name in built_tables:
-        return Tables(spark, built_tables[tables_name])
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / tables_name)
+    treat_everything_as_hot(monkeypatch)

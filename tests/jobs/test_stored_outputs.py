@@ -22,7 +22,7 @@ def run(spark, tmp_path, output):
 
     def run_job(job_name, **rows):
         tables = Tables(spark, write_tables(tmp_path / "tables", **rows))
-        return tables.run(job_name, output_dir=output.path)
+        return rows_of(tables.run(job_name, output_dir=output.path))
 
     return run_job
 

@@ -1,11 +1,22 @@
-"""Looking at how Spark runs a DataFrame."""
+"""Looking at how Spark runs a DataFrame, and steering it."""
 
 import io
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.algorithms import network
+from marketgraph.operators import running, skew
+
+
+def treat_everything_as_hot(patch: pytest.MonkeyPatch) -> None:
+    """Make a handful of rows take the paths that are meant for very large groups."""
+    patch.setattr(running, "SMALL_GROUP_ROWS", 1)
+    patch.setattr(skew, "TILE_ROWS", 3)
+    patch.setattr(network, "MIN_TASK_ARCS", 40)
+
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:

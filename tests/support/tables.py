@@ -52,8 +52,8 @@ class Tables:
     def events(self) -> list[tuple]:
         return self.rows("feed_events")
 
-    def run(self, job_name: str, **options) -> list[tuple]:
-        return rows_of(JOBS[job_name](self.spark, self.path, **options))
+    def run(self, job_name: str, **options) -> pa.Table:
+        return JOBS[job_name](self.spark.newSession(), self.path, **options).toArrow()
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as db:
