@@ -32,6 +32,10 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
             print(f"  {name:{width}}  {summary_of(job)}")
 
 
+def _describe_job(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[arguments.job]))
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
@@ -108,6 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
+    describe = commands.add_parser("describe", help="say what a job is for and what it returns")
+    describe.set_defaults(command=_describe_job)
+    describe.add_argument("job", type=_job_name)
+
     run = commands.add_parser("run", parents=[on_spark, shown], help="run one ready-made job")
     run.set_defaults(command=_run_job)
     run.add_argument("job", type=_job_name)

@@ -26,7 +26,8 @@ def user_segments(
         .groupBy("user_id")
         .agg(F.count("*").alias("n_events"), F.array(*shares).alias("shares"))
     )
-    if profiles.isEmpty():
+    # Spark's k-means needs at least two different points.
+    if not profiles.agg(F.min("shares") != F.max("shares")).first()[0]:
         return profiles.select("user_id", "n_events", F.lit(0).alias("segment"))
 
     profiles = profiles.withColumn("features", array_to_vector("shares"))

@@ -89,12 +89,11 @@ def with_running(
     """Add running aggregates within each group of ``keys``, which may be empty.
 
     ``order`` must tell a group's rows apart. The rows are shuffled once but read several times,
-    first to measure their largest group, so they should be a plain scan or a materialized table.
+    first to gauge their largest group, so they should be a plain scan or a materialized table.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
-    if not total or largest <= max(SMALL_GROUP_ROWS, total / n_tasks):
+    largest, total = _estimate_sizes(rows, keys)
+    if largest <= max(SMALL_GROUP_ROWS, total / n_tasks):
         return rows.withColumns({name: r.over(r.value, keys, order) for name, r in columns.items()})
 
     n_ranges = min(n_tasks, _RANGES_PER_SMALL_GROUP * total // SMALL_GROUP_ROWS)
@@ -128,6 +127,14 @@ def _add(a: Column, b: Column) -> Column:
     return F.coalesce(a + b, a, b)
 
 
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Roughly how many rows the largest group has, and how many there are in all."""
+    share = min(1.0, _SAMPLES_PER_RANGE / SMALL_GROUP_ROWS)
+    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).fillna(0).first()
+    return round(largest / share), round(total / share)
+
+
 class _Ranges:
     """Cut points that split rows, sorted by ``keys`` and ``order``, into about equal ranges.
 

@@ -61,19 +61,26 @@ def tiled_matches(rows: DataFrame, group: str, member: str, condition: Column) -
     that stays large is cut into tiles, which are spread over the tasks. The condition is tested
     inside the join, so what fails it is never emitted. Reads ``rows`` several times.
     """
+    rows = rows.select(group, member)
     large = materialize(rows.groupBy(group).count().where(F.col("count") > TILE_ROWS))
-    sized = skew_join(rows.select(group, member), large, group, "left")
+    if large.isEmpty():
+        met = rows.toDF(group, "a").join(rows.toDF(group, "b").hint("merge"), group)
+    else:
+        met = _join_in_tiles(skew_join(rows, large, group, "left"), group, member)
+    return met.where(condition & (F.col("a") < F.col("b"))).select(group, "a", "b")
+
+
+def _join_in_tiles(counted: DataFrame, group: str, member: str) -> DataFrame:
     n_strips = F.greatest(F.ceil(F.col("count") / TILE_ROWS), F.lit(1))
-    strip = F.pmod(F.xxhash64(member), n_strips)
     tile = [group, "_strip_a", "_strip_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        return sized.select(
+        # A tile is little data but much work, so Spark must not merge partitions by their size.
+        return counted.select(
             group,
             F.col(member).alias(own),
-            strip.alias(f"_strip_{own}"),
+            F.pmod(F.xxhash64(member), n_strips).alias(f"_strip_{own}"),
             F.explode(F.sequence(F.lit(0), n_strips - 1)).alias(f"_strip_{other}"),
-        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
+        ).repartition(shuffle_partitions(counted.sparkSession), *tile)
 
-    met = side("a", "b").join(side("b", "a").hint("merge"), tile)
-    return met.where(condition & (F.col("a") < F.col("b"))).select(group, "a", "b")
+    return side("a", "b").join(side("b", "a").hint("merge"), tile)

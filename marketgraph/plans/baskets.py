@@ -7,37 +7,65 @@ from marketgraph.sources.tables import feed_events
 
 
 def co_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of products with at least two common buyers, with their lift."""
+    """List the pairs of products with at least two common buyers, with their lift.
+
+    A ``lift`` above 1 means more common buyers than the two products' popularity would explain,
+    which makes them candidates for a bundle.
+    """
     return baskets.co_purchased_products(feed_events(spark, data_dir))
 
 
 def product_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count triangles in the co-purchase graph, to see which products sit in tight groups."""
+    """Count triangles in the co-purchase graph, to see which products sit in tight groups.
+
+    The graph's links are the pairs of ``co_purchased_products``. A product's ``clustering`` is the
+    share of its neighbours' pairs that are linked too.
+    """
     return baskets.product_triangles(feed_events(spark, data_dir))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each product the five whose fans are most alike."""
+    """Find for each product the five whose fans are most alike.
+
+    A fan liked or bought the product. ``jaccard`` relates the common fans to all fans of the two,
+    so that a bestseller is not similar to everything.
+    """
     return baskets.similar_products(feed_events(spark, data_dir))
 
 
 def also_bought_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five products to each buyer from what buyers of the same products also bought."""
+    """Suggest five products to each buyer from what buyers of the same products also bought.
+
+    Each product of a user's puts forward the ten that are most often bought with it, and ``score``
+    sums those common buyers. What the user already has is never suggested.
+    """
     return baskets.also_bought(feed_events(spark, data_dir))
 
 
 def purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine rules of the form: half or more of those who buy these also buy that."""
+    """Mine rules of the form: half or more of those who buy these also buy that.
+
+    A rule leads from one or two products to ``then_product``. Its ``support``, the buyers of all
+    its products, is at least three.
+    """
     return baskets.purchase_rules(feed_events(spark, data_dir))
 
 
 def shared_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that bought four or more of the same products, as leads on duplicates."""
+    """Find accounts that bought four or more of the same products, as leads on duplicates.
+
+    A row has the number of shared products next to the sizes of the two baskets, since a large
+    overlap says more about small baskets.
+    """
     return baskets.shared_purchase_pairs(feed_events(spark, data_dir))
 
 
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of accounts that like and buy nearly the same products."""
+    """Find pairs of accounts that like and buy nearly the same products.
+
+    Both have at least five products, and the ``jaccard`` similarity of their sets is 0.7 or more.
+    The search is exact, so no such pair is missed.
+    """
     return baskets.lookalike_users(feed_events(spark, data_dir))
 
 

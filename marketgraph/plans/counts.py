@@ -14,23 +14,38 @@ from marketgraph.storage.scratch import materialize, output_folder
 def backfill_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute and store the sliding-window action counts, late events included."""
+    """Recompute and store the sliding-window action counts, late events included.
+
+    Returns the stored table, with an ``event_count`` per window and action. Windows that the
+    history covers replace their earlier rows, so the job can be repeated for any stretch of time.
+    """
     table = output_folder(spark, output_dir) / "backfilled_counts"
     return windows.backfill(feed_events(spark, data_dir), table)
 
 
 def hourly_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each action in one-hour windows every half hour, to show the course of the day."""
+    """Count each action in one-hour windows every half hour, to show the course of the day.
+
+    The columns are those of ``backfill_action_counts``.
+    """
     return windows.action_counts(feed_events(spark, data_dir), Windowing(HOUR, HOUR // 2))
 
 
 def action_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the windows in which an action is over three times as frequent as in the hour before."""
+    """Flag the windows in which an action is over three times as frequent as in the hour before.
+
+    These are the rushes and attacks worth a look. A row has the window's ``event_count``, which is
+    at least ten, and as ``baseline`` the mean over the windows that it is compared with.
+    """
     return windows.action_spikes(feed_events(spark, data_dir))
 
 
 def action_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct, trigger by trigger, the updates that the live counts showed."""
+    """Reconstruct, trigger by trigger, the updates that the live counts showed.
+
+    A row is the ``event_count`` of a window and action right after a trigger that raised it. This
+    answers what someone watching the dashboard could have known at a given moment.
+    """
     return lateness.changelog(lateness.admissions(feed_events(spark, data_dir)))
 
 
@@ -52,22 +67,37 @@ def late_window_repair(
 
 
 def lateness_bound_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the live counts would miss under lateness bounds from none to a day."""
+    """Show what the live counts would miss under lateness bounds from none to a day.
+
+    One row per bound, with the events missed and the counts left too low. A longer bound misses
+    fewer events but keeps windows open longer.
+    """
     return lateness.losses_by_bound(lateness.admissions(feed_events(spark, data_dir)))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour how late events arrive, to judge the lateness bound by."""
+    """Measure per hour how late events arrive, to judge the lateness bound by.
+
+    A row counts the hour's events, those stamped ahead of their arrival and those beyond the bound,
+    and gives the exact median, 99th percentile and maximum of the lag in seconds.
+    """
     return arrivals.lag_profile(feed_events(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the silences of over five minutes in the feed, and the events that each held back."""
+    """Find the silences of over five minutes in the feed, and the events that each held back.
+
+    A gap with events ``n_held_back``, which happened during it but arrived afterwards, was an
+    outage. One without was only a quiet spell.
+    """
     return arrivals.outages(feed_events(spark, data_dir))
 
 
 def landing_backlog(spark: SparkSession, data_dir: str, pacing: Pacing = Pacing()) -> DataFrame:
-    """Measure per hour how many files queue up, and for how long, at ten files per trigger."""
+    """Measure per hour how many files queue up, and for how long, at ten files per trigger.
+
+    A long ``max_wait_seconds`` means that the live service needs more files per batch.
+    """
     return arrivals.backlog(feed_events(spark, data_dir), pacing)
 
 

@@ -13,40 +13,64 @@ from marketgraph.storage.scratch import materialize, output_folder
 
 
 def dashboard_graph_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each archived CSV export and list its styled nodes and drawable edges."""
+    """Load each archived CSV export and list its styled nodes and drawable edges.
+
+    Rows of ``kind`` node and edge carry a ``color`` and a ``title``, and the size of their export
+    for the caption. An export with a missing half is still being written and shows nothing.
+    """
     return dashboard.graph_panels(decode_exports(read_for_parsing(spark, data_dir, "export_files")))
 
 
 def dashboard_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the actions, and the purchases per category, in the 100 newest event files."""
+    """Count the actions, and the purchases per category, in the 100 newest event files.
+
+    A row is one ``item`` of the ``panel`` actions or purchases, with its count and rank. Unreadable
+    files are passed over, so that one bad file cannot blank the panels.
+    """
     return dashboard.activity_panels(dashboard.events_of_newest_files(event_files(spark, data_dir)))
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the 100 most recently delivered events of the history."""
+    """Fetch the 100 most recently delivered events of the history.
+
+    Returns whole deliveries, the newest at ``position`` 1. Those that hold nothing are left out.
+    """
     return dashboard.recent_events(feed_events(spark, data_dir))
 
 
 def recent_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the dashboard's two activity panels from the history's 100 latest deliveries."""
+    """Fill the dashboard's two activity panels from the history's 100 latest deliveries.
+
+    The columns are those of ``dashboard_recent_activity``, which reads raw files instead.
+    """
     return dashboard.activity_panels(recent_events(spark, data_dir))
 
 
 def vertex_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every vertex of the whole history the colour and hover title it is drawn with."""
+    """Give every vertex of the whole history the colour and hover title it is drawn with.
+
+    Returns the vertex table with the columns ``color`` and ``title`` added.
+    """
     vertices = graph.vertices(feed_events(spark, data_dir))
     return vertices.select(*VERTEX_COLUMNS, *dashboard.vertex_style())
 
 
 def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the vertices and edges of the whole history's graph."""
+    """Count the vertices and edges of the whole history's graph.
+
+    Returns one row, ``n_vertices`` and ``n_edges``, for the graph panel's caption.
+    """
     return dashboard.graph_size(graph.graph_of(feed_events(spark, data_dir)))
 
 
 def busiest_subgraph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the 20 busiest products with their five strongest users and sellers for drawing."""
+    """Export the 20 busiest products with their five strongest users and sellers for drawing.
+
+    The full graph is too large to draw. A returned row ties a product (``dst``) to a user or seller
+    (``src``) by their number of events.
+    """
     events = feed_events(spark, data_dir)
     links = materialize(excerpts.busiest_links(events))
     edges = links.withColumn("relationship", F.explode("relationships"))
@@ -58,7 +82,10 @@ def busiest_subgraph(
 def sample_display_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export a fair, repeatable sample of 250 edges of each relationship for drawing."""
+    """Export a fair, repeatable sample of 250 edges of each relationship for drawing.
+
+    Returns the sampled edges, each with ``n_population``, the number of edges that it stands among.
+    """
     events = feed_events(spark, data_dir)
     sample = materialize(excerpts.sample_edges(events))
     exports = GraphExports(output_folder(spark, output_dir) / "graph")

@@ -13,7 +13,11 @@ from marketgraph.storage.versions import publish_tables
 def ingest_event_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the landed files into a typed table and a quarantine; return the lines of both."""
+    """Load the landed files into a typed table and a quarantine; return the lines of both.
+
+    A row is one non-blank line, found by ``file_id`` and ``line_no``. A ledger of loaded files
+    makes the job safe to repeat, and the quarantine keeps the raw text of the ``malformed`` lines.
+    """
     loaded = LoadedFiles(output_folder(spark, output_dir) / "loaded_files")
     loaded.load(read_for_parsing(spark, data_dir, "event_files"))
     return loaded.lines()
@@ -22,7 +26,11 @@ def ingest_event_files(
 def merge_new_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the history with the landed events that it lacked; return the counts per day."""
+    """Write the history with the landed events that it lacked; return the counts per day.
+
+    Senders resend events, so only those that differ from every stored one in some field are added.
+    A row gives a day's events before the merge, coming in, inserted, and after it.
+    """
     history = EventHistory(output_folder(spark, output_dir) / "history")
     history.start_from(feed_events(spark, data_dir))
     return history.merge(read_for_parsing(spark, data_dir, "event_files"))
@@ -31,7 +39,11 @@ def merge_new_events(
 def split_valid_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the history into a clean table and a quarantine; return why each row was held back."""
+    """Split the history into a clean table and a quarantine; return why each row was held back.
+
+    A clean event has a time, well-formed ids, a known action and category, and a price inside its
+    band. ``reason`` names the first of these fields that a delivery gets wrong.
+    """
     clean, held = quality.split_valid(feed_events(spark, data_dir), price_bands(spark, data_dir))
     folder = output_folder(spark, output_dir) / "validated"
     written = publish_tables(folder, {"clean": clean, "quarantine": held})
@@ -39,17 +51,28 @@ def split_valid_events(
 
 
 def salvage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win back the quarantined events that only a spelling slip keeps out of the clean table."""
+    """Win back the quarantined events that only a spelling slip keeps out of the clean table.
+
+    Returns whole deliveries with their values corrected, and the ``reason`` they were held for.
+    """
     return quality.salvage(feed_events(spark, data_dir), price_bands(spark, data_dir))
 
 
 def feed_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing and the invalid values of each event field."""
+    """Count the missing and the invalid values of each event field.
+
+    One row per field. The rules are those of ``split_valid_events``, but each field is judged by
+    itself, which shows where the senders go wrong.
+    """
     return quality.conformance(feed_events(spark, data_dir), price_bands(spark, data_dir))
 
 
 def action_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each action's share of the feed with the expected mix."""
+    """Compare each action's share of the feed with the expected mix.
+
+    One row per value of ``action_type``. A drifting share, or a large unknown action, is an early
+    sign of a broken sender.
+    """
     return quality.action_mix(feed_events(spark, data_dir))
 
 
@@ -103,7 +126,7 @@ tidied AS (
         upper(trim(action_type, ' ')) AS action_type, band.product_cat AS product_cat), reason
     FROM feed JOIN held USING (delivery_id) JOIN price_bands band
         ON lower(nfc_normalize(trim(feed.product_cat, ' '))) = lower(band.product_cat)
-    WHERE event_time IS NOT NULL AND price BETWEEN min_price AND max_price)
+    WHERE event_time IS NOT NULL AND isfinite(price) AND price BETWEEN min_price AND max_price)
 SELECT * FROM tidied
 WHERE regexp_full_match(user_id, 'usr_[0-9]+') AND regexp_full_match(product_id, 'prod_[0-9]+')
     AND regexp_full_match(seller_id, 'sel_[0-9]+') AND {KNOWN_ACTION}

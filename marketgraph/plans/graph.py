@@ -14,31 +14,48 @@ from marketgraph.storage.versions import publish_table, publish_tables
 
 
 def graph_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the vertex table: every user, product and seller with its latest label."""
+    """Write the vertex table: every user, product and seller with its latest label.
+
+    Returns the written table. A user's ``label`` is their town, a product's its category and a
+    seller's their id. An id that turns up in several fields is still one vertex.
+    """
     vertices = graph.vertices(feed_events(spark, data_dir))
     return publish_table(output_folder(spark, output_dir) / "vertices", vertices)
 
 
 def graph_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the edge table: every user action, and each seller's offers."""
+    """Write the edge table: every user action, and each seller's offers.
+
+    Returns the written table, which is ``user_edges`` and ``seller_edges`` together.
+    """
     edges = graph.edges(feed_events(spark, data_dir))
     return publish_table(output_folder(spark, output_dir) / "edges", edges)
 
 
 def user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the demand side of the graph: one edge per view, like and purchase."""
+    """List the demand side of the graph: one edge per view, like and purchase.
+
+    An edge leads from the user to the product, with the action as its ``relationship``.
+    """
     return graph.user_edges(feed_events(spark, data_dir))
 
 
 def seller_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the supply side of the graph: one edge per seller and offered product."""
+    """List the supply side of the graph: one edge per seller and offered product.
+
+    Any event that names both shows the offer, even one whose action is unknown.
+    """
     return graph.seller_edges(feed_events(spark, data_dir))
 
 
 def replay_batch_graphs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Write every graph that the live job makes at ten files per batch; return their sizes."""
+    """Write every graph that the live job makes at ten files per batch; return their sizes.
+
+    This recovers what the dashboard showed at any moment without running the stream again. The
+    tables are keyed by ``batch_no``, and the last graph is also exported as the current one.
+    """
     output = output_folder(spark, output_dir)
     deliveries = feed_events(spark, data_dir).drop("price")
     batched = materialize(batch_graphs.cut_into_batches(deliveries, pacing.files_per_batch))
@@ -50,35 +67,57 @@ def replay_batch_graphs(
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every vertex its in-degree, out-degree and number of neighbours."""
+    """Give every vertex its in-degree, out-degree and number of neighbours.
+
+    Degrees count edges and so measure traffic; ``n_neighbours`` counts partners and measures reach.
+    """
     return graph_reports.degrees(feed_events(spark, data_dir))
 
 
 def graph_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many vertices and distinct edges each day adds to the graph."""
+    """Track how many vertices and distinct edges each day adds to the graph.
+
+    One row per day, with what was first seen on it and the running totals, for capacity planning.
+    """
     return graph_reports.daily_growth(feed_events(spark, data_dir))
 
 
 def user_seller_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow user-product-seller paths to see which users deal with which sellers' products."""
+    """Follow user-product-seller paths to see which users deal with which sellers' products.
+
+    Interest in a product counts for everyone who offers it, so a row is a seller's potential custom
+    from one user: the products between them, and the views, likes and purchases of those.
+    """
     return graph_reports.user_seller_paths(feed_events(spark, data_dir))
 
 
 def vertex_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids for which keeping a single vertex loses a type or a label."""
+    """Find the ids for which keeping a single vertex loses a type or a label.
+
+    A row gives an id's distinct types and labels and how often it was seen. Several types point to
+    an id in the wrong field, several labels to a move or a misspelling.
+    """
     return labels.conflicts(feed_events(spark, data_dir))
 
 
 def vertex_label_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the periods in which each user had one town and each product one category."""
+    """Write the periods in which each user had one town and each product one category.
+
+    Returns the written table, with a row per ``version`` of a label, so that past events can be
+    joined to the label of their time. The current period has no ``valid_to``.
+    """
     history = labels.label_history(feed_events(spark, data_dir))
     return publish_table(output_folder(spark, output_dir) / "label_history", history)
 
 
 def upsert_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored vertex table, first filled from the snapshots, from the newer events."""
+    """Update the stored vertex table, first filled from the snapshots, from the newer events.
+
+    Returns every vertex with its ``outcome``: inserted, updated or unchanged. Only the first two
+    kinds are written, so repeating the job changes nothing.
+    """
     table = UpsertTable(output_folder(spark, output_dir) / "stored_vertices", VERTEX_SCHEMA, ["id"])
     if table.current().isEmpty():
         table.upsert(snapshots.last_seen_vertices(snapshot_vertices(spark, data_dir)))

@@ -16,7 +16,12 @@ from marketgraph.streaming.service import LiveService
 def stream_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
 ) -> DataFrame:
-    """Stream the landed JSON files into a table of action counts per sliding window."""
+    """Stream the landed JSON files into a table of action counts per sliding window.
+
+    Returns the table as the last batch left it: an ``event_count`` per window and action. An event
+    that comes after the lateness bound has closed one of its windows is missing from that window;
+    ``late_window_repair`` puts such counts right.
+    """
     job = ActionCounts(output_folder(spark, output_dir) / "action_counts")
     with replay.workspace(spark, output_dir) as folder:
         return job.run_replay(replay.archived_json(folder, data_dir, pacing))
@@ -25,7 +30,11 @@ def stream_action_counts(
 def stream_graph_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
 ) -> DataFrame:
-    """Publish the graph of each batch of landed JSON files as CSV; return all batches combined."""
+    """Publish the graph of each batch of landed JSON files as CSV; return all batches combined.
+
+    The dashboard draws the newest export. In the result, a row of ``kind`` vertex has a type and a
+    label, and a row of kind edge leads from ``id`` to ``dst`` with the weight ``n``.
+    """
     job = GraphExport(output_folder(spark, output_dir) / "graph")
     with replay.workspace(spark, output_dir) as folder:
         return job.run_replay(replay.archived_json(folder, data_dir, pacing))
@@ -38,7 +47,11 @@ def run_both_streams(
     windowing: Windowing = Windowing(),
     pacing: Pacing | None = None,
 ) -> DataFrame:
-    """Run the live service over the history, delivered as JSON, and sum up what it wrote."""
+    """Run the live service over the history, delivered as JSON, and sum up what it wrote.
+
+    Each row gives the distinct keys and the total of one ``result``: the counts of an action, the
+    edges of a relationship, or the vertices. Comparing these with the history checks a deployment.
+    """
     output = output_folder(spark, output_dir)
     with replay.workspace(spark, output_dir) as folder:
         feed = replay.history_as_json(folder, data_dir, pacing)
@@ -53,7 +66,11 @@ def run_both_streams(
 def restart_action_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drill: stop the counting job halfway through the history, resume it, return the counts."""
+    """Drill: stop the counting job halfway through the history, resume it, return the counts.
+
+    The windows that were open at the stop come back from the checkpoint, so the compacted table has
+    to equal a backfill.
+    """
     output = output_folder(spark, output_dir) / "action_counts"
     with replay.workspace(spark, output_dir) as folder:
         feed = replay.history(folder, data_dir, EVENT_ORDER, ActionCounts.columns)
@@ -63,7 +80,11 @@ def restart_action_counts(
 def restart_graph_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drill: fail the graph job in mid-batch, recover it, return the edges of all its batches."""
+    """Drill: fail the graph job in mid-batch, recover it, return the edges of all its batches.
+
+    The interrupted batch is published again in place of its first attempt, so every ``edge_count``
+    has to be what it would be without the failure.
+    """
     output = output_folder(spark, output_dir) / "graph"
     with replay.workspace(spark, output_dir) as folder:
         feed = replay.history(folder, data_dir, ARRIVAL_ORDER, GraphExport.columns)

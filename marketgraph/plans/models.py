@@ -23,7 +23,11 @@ DEFAULT_CUTOFF = datetime(2026, 3, 13, tzinfo=timezone.utc)
 def recommend_products(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Recommend ten new products to each user, from their views, likes and purchases."""
+    """Recommend ten new products to each user, from their views, likes and purchases.
+
+    Only events before the ``cutoff`` are used, so later ones can judge the result. Rows have a
+    ``position`` and a ``score``.
+    """
     training = feed_events(spark, data_dir).where(F.col("event_time") < F.lit(cutoff))
     return recommendations.recommend(training)
 
@@ -31,37 +35,64 @@ def recommend_products(
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict which newly viewed or liked products a user will buy."""
+    """Predict which newly viewed or liked products a user will buy.
+
+    One row per pair that began at or after the ``cutoff``, with its ``probability`` and, to judge
+    that by, whether it was in fact ``bought``.
+    """
     return propensity.purchase_propensity(feed_events(spark, data_dir), cutoff)
 
 
 def forecast_action_counts(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Forecast hourly views, likes and purchases three days ahead."""
+    """Forecast hourly views, likes and purchases three days ahead.
+
+    One row per action and hour from the ``cutoff`` on, with the ``forecast`` next to the
+    ``n_events`` that the history has for it.
+    """
     return forecast.forecast_action_counts(feed_events(spark, data_dir), cutoff)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the users into eight segments by the categories they are interested in."""
+    """Cluster the users into eight segments by the categories they are interested in.
+
+    One row per user, with their ``segment`` and the number of events that it rests on.
+    """
     return segments.user_segments(feed_events(spark, data_dir), price_bands(spark, data_dir))
 
 
 def estimate_fair_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from comparable listings what each should cost, to reveal bargains and typos."""
+    """Estimate from comparable listings what each should cost, to reveal bargains and typos.
+
+    One row per product, with its latest ``price`` and a ``fair_price`` that its own prices have no
+    part in.
+    """
     return listings.fair_prices(feed_events(spark, data_dir), price_bands(spark, data_dir))
 
 
 def infer_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each product's category from its sellers, audience and prices."""
+    """Predict each product's category from its sellers, audience and prices.
+
+    ``predicted_cat`` ignores the product's own labels. It can fill in where there is no
+    ``known_cat``, and casts doubt on one that differs.
+    """
     return listings.infer_categories(feed_events(spark, data_dir), price_bands(spark, data_dir))
 
 
 def unusual_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each user and seller departs from normal behaviour, and say in what."""
+    """Score how far each user and seller departs from normal behaviour, and say in what.
+
+    One row per account. A ``score`` above about 6 is worth a look, and ``reason`` names the trait
+    that stands out most, such as ``peak_minute`` for a crawler.
+    """
     return anomalies.unusual_accounts(feed_events(spark, data_dir))
 
 
 def collusion_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect groups of accounts that like and buy the same products in lockstep."""
+    """Detect groups of accounts that like and buy the same products in lockstep.
+
+    Such rings make listings look popular. One row per member, with the ring, the member's
+    accomplices and the time that they were active together.
+    """
     return collusion.collusion_rings(feed_events(spark, data_dir))

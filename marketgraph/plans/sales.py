@@ -10,62 +10,101 @@ from marketgraph.storage.versions import publish_table
 
 
 def purchases_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the purchases of each product category over the whole history."""
+    """Count and rank the purchases of each product category over the whole history.
+
+    Categories are taken as they are spelled, so misspelled ones show up as rows of their own.
+    """
     return sales.purchases_by_category(feed_events(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each known category's ten best-selling products."""
+    """List each known category's ten best-selling products.
+
+    Rows have the product's purchases, its views, which break ties, and its ``position``.
+    """
     events, bands = feed_events(spark, data_dir), price_bands(spark, data_dir)
     return sales.top_products_per_category(events, bands)
 
 
 def purchase_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break purchases, buyers and revenue down by town and category, with all subtotals."""
+    """Break purchases, buyers and revenue down by town and category, with all subtotals.
+
+    ``grain`` says which of the two a row is grouped by, and so tells a subtotal from a missing town
+    or category. Buyers are counted anew at each grain, as they do not add up.
+    """
     return sales.purchase_cube(feed_events(spark, data_dir))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each seller's range, audience, conversion and revenue."""
+    """Sum up each seller's range, audience, conversion and revenue.
+
+    One row per seller, from the events that name them. ``conversion`` is purchases per view.
+    """
     return sales.seller_scorecard(feed_events(spark, data_dir))
 
 
 def approx_seller_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each seller's daily audience; estimate daily and weekly reach from them."""
+    """Store a sketch of each seller's daily audience; estimate daily and weekly reach from them.
+
+    Distinct users cannot be summed over days, but sketches can be merged, so ``week_users`` needs
+    no second look at the events.
+    """
     audiences = sketches.daily_audiences(feed_events(spark, data_dir))
     stored = publish_table(output_folder(spark, output_dir) / "daily_audiences", audiences)
     return sketches.seller_reach(stored)
 
 
 def competing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the latest prices of products that several sellers offer."""
+    """Compare the latest prices of products that several sellers offer.
+
+    One row per product and seller, with their ``last_price``, its rank and the ``best_price``.
+    Sellers with the same price share a rank.
+    """
     return sales.competing_offers(feed_events(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of the prices that users view, like and pay in each category."""
+    """Estimate the spread of the prices that users view, like and pay in each category.
+
+    One row per category and action, with the 5th, 50th and 95th percentile of the usable prices.
+    """
     return sketches.price_quantiles(feed_events(spark, data_dir))
 
 
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users to tell that a product they liked and have not bought is now cheaper."""
+    """Find the users to tell that a product they liked and have not bought is now cheaper.
+
+    A row compares the price at the user's last like with the latest price that anyone has seen.
+    """
     return sales.price_drops(feed_events(spark, data_dir))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow user-product pairs from view to like to purchase, per category."""
+    """Follow user-product pairs from view to like to purchase, per category.
+
+    Of the pairs with a view, a row counts those that went on to a like, to a like and then a
+    purchase, and to a purchase by any way. This shows where each category loses its buyers.
+    """
     return journeys.purchase_funnel(feed_events(spark, data_dir))
 
 
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what users do next after each action."""
+    """Measure what users do next after each action.
+
+    One row for each action, next action and whether the user stayed on the product, with its
+    ``share`` of what follows that first action.
+    """
     return journeys.action_transitions(feed_events(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See how many users come back on each day after their first."""
+    """See how many users come back on each day after their first.
+
+    A cohort is the users first seen on one day. A row gives how many of them, and what share, were
+    active ``days_since`` days later.
+    """
     return journeys.retention_cohorts(feed_events(spark, data_dir))
 
 

@@ -13,7 +13,11 @@ from marketgraph.storage.versions import publish_tables
 def graph_csv_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export all snapshots as CSV and return what loading the export gives, which is the same."""
+    """Export all snapshots as CSV and return what loading the export gives, which is the same.
+
+    Rows are of ``kind`` vertex or edge. Other tools can rely on the export: null stays apart from
+    empty text, and quotes, blanks and line breaks come back as they were.
+    """
     stored = tables.snapshots(spark, data_dir)
     halves = {"vertices": stored.vertices, "edges": stored.edges}
     loaded = publish_tables(output_folder(spark, output_dir) / "snapshots_csv", halves, CSV)
@@ -23,29 +27,48 @@ def graph_csv_roundtrip(
 
 
 def valid_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored edges whose two ends are vertices of the same snapshot."""
+    """List the stored edges whose two ends are vertices of the same snapshot.
+
+    These are the edges that can be drawn; ``dangling_edges`` lists the others.
+    """
     return snapshots.valid_edges(tables.snapshots(spark, data_dir), snapshots.PER_SNAPSHOT)
 
 
 def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored edges that cannot be drawn because an end is missing from their snapshot."""
+    """List the stored edges that cannot be drawn because an end is missing from their snapshot.
+
+    ``src_missing`` and ``dst_missing`` tell which end. Such edges betray a snapshot whose halves
+    were cut short or come from different batches.
+    """
     return snapshots.dangling_edges(tables.snapshots(spark, data_dir), snapshots.PER_SNAPSHOT)
 
 
 def snapshot_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each snapshot's size and whether its vertices and edges belong together."""
+    """Report each snapshot's size and whether its vertices and edges belong together.
+
+    A snapshot is ``sound`` if it has vertices, each with an id of its own, and no edge dangles.
+    ``n_isolated`` counts the vertices that no edge touches.
+    """
     return snapshots.integrity(tables.snapshots(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the snapshots into edge additions and removals, which a viewer can apply in order."""
+    """Turn the snapshots into edge additions and removals, which a viewer can apply in order.
+
+    A row's ``delta`` says whether the snapshot added or removed the edge. The first snapshot adds
+    all of its edges.
+    """
     return snapshots.changes(tables.snapshot_edges(spark, data_dir))
 
 
 def compact_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold all snapshots into one cumulative graph, publish it, and return its weighted edges."""
+    """Fold all snapshots into one cumulative graph, publish it, and return its weighted edges.
+
+    Each vertex is taken from the newest snapshot that has it. An edge is kept if its relationship
+    and both ends are known, with its count and the first and last snapshot that it was in.
+    """
     whole = snapshots.cumulative_graph(tables.snapshots(spark, data_dir))
     halves = {"vertices": whole.vertices, "edges": whole.edges}
     return publish_tables(output_folder(spark, output_dir) / "cumulative_graph", halves)["edges"]

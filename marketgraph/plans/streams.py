@@ -36,7 +36,11 @@ def _over_history(
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive each window's action counts once, when the watermark closes the window."""
+    """Archive each window's action counts once, when the watermark closes the window.
+
+    Unlike the live counts, a row of the archive never changes, so other jobs can read it
+    incrementally. The last windows of the input are still open and not yet in it.
+    """
     job = ClosedWindows(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -44,7 +48,11 @@ def stream_closed_windows(
 def approx_window_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate live the distinct users behind each action in each sliding window."""
+    """Estimate live the distinct users behind each action in each sliding window.
+
+    A row has the exact ``n_events`` and ``approx_users``, which is typically within 1%. Many events
+    from few users mean automation rather than demand.
+    """
     job = WindowUsers(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -52,7 +60,11 @@ def approx_window_users(
 def stream_burst_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flag accounts with 20 or more events in a minute, which is faster than people browse."""
+    """Flag accounts with 20 or more events in a minute, which is faster than people browse.
+
+    One row per user and sliding window. ``n_products`` tells a crawler, which keeps moving on, from
+    a client that is stuck on one page.
+    """
     job = BurstUsers(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -60,7 +72,11 @@ def stream_burst_users(
 def stream_trending_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish for each hour the ten products that gained most activity on the hour before."""
+    """Publish for each hour the ten products that gained most activity on the hour before.
+
+    A row has the product's ``n_events`` in the hour, its ``gain`` and its ``position``. The
+    standings of the hour that is still running are included.
+    """
     job = TrendingProducts(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -68,7 +84,11 @@ def stream_trending_products(
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cut each user's events into sessions at pauses of more than 30 minutes."""
+    """Cut each user's events into sessions at pauses of more than 30 minutes.
+
+    One row per session, finished or not, with its span and its numbers of events, distinct products
+    and purchases.
+    """
     job = UserSessions(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -76,7 +96,11 @@ def stream_user_sessions(
 def stream_view_purchase_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Attribute each purchase to the buyer's views of that product in the hour before."""
+    """Attribute each purchase to the buyer's views of that product in the hour before.
+
+    One row per purchase, with ``n_views`` and the times of the first and the last of them, which
+    show how long the buyer deliberated.
+    """
     job = PurchaseAttribution(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -84,7 +108,11 @@ def stream_view_purchase_join(
 def stream_unconverted_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise a reminder for each like that no purchase followed within a day."""
+    """Raise a reminder for each like that no purchase followed within a day.
+
+    One row per like, with the time ``due_at`` at which the day ran out. Likes whose day is not over
+    yet are still waiting.
+    """
     job = LikeReminders(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, EVENT_ORDER)
 
@@ -92,7 +120,11 @@ def stream_unconverted_likes(
 def stream_category_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly purchases and revenue per category, with late events correcting their hour."""
+    """Keep hourly purchases and revenue per category, with late events correcting their hour.
+
+    Revenue has to be complete, so no event is too late. Returns the stored table; a purchase
+    without a usable price counts in ``achats`` but adds nothing to ``revenue``.
+    """
     job = CategoryPurchases(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
@@ -100,7 +132,11 @@ def stream_category_purchases(
 def stream_edge_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a cumulative table of weighted edges with their first and last event time."""
+    """Keep a cumulative table of weighted edges with their first and last event time.
+
+    Where the graph export shows one batch, this table keeps the whole graph, and a batch writes
+    only the edges that it touches.
+    """
     job = EdgeTotals(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
@@ -108,7 +144,11 @@ def stream_edge_upsert(
 def stream_product_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each product's action counts and latest price, whatever order events arrive in."""
+    """Keep each product's action counts and latest price, whatever order events arrive in.
+
+    Returns the stored table. ``last_price`` goes by the time of the event, ``priced_at``, so a
+    straggler cannot bring an old price back.
+    """
     job = ProductState(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
@@ -116,7 +156,10 @@ def stream_product_state(
 def stream_recent_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a moving graph of the edges seen in the last 24 hours."""
+    """Keep a moving graph of the edges seen in the last 24 hours.
+
+    Returns the edges that are left after the last batch, each with the time it was ``last_seen``.
+    """
     job = RecentGraph(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
@@ -124,7 +167,11 @@ def stream_recent_graph(
 def approx_heavy_vertices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Spot the users, products and sellers behind 0.5% or more of the stream, in fixed space."""
+    """Spot the users, products and sellers behind 0.5% or more of the stream, in fixed space.
+
+    These are the hot keys that other jobs have to cope with. ``approx_events`` is never too high,
+    and too low by at most a thousandth of the type's ``n_total``.
+    """
     job = HeavyVertices(output_folder(spark, output_dir))
     return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
 
@@ -132,7 +179,11 @@ def approx_heavy_vertices(
 def stream_component_merges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the components of the stored snapshots and keep them current as events link them."""
+    """Find the components of the stored snapshots and keep them current as events link them.
+
+    One row per linked id, with its component before the stream, if it had one, and now. Where the
+    two differ, new events have joined its part of the graph to another.
+    """
     job = ComponentTracker(output_folder(spark, output_dir))
     job.start_from(tables.snapshot_edges(spark, data_dir))
     return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
@@ -141,7 +192,11 @@ def stream_component_merges(
 def stream_dedup_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass each event on once; set aside deliveries that are untimed or over a day late."""
+    """Pass each event on once; set aside deliveries that are untimed or over a day late.
+
+    Returns the events that were passed on. A resend is a delivery whose eight fields all equal
+    those of an earlier one.
+    """
     output = output_folder(spark, output_dir)
     first, aside = FirstSightings(output / "first_sightings"), SetAside(output / "set_aside")
     with replay.workspace(spark, output_dir) as folder:
@@ -154,7 +209,11 @@ def stream_dedup_events(
 def stream_price_band_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each landed event that is priced outside its category's band."""
+    """Raise an alert for each landed event that is priced outside its category's band.
+
+    An alert gives the file and line, so that the sender can be traced, and the ``side`` of the band
+    that the price is on: below or above.
+    """
     job = PriceBandAlerts(output_folder(spark, output_dir), tables.price_bands(spark, data_dir))
     with replay.workspace(spark, output_dir) as folder:
         return job.run_replay(replay.archived_files(folder, data_dir, job.columns))

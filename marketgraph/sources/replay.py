@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.functions.json_events import event_json
-from marketgraph.session import scoped_conf, shuffle_partitions
+from marketgraph.session import SHUFFLE_PARTITIONS, scoped_conf, shuffle_partitions
 from marketgraph.settings import Pacing
 from marketgraph.sources import landing, tables
 from marketgraph.storage.folder import Folder
@@ -86,7 +86,7 @@ class Replay:
 
         Spark fits a batch shuffle to its data by itself, but not the state of a stream.
         """
-        return scoped_conf(self._spark, {"spark.sql.shuffle.partitions": str(self._partitions)})
+        return scoped_conf(self._spark, {SHUFFLE_PARTITIONS: str(self._partitions)})
 
 
 @contextmanager

@@ -21,6 +21,7 @@ class ActionCounts(StreamJob):
     """
 
     columns = ("event_time", "action_type")
+    state_size = "small"
     view_name = "action_counts"
 
     def __init__(
@@ -51,6 +52,7 @@ class ClosedWindows(StreamJob):
     """Appends each window's final counts to an archive, once, when the watermark closes it."""
 
     columns = ("event_time", "action_type")
+    state_size = "small"
 
     def __init__(self, folder: Folder, windowing: Windowing = Windowing()) -> None:
         super().__init__(folder)
@@ -69,6 +71,7 @@ class WindowUsers(StreamJob):
     """Estimates the distinct users per window and action, from a sketch of fixed size."""
 
     columns = ("event_time", "action_type", "user_id")
+    state_size = "small"
 
     def __init__(self, folder: Folder, windowing: Windowing = Windowing()) -> None:
         super().__init__(folder)

@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketgraph.session import scoped_conf
+from marketgraph.session import SHUFFLE_PARTITIONS, scoped_conf, shuffle_partitions
 from marketgraph.settings import Pacing
 from marketgraph.sources.replay import Replay
 from marketgraph.storage.folder import Folder
@@ -15,6 +16,9 @@ from marketgraph.storage.upserts import UpsertTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# Every partition of the state writes files in every batch, so small state is kept in few.
+_SMALL_STATE_PARTITIONS = 16
+
 # State that can outgrow memory lives in RocksDB. Counting its rows would cost a read per write.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -41,8 +45,8 @@ class StreamJob(ABC):
     # The input columns that the job reads.
     columns: tuple[str, ...]
 
-    # Whether Spark's state for the job grows with the number of users, products or events.
-    has_large_state = False
+    # The state that Spark keeps for the job. It is large if it grows with the ids or the events.
+    state_size: Literal["none", "small", "large"] = "none"
 
     def __init__(self, folder: Folder, checkpoint: Folder | None = None) -> None:
         self.spark = folder.spark
@@ -83,12 +87,15 @@ class StreamJob(ABC):
         return self.result()
 
     def conf(self) -> dict[str, str]:
-        """The SQL settings that suit the job. Those that the session has chosen take priority."""
+        """The SQL settings that the query runs with. The session's choice of storage stands."""
         suited = {
-            **(_LARGE_STATE if self.has_large_state else {}),
+            **(_LARGE_STATE if self.state_size == "large" else {}),
             **(_MOUNTED_CHECKPOINT if self.checkpoint.is_mounted() else {}),
         }
-        return {key: self.spark.conf.get(key, default) for key, default in suited.items()}
+        conf = {key: self.spark.conf.get(key, default) for key, default in suited.items()}
+        if self.state_size == "small" and shuffle_partitions(self.spark) > _SMALL_STATE_PARTITIONS:
+            conf[SHUFFLE_PARTITIONS] = str(_SMALL_STATE_PARTITIONS)
+        return conf
 
 
 def for_each_batch(

@@ -27,7 +27,7 @@ class FirstSightings(StreamJob):
     """
 
     columns = ("arrived_at", *EVENT_FIELDS)
-    has_large_state = True
+    state_size = "large"
 
     def __init__(
         self, folder: Folder, horizon_seconds: int = DAY, lateness_seconds: int = 10

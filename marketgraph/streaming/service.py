@@ -1,11 +1,13 @@
 """Running several jobs on one input, and the live service made of the counting and graph jobs."""
 
+import time
 from collections.abc import Sequence
 from contextlib import ExitStack
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketgraph.operators import dashboard
 from marketgraph.settings import LiveSettings, Pacing
@@ -16,6 +18,7 @@ from marketgraph.streaming.graphs import GraphExport
 from marketgraph.streaming.job import StreamJob
 
 _POLL_SECONDS = 0.1
+_GRACE_SECONDS = 10
 
 
 def run_together(
@@ -31,7 +34,7 @@ def run_together(
     with ExitStack() as running:
         for job in jobs:
             queries.append(job.start(stream, pacing))
-            running.callback(queries[-1].stop)
+            running.callback(_stop_between_batches, queries[-1])
         while True:
             ended = stop.wait(_POLL_SECONDS) or not going_on(query.isActive for query in queries)
             # Looked up before stopping, so that a batch cut short by the stop is no failure.
@@ -42,6 +45,14 @@ def run_together(
                 return
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Give a running batch a moment to finish. If cut short, it is redone at the next start."""
+    deadline = time.monotonic() + _GRACE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
+
+
 class LiveService:
     """The counting job and the graph job on one landing folder, each with its own checkpoint."""
 

@@ -28,6 +28,7 @@ class CategoryPurchases(StreamJob):
     """Purchases and revenue per hour of event time and category."""
 
     columns = ("event_time", "action_type", "product_cat", "price")
+    state_size = "small"
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
@@ -53,7 +54,7 @@ class EdgeTotals(StreamJob):
     """The cumulative graph's edges, each with its weight and its first and last event time."""
 
     columns = ("event_time", "user_id", "product_id", "seller_id", "action_type")
-    has_large_state = True
+    state_size = "large"
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
@@ -76,7 +77,7 @@ class ProductState(StreamJob):
     """Each product's action counts and its latest price by event time, not by arrival."""
 
     columns = ("delivery_id", "event_time", "product_id", "action_type", "price")
-    has_large_state = True
+    state_size = "large"
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)

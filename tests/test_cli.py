@@ -27,6 +27,7 @@ def test_every_job_is_listed_and_documented(command):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert set(command("list").split()) >= JOBS.keys()
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
+    assert [name for name in JOBS if "\n\n" not in command("describe", name)] == []
 
 
 def test_a_job_saves_its_result_and_leaves_no_scratch_tables(spark, command, tmp_path):
