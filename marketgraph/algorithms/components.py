@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.operators.skew import skew_join
+from marketgraph.balanced.skew import skew_join
 from marketgraph.storage.scratch import materialize
 
 # A task joins up this many Arrow batches of links at a time, which bounds its memory.

@@ -2,27 +2,33 @@
 
 On each level, vertices repeatedly move to the neighbouring community that raises modularity most.
 Then every community is fused into one vertex and the next level starts on that smaller graph.
+
+A vertex's *strength* is the weight of its links, and a community's *volume* is the strength of its
+members. The work is done on 64-bit hashes of the ids, which Spark aggregates without sorting. Two
+ids with the same hash would merely end up in the same community.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.network import Network, both_ways, open_network
-from marketgraph.operators.skew import skew_join
+from marketgraph.balanced.skew import skew_join
 from marketgraph.storage.scratch import materialize
 
-_PERCENT_MOVING_DOWN = 60
+_SHARE_MOVING_DOWN = 0.6
+
+# The most that is added to a gain in order to settle a tie the same way in every run.
+_TIE_BREAK = 1e-7
 
 
 @dataclass(frozen=True)
 class _Level:
-    """``parents`` maps the ids of the level below to this level's ``communities``."""
+    """The ``community`` of each of the ``members``, and the graph that the communities form."""
 
-    parents: DataFrame
-    communities: DataFrame
+    members: DataFrame
+    nodes: DataFrame
     links: DataFrame
     modularity: float
 
@@ -34,55 +40,51 @@ def community_hierarchy(links: DataFrame, sweeps: int = 4, min_gain: float = 0.1
     ``modularity`` rates the level's whole partition. Levels are added while each still accounts for
     ``min_gain`` of the modularity reached. A loop in ``links`` only says that its vertex exists.
     """
-    links = materialize(links.withColumn("weight", (F.col("a") != F.col("b")).cast("bigint")))
-    nodes = materialize(
-        both_ways(links)
-        .groupBy("id")
-        .agg(F.sum("weight").alias("strength"), F.lit(1).cast("bigint").alias("size"))
-    )
+    links = materialize(links)
+    weight = (F.col("a") != F.col("b")).cast("bigint")
+    hashed = links.select(F.xxhash64("a"), F.xxhash64("b"), weight).toDF("a", "b", "weight")
+    nodes = materialize(both_ways(hashed).groupBy("id").agg(F.sum("weight").alias("strength")))
     total = nodes.agg(F.sum("strength")).first()[0] or 1
 
-    levels = [_next_level(nodes, links, total, sweeps)]
+    levels = [_next_level(nodes, hashed, total, sweeps)]
     gain = levels[0].modularity
     while abs(gain) > min_gain * abs(levels[-1].modularity):
-        level = _next_level(levels[-1].communities, levels[-1].links, total, sweeps)
+        level = _next_level(levels[-1].nodes, levels[-1].links, total, sweeps)
         gain = level.modularity - levels[-1].modularity
         if gain <= 0:
             break
         levels.append(level)
-    return _memberships(levels)
+    return _memberships(both_ways(links).select("id").distinct(), levels)
 
 
 def _next_level(nodes: DataFrame, links: DataFrame, total: int, sweeps: int) -> _Level:
-    state = nodes.withColumn("community", F.col("id"))
-    placed = state.withColumn("volume", F.col("strength"))
+    members = nodes.withColumn("community", F.col("id"))
+    placed = members.withColumn("volume", F.col("strength"))
     with open_network(links) as network:
         for sweep in range(sweeps):
-            state = materialize(_moved(state, _ties(network, placed), total, sweep))
-            volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
-            placed = skew_join(state, volumes, "community")
-
-    sums = (F.sum(name).alias(name) for name in ("strength", "size"))
-    groups = materialize(state.groupBy("community").agg(F.min("id").alias("id"), *sums))
-    names = groups.select("community", F.col("id").alias("parent"))
-    parents = materialize(skew_join(state, names, "community").select("id", "parent"))
-    lifted = skew_join(skew_join(links, parents.toDF("a", "x"), "a"), parents.toDF("b", "y"), "b")
+            members = materialize(_moved(members, _ties(network, placed), total, sweep))
+            placed = skew_join(members, _volumes(members), "community")
+
+    fused = materialize(_volumes(members).toDF("id", "strength"))
+    homes = members.select("id", "community")
     between = materialize(
-        lifted.where(F.col("x") != F.col("y"))
+        skew_join(skew_join(links, homes.toDF("a", "x"), "a"), homes.toDF("b", "y"), "b")
+        .where(F.col("x") != F.col("y"))
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .agg(F.sum("weight").alias("weight"))
     )
     cut = between.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    by_chance = groups.agg(F.zeroifnull(F.sum((F.col("strength") / total) ** 2))).first()[0]
+    by_chance = fused.agg(F.sum((F.col("strength") / total) ** 2)).first()[0]
     modularity = 1 - 2 * cut / total - by_chance if by_chance else 0.0
-    return _Level(parents, groups.drop("community"), between, round(modularity, 9))
+    return _Level(members, fused, between, round(modularity, 9))
 
 
-def _ties(network: Network, placed: DataFrame) -> DataFrame:
-    """The ``weight`` from each vertex to each ``target``: its own and its neighbours' communities.
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("community").agg(F.sum("strength").alias("volume"))
 
-    A community's ``volume`` is the summed strength, or weighted degree, of its members.
-    """
+
+def _ties(network: Network, placed: DataFrame) -> DataFrame:
+    """The ``weight`` from each vertex to each ``target``: its own community or a neighbour's."""
     offered = placed.select("id", F.col("community").alias("target"), "volume")
     return (
         network.send(offered)
@@ -92,7 +94,7 @@ def _ties(network: Network, placed: DataFrame) -> DataFrame:
     )
 
 
-def _moved(state: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataFrame:
+def _moved(members: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataFrame:
     """Move the vertices to their best communities, all at the same time.
 
     Neighbours could then swap communities for ever. So a move to a larger community is always made,
@@ -101,37 +103,41 @@ def _moved(state: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataFra
     stays = F.col("target") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)
-    option = F.struct("volume", "target")
-    best = F.max(F.struct(gain, stays, option.alias("option")))["option"]
-    own = F.max(F.when(stays, option))
-    lot = F.pmod(F.xxhash64("id", F.lit(str(sweep))), 100)
-    moves = (best > own) | (lot < (_PERCENT_MOVING_DOWN if sweep else 0))
+    merit = gain + _TIE_BREAK * F.when(stays, 1).otherwise(_lot("target", sweep))
+
+    option = ("volume", "target")
+    best = F.struct(*(F.max_by(name, "merit").alias(name) for name in option))
+    own = F.struct(*(F.max(F.when(stays, F.col(name))).alias(name) for name in option))
+    moves = (best > own) | (_lot("id", sweep) < (_SHARE_MOVING_DOWN if sweep else 0))
     return (
-        skew_join(ties, state, "id")
-        .groupBy("id", "strength", "size")
+        skew_join(ties, members, "id")
+        .withColumn("merit", merit)
+        .groupBy("id", "strength")
         .agg(F.when(moves, best).otherwise(own)["target"].alias("community"))
     )
 
 
-def _memberships(levels: list[_Level]) -> DataFrame:
-    tables = []
-    members = levels[0].parents.toDF("id", "community_id")
-    for number, level in enumerate(levels, start=1):
-        about = level.communities.select("id", "size").toDF("community_id", "community_size")
-        if number < len(levels):
-            parents = levels[number].parents.toDF("community_id", "parent_id")
-            about = about.join(parents, "community_id")
-        else:
-            about = about.withColumn("parent_id", F.lit(None).cast("string"))
-        tables.append(
-            skew_join(members, about, "community_id").select(
-                "id",
-                F.lit(number).alias("level"),
-                "community_id",
-                "parent_id",
-                "community_size",
-                F.lit(level.modularity).alias("modularity"),
-            )
-        )
-        members = tables[-1].select("id", F.col("parent_id").alias("community_id"))
-    return reduce(DataFrame.unionByName, tables)
+def _lot(column: str, sweep: int) -> Column:
+    """A number from 0 up to 1 that looks random but is fixed for a value and sweep."""
+    return F.pmod(F.xxhash64(column, F.lit(f"{column} {sweep}")), 1 << 32) / (1 << 32)
+
+
+def _memberships(ids: DataFrame, levels: list[_Level]) -> DataFrame:
+    paths = ids.select("id", F.xxhash64("id").alias("node"), F.array().alias("path"))
+    for level in levels:
+        homes = level.members.select(F.col("id").alias("node"), "community")
+        further = {"node": F.col("community"), "path": F.concat("path", F.array("community"))}
+        paths = skew_join(paths, homes, "node").withColumns(further).drop("community")
+
+    placed = materialize(paths).select("id", F.posexplode("path").alias("index", "community"))
+    named = placed.groupBy("index", "community").agg(
+        F.min("id").alias("community_id"), F.count("*").alias("community_size")
+    )
+    return skew_join(placed, named, ["index", "community"]).select(
+        "id",
+        (F.col("index") + 1).alias("level"),
+        "community_id",
+        F.lead("community_id").over(Window.partitionBy("id").orderBy("index")).alias("parent_id"),
+        "community_size",
+        F.get(F.lit([level.modularity for level in levels]), "index").alias("modularity"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.network import Network
-from marketgraph.operators.skew import with_group_size
+from marketgraph.balanced.skew import with_group_size
 from marketgraph.storage.scratch import checkpoint
 
 

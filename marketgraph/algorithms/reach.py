@@ -45,21 +45,24 @@ def neighbourhood_sizes(network: Network) -> DataFrame:
     Every vertex holds a fixed-size sketch of its surroundings and, once per hop, merges in those of
     its neighbours (Boldi, Rosa and Vigna, "HyperANF", 2011).
     """
-    own = network.vertices.select("id", F.xxhash64("id").alias("member"))
+    itself = network.vertices.withColumn("neighbour", F.col("id"))
+    sketch = F.hll_sketch_agg(F.xxhash64("neighbour"), _SKETCH_BITS).alias("sketch")
     sketches = (
-        own.unionByName(network.send(own))
+        itself.unionByName(network.arcs, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.hll_sketch_agg("member", _SKETCH_BITS).alias("sketch"))
+        .agg(sketch, F.max("degree").alias("degree"))
     )
     sizes: list[str] = []
     for name in ("within_2", "within_3"):
         sketches = checkpoint(sketches)
-        received = network.send(sketches.select("id", "sketch"))
+        received = network.send(sketches.select("id", "degree", "sketch"))
+        kept = (F.max(column).alias(column) for column in ("degree", *sizes))
+        at_least = F.col("degree") + 1, *sizes
         sketches = (
             sketches.unionByName(received, allowMissingColumns=True)
             .groupBy("id")
-            .agg(F.hll_union_agg("sketch").alias("sketch"), *(F.max(s).alias(s) for s in sizes))
-            .withColumn(name, F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1), *sizes))
+            .agg(F.hll_union_agg("sketch").alias("sketch"), *kept)
+            .withColumn(name, F.greatest(F.hll_sketch_estimate("sketch"), *at_least))
         )
         sizes.append(name)
     return materialize(sketches.select("id", *sizes))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.operators.skew import skew_join
+from marketgraph.balanced.skew import skew_join
 from marketgraph.storage.scratch import materialize
 
 

@@ -16,8 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.operators.running import with_row_number
-from marketgraph.operators.skew import skew_join, tiled_matches, top_per_group, with_group_size
+from marketgraph.balanced.running import with_row_number
+from marketgraph.balanced.skew import skew_join, tiled_matches, top_per_group, with_group_size
 from marketgraph.storage.scratch import materialize
 
 _WORD_BITS = 64

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from marketgraph.algorithms.components import components
 from marketgraph.algorithms.network import both_ways
+from marketgraph.balanced import overlap
+from marketgraph.balanced.skew import skew_join, tiled_matches
 from marketgraph.functions.events import is_action
 from marketgraph.functions.times import HOUR, MICROS_PER_SECOND, slot
-from marketgraph.operators import overlap
 from marketgraph.operators.journeys import timed_interactions
-from marketgraph.operators.skew import skew_join, tiled_matches
 from marketgraph.schema import LIKE, PURCHASE
 from marketgraph.storage.scratch import materialize
 

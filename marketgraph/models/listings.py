@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import in_event_order, is_priced, present
 from marketgraph.functions.numbers import exact_sum
 from marketgraph.models.categories import known_bands
 from marketgraph.operators import graph
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import OFFER
 from marketgraph.storage.scratch import materialize
 

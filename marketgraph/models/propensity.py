@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import is_action
 from marketgraph.operators.journeys import timed_interactions
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import LIKE, PURCHASE, VIEW
 from marketgraph.storage.scratch import materialize
 

@@ -12,10 +12,10 @@ ever scored against the whole catalogue.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import with_row_number
+from marketgraph.balanced.skew import skew_join, top_per_group, with_group_size
 from marketgraph.functions.numbers import exact_sum
 from marketgraph.operators.journeys import timed_interactions
-from marketgraph.operators.running import with_row_number
-from marketgraph.operators.skew import skew_join, top_per_group, with_group_size
 from marketgraph.storage.scratch import materialize
 
 _PAIR = ["user_id", "product_id"]

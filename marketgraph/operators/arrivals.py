@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import (
+    max_before,
+    min_before,
+    sum_before,
+    with_running,
+    with_running_by_period,
+)
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import present
 from marketgraph.functions.times import (
     DAY,
@@ -13,14 +21,6 @@ from marketgraph.functions.times import (
     slot,
     slot_start,
 )
-from marketgraph.operators.running import (
-    max_before,
-    min_before,
-    sum_before,
-    with_running,
-    with_running_by_period,
-)
-from marketgraph.operators.skew import skew_join
 from marketgraph.settings import Pacing, Windowing
 from marketgraph.storage.scratch import materialize
 

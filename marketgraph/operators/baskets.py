@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.triangles import clustering, triangles
+from marketgraph.balanced import overlap
+from marketgraph.balanced.skew import skew_join, top_per_group
 from marketgraph.functions.events import is_action, present
-from marketgraph.operators import overlap
-from marketgraph.operators.skew import skew_join, top_per_group
 from marketgraph.schema import LIKE, PURCHASE
 from marketgraph.storage.scratch import materialize
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import with_row_number
+from marketgraph.balanced.skew import first_per_group
 from marketgraph.operators import graph
-from marketgraph.operators.running import with_row_number
-from marketgraph.operators.skew import first_per_group
 from marketgraph.schema import OFFER, Graph
 
 

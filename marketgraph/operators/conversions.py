@@ -7,9 +7,9 @@ one user keeps returning to one product.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import max_before, min_after, sum_before, with_running
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.times import plus_seconds, slot
-from marketgraph.operators.running import max_before, min_after, sum_before, with_running
-from marketgraph.operators.skew import skew_join
 
 _PAIR = ["user_id", "product_id"]
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join, top_per_group
 from marketgraph.functions.events import has_content, is_action, present
-from marketgraph.operators.skew import skew_join, top_per_group
 from marketgraph.operators.snapshots import valid_edges
 from marketgraph.schema import PRODUCT, PURCHASE, SELLER, USER, Graph
 from marketgraph.sources.landing import decode_events

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import top_per_group
 from marketgraph.functions.events import is_interaction
 from marketgraph.operators import graph
-from marketgraph.operators.skew import top_per_group
 from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, SELLER, USER, Graph
 
 

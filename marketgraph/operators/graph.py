@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import first_per_group
 from marketgraph.functions.events import is_action, is_interaction, present
-from marketgraph.operators.skew import first_per_group
 from marketgraph.schema import (
     ACTIONS,
     EDGE_COLUMNS,

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import action_counters, is_interaction, present
 from marketgraph.functions.times import utc_day
 from marketgraph.operators import graph
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import EDGE_COLUMNS, OFFER
 
 

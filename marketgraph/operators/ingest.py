@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import has_content
 from marketgraph.functions.times import HOUR, slot, utc_day
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import DELIVERY_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from marketgraph.sources.landing import decode_files
 from marketgraph.storage.folder import Folder

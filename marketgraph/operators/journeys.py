@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import previous_row, with_running
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import in_event_order, is_action, is_interaction, present
 from marketgraph.functions.times import utc_day
-from marketgraph.operators.running import previous_row, with_running
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import LIKE, PURCHASE, VIEW
 from marketgraph.storage.scratch import materialize
 

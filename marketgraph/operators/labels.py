@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import next_row, previous_row, sum_before, with_running
 from marketgraph.functions.events import present
 from marketgraph.operators import graph
-from marketgraph.operators.running import next_row, previous_row, sum_before, with_running
 from marketgraph.schema import PRODUCT, USER
 from marketgraph.storage.scratch import materialize
 from marketgraph.storage.upserts import UpsertTable

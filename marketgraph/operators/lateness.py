@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import max_before, with_running_by_period
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.times import (
     DAY,
     HOUR,
@@ -14,8 +16,6 @@ from marketgraph.functions.times import (
     slot,
     slot_start,
 )
-from marketgraph.operators.running import max_before, with_running_by_period
-from marketgraph.operators.skew import skew_join
 from marketgraph.operators.windows import window_bounds
 from marketgraph.settings import Pacing, Windowing
 from marketgraph.storage.scratch import materialize

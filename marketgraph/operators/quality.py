@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import is_action, is_finite, present
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import ACTIONS, EVENT_FIELDS, EXPECTED_SHARES, ID_PREFIXES
 from marketgraph.storage.scratch import materialize
 

@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import (
+    min_before,
+    sum_after,
+    sum_before,
+    with_row_number,
+    with_running,
+)
+from marketgraph.balanced.skew import skew_join, top_per_group
 from marketgraph.functions.events import (
     action_counters,
     in_event_order,
@@ -11,14 +19,6 @@ from marketgraph.functions.events import (
     present,
     revenue,
 )
-from marketgraph.operators.running import (
-    min_before,
-    sum_after,
-    sum_before,
-    with_row_number,
-    with_running,
-)
-from marketgraph.operators.skew import skew_join, top_per_group
 from marketgraph.schema import LIKE, PURCHASE, VIEW
 from marketgraph.storage.scratch import materialize
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import next_row, with_running
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import present
 from marketgraph.operators.graph import newest_vertices, weighted_edges
-from marketgraph.operators.running import next_row, with_running
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, Graph
 from marketgraph.storage.scratch import materialize
 

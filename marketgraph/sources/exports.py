@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.csv_text import csv_fields, csv_records
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import EDGE_COLUMNS, VERTEX_COLUMNS, Graph
 from marketgraph.storage.scratch import materialize
 

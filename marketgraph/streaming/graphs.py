@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketgraph.algorithms.components import components
+from marketgraph.balanced.skew import first_per_group, skew_join
 from marketgraph.functions.times import DAY, plus_seconds
 from marketgraph.operators import graph
-from marketgraph.operators.skew import first_per_group, skew_join
 from marketgraph.schema import EDGE_COLUMNS, EDGE_SCHEMA, Graph
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.graphs import GraphExports

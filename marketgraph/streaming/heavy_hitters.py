@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import top_per_group
 from marketgraph.functions.events import present
 from marketgraph.operators.graph import VERTEX_FIELDS
-from marketgraph.operators.skew import top_per_group
 from marketgraph.storage.folder import Folder
 from marketgraph.streaming.carried import CarriedJob, Clock, Step
 

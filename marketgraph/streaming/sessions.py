@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import is_action, present
 from marketgraph.functions.times import MINUTE, plus_seconds, slot
-from marketgraph.operators.skew import skew_join
 from marketgraph.schema import PURCHASE
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.scratch import materialize

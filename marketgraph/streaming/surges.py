@@ -7,9 +7,9 @@ forgotten and accepts no more events.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.skew import skew_join, top_per_group
 from marketgraph.functions.events import is_action, present
 from marketgraph.functions.times import HOUR, plus_seconds, sliding_window, slot_start
-from marketgraph.operators.skew import skew_join, top_per_group
 from marketgraph.schema import ACTIONS
 from marketgraph.settings import Windowing
 from marketgraph.storage.folder import Folder

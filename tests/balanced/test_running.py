@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.operators import running
+from marketgraph.balanced import running
 from marketgraph.session import scoped_conf
 from tests.support.plans import rows_per_task
 from tests.support.tables import assert_same_rows, rows_of

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.operators import overlap, skew
+from marketgraph.balanced import overlap, skew
 from marketgraph.session import scoped_conf
 from marketgraph.storage.scratch import materialize
 from tests.support.plans import plan_of, rows_per_task

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms import network
-from marketgraph.operators import running, skew
+from marketgraph.balanced import running, skew
 
 
 def treat_everything_as_hot(patch: pytest.MonkeyPatch) -> None:
