@@ -11,6 +11,8 @@ from marketgraph.storage.scratch import materialize
 # The members of a large group are compared in tiles of about this many by this many.
 TILE_ROWS = 2_000
 
+_SALTS_PER_TASK = 4
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,6 +32,28 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
+    """An inner equi-join for hot keys whose rows on the left each match many on the right.
+
+    Adaptive execution judges a partition by its input, so it misses a key that is moderate going in
+    and huge coming out. Here a key's left rows are split, by the hash of ``salt_by``, in proportion
+    to their share, and its right rows are copied to each part. Reads ``left`` twice.
+    """
+    n_parts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+    sizes = left.groupBy(*on).count()
+    parts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * n_parts)
+    # Fewer than n_parts keys can each hold more than one part's share.
+    hot = F.broadcast(materialize(sizes.select(*on, parts.alias("_n_salts")).where("_n_salts > 1")))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, list(on), "left").withColumn("_salt", salt).drop("_n_salts")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    one_salt = salted(left, F.pmod(F.xxhash64(salt_by), n_salts))
+    all_salts = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return one_salt.join(all_salts, [*on, "_salt"]).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

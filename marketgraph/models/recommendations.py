@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.running import with_row_number
-from marketgraph.balanced.skew import skew_join, top_per_group, with_group_size
+from marketgraph.balanced.skew import salted_join, skew_join, top_per_group, with_group_size
 from marketgraph.functions.numbers import exact_sum
 from marketgraph.operators.journeys import timed_interactions
 from marketgraph.storage.scratch import materialize
@@ -90,8 +90,9 @@ def _read_down(readers: DataFrame, products: DataFrame, keys: list[str], limit:
     )
     depth = F.col("n_seen") + limit
     pages = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE)))
-    return skew_join(
+    return salted_join(
         readers.withColumn("page", pages),
         ranked.withColumn("page", F.ceil(F.col("rank") / _PAGE)),
         [*keys, "page"],
+        salt_by="user_id",
     ).where(F.col("rank") <= depth)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.balanced.skew import skew_join
+from marketgraph.balanced.skew import salted_join
 from marketgraph.functions.events import action_counters, is_interaction, present
 from marketgraph.functions.times import utc_day
 from marketgraph.operators import graph
@@ -59,9 +59,9 @@ def daily_growth(events: DataFrame) -> DataFrame:
 
 def user_seller_paths(events: DataFrame) -> DataFrame:
     """Per user and seller: the user's actions on any product that the seller offers."""
-    interest = events.where(is_interaction()).groupBy("user_id", "product_id")
+    pairs = events.where(is_interaction()).groupBy("user_id", "product_id")
     return (
-        skew_join(interest.agg(*action_counters()), graph.offers(events), "product_id")
+        salted_join(pairs.agg(*action_counters()), graph.offers(events), ["product_id"], "user_id")
         .groupBy("user_id", "seller_id")
         .agg(
             F.count("*").alias("n_products"),

@@ -17,7 +17,7 @@ def backfill_action_counts(
     """Recompute and store the sliding-window action counts, late events included.
 
     Returns the stored table, with an ``event_count`` per window and action. Windows that the
-    history covers replace their earlier rows, so the job can be repeated for any stretch of time.
+    history covers replace their earlier rows and all others stay, so the job is safe to repeat.
     """
     table = output_folder(spark, output_dir) / "backfilled_counts"
     return windows.backfill(feed_events(spark, data_dir), table)

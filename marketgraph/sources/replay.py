@@ -1,7 +1,9 @@
 """Replaying a stored table as a stream, to rebuild what a streaming job derives from it."""
 
 import math
+import re
 import time
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
@@ -13,7 +15,7 @@ from marketgraph.session import SHUFFLE_PARTITIONS, scoped_conf, shuffle_partiti
 from marketgraph.settings import Pacing
 from marketgraph.sources import landing, tables
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.formats import PARQUET, TEXT
+from marketgraph.storage.formats import PARQUET, TEXT, FileFormat
 from marketgraph.storage.scratch import scratch_folder
 from marketgraph.storage.versions import VersionedTables
 
@@ -27,6 +29,9 @@ MIN_BATCHES = 3
 MIN_FILE_BYTES = 512 << 10
 MAX_FILE_BYTES = 128 << 20
 
+# How Spark names a written file: the number of the task, then that of the file within the task.
+_PART_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\..*")
+
 
 class Replay:
     """A stored table, cut into consecutive files that wait to be moved into a landing folder.
@@ -58,23 +63,30 @@ class Replay:
         n_files = per_batch * max(MIN_BATCHES, math.ceil(n_bytes / MAX_FILE_BYTES / per_batch))
         self._partitions = min(shuffle_partitions(spark), max(width, n_bytes // MAX_FILE_BYTES))
 
-        ordered = tables.read(spark, data_dir, table).repartitionByRange(n_files, *order)
+        rows, file_format = tables.read(spark, data_dir, table), TEXT if as_json else PARQUET
+        n_tasks = min(n_files, max(shuffle_partitions(spark), MIN_BATCHES * per_batch))
+        ordered = rows.repartitionByRange(n_tasks, *order)
+        if n_tasks < n_files:
+            # Order matters only between files, so rows are sorted only if a task writes several.
+            ordered = ordered.sortWithinPartitions(*order)
+            file_format = file_format.in_files_of(math.ceil(rows.count() / n_files))
         parts = ordered.select(*columns)
-        self._schema = None if as_json else parts.schema
         origin = {"table": source.path, "bytes": n_bytes, "order": list(order)}
-        self._staged = _stage(folder / "staged", parts, as_json, origin)
-        self.landing = (folder / "landing").create()
+        self._staged = _stage(folder / "staged", parts, file_format, origin)
+        self._schema = None if as_json else parts.schema
 
-        self._waiting = _in_order(self._staged)
-        self.n_batches = math.ceil((len(self._waiting) + len(_in_order(self.landing))) / per_batch)
+        self.landing = (folder / "landing").create()
+        self._waiting = deque(_in_order(self._staged))
+        self._n_files = len(self._waiting) + len(_in_order(self.landing))
+        self.n_batches = math.ceil(self._n_files / per_batch)
 
     def land(self, share: float = 1.0) -> DataFrame:
         """Let the next ``share`` of the waiting files arrive, and return the folder's stream."""
-        due, now = math.ceil(len(self._waiting) * share), int(time.time())
-        for name in self._waiting[:due]:
+        now = int(time.time())
+        for _ in range(math.ceil(len(self._waiting) * share)):
             # Spark takes files in the order of their modification times.
-            self._staged.deliver(name, self.landing, (now + _part_number(name)) * 1000)
-        del self._waiting[:due]
+            modified = now + self._n_files - len(self._waiting)
+            self._staged.deliver(self._waiting.popleft(), self.landing, modified * 1000)
 
         if self._schema is None:
             return landing.stream_events(self._spark, self.landing.path, self.pacing)
@@ -128,9 +140,9 @@ def archived_json(folder: Folder, data_dir: str, pacing: Pacing | None = None) -
     return Replay(folder, data_dir, "event_files", FILE_ORDER, [text], as_json=True, pacing=pacing)
 
 
-def _stage(folder: Folder, parts: DataFrame, as_json: bool, origin: dict) -> Folder:
+def _stage(folder: Folder, parts: DataFrame, file_format: FileFormat, origin: dict) -> Folder:
     """Write one file per partition, unless an earlier replay of the same table has done so."""
-    store = VersionedTables(folder, {"parts": parts.schema}, TEXT if as_json else PARQUET)
+    store = VersionedTables(folder, {"parts": parts.schema}, file_format)
     version = store.latest() or store.publish({"parts": parts}, notes=origin)
     if version.notes() != origin:
         raise ValueError(f"{folder.path} holds the replay of other input; use a new output folder")
@@ -138,8 +150,5 @@ def _stage(folder: Folder, parts: DataFrame, as_json: bool, origin: dict) -> Fol
 
 
 def _in_order(folder: Folder) -> list[str]:
-    return sorted((name for name in folder.names() if name.startswith("part-")), key=_part_number)
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    parts = filter(None, map(_PART_NAME.fullmatch, folder.names()))
+    return [part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]

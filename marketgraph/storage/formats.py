@@ -1,8 +1,10 @@
 """The file formats that tables are stored in. All are read with a fixed schema."""
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +20,10 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def in_files_of(self, n_rows: int) -> FileFormat:
+        """The same format, with a new file started after every ``n_rows`` rows."""
+        return replace(self, write_options={**self.write_options, "maxRecordsPerFile": str(n_rows)})
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder."""
         rows.write.save(path, self.name, **self.write_options)
@@ -33,12 +39,12 @@ TEXT = FileFormat("text")
 
 _CSV_DIALECT = {**QUOTING, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
-# UTF-8 CSV with a header. Null is an empty field and empty text is a pair of quotes.
+# UTF-8 CSV with a header. Null is an empty field and empty text is a pair of quotes. Fields may
+# span lines, so a file cannot be split between tasks and has to stay moderate.
 CSV = FileFormat(
     "csv",
-    # Fields may span lines, so a file cannot be split between tasks and has to stay moderate.
-    write_options={**_CSV_DIALECT, "maxRecordsPerFile": "2000000"},
+    write_options=_CSV_DIALECT,
     # By default Spark also reads quoted empty text as null. With a null marker that occurs
     # nowhere, only the truly empty fields become null.
     read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
-)
+).in_files_of(2_000_000)

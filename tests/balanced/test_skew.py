@@ -29,6 +29,15 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark):
         assert max(rows_per_task(skew.with_group_size(rows, "key", "size"))) <= 2_000
 
 
+def test_a_key_that_a_join_multiplies_is_salted(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    left, right = spark.range(900).select("id", key), spark.range(60).select(key)
+    with scoped_conf(spark, AS_IF_LARGE):
+        sizes = rows_per_task(skew.salted_join(left, right, ["key"], salt_by="id"))
+    assert sum(sizes) == 300 * 20 + 40
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_a_ranking_trims_its_groups_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     best = skew.top_per_group(rows, ["key"], [F.desc("id")], 2)
