@@ -11,6 +11,7 @@ pairs nobody. Each set also carries a small bitmap of its tokens, by which the j
 down most sets that meet by chance (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +30,13 @@ def jaccard() -> Column:
     return F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
 
 
-def pairs_sharing(members: DataFrame, at_least: int) -> DataFrame:
+def pairs_sharing(members: DataFrame, at_least: int, ubiquitous: Sequence = ()) -> DataFrame:
     """All pairs of owners that share ``at_least`` tokens, which must be two or more.
 
-    Columns: ``a`` before ``b``, ``n_shared``, and the set sizes ``n_a`` and ``n_b``.
+    Columns: ``a`` before ``b``, ``n_shared``, and the set sizes ``n_a`` and ``n_b``. A caller may
+    name the few most popular tokens as ``ubiquitous``, to leave out pairs that share only those.
     """
-    return _pairs(with_tails(members, at_least), at_least)
+    return _pairs(with_tails(members, at_least, ubiquitous), at_least)
 
 
 def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
@@ -58,35 +60,7 @@ def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFr
     return _pairs(_marked(ranked, shapes), 1, threshold / (1 + threshold))
 
 
-def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame:
-    """For each owner ``a``, its ``limit`` best partners ``b`` among all that share a token with it.
-
-    Partners rank by :func:`jaccard` or else by ``n_shared``, then by id, and get a ``position``.
-
-    Partners with two or more common tokens come from :func:`pairs_sharing`. Those with one are the
-    bulk, but how they rank among themselves depends only on their own size and id. A partner that
-    is not among a token's first ``limit`` + 1 owners in that order is therefore beaten by ``limit``
-    others, and leaving it out changes nothing.
-    """
-    directions = F.stack(F.lit(2), "a", "b", "n_a", "n_b", "b", "a", "n_b", "n_a")
-    strong = pairs_sharing(members, 2).select(directions.alias("a", "b", "n_a", "n_b"), "n_shared")
-
-    sized = with_group_size(members, "owner", "size").select("token", "owner", "size")
-    own_merit = ["size", "owner"] if by_jaccard else ["owner"]
-    front = top_per_group(sized, ["token"], own_merit, limit + 1).drop("position")
-    weak = (
-        skew_join(sized.toDF("token", "a", "n_a"), front.toDF("token", "b", "n_b"), "token")
-        .where(F.col("a") != F.col("b"))
-        .select("a", "b", "n_a", "n_b", F.lit(1).alias("n_shared"))
-    )
-
-    found = strong.unionByName(weak).groupBy("a", "b", "n_a", "n_b")
-    partners = found.agg(F.max("n_shared").alias("n_shared"))
-    merit = jaccard() if by_jaccard else F.col("n_shared")
-    return top_per_group(partners, ["a"], [merit.desc(), "b"], limit)
-
-
-def with_tails(members: DataFrame, at_least: int) -> DataFrame:
+def with_tails(members: DataFrame, at_least: int, ubiquitous: Sequence = ()) -> DataFrame:
     """The members of the sets that could share ``at_least`` tokens with another, materialized.
 
     ``in_tail`` marks the tokens that need not find candidates, and ``profile`` describes the set.
@@ -94,12 +68,14 @@ def with_tails(members: DataFrame, at_least: int) -> DataFrame:
     if at_least < 2:
         raise ValueError("listing every pair that shares a single token is quadratic")
     ranked = _with_popularity(members)
-    head_ends = (
-        top_per_group(ranked, ["owner"], [F.desc("popularity")], at_least)
-        .where(F.col("position") == at_least)
-        .select("owner", F.col("popularity").alias("head_end"), F.lit(at_least - 1).alias("n_tail"))
+    popular = top_per_group(ranked, ["owner"], [F.desc("popularity")], at_least + len(ubiquitous))
+    in_head = (F.col("position") >= at_least) & ~F.col("token").isin(*ubiquitous)
+    shapes = (
+        popular.where(in_head)
+        .groupBy("owner")
+        .agg(F.max("popularity").alias("head_end"), (F.min("position") - 1).alias("n_tail"))
     )
-    return _marked(ranked, head_ends.join(_summaries(members), "owner"))
+    return _marked(ranked, shapes.join(_summaries(members), "owner"))
 
 
 def most_shared() -> Column:

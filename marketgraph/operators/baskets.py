@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.algorithms.triangles import clustering, triangles
 from marketgraph.balanced import overlap
+from marketgraph.balanced.partners import best_partners
 from marketgraph.balanced.skew import skew_join, top_per_group
 from marketgraph.functions.events import is_action, present
 from marketgraph.schema import LIKE, PURCHASE
@@ -43,7 +44,7 @@ def product_triangles(events: DataFrame, min_buyers: int = 2) -> DataFrame:
 def similar_products(events: DataFrame, limit: int = 5) -> DataFrame:
     """For each product, the others whose fans, who liked or bought them, are most alike."""
     fans = _sets(events, "product_id", "user_id", LIKE, PURCHASE)
-    return overlap.best_partners(fans, limit, by_jaccard=True).select(
+    return best_partners(fans, limit, by_jaccard=True).select(
         F.col("a").alias("product_id"),
         "position",
         F.col("b").alias("similar_id"),
@@ -59,7 +60,7 @@ def also_bought(events: DataFrame, limit: int = 5, n_partners: int = 10) -> Data
     """
     buyers = _buyers(events)
     bought = buyers.toDF("product_id", "user_id")
-    partners = overlap.best_partners(buyers, n_partners, by_jaccard=False)
+    partners = best_partners(buyers, n_partners, by_jaccard=False)
     suggestions = (
         skew_join(buyers.toDF("a", "user_id"), partners, "a")
         .groupBy("user_id", F.col("b").alias("product_id"))

@@ -54,23 +54,15 @@ class Replay:
         self._spark = spark = folder.spark
         source = tables.location(spark, data_dir, table)
         n_bytes = source.size_in_bytes()
-
-        fillable = max(2, n_bytes // (MIN_BATCHES * MIN_FILE_BYTES))
-        width = min(spark.sparkContext.defaultParallelism, fillable)
+        width = _tasks_per_batch(spark, n_bytes)
         least = Pacing().files_per_batch if as_json else 1
         self.pacing = pacing or Pacing(max(least, width), drain=True)
-        per_batch = self.pacing.files_per_batch
-        n_files = per_batch * max(MIN_BATCHES, math.ceil(n_bytes / MAX_FILE_BYTES / per_batch))
         self._partitions = min(shuffle_partitions(spark), max(width, n_bytes // MAX_FILE_BYTES))
 
-        rows, file_format = tables.read(spark, data_dir, table), TEXT if as_json else PARQUET
-        n_tasks = min(n_files, max(shuffle_partitions(spark), MIN_BATCHES * per_batch))
-        ordered = rows.repartitionByRange(n_tasks, *order)
-        if n_tasks < n_files:
-            # Order matters only between files, so rows are sorted only if a task writes several.
-            ordered = ordered.sortWithinPartitions(*order)
-            file_format = file_format.in_files_of(math.ceil(rows.count() / n_files))
+        rows, per_batch = tables.read(spark, data_dir, table), self.pacing.files_per_batch
+        ordered, rows_per_file = _cut(rows, order, n_bytes, per_batch)
         parts = ordered.select(*columns)
+        file_format = (TEXT if as_json else PARQUET).in_files_of(rows_per_file)
         origin = {"table": source.path, "bytes": n_bytes, "order": list(order)}
         self._staged = _stage(folder / "staged", parts, file_format, origin)
         self._schema = None if as_json else parts.schema
@@ -140,8 +132,28 @@ def archived_json(folder: Folder, data_dir: str, pacing: Pacing | None = None) -
     return Replay(folder, data_dir, "event_files", FILE_ORDER, [text], as_json=True, pacing=pacing)
 
 
+def _tasks_per_batch(spark: SparkSession, n_bytes: int) -> int:
+    """One task for each core of the cluster, unless the table is too small to fill them."""
+    fillable = max(2, n_bytes // (MIN_BATCHES * MIN_FILE_BYTES))
+    return min(spark.sparkContext.defaultParallelism, fillable)
+
+
+def _cut(
+    rows: DataFrame, order: Sequence[str], n_bytes: int, per_batch: int
+) -> tuple[DataFrame, int]:
+    """The rows in consecutive partitions, and how many go into a file; 0 for one per partition."""
+    n_files = per_batch * max(MIN_BATCHES, math.ceil(n_bytes / MAX_FILE_BYTES / per_batch))
+    n_tasks = max(shuffle_partitions(rows.sparkSession), MIN_BATCHES * per_batch)
+    if n_files <= n_tasks:
+        # Order matters only between files, so these partitions need no sorting.
+        return rows.repartitionByRange(n_files, *order), 0
+    ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    return ordered, math.ceil(rows.count() / n_files)
+
+
 def _stage(folder: Folder, parts: DataFrame, file_format: FileFormat, origin: dict) -> Folder:
-    """Write one file per partition, unless an earlier replay of the same table has done so."""
+    """Write the files, unless an earlier replay of the same table has done so."""
+    origin = {**origin, "columns": parts.columns}
     store = VersionedTables(folder, {"parts": parts.schema}, file_format)
     version = store.latest() or store.publish({"parts": parts}, notes=origin)
     if version.notes() != origin:

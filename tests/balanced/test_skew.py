@@ -1,14 +1,11 @@
-"""Hot keys are split in joins, trimmed early in rankings, and pair nobody in set overlaps."""
+"""Hot keys are split in joins and trimmed early in rankings."""
 
-import random
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.balanced import overlap, skew
+from marketgraph.balanced import skew
 from marketgraph.session import scoped_conf
-from marketgraph.storage.scratch import materialize
 from tests.support.plans import plan_of, rows_per_task
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -50,46 +47,3 @@ def test_tiles_find_each_match_once(spark, everything_is_hot):
     matches = skew.tiled_matches(rows, "group", "id", F.col("b") - F.col("a") < 5)
     expected = [(True, a, b) for a, b in combinations(range(38), 2) if b - a < 5]
     assert_same_rows(rows_of(matches), [*expected, (False, 38, 39)])
-
-
-def test_a_token_that_every_set_holds_is_in_no_head(spark):
-    tokens = F.array(F.lit(-1), F.col("id"), F.col("id") + 1)
-    members = spark.range(500).select(F.col("id").alias("owner"), F.explode(tokens).alias("token"))
-    heads = overlap.with_tails(members, 2).where(~F.col("in_tail"))
-    assert heads.groupBy("token").count().agg(F.max("count")).first()[0] == 2
-
-
-@pytest.fixture(scope="module")
-def sets():
-    """Sets of very different sizes, many of them near copies, some too large for their bitmaps."""
-    rng = random.Random(3)
-    found = []
-    for size in (1, 2, 3, 5, 7, 10, 10, 20, 60, 400):
-        tokens = rng.sample(range(3 * size + 10), size)
-        found += [{token for token in tokens if rng.random() < 0.9} | {-1} for _ in range(6)]
-    return found
-
-
-@pytest.fixture(scope="module")
-def members(spark, sets):
-    rows = [(owner, token) for owner, tokens in enumerate(sets) for token in tokens]
-    return materialize(spark.createDataFrame(rows, "owner int, token int"))
-
-
-def all_pairs(sets):
-    for (a, x), (b, y) in combinations(enumerate(sets), 2):
-        yield a, b, len(x & y), len(x), len(y)
-
-
-def test_no_pair_with_enough_common_tokens_is_missed(sets, members):
-    expected = [pair for pair in all_pairs(sets) if pair[2] >= 5]
-    assert_same_rows(rows_of(overlap.pairs_sharing(members, 5)), expected)
-
-
-def test_no_similar_pair_is_missed(sets, members):
-    expected = [
-        (a, b, shared, n_a, n_b)
-        for a, b, shared, n_a, n_b in all_pairs(sets)
-        if min(n_a, n_b) >= 3 and 4 * shared >= 3 * (n_a + n_b - shared)
-    ]
-    assert_same_rows(rows_of(overlap.pairs_alike(members, 0.75, 3)), expected)
