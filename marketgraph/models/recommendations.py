@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.running import with_row_number
-from marketgraph.balanced.skew import salted_join, skew_join, top_per_group, with_group_size
+from marketgraph.balanced.skew import salted_join, skew_join, top_per_group
 from marketgraph.functions.numbers import exact_sum
 from marketgraph.operators.journeys import timed_interactions
 from marketgraph.storage.scratch import materialize
@@ -28,13 +28,12 @@ _PAGE = 16
 
 def recommend(events: DataFrame, limit: int = 10, sweeps: int = 2) -> DataFrame:
     """For every user in ``events``, the ``limit`` best products they have not interacted with."""
-    interest = timed_interactions(events).groupBy(*_PAIR)
-    interest = interest.agg(F.log1p(F.count("*")).alias("weight"))
-    interest = materialize(with_group_size(interest, "product_id", "audience"))
+    pairs = timed_interactions(events).groupBy(*_PAIR)
+    interest = materialize(pairs.agg(F.log1p(F.count("*")).alias("weight")))
     products = _niches(events, interest, sweeps)
 
     by_niche = materialize(
-        skew_join(interest.drop("audience"), products, "product_id")
+        skew_join(interest, products, "product_id")
         .groupBy("user_id", "niche")
         .agg(exact_sum(F.col("weight")).alias("weight"), F.count("*").alias("n_seen"))
     )
@@ -59,24 +58,29 @@ def recommend(events: DataFrame, limit: int = 10, sweeps: int = 2) -> DataFrame:
     return best.select("user_id", "position", "product_id", "score")
 
 
-def _elect(votes: DataFrame, voter: list[str], weight: Column) -> DataFrame:
-    tally = votes.groupBy(*voter, "niche").agg(exact_sum(weight).alias("votes"))
-    return tally.groupBy(*voter).agg(F.max(F.struct("votes", "niche"))["niche"].alias("niche"))
+def _elect(votes: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Per ``key``: the ``niche`` with the greatest weight, and as ``audience`` the votes cast."""
+    totals = exact_sum(weight).alias("weight"), F.count("*").alias("n")
+    tally = votes.groupBy(key, "niche").agg(*totals)
+    winner = F.max(F.struct("weight", "niche"))["niche"]
+    return tally.groupBy(key).agg(winner.alias("niche"), F.sum("n").alias("audience"))
 
 
 def _niches(events: DataFrame, interest: DataFrame, sweeps: int) -> DataFrame:
-    """Each product's ``audience`` and ``niche``.
+    """Each product's ``niche``, and its ``audience``, the number of users who took an interest.
 
     Products start in the niche of their main seller. Then users join the niche of their products,
     in which the popular ones have less say, and products join the niche of their users.
     """
     listed = timed_interactions(events).withColumn("niche", F.coalesce("seller_id", "product_id"))
-    products = _elect(listed, ["product_id"], F.lit(1))
+    audiences = interest.groupBy("product_id").agg(F.count("*").alias("audience"))
+    by_seller = _elect(listed, "product_id", F.lit(1)).drop("audience")
+    products = materialize(by_seller.join(audiences, "product_id"))
     telling = F.col("weight") / F.sqrt("audience")
-    for _ in range(max(sweeps, 1)):
-        labelled = skew_join(interest, products.select("product_id", "niche"), "product_id")
-        voters = skew_join(interest, _elect(labelled, ["user_id"], telling), "user_id")
-        products = materialize(_elect(voters, ["product_id", "audience"], F.col("weight")))
+    for _ in range(sweeps):
+        users = _elect(skew_join(interest, products, "product_id"), "user_id", telling)
+        votes = skew_join(interest, users, "user_id")
+        products = materialize(_elect(votes, "product_id", F.col("weight")))
     return products
 
 

@@ -8,6 +8,7 @@ from marketgraph.functions.events import action_counters, is_interaction, presen
 from marketgraph.functions.times import utc_day
 from marketgraph.operators import graph
 from marketgraph.schema import EDGE_COLUMNS, OFFER
+from marketgraph.storage.scratch import materialize
 
 
 def degrees(events: DataFrame) -> DataFrame:
@@ -60,8 +61,9 @@ def daily_growth(events: DataFrame) -> DataFrame:
 def user_seller_paths(events: DataFrame) -> DataFrame:
     """Per user and seller: the user's actions on any product that the seller offers."""
     pairs = events.where(is_interaction()).groupBy("user_id", "product_id")
+    interest = materialize(pairs.agg(*action_counters()))
     return (
-        salted_join(pairs.agg(*action_counters()), graph.offers(events), ["product_id"], "user_id")
+        salted_join(interest, graph.offers(events), ["product_id"], "user_id")
         .groupBy("user_id", "seller_id")
         .agg(
             F.count("*").alias("n_products"),
