@@ -138,48 +138,41 @@ def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 class _Ranges:
     """Cut points that split rows, sorted by ``keys`` and ``order``, into about equal ranges.
 
-    They come from a sample of fixed size, which affects only how even the ranges are. Being
-    constants, they put a row into the same range in every pass and every retry, as Spark's own
-    range partitioning would not.
+    There is one cut per task. They come from a sample of fixed size, which affects only how even
+    the ranges are. Being constants, they put a row into the same range in every pass and every
+    retry, as Spark's own range partitioning would not.
     """
 
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_ranges: int, n_rows: int
     ) -> None:
+        def group_of(place: Column) -> Column:
+            return F.xxhash64(F.lit(0), *(place[key] for key in keys))
+
         self._place = F.struct(*keys, *order)
-        self._n_ranges = n_ranges
         share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / n_rows)
-        starts = (
-            rows.sample(share, seed=0)
-            .select(self._place.alias("place"))
-            .withColumn("range", F.ntile(n_ranges).over(Window.orderBy("place")))
+        sample = rows.sample(share, seed=0).select(self._place.alias("place"))
+        self._type = sample.schema["place"].dataType
+        # As JSON, the cuts become constants without their types having to pass through Python.
+        cuts = sorted(
+            sample.withColumn("range", F.ntile(n_ranges).over(Window.orderBy("place")))
             .where(F.col("range") > 1)
             .groupBy("range")
-            .agg(F.min("place").alias("place"))
+            .agg(F.to_json(F.min("place"), _TO_THE_MICROSECOND).alias("text"))
+            .withColumn("group", group_of(F.from_json("text", self._type, _TO_THE_MICROSECOND)))
+            .collect()
         )
-
-        def parsed(text: Column) -> Column:
-            schema = ArrayType(starts.schema["place"].dataType)
-            return F.sort_array(F.from_json(text, schema, _TO_THE_MICROSECOND))
-
-        def group_hash(place: Column) -> Column:
-            return F.xxhash64(F.lit(0), *(place[key] for key in keys))
-
-        # As JSON, the cuts become a constant without their types having to pass through Python.
-        as_json = F.to_json(F.collect_list("place"), _TO_THE_MICROSECOND).alias("text")
-        hashed = F.transform(parsed(F.col("text")), group_hash)
-        text, hashes = starts.agg(as_json).select("text", hashed).first()
-        self._cuts = parsed(F.lit(text))
-        self.is_cut = group_hash(self._place).isin(hashes)
+        self._cuts = [cut.text for cut in cuts]
+        self.is_cut = group_of(self._place).isin({cut.group for cut in cuts})
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``_range``, the number of cuts at or before the row, found by binary search."""
-        passed = F.col("_range")
+        """Add ``_range``, the number of cuts at or before the row, one bit per comparison."""
         rows = rows.withColumns({"_place": self._place, "_range": F.lit(0)})
-        for bit in reversed(range((self._n_ranges - 1).bit_length())):
-            further = passed + (1 << bit)
-            reaches = F.get(self._cuts, further - 1) <= F.col("_place")
-            rows = rows.withColumn("_range", F.when(reaches, further).otherwise(passed))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(self._cuts[(1 << bit) - 1 :: 2 << bit])
+            level = F.from_json(F.lit(f"[{middles}]"), ArrayType(self._type), _TO_THE_MICROSECOND)
+            is_past = (F.get(level, "_range") <= F.col("_place")).eqNullSafe(True)
+            rows = rows.withColumn("_range", 2 * F.col("_range") + is_past.cast("int"))
         return rows.drop("_place")
 
 

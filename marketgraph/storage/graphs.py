@@ -17,6 +17,10 @@ class GraphExports:
         """Export a graph under the next number, or in place of export ``number``."""
         self._store.publish({"graph_vertices": graph.vertices, "graph_edges": graph.edges}, number)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been exported yet."""
+        return self._store.latest() is None
+
     def current(self) -> Graph:
         """The newest export; an empty graph while there is none."""
         version = self._store.latest()

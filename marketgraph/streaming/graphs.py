@@ -33,6 +33,9 @@ class GraphExport(StreamJob):
         self.exports = GraphExports(folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Batches would count from 0 again, and their exports would hide behind the older ones.
+        if not self.checkpoint.names() and not self.exports.is_empty():
+            raise ValueError(f"{self.folder.path} has exports but no checkpoint; use a new folder")
         return for_each_batch(stream.select(*self.columns), self.export_batch)
 
     def export_batch(self, batch: DataFrame, batch_id: int) -> None:

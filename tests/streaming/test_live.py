@@ -68,6 +68,13 @@ def test_the_newest_batch_with_a_vertex_is_the_current_graph(json_feed, folder):
     assert job.cumulative().edges.count() == 3
 
 
+def test_exports_cannot_be_continued_without_their_checkpoint(json_feed, folder):
+    json_feed.land(event())
+    json_feed.run(GraphExport(folder / "graph", folder / "progress"))
+    with pytest.raises(ValueError, match="no checkpoint"):
+        json_feed.run(GraphExport(folder / "graph", folder / "other progress"))
+
+
 def test_the_service_follows_new_files_until_it_is_told_to_stop(spark, json_feed, tmp_path):
     folders = (str(tmp_path / name) for name in ("events", "out", "progress"))
     service, stop = LiveService(spark, LiveSettings(*folders, pacing=Pacing(10, 1))), Event()

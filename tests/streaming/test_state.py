@@ -10,7 +10,7 @@ from marketgraph.streaming.screening import FirstSightings, SetAside
 from marketgraph.streaming.sessions import UserSessions
 from marketgraph.streaming.surges import BurstUsers, TrendingProducts
 from marketgraph.streaming.totals import CategoryPurchases, EdgeTotals, ProductState
-from tests.support.feeds import forget_last_commit
+from tests.support.feeds import FILE_BY_FILE, forget_last_commit
 from tests.support.marketplace import at, event
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -103,6 +103,13 @@ def test_a_fast_clock_makes_no_one_forget_a_resend(feed, folder):
     assert {row.event_time for row in feed.run(SetAside(folder / "aside"))} == {None, at(5)}
 
 
+def test_an_event_is_forgotten_once_its_resends_would_be_set_aside(feed, folder):
+    feed.land(event(0), event(HOUR), event(DAY + 60))
+    query = FirstSightings(folder / "job").start(feed.stream(), FILE_BY_FILE)
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress] == [0, 1]
+
+
 def test_edges_expire_by_arrival_time(feed, folder):
     feed.land(event(0, "AIME"), event(10))
     feed.land(event(5, arrived_at=at(DAY)))
