@@ -6,6 +6,7 @@ import time
 from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ class Replay:
     """A stored table, cut into consecutive files that wait to be moved into a landing folder.
 
     The files are kept in ``folder``, so a later replay there goes on where this one stopped. With
-    ``as_json`` the only column is JSON text, which goes through the live feed's reader. Unless a
-    ``pacing`` is given, batches follow back to back and are as wide as the table and cluster allow.
+    ``as_json`` the only column is JSON text, which goes through the live feed's reader. Batches
+    follow back to back. Without a ``pacing``, they are as wide as the table and the cluster allow.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class Replay:
         n_bytes = source.size_in_bytes()
         width = _tasks_per_batch(spark, n_bytes)
         least = Pacing().files_per_batch if as_json else 1
-        self.pacing = pacing or Pacing(max(least, width), drain=True)
+        self.pacing = replace(pacing or Pacing(max(least, width)), drain=True)
         self._partitions = min(shuffle_partitions(spark), max(width, n_bytes // MAX_FILE_BYTES))
 
         rows, per_batch = tables.read(spark, data_dir, table), self.pacing.files_per_batch

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from marketgraph.settings import Pacing
 from marketgraph.sources import replay
 from tests.support.marketplace import at, event, write_tables
 from tests.support.tables import rows_of
@@ -25,6 +26,12 @@ def test_batches_are_in_order(spark, folder, tmp_path, monkeypatch, max_file_byt
     assert [time for batch in batches for (time,) in sorted(batch)] == list(map(at, range(500)))
 
 
+def test_a_replay_ends_whatever_its_pacing(folder, tmp_path):
+    data_dir = str(write_tables(tmp_path / "tables"))
+    feed = replay.archived_json(folder / "replay", data_dir, Pacing(files_per_batch=2))
+    assert feed.pacing == Pacing(files_per_batch=2, drain=True)
+
+
 def test_only_a_scratch_workspace_is_removed(spark, folder):
     with replay.workspace(spark, None) as scratch, replay.workspace(spark, folder.path) as named:
         named.create()
