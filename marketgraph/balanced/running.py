@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from marketgraph.balanced import skew
 from marketgraph.session import shuffle_partitions
 
-# A group of up to this many rows is not worth splitting, whatever its share of the input.
-SMALL_GROUP_ROWS = 20_000
-
 _RANGES_PER_SMALL_GROUP = 4
 _SAMPLES_PER_RANGE = 200
 _TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -93,10 +91,10 @@ def with_running(
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
     largest, total = _estimate_sizes(rows, keys)
-    if largest <= max(SMALL_GROUP_ROWS, total / n_tasks):
+    if largest <= max(skew.SMALL_GROUP_ROWS, total / n_tasks):
         return rows.withColumns({name: r.over(r.value, keys, order) for name, r in columns.items()})
 
-    n_ranges = min(n_tasks, _RANGES_PER_SMALL_GROUP * total // SMALL_GROUP_ROWS)
+    n_ranges = min(n_tasks, _RANGES_PER_SMALL_GROUP * total // skew.SMALL_GROUP_ROWS)
     ranges = _Ranges(rows, keys, order, n_ranges, total)
     # Only a group that a cut falls into can go on in another range: at most two groups per range.
     carries = F.broadcast(_carries(ranges.assign(rows.where(ranges.is_cut)), keys, columns))
@@ -129,7 +127,7 @@ def _add(a: Column, b: Column) -> Column:
 
 def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     """Roughly how many rows the largest group has, and how many there are in all."""
-    share = min(1.0, _SAMPLES_PER_RANGE / SMALL_GROUP_ROWS)
+    share = skew.sample_share()
     sizes = rows.sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_size"))
     largest, total = sizes.agg(F.max("_size"), F.sum("_size")).fillna(0).first()
     return round(largest / share), round(total / share)

@@ -1,5 +1,6 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +9,20 @@ from pyspark.sql import functions as F
 from marketgraph.session import shuffle_partitions
 from marketgraph.storage.scratch import materialize
 
+# A group of up to this many rows is not worth splitting, whatever its share of the input.
+SMALL_GROUP_ROWS = 20_000
+
 # The members of a large group are compared in tiles of about this many by this many.
 TILE_ROWS = 2_000
 
 _SALTS_PER_TASK = 4
+_MAX_SALTED_KEYS = 100
+_SAMPLES_PER_SMALL_GROUP = 200
+
+
+def sample_share() -> float:
+    """The share of the rows that is enough to tell a hot group from a small one."""
+    return min(1.0, _SAMPLES_PER_SMALL_GROUP / SMALL_GROUP_ROWS)
 
 
 def skew_join(
@@ -32,26 +43,41 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
-    """An inner equi-join for hot keys whose rows on the left each match many on the right.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    salt_by: Column | str,
+    how: str = "inner",
+    gauge: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left :func:`skew_join` that splits the hottest keys of ``left`` by itself.
+
+    Adaptive execution goes by the bytes that enter a partition. So it misses a flood of copies,
+    which compress to nothing, and a key that the join multiplies. Here a key's left rows are split
+    by the hash of ``salt_by``, in proportion to their number, and its right rows go to every part.
 
-    Adaptive execution judges a partition by its input, so it misses a key that is moderate going in
-    and huge coming out. Here a key's left rows are split, by the hash of ``salt_by``, in proportion
-    to their share, and its right rows are copied to each part. Reads ``left`` twice.
+    The numbers come from a sample of ``left``, or of ``gauge`` if that has the same keys and is
+    cheaper to read. They affect only the balance, never the result.
     """
-    n_parts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
-    sizes = left.groupBy(*on).count()
-    parts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * n_parts)
-    # Fewer than n_parts keys can each hold more than one part's share.
-    hot = F.broadcast(materialize(sizes.select(*on, parts.alias("_n_salts")).where("_n_salts > 1")))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(hot, list(on), "left").withColumn("_salt", salt).drop("_n_salts")
-
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = salted(left, F.pmod(F.xxhash64(salt_by), n_salts))
-    all_salts = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return one_salt.join(all_salts, [*on, "_salt"]).drop("_salt")
+    salts = _salts_by_key_hash(left if gauge is None else gauge, on)
+    if not salts:
+        return skew_join(left, right, on, how)
+    lookup = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    n_salts = F.coalesce(F.try_element_at(lookup, F.xxhash64(*on)), F.lit(1))
+    left = left.withColumn("_salt", F.pmod(F.hash(salt_by), n_salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return skew_join(left, right, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many parts each of the hottest keys should be split."""
+    sample = rows.sample(sample_share(), seed=0).select(F.xxhash64(*keys).alias("key"))
+    # The rollup adds the total, under a null key.
+    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
+    part = sizes.pop(None, 0) / (_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    least = max(part, SMALL_GROUP_ROWS * sample_share())
+    return {key: math.ceil(size / part) for key, size in sizes.items() if size > least}
 
 
 def top_per_group(

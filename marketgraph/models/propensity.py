@@ -24,7 +24,7 @@ def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     A logistic regression is fitted to the pairs as they stood at the cutoff, on their views and
     likes and on the purchase rates of their user and product. Later purchases go only into
-    ``bought``, the outcome to judge the prediction by.
+    ``bought``, the outcome to score the prediction by.
     """
     early = F.col("event_time") < F.lit(cutoff)
     pairs = (

@@ -86,12 +86,9 @@ def _niches(events: DataFrame, interest: DataFrame, sweeps: int) -> DataFrame:
 
 def _read_down(readers: DataFrame, products: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """Pair each reader with the top of their list, far enough to hold ``limit`` unseen products."""
-    ranked = with_row_number(
-        products.select(*keys, "product_id", "audience", (-F.col("audience")).alias("obscurity")),
-        keys,
-        ["obscurity", "product_id"],
-        "rank",
-    )
+    minus_audience = (-F.col("audience")).alias("minus_audience")
+    listed = products.select(*keys, "product_id", "audience", minus_audience)
+    ranked = with_row_number(listed, keys, ["minus_audience", "product_id"], "rank")
     depth = F.col("n_seen") + limit
     pages = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE)))
     return salted_join(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.running import max_before, min_after, sum_before, with_running
-from marketgraph.balanced.skew import skew_join
+from marketgraph.balanced.skew import salted_join
 from marketgraph.functions.times import plus_seconds, slot
 
 _PAIR = ["user_id", "product_id"]
@@ -73,8 +73,9 @@ def likes_without_purchase(likes: DataFrame, purchases: DataFrame, seconds: int)
     answered = (F.col("last_of_own") >= F.col("event_time")) | (
         F.col("first_of_next") <= plus_seconds("event_time", seconds)
     )
+    slotted = likes.withColumn("slot", own_slot)
     return (
-        skew_join(likes.withColumn("slot", own_slot), nearest, [*_PAIR, "slot"], "left")
+        salted_join(slotted, nearest, [*_PAIR, "slot"], "delivery_id", "left")
         .where(~answered.eqNullSafe(True))
         .select(*likes.columns)
     )

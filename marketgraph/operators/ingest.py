@@ -1,5 +1,7 @@
 """Loading landed files into tables, in ways that can be repeated without adding anything twice."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +116,7 @@ def _not_in(incoming: DataFrame, history: DataFrame) -> DataFrame:
 
 def _counts_per_day(**tables: DataFrame) -> DataFrame:
     """One column per table, with the sum of its ``n_copies`` on each UTC day."""
-    stacked = None
-    for name, rows in tables.items():
-        part = rows.select(utc_day("event_time").alias("event_day"), F.col("n_copies").alias(name))
-        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    day = utc_day("event_time").alias("event_day")
+    parts = (rows.select(day, F.col("n_copies").alias(name)) for name, rows in tables.items())
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.groupBy("event_day").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in tables))

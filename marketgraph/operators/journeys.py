@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.running import previous_row, with_running
-from marketgraph.balanced.skew import skew_join
+from marketgraph.balanced.skew import salted_join
 from marketgraph.functions.events import in_event_order, is_action, is_interaction, present
 from marketgraph.functions.times import utc_day
 from marketgraph.schema import LIKE, PURCHASE, VIEW
@@ -46,9 +46,9 @@ def purchase_funnel(deliveries: DataFrame) -> DataFrame:
         )
     )
     # A pair went through all three steps if any like lies between its entry and its last purchase.
-    likes = interactions.where(is_action(LIKE)).select(*_PAIR, "event_time")
+    likes = interactions.where(is_action(LIKE)).select(*_PAIR, "event_time", "delivery_id")
     all_three = (
-        skew_join(likes, pairs.where(F.col("liked") & F.col("bought")), _PAIR)
+        salted_join(likes, pairs.where(F.col("liked") & F.col("bought")), _PAIR, "delivery_id")
         .where(F.col("event_time").between(F.col("entered"), F.col("last_purchase")))
         .select(*_PAIR, "product_cat")
         .distinct()

@@ -30,8 +30,8 @@ def purchases_by_category(events: DataFrame) -> DataFrame:
         .groupBy("product_cat")
         .agg(F.count("*").alias("achats"))
     )
-    most_first = materialize(counts).withColumn("fewness", -F.col("achats"))
-    ranked = with_row_number(most_first, [], ["fewness", "product_cat"], "position")
+    most_first = materialize(counts).withColumn("minus_achats", -F.col("achats"))
+    ranked = with_row_number(most_first, [], ["minus_achats", "product_cat"], "position")
     return ranked.select("product_cat", "achats", F.col("position").cast("int"))
 
 

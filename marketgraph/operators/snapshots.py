@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.running import next_row, with_running
-from marketgraph.balanced.skew import skew_join
+from marketgraph.balanced.skew import salted_join
 from marketgraph.functions.events import present
 from marketgraph.operators.graph import newest_vertices, weighted_edges
 from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, Graph
@@ -21,14 +21,20 @@ def check_ends(graph: Graph, scope: Sequence[str] = ()) -> DataFrame:
     known = ids.withColumn("_known", F.lit(True))
     edges = graph.edges
     for end in ("src", "dst"):
+        keyed, gauge = (rows.withColumn("_end", F.col(end)) for rows in (edges, graph.edges))
         edges = (
-            skew_join(edges.withColumn("_end", F.col(end)), known, [*scope, "_end"], "left")
+            salted_join(keyed, known, [*scope, "_end"], _edge_salt(), "left", gauge)
             .withColumn(f"{end}_missing", F.col("_known").isNull())
             .drop("_end", "_known")
         )
     return edges
 
 
+def _edge_salt() -> Column:
+    # Repeated edges differ in nothing but the partition that they were read from.
+    return F.struct("src", "dst", F.spark_partition_id())
+
+
 def _dangles() -> Column:
     return F.col("src_missing") | F.col("dst_missing")
 
@@ -78,8 +84,9 @@ def changes(snapshot_edges: DataFrame) -> DataFrame:
     ids = materialize(snapshot_edges.select("snapshot_id").distinct())
     successors = with_running(ids, [], ["snapshot_id"], successor=next_row("snapshot_id"))
     entries = F.stack(F.lit(2), "snapshot_id", F.lit(True), "successor", F.lit(False))
+    whole_edges = snapshot_edges.where(present(*EDGE_COLUMNS))
     return (
-        skew_join(snapshot_edges.where(present(*EDGE_COLUMNS)), successors, "snapshot_id")
+        salted_join(whole_edges, successors, PER_SNAPSHOT, _edge_salt())
         .select(*EDGE_COLUMNS, entries.alias("snapshot_id", "is_own"))
         .where(present("snapshot_id"))
         .groupBy("snapshot_id", *EDGE_COLUMNS)
@@ -103,4 +110,4 @@ def cumulative_graph(snapshots: Graph) -> Graph:
         F.min("snapshot_id").alias("first_snapshot_id"),
         F.max("snapshot_id").alias("last_snapshot_id"),
     )
-    return Graph(vertices, valid_edges(Graph(vertices, edges)))
+    return Graph(vertices, valid_edges(Graph(vertices, materialize(edges))))

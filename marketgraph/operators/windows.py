@@ -15,6 +15,7 @@ from marketgraph.storage.upserts import UpsertTable
 COUNTS_SCHEMA = (
     "window_start timestamp, window_end timestamp, action_type string, event_count bigint"
 )
+COUNTS_KEYS = ("window_start", "action_type")
 
 
 def with_lateness_bound(events: DataFrame, windowing: Windowing) -> DataFrame:
@@ -48,7 +49,7 @@ def action_counts(events: DataFrame, windowing: Windowing = Windowing()) -> Data
 
 def live_counts_table(folder: Folder) -> UpsertTable:
     """Stored counts that are updated one window and action at a time."""
-    return UpsertTable(folder, COUNTS_SCHEMA, ["window_start", "action_type"])
+    return UpsertTable(folder, COUNTS_SCHEMA, COUNTS_KEYS)
 
 
 def backfill(events: DataFrame, folder: Folder, windowing: Windowing = Windowing()) -> DataFrame:

@@ -76,7 +76,7 @@ def lateness_bound_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour how late events arrive, to judge the lateness bound by.
+    """Measure per hour how late events arrive, to see whether the lateness bound fits.
 
     A row counts the hour's events, those stamped ahead of their arrival and those beyond the bound,
     and gives the exact median, 99th percentile and maximum of the lag in seconds.

@@ -25,7 +25,7 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend ten new products to each user, from their views, likes and purchases.
 
-    Only events before the ``cutoff`` are used, so later ones can judge the result. Rows have a
+    Only events before the ``cutoff`` are used, so later ones can score the result. Rows have a
     ``position`` and a ``score``.
     """
     training = feed_events(spark, data_dir).where(F.col("event_time") < F.lit(cutoff))
@@ -37,7 +37,7 @@ def purchase_propensity(
 ) -> DataFrame:
     """Predict which newly viewed or liked products a user will buy.
 
-    One row per pair that began at or after the ``cutoff``, with its ``probability`` and, to judge
+    One row per pair that began at or after the ``cutoff``, with its ``probability`` and, to score
     that by, whether it was in fact ``bought``.
     """
     return propensity.purchase_propensity(feed_events(spark, data_dir), cutoff)

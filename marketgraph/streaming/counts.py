@@ -10,17 +10,18 @@ from marketgraph.operators import windows
 from marketgraph.operators.sketches import user_sketch
 from marketgraph.settings import Windowing
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.upserts import UpsertTable
-from marketgraph.streaming.job import StreamJob, append_to, for_each_batch, upsert_into
+from marketgraph.streaming.job import AppendJob, UpsertJob
 
 
-class ActionCounts(StreamJob):
-    """Keeps one current count per window and action; each batch writes only what it changed.
+class ActionCounts(UpsertJob):
+    """Keeps one current count per window and action.
 
     The counts can also be queried in SQL, as the session's view ``action_counts``.
     """
 
     columns = ("event_time", "action_type")
+    schema = windows.COUNTS_SCHEMA
+    keys = windows.COUNTS_KEYS
     state_size = "small"
     view_name = "action_counts"
 
@@ -28,62 +29,55 @@ class ActionCounts(StreamJob):
         self, folder: Folder, checkpoint: Folder | None = None, windowing: Windowing = Windowing()
     ) -> None:
         super().__init__(folder, checkpoint)
-        self.table = windows.live_counts_table(folder)
         self._windowing = windowing
 
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        bounded = windows.with_lateness_bound(stream, self._windowing)
+        return windows.action_counts(bounded, self._windowing)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self._refresh_view()
-        bounded = windows.with_lateness_bound(stream, self._windowing)
-        counts = windows.action_counts(bounded, self._windowing)
-        return for_each_batch(counts, self._write, "update")
+        return super().writer(stream)
 
-    def _write(self, changed: DataFrame, _batch_id: int) -> None:
-        self.table.upsert(changed)
+    def store(self, changed: DataFrame) -> None:
+        super().store(changed)
         self._refresh_view()
 
     def _refresh_view(self) -> None:
         self.result().createOrReplaceTempView(self.view_name)
 
-    def result(self) -> DataFrame:
-        return self.table.current()
 
-
-class ClosedWindows(StreamJob):
+class ClosedWindows(AppendJob):
     """Appends each window's final counts to an archive, once, when the watermark closes it."""
 
     columns = ("event_time", "action_type")
+    schema = windows.COUNTS_SCHEMA
+    table_name = "archive"
     state_size = "small"
 
     def __init__(self, folder: Folder, windowing: Windowing = Windowing()) -> None:
         super().__init__(folder)
-        self._archive = folder / "archive"
         self._windowing = windowing
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         bounded = windows.with_lateness_bound(stream, self._windowing)
-        return append_to(windows.action_counts(bounded, self._windowing), self._archive)
+        return windows.action_counts(bounded, self._windowing)
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(windows.COUNTS_SCHEMA).parquet(self._archive.path)
 
-
-class WindowUsers(StreamJob):
+class WindowUsers(UpsertJob):
     """Estimates the distinct users per window and action, from a sketch of fixed size."""
 
     columns = ("event_time", "action_type", "user_id")
+    schema = "window_start timestamp, action_type string, n_events bigint, approx_users bigint"
+    keys = windows.COUNTS_KEYS
     state_size = "small"
 
     def __init__(self, folder: Folder, windowing: Windowing = Windowing()) -> None:
         super().__init__(folder)
-        self._table = UpsertTable(
-            folder,
-            "window_start timestamp, action_type string, n_events bigint, approx_users bigint",
-            ["window_start", "action_type"],
-        )
         self._windowing = windowing
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        estimates = (
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return (
             windows.with_lateness_bound(stream.where(present("user_id")), self._windowing)
             .groupBy(sliding_window(self._windowing), "action_type")
             .agg(
@@ -92,7 +86,3 @@ class WindowUsers(StreamJob):
             )
             .select(*windows.window_bounds(), "*")
         )
-        return upsert_into(estimates, self._table)
-
-    def result(self) -> DataFrame:
-        return self._table.current()

@@ -98,27 +98,60 @@ class StreamJob(ABC):
         return conf
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands over each batch and then clears the scratch tables made for it."""
+class AppendJob(StreamJob):
+    """Appends the rows that it derives to a Parquet table, each exactly once."""
 
-    def handle_and_clear(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id)
+    schema: str
+    table_name: str
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_clear)
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The rows to append."""
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        table = self.folder / self.table_name
+        return self.transform(stream).writeStream.format("parquet").option("path", table.path)
 
-def append_to(stream: DataFrame, table: Folder) -> DataStreamWriter:
-    """A writer that appends every row to a Parquet table exactly once."""
-    return stream.writeStream.format("parquet").option("path", table.path)
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((self.folder / self.table_name).path)
 
 
-def upsert_into(aggregated: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """A writer that stores the groups that each batch changed.
+class UpsertJob(StreamJob):
+    """Keeps a streaming aggregate in a ``table``; a batch writes only the groups that it changed.
 
     The totals come from Spark's checkpointed state, so a replayed batch writes the same rows again
     and counts once.
     """
-    return for_each_batch(aggregated, lambda changed, _batch_id: table.upsert(changed), "update")
+
+    schema: str
+    keys: tuple[str, ...]
+
+    def __init__(self, folder: Folder, checkpoint: Folder | None = None) -> None:
+        super().__init__(folder, checkpoint)
+        self.table = UpsertTable(folder, self.schema, self.keys)
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The aggregate, with one row for each value of the ``keys``."""
+
+    def store(self, changed: DataFrame) -> None:
+        """Write the groups that one batch changed."""
+        self.table.upsert(changed)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return for_each_batch(self.aggregate(stream), lambda rows, _id: self.store(rows), "update")
+
+    def result(self) -> DataFrame:
+        return self.table.current()
+
+
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> DataStreamWriter:
+    """A writer that hands over each batch and then clears the scratch tables made for it."""
+
+    def handle_and_clear(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_clear)

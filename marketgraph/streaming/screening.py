@@ -11,7 +11,7 @@ from marketgraph.schema import DELIVERY_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from marketgraph.sources.landing import decode_files
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.versions import VersionedTables
-from marketgraph.streaming.job import StreamJob, append_to, for_each_batch
+from marketgraph.streaming.job import AppendJob, StreamJob, for_each_batch
 
 
 def _in_time(horizon_seconds: int) -> Column:
@@ -51,7 +51,7 @@ class FirstSightings(StreamJob):
             .where(~present("event_time"))
         )
         # Unlike dropDuplicates, an aggregation folds a flood of copies before the shuffle. In a
-        # stream, the current time is that of the batch.
+        # stream, the current time is that of the batch, so a new event has just one such time.
         first_seen = (
             accepted.unionByName(arrivals, allowMissingColumns=True)
             .withColumn("batch_time", F.current_timestamp())
@@ -68,41 +68,36 @@ class FirstSightings(StreamJob):
         return self._store.read_all("events")
 
 
-class SetAside(StreamJob):
+class SetAside(AppendJob):
     """Keeps the deliveries that cannot be checked for resends: untimed, or past the horizon."""
 
     columns = ("delivery_id", *FirstSightings.columns)
+    schema = DELIVERY_SCHEMA
+    table_name = "deliveries"
 
     def __init__(self, folder: Folder, horizon_seconds: int = DAY) -> None:
         super().__init__(folder)
-        self._table = folder / "deliveries"
         self._horizon = horizon_seconds
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return append_to(stream.where(~_in_time(self._horizon)), self._table)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(DELIVERY_SCHEMA).parquet(self._table.path)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(~_in_time(self._horizon))
 
 
-class PriceBandAlerts(StreamJob):
+class PriceBandAlerts(AppendJob):
     """Appends an alert, with file and line, for each event priced outside its category's band."""
 
     columns = ("file_id", "content")
+    schema = (
+        "file_id bigint, line_no int, product_id string, product_cat string, price double, "
+        "side string"
+    )
+    table_name = "alerts"
 
     def __init__(self, folder: Folder, bands: DataFrame) -> None:
         super().__init__(folder)
-        self._table = folder / "alerts"
         self._bands = bands
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         lines = decode_files(stream)
         events = lines.select("file_id", "line_no", "product_id", "product_cat", "price")
-        return append_to(prices_out_of_band(events, self._bands), self._table)
-
-    def result(self) -> DataFrame:
-        schema = (
-            "file_id bigint, line_no int, product_id string, product_cat string, price double, "
-            "side string"
-        )
-        return self.spark.read.schema(schema).parquet(self._table.path)
+        return prices_out_of_band(events, self._bands)

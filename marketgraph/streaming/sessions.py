@@ -45,10 +45,10 @@ class UserSessions(CarriedJob):
         parts = fresh.toDF(*state.columns).unionByName(state)
         # Whatever ends within one slot as long as the gap belongs to the same session.
         parts = parts.withColumn("slot", slot("session_end", self._gap))
-        sessions = materialize(self._session_of_each_slot(parts))
+        condensed = parts.groupBy("user_id", "slot", "product_id").agg(*_totals())
+        sessions = self._session_of_each_slot(parts)
+        joined = materialize(skew_join(condensed, sessions, ["user_id", "slot"]))
 
-        unplaced = parts.drop("session_start", "session_end")
-        joined = skew_join(unplaced, sessions, ["user_id", "slot"])
         finished = plus_seconds("session_end", self._gap + self._lateness) < clock.now
         going_on = joined.where(~finished).groupBy(*_SESSION, "product_id").agg(*_totals())
         return Step(going_on, _summaries(joined.where(finished)))

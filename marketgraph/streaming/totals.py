@@ -6,7 +6,6 @@ groups that it has events for.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketgraph.functions.events import (
     action_counters,
@@ -19,77 +18,55 @@ from marketgraph.functions.events import (
 from marketgraph.functions.times import HOUR, slot_start
 from marketgraph.operators import graph
 from marketgraph.schema import EDGE_COLUMNS, EDGE_SCHEMA, PURCHASE
-from marketgraph.storage.folder import Folder
-from marketgraph.storage.upserts import UpsertTable
-from marketgraph.streaming.job import StreamJob, upsert_into
+from marketgraph.streaming.job import UpsertJob
 
 
-class CategoryPurchases(StreamJob):
+class CategoryPurchases(UpsertJob):
     """Purchases and revenue per hour of event time and category."""
 
     columns = ("event_time", "action_type", "product_cat", "price")
+    schema = "hour_start timestamp, product_cat string, achats bigint, revenue double"
+    keys = ("hour_start", "product_cat")
     state_size = "small"
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self._table = UpsertTable(
-            folder,
-            "hour_start timestamp, product_cat string, achats bigint, revenue double",
-            ["hour_start", "product_cat"],
-        )
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        totals = (
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return (
             stream.where(is_action(PURCHASE) & present("event_time", "product_cat"))
             .groupBy(slot_start("event_time", HOUR).alias("hour_start"), "product_cat")
             .agg(F.count("*").alias("achats"), revenue().alias("revenue"))
         )
-        return upsert_into(totals, self._table)
 
-    def result(self) -> DataFrame:
-        return self._table.current()
 
-
-class EdgeTotals(StreamJob):
+class EdgeTotals(UpsertJob):
     """The cumulative graph's edges, each with its weight and its first and last event time."""
 
     columns = ("event_time", "user_id", "product_id", "seller_id", "action_type")
+    schema = f"{EDGE_SCHEMA}, edge_count bigint, first_seen timestamp, last_seen timestamp"
+    keys = EDGE_COLUMNS
     state_size = "large"
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        schema = f"{EDGE_SCHEMA}, edge_count bigint, first_seen timestamp, last_seen timestamp"
-        self._table = UpsertTable(folder, schema, EDGE_COLUMNS)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        totals = graph.weighted_edges(
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return graph.weighted_edges(
             graph.edge_sightings(stream, "event_time"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-        return upsert_into(totals, self._table)
 
-    def result(self) -> DataFrame:
-        return self._table.current()
 
-
-class ProductState(StreamJob):
+class ProductState(UpsertJob):
     """Each product's action counts and its latest price by event time, not by arrival."""
 
     columns = ("delivery_id", "event_time", "product_id", "action_type", "price")
+    schema = (
+        "product_id string, n_views bigint, n_likes bigint, n_purchases bigint, "
+        "last_price double, priced_at timestamp"
+    )
+    keys = ("product_id",)
     state_size = "large"
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        schema = (
-            "product_id string, n_views bigint, n_likes bigint, n_purchases bigint, "
-            "last_price double, priced_at timestamp"
-        )
-        self._table = UpsertTable(folder, schema, ["product_id"])
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.when(is_priced() & present("event_time"), in_event_order("price")))
-        state = (
+        return (
             stream.where(present("product_id"))
             .groupBy("product_id")
             .agg(
@@ -98,7 +75,3 @@ class ProductState(StreamJob):
                 latest["event_time"].alias("priced_at"),
             )
         )
-        return upsert_into(state, self._table)
-
-    def result(self) -> DataFrame:
-        return self._table.current()

@@ -26,7 +26,7 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark):
         assert max(rows_per_task(skew.with_group_size(rows, "key", "size"))) <= 2_000
 
 
-def test_a_key_that_a_join_multiplies_is_salted(spark):
+def test_a_key_that_a_join_multiplies_is_salted(spark, everything_is_hot):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     left, right = spark.range(900).select("id", key), spark.range(60).select(key)
     with scoped_conf(spark, AS_IF_LARGE):
@@ -35,6 +35,17 @@ def test_a_key_that_a_join_multiplies_is_salted(spark):
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_a_flood_of_copies_is_salted_and_unmatched_rows_are_kept(spark):
+    key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, F.col("id") + 1)
+    left = spark.range(0, 90_000, 1, 20).select(key.alias("id"))
+    right = spark.range(3).withColumn("known", F.lit(True))
+    with scoped_conf(spark, {**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = skew.salted_join(left, right, ["id"], F.spark_partition_id(), "left")
+        sizes = rows_per_task(joined)
+    assert sum(sizes) == 90_000 and max(sizes) < 15_000
+    assert joined.where("known").count() == 30_001
+
+
 def test_a_ranking_trims_its_groups_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     best = skew.top_per_group(rows, ["key"], [F.desc("id")], 2)

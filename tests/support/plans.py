@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms import network
-from marketgraph.balanced import partners, running, skew
+from marketgraph.balanced import partners, skew
 
 
 def treat_everything_as_hot(patch: pytest.MonkeyPatch) -> None:
     """Make a handful of rows take the paths that are meant for very large groups."""
-    patch.setattr(running, "SMALL_GROUP_ROWS", 1)
+    patch.setattr(skew, "SMALL_GROUP_ROWS", 1)
     patch.setattr(skew, "TILE_ROWS", 3)
     patch.setattr(partners, "UBIQUITOUS_OWNERS", 10)
     patch.setattr(network, "MIN_TASK_ARCS", 40)
