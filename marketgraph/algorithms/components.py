@@ -53,7 +53,8 @@ def _fuse(links: DataFrame, seed: int) -> DataFrame:
     lots = {f"lot_{end}": F.xxhash64(end, F.lit(str(seed))) for end in ("a", "b")}
     # Rebalancing brings a vertex's links together, but splits any partition that grows too large.
     grouped = links.select("a", "b").hint("rebalance", "a").withColumns(lots)
-    rooted = grouped.mapInArrow(_root_finder(BATCHES_AT_A_TIME), "id string, root string")
+    id_type = links.schema["a"].dataType.simpleString()
+    rooted = grouped.mapInArrow(_root_finder(BATCHES_AT_A_TIME), f"id {id_type}, root {id_type}")
     # An id has at most one root for each portion of links, however many links it has.
     name = F.min("root").over(Window.partitionBy("id"))
     return rooted.repartition("id").distinct().withColumn("name", name)

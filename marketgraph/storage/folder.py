@@ -23,6 +23,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
 
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def is_mounted(self) -> bool:
         """Whether this is on a disk that the operating system has mounted."""
         return self._files.getUri().getScheme() == "file"
@@ -48,10 +52,14 @@ class Folder:
         return self._files.getContentSummary(self._location).getLength()
 
     def write_text(self, name: str, text: str = "") -> None:
+        """Create a small text file. Fails if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

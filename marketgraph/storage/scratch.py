@@ -30,10 +30,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """This application's part of the shared folder."""
+    return shared_folder(spark) / f"marketgraph-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder inside the shared folder."""
-    application = shared_folder(spark) / f"marketgraph-{spark.sparkContext.applicationId}"
-    folder = application.claim(f"{label}-{uuid.uuid4().hex}")
+    folder = application_folder(spark).claim(f"{label}-{uuid.uuid4().hex}")
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
