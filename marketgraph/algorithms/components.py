@@ -6,8 +6,9 @@ the graph of the next step. That graph is smaller by a constant factor whatever
 steps are few and ever cheaper. A hub's links are spread over many tasks like any others.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,47 +21,64 @@ from marketgraph.storage.scratch import materialize
 # A task joins up this many Arrow batches of links at a time, which bounds its memory.
 BATCHES_AT_A_TIME = 200
 
+# Once the graph has shrunk to this many links, spreading it would cost more steps than it saves.
+LAST_STEP_LINKS = 200_000
+
 _Batches = Iterator[pa.RecordBatch]
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, n_links: float = math.inf) -> DataFrame:
     """For every ``id`` at an end of the links (a, b), loops included: its component.
 
     ``component_id`` is the component's least id and ``component_size`` its number of vertices.
     """
+    named = representatives(links, n_links)
+    found = named.groupBy("name").agg(
+        F.min("id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return skew_join(named, found, "name").select("id", "component_id", "component_size")
+
+
+def representatives(links: DataFrame, n_links: float = math.inf) -> DataFrame:
+    """For every ``id``, the ``name`` of one member that stands for its whole component.
+
+    A caller who knows an upper bound on the number of links can save a small graph some steps.
+    """
     renamings = []
-    for seed in count():
-        fused = materialize(_fuse(links, seed))
+    while n_links > LAST_STEP_LINKS:
+        fused = materialize(_fuse(links, seed=len(renamings)))
         renamings.append(fused.where(F.col("root") == F.col("name")).select("id", "name"))
         left = fused.where(F.col("root") != F.col("name"))
-        if left.isEmpty():
-            break
-        links = left.select("root", "name").toDF("a", "b").distinct()
+        links, n_links = left.select("root", "name").toDF("a", "b").distinct(), left.count()
+    if n_links or not renamings:
+        renamings.append(materialize(_rooted(links.repartition(1), 0, None).toDF("id", "name")))
 
     # Composed from the last and smallest renaming back to the first.
     final = renamings.pop()
     for renaming in reversed(renamings):
         chained = skew_join(renaming, final.toDF("name", "later"), "name", "left")
-        final = materialize(chained.select("id", F.coalesce("later", "name").alias("name")))
-    found = final.groupBy("name").agg(
-        F.min("id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return skew_join(final, found, "name").select("id", "component_id", "component_size")
+        renamed = chained.select("id", F.coalesce("later", "name").alias("name"))
+        final = materialize(renamed, replacing=final)
+    return final
 
 
 def _fuse(links: DataFrame, seed: int) -> DataFrame:
     """Each ``id`` with each ``root`` that it was found under, and the least of them as ``name``."""
-    lots = {f"lot_{end}": F.xxhash64(end, F.lit(str(seed))) for end in ("a", "b")}
     # Rebalancing brings a vertex's links together, but splits any partition that grows too large.
-    grouped = links.select("a", "b").hint("rebalance", "a").withColumns(lots)
-    id_type = links.schema["a"].dataType.simpleString()
-    rooted = grouped.mapInArrow(_root_finder(BATCHES_AT_A_TIME), f"id {id_type}, root {id_type}")
+    rooted = _rooted(links.select("a", "b").hint("rebalance", "a"), seed, BATCHES_AT_A_TIME)
     # An id has at most one root for each portion of links, however many links it has.
     name = F.min("root").over(Window.partitionBy("id"))
     return rooted.repartition("id").distinct().withColumn("name", name)
 
 
-def _root_finder(batches_at_a_time: int) -> Callable[[_Batches], _Batches]:
+def _rooted(links: DataFrame, seed: int, batches_at_a_time: int | None) -> DataFrame:
+    lots = {f"lot_{end}": F.xxhash64(end, F.lit(str(seed))) for end in ("a", "b")}
+    id_type = links.schema["a"].dataType.simpleString()
+    drawn = links.select("a", "b").withColumns(lots)
+    return drawn.mapInArrow(_root_finder(batches_at_a_time), f"id {id_type}, root {id_type}")
+
+
+def _root_finder(batches_at_a_time: int | None) -> Callable[[_Batches], _Batches]:
     """The work of one task, as a closure, which executors can run without having this package."""
 
     def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
