@@ -49,7 +49,7 @@ def spanning_links(members: DataFrame, matcher: Matcher) -> DataFrame:
         blocks = F.when(is_anchor, _all_of("n_blocks")).otherwise(own_block)
         links = settle(_link(sized, blocks, F.when(is_anchor, _ANCHOR).otherwise(_MEMBER), matcher))
         links = links.union(_link_loose(sized.where("n_blocks > 1"), links, large, matcher))
-    return links.where("id != root").select("id", "root").toDF("a", "b").distinct()
+    return settle(links.where("id != root").select("id", "root").toDF("a", "b").distinct())
 
 
 def _link_loose(

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.components import components
+from marketgraph.algorithms.components import components, representatives
 from marketgraph.llm.kernels.arrays import binary_column, flatten_binary
 from marketgraph.llm.kernels.shingles import Comparer, Shingles, shingles_of, sketches_of
 from marketgraph.llm.linking import spanning_links
@@ -96,12 +96,12 @@ def _linked(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The doc_id, class_id and class_size of the documents that have a link."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
     candidates = spanning_links(_band_mates(texts, likeness), likeness.by_sketches)
-    clusters = settle(components(candidates).select("id", F.col("component_id").alias("group")))
+    clusters = representatives(candidates, candidates.count()).toDF("id", "group")
     members = look_up(texts, clusters, "id").select(
         "group", "id", F.make_valid_utf8(text_or_empty()).alias("payload")
     )
-    classes = components(spanning_links(members, likeness.by_texts))
-    return settle(classes.toDF("doc_id", "class_id", "class_size"))
+    links = spanning_links(members, likeness.by_texts)
+    return settle(components(links, links.count()).toDF("doc_id", "class_id", "class_size"))
 
 
 def _band_mates(texts: DataFrame, likeness: Likeness) -> DataFrame:
