@@ -38,8 +38,11 @@ class CharacterMap:
         self._pool = np.frombuffer(compiled, np.uint8, offset=4 + n_bytes)
         self._pool_ends = np.flatnonzero(self._pool == 0)
 
-    def apply(self, text: bytes, protected: Sequence[bytes]) -> Aligned:
-        """From left to right, replace the longest key at each point. ``protected`` strings stay."""
+    def apply(self, text: bytes, protected: Sequence[bytes]) -> tuple[Aligned, int]:
+        """From left to right, replace the longest key at each point. ``protected`` strings stay.
+
+        Also returns where the first step begins that gives anything but one blank.
+        """
         data = np.frombuffer(text, np.uint8)
         consumed, origins = self._longest_keys(data)
         produced = self._pool_ends[np.searchsorted(self._pool_ends, origins)] - origins
@@ -58,8 +61,10 @@ class CharacterMap:
             if start >= resumes_at:
                 is_reached[start + 1 : end], resumes_at = False, end
         starts = np.flatnonzero(is_reached)
-        result = np.concatenate([self._pool, data])[ranges(origins[starts], produced[starts])]
-        return Aligned(result, np.append(np.repeat(starts, produced[starts]), len(data)))
+        pool, origins, produced = np.append(self._pool, data), origins[starts], produced[starts]
+        sources = np.append(np.repeat(_character_starts(text)[starts], produced), len(data))
+        indent = starts[(produced != 1) | (pool[origins] != _BLANK)].min(initial=len(data))
+        return Aligned(pool[ranges(origins, produced)], sources), indent
 
     def _longest_keys(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all positions at once: the longest key's length and replacement."""
@@ -81,6 +86,12 @@ class CharacterMap:
         return lengths, replacements
 
 
+def _character_starts(text: bytes) -> np.ndarray:
+    """For each byte, and for the end of the text: where its character starts."""
+    is_first = np.append(np.frombuffer(text, np.uint8) & 0xC0 != 0x80, True)
+    return np.maximum.accumulate(np.arange(len(is_first)) * is_first)
+
+
 def _children(units: np.ndarray) -> np.ndarray:
     return (units >> 10) << ((units & 0x200) >> 6)
 
@@ -104,20 +115,21 @@ class Normalizer(NamedTuple):
     def apply(self, text: bytes) -> Aligned:
         """Normalise valid UTF-8."""
         if self.character_map:
-            aligned = self.character_map.apply(text, self.protected)
+            aligned, indent = self.character_map.apply(text, self.protected)
         else:
-            aligned = Aligned(np.frombuffer(text, np.uint8), np.arange(len(text) + 1))
+            aligned = Aligned(np.frombuffer(text, np.uint8), _character_starts(text))
+            indent = len(text) - len(text.lstrip(b" "))
+        start = indent if self.trims_blanks else 0
         if self.trims_blanks:
             is_blank = aligned.data == _BLANK
             aligned = aligned.keep(~(is_blank & np.append(True, is_blank)[:-1]))
-        if not text or (self.trims_blanks and not len(aligned.data)):
+        if start == len(text):
             return aligned
 
         data, sources = _unmark_blanks(aligned)
         blank = np.array([_BLANK], np.uint8)
         if self.adds_blank and not self.blank_is_suffix:
-            data = np.concatenate([blank, data])
-            sources = np.concatenate([sources[:1] if self.trims_blanks else [0], sources])
+            data, sources = np.concatenate([blank, data]), np.append(start, sources)
         if self.trims_blanks:
             length = len(data.tobytes().rstrip(b" "))
             data, sources = data[:length], sources[: length + 1]
