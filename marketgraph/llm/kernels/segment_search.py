@@ -17,6 +17,7 @@ from marketgraph.llm.kernels.arrays import ranges
 SEGMENT_WIDTHS = (16, 4, 2)
 
 _CANDIDATES_AT_A_TIME = 256
+_STRIP = 64
 _COMPONENTS_AT_A_TIME = 1 << 18
 
 # One more profile component, this share of the length, lifts a bound above any rounding error.
@@ -52,7 +53,8 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, k
     """
     levels = [(profiles_of(queries, w), profiles_of(candidates, w)) for w in SEGMENT_WIDTHS]
     best = Matches(*np.empty((3, 0), np.int64))
-    bars = np.full(len(queries), -np.inf)
+    queries, candidates = _narrowed(queries, candidates)
+    bars = _opening_bars(queries, candidates, levels[-1], own, k)
     start = 0
     while start < len(candidates):
         end = min(start + min(start + k + 1, _CANDIDATES_AT_A_TIME), len(candidates))
@@ -69,6 +71,33 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, k
     return best
 
 
+def _narrowed(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides in the narrowest type in which no inner product overflows."""
+    reach = _magnitude(queries) * _magnitude(candidates) * queries.shape[1]
+    kind = next((kind for kind in (np.int32, np.int64) if reach <= np.iinfo(kind).max), object)
+    return queries.astype(kind), candidates.astype(kind)
+
+
+def _opening_bars(
+    queries: np.ndarray,
+    candidates: np.ndarray,
+    finest: tuple[np.ndarray, np.ndarray],
+    own: np.ndarray,
+    k: int,
+) -> np.ndarray:
+    """For each query, a score that ``k`` candidates are known to reach.
+
+    From each strip of candidates, the one with the highest bound is scored.
+    """
+    asking, scores = np.arange(len(queries)), [np.full(len(queries), -np.inf)] * k
+    for start in range(0, len(candidates), _STRIP):
+        offered = start + (finest[0] @ finest[1][start : start + _STRIP].T).argmax(axis=1)
+        found = _scores(queries, candidates, asking, offered)
+        scores.append(np.where(offered == own, -np.inf, found))
+        scores = list(np.sort(scores, axis=0)[1:])
+    return scores[0]
+
+
 def _survivors(
     levels: list[tuple[np.ndarray, np.ndarray]], bars: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -93,13 +122,12 @@ def _scores(
     for start in range(0, len(asking), step):
         pairs = slice(start, start + step)
         ours, theirs = queries[asking[pairs]], candidates[offered[pairs]]
-        if _magnitude(ours) * _magnitude(theirs) * ours.shape[1] <= _LARGEST:
-            scores[pairs] = np.einsum("ij,ij->i", ours, theirs)
+        if ours.dtype == object:
+            scores[pairs] = (ours * theirs).sum(axis=1).clip(-_LARGEST, _LARGEST)
         else:
-            exact = (ours.astype(object) * theirs.astype(object)).sum(axis=1)
-            scores[pairs] = exact.clip(-_LARGEST, _LARGEST)
+            scores[pairs] = np.einsum("ij,ij->i", ours, theirs)
     return scores
 
 
 def _magnitude(values: np.ndarray) -> int:
-    return max(int(values.max()), -int(values.min()))
+    return max(1, int(values.max()), -int(values.min()))
