@@ -186,6 +186,7 @@ def _segments(words: Words, labels: np.ndarray, names: pa.Array) -> pa.Array:
     opens = opens_run(words.text_numbers, labels)
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     origins = words.texts.bounds[words.text_numbers[firsts]]
-    fields = [words.starts[firsts] - origins, words.ends[lasts] - origins, names.take(labels[firsts])]
+    starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
+    fields = [starts, ends, names.take(labels[firsts])]
     bounds = np.searchsorted(firsts, words.bounds).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=_SEGMENT))

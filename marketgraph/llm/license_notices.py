@@ -73,7 +73,9 @@ _WORDINGS = {
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU Affero General Public License as published by the Free Software Foundation.",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
@@ -145,7 +147,8 @@ def starter_examples(spark: SparkSession, per_class: int = 250, seed: int = 0) -
         return " ".join(prose(dice.choice((0, 0, 30))) + words + prose(dice.choice((0, 0, 30))))
 
     def notice(family: str) -> str:
-        return dice.choice(dice.choice((TEMPLATES[family], _WORDINGS.get(family, TEMPLATES[family]))))
+        wordings = _WORDINGS.get(family, TEMPLATES[family])
+        return dice.choice(dice.choice((TEMPLATES[family], wordings)))
 
     def other_notice() -> str:
         return dice.choice(_FRAMES).format(dice.choice(_OTHER_NAMES).format(word(), word()))

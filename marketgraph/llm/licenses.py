@@ -145,7 +145,7 @@ def train(
     strangers = softmax(scores / temperature)[labels == 1, 2:].max(axis=1, initial=0)
     bar = np.quantile(np.append(strangers, 0), 1 - _MISTAKEN_UNKNOWNS)
     by_family = {
-        family: list(filter(None, map(_word_pairs, templates.get(family, ())))) for family in classes
+        name: list(filter(None, map(_word_pairs, templates.get(name, ())))) for name in classes
     }
     calibrated = (weights / temperature).astype(np.float32)
     return LicenseModel(classes, vocabulary, calibrated, max(0.5, float(bar)), by_family)

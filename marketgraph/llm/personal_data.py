@@ -56,7 +56,7 @@ class Tagger:
     chain: crf.ChainModel
 
     def find(self, portion: list[str]) -> list[list[Span]]:
-        """The spans of each text, by start; those of patterns first, in the order of their kinds."""
+        """The spans of each text, by start; those of patterns first, in the order of the kinds."""
         tokens = tokens_of(portion)
         found: list[list[Span]] = [[] for _ in portion]
         is_matched = np.zeros(len(tokens.texts.codes), bool)

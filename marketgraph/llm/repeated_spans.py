@@ -245,7 +245,7 @@ def _find_homes(batches: Batches) -> Batches:
 def _passages(
     sources: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, found: Stretches, width: int
 ) -> pa.RecordBatch:
-    """Stretches as rows. ``sources`` has the slab, start and document of each string in the data."""
+    """Stretches as rows. ``sources`` has the slab, start and document of each string."""
     stretch, starts, ends = chop(found.starts, found.ends, _PASSAGE_WINDOWS)
     ends = ends + width - 1
     text = binary_column(data[ranges(starts, ends - starts)], bounds_of(ends - starts))

@@ -114,7 +114,7 @@ def write_archives(
 
     Each record's chunks must form a run, as :func:`page_chunks`, :func:`read_chunks` and
     :func:`in_record_order` leave them. The manifest is stored in the folder, and is what counts: a
-    task that is run again writes new files, and only those of the attempt that succeeded are listed.
+    task that is run again writes new files, and only those of its successful attempt are listed.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_files, (folder / "archives").create().uri(), date, file_bytes)
