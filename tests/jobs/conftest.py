@@ -4,15 +4,13 @@ A test names its job with the mark ``job`` and gets the outcome as ``result`` or
 tables leave most cores idle, so the jobs of a module are started together.
 """
 
-import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from tests.support.marketplace import awkward_tables, write_tables
 from tests.support.plans import treat_everything_as_hot
-from tests.support.tables import Tables, rows_of
+from tests.support.tables import Tables, rows_of, stored_tables
 
 DEFAULT_TABLES = ("awkward", "empty", "sf0.001")
 JOBS_AT_A_TIME = 5
@@ -38,7 +36,7 @@ def tables(request, spark, tmp_path_factory):
         elif request.param == "empty":
             path = write_tables(tmp_path_factory.mktemp("empty"))
         else:
-            path = Path(os.environ["TEST_DATA_DIR"]) / request.param
+            path = stored_tables(request.param)
         yield Tables(spark, path)
 
 

@@ -1,5 +1,6 @@
 """A folder of tables, seen through Spark, through DuckDB and as plain Python rows."""
 
+import os
 from collections import namedtuple
 from pathlib import Path
 
@@ -13,6 +14,15 @@ from marketgraph.plans.catalog import JOBS
 from marketgraph.sources.tables import SCHEMAS
 
 
+def stored_tables(name: str) -> Path:
+    """A folder of tables under ``TEST_DATA_DIR``, or at an absolute path."""
+    if Path(name).is_absolute():
+        return Path(name)
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of stored tables")
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """Named tuples, with times as plain UTC datetimes."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
