@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from threading import Event
 
+from marketgraph.operators.dashboard import RECENT
 from marketgraph.plans.catalog import AREAS, JOBS, jobs_of, summary_of
 from marketgraph.session import get_session
 from marketgraph.settings import LiveSettings, Pacing, Windowing
@@ -15,7 +16,7 @@ from marketgraph.storage.scratch import scratch_scope
 from marketgraph.streaming.service import LiveService
 
 # The options of `run` that are handed on to the job, by the name of the job's parameter.
-_JOB_OPTIONS = {"output_dir": "--output", "cutoff": "--cutoff"}
+_JOB_OPTIONS = {"output_dir": "--output", "cutoff": "--cutoff", "recent": "--recent"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,7 +55,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
 def _serve(arguments: argparse.Namespace) -> None:
     try:
         windowing = Windowing(arguments.window, arguments.slide, arguments.lateness)
-        pacing = Pacing(arguments.files_per_batch, arguments.trigger, arguments.drain)
+        pace = arguments.files_per_batch, arguments.trigger, arguments.drain
+        pacing = Pacing(*pace, arguments.max_file_age)
     except ValueError as error:
         raise SystemExit(f"marketgraph: {error}") from None
     folders = arguments.events, arguments.output, arguments.checkpoints
@@ -68,7 +70,7 @@ def _show_panels(arguments: argparse.Namespace) -> None:
     service = LiveService(get_session(arguments.master), settings)
     with _stop_on_signal() as stop:
         while True:
-            for title, panel in service.panels().items():
+            for title, panel in service.panels(arguments.recent).items():
                 print(title)
                 panel.show(arguments.rows, truncate=False)
             if arguments.every is None or stop.wait(arguments.every):
@@ -122,12 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the stored tables")
     run.add_argument("--output", dest="output_dir", help="folder to keep the job's own tables in")
     run.add_argument("--cutoff", type=_utc_time, help="end of a model's training time, ISO 8601")
+    run.add_argument("--recent", type=int, help=f"newest events to cover (default {RECENT})")
     run.add_argument("--save", help="new folder to write the result to, instead of printing it")
 
     live = commands.add_parser("live", parents=[on_spark, folders], help="run the live service")
     live.set_defaults(command=_serve)
     live.add_argument("--checkpoints", help="folder of the jobs' progress (default: in --output)")
     live.add_argument("--drain", action="store_true", help="end once the landed files are read")
+    live.add_argument("--max-file-age", type=int, help="days after which files are passed over")
     for option, default, meaning in (
         ("--window", Windowing.window_seconds, "length of a window in seconds"),
         ("--slide", Windowing.slide_seconds, "seconds from one window's start to the next"),
@@ -142,4 +146,5 @@ def _parser() -> argparse.ArgumentParser:
     )
     panels.set_defaults(command=_show_panels)
     panels.add_argument("--every", type=float, help="seconds between refreshes (default: once)")
+    panels.add_argument("--recent", type=int, default=RECENT, help="newest files to cover")
     return parser

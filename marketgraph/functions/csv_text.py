@@ -3,14 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# RFC 4180 quoting: a quote is escaped by doubling it and a backslash is an ordinary character.
-QUOTING = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 # A field may open with quoted stretches, which can span lines. Possessive quantifiers keep the
 # match linear and off the stack, however long the file is.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
@@ -22,6 +14,13 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
-def csv_fields(record: Column, schema: str) -> Column:
-    """One record as a struct. Empty and missing fields are null; other text stays as it is."""
-    return F.from_csv(record, schema, QUOTING)
+def csv_fields(record: Column) -> Column:
+    """The fields of one record as an array. Empty ones are null; other text stays as it is."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.substring(field, 2, F.length(field) - 1 - field.endswith('"').cast("int"))
+        text = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        return F.when(~field.isin("", '"', '""'), text.otherwise(field))
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, unquoted)

@@ -1,6 +1,6 @@
 """Time arithmetic counted from the epoch, so that the session's time zone never matters."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.settings import Windowing
@@ -12,6 +12,9 @@ DAY = 86_400
 
 MICROS_PER_SECOND = 1_000_000
 
+# Spark's watermark starts at the epoch. Moved ahead by this much, any date from year 1 on is later.
+HEAD_START = 2_000 * 366 * DAY
+
 
 def slot(time: Column | str, seconds: int) -> Column:
     """The number of the interval of ``seconds`` that ``time`` falls in."""
@@ -33,6 +36,13 @@ def plus_seconds(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
 
 
+def with_early_watermark(events: DataFrame, delay: str, head_start: int = HEAD_START) -> DataFrame:
+    """Move ``event_time`` ahead and put a watermark on it. The caller moves its results back."""
+    ahead = F.try_add(F.unix_micros("event_time"), F.lit(head_start * MICROS_PER_SECOND))
+    moved = events.withColumn("event_time", F.timestamp_micros(ahead))
+    return moved.withWatermark("event_time", delay)
+
+
 def sliding_window(windowing: Windowing) -> Column:
     """The windows that hold an event, as column ``window``.
 

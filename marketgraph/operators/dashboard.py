@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.skew import skew_join, top_per_group
@@ -28,6 +28,12 @@ def vertex_style() -> list[Column]:
     return [color.alias("color"), title.alias("title")]
 
 
+def legend(spark: SparkSession) -> DataFrame:
+    """The ``color`` of each vertex ``type``."""
+    entries = (F.lit(text) for entry in VERTEX_COLORS.items() for text in entry)
+    return spark.range(1).select(F.explode(F.create_map(*entries)).alias("type", "color"))
+
+
 def graph_size(graph: Graph, scope: Sequence[str] = ()) -> DataFrame:
     """The numbers of vertex and edge rows, dangling edges included."""
     return (
@@ -78,20 +84,24 @@ def events_of_newest_files(files: DataFrame, limit: int = RECENT) -> DataFrame:
     return decode_events(newest, "content").where(~F.col("malformed"))
 
 
-def activity_panels(recent: DataFrame) -> DataFrame:
-    """Over a short list of events: the count of each action, and the purchases of each category."""
+def activity_counts(events: DataFrame, *scope: str) -> DataFrame:
+    """The count ``n`` of each action and of each category's purchases, by panel and item."""
     bought_category = F.when(is_action(PURCHASE), F.col("product_cat"))
     items = F.stack(F.lit(2), F.lit("actions"), "action_type", F.lit("purchases"), bought_category)
-    most_first = Window.partitionBy("panel").orderBy(F.desc("n"), "item")
     return (
-        recent.select(items.alias("panel", "item"))
+        events.select(*scope, items.alias("panel", "item"))
         .where(present("item"))
-        .groupBy("panel", "item")
+        .groupBy(*scope, "panel", "item")
         .agg(F.count("*").alias("n"))
-        .withColumn("position", F.row_number().over(most_first))
     )
 
 
+def activity_panels(recent: DataFrame) -> DataFrame:
+    """The :func:`activity_counts` of a short list of events, each with its place in its panel."""
+    most_first = Window.partitionBy("panel").orderBy(F.desc("n"), "item")
+    return activity_counts(recent).withColumn("position", F.row_number().over(most_first))
+
+
 def _among_newest(rows: DataFrame, time: str, limit: int) -> Column:
     """A filter that rules out whatever is older than ``limit`` of the ``rows``.
 

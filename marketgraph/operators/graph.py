@@ -106,6 +106,13 @@ def graph_of(events: DataFrame) -> Graph:
     return Graph(vertices(events), edges(events))
 
 
+def size_of(events: DataFrame) -> DataFrame:
+    """``n_vertices`` and ``n_edges`` of the graph of ``events``, without working out any label."""
+    n_vertices = mentioned_ids(events).agg(F.count_distinct("id")).scalar()
+    n_edges = edges(events).agg(F.count("*").alias("n_edges"))
+    return n_edges.select(n_vertices.alias("n_vertices"), "n_edges")
+
+
 def weighted_edges(edge_rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per distinct edge with its ``edge_count``; an offer always counts once."""
     edge_count = F.when(F.col("relationship") == OFFER, 1).otherwise(F.count("*"))

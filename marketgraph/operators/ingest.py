@@ -2,15 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import has_content
-from marketgraph.functions.times import HOUR, slot, utc_day
+from marketgraph.functions.times import utc_day
 from marketgraph.schema import DELIVERY_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from marketgraph.sources.landing import decode_files
 from marketgraph.storage.folder import Folder
+from marketgraph.storage.formats import PARQUET
 from marketgraph.storage.scratch import materialize, scratch_scope
 from marketgraph.storage.versions import VersionedTables
 
@@ -38,6 +38,7 @@ class LoadedFiles:
             lines = materialize(lines.withColumn("line", F.when(F.col("malformed"), F.col("line"))))
             good, bad = lines.where(~F.col("malformed")), lines.where("malformed")
             self._store.publish({"events": good, "quarantine": bad, "ledger": new})
+        self._store.fold()
 
     def events(self) -> DataFrame:
         """The well-formed lines, typed."""
@@ -61,62 +62,75 @@ class LoadedFiles:
 class EventHistory:
     """A stored history that takes in only events it does not hold yet.
 
-    Events have no id, so two are the same if all eight fields are, null being equal to null.
+    Events have no id, so two are the same if all eight fields are, null being equal to null. They
+    are partitioned by the UTC day of their time, and each version keeps its own counts per day, so
+    a merge reads only the days that it has events for.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._store = VersionedTables(folder, {"deliveries": DELIVERY_SCHEMA})
+        schemas = {
+            "deliveries": f"{DELIVERY_SCHEMA}, day date",
+            "days": "event_day date, n_copies bigint, last_id bigint",
+        }
+        self._store = VersionedTables(folder, schemas, PARQUET.partitioned_by("day"))
 
     def start_from(self, deliveries: DataFrame) -> None:
         """Fill a new history with existing rows, repeats included. An old one is left alone."""
         if self._store.latest() is None:
-            self._store.publish({"deliveries": deliveries})
+            self._append(deliveries)
 
     def deliveries(self) -> DataFrame:
         """All rows of the history."""
-        return self._store.read_all("deliveries")
+        return self._store.read_all("deliveries").drop("day")
+
+    def on_days_of(self, events: DataFrame) -> DataFrame:
+        """The history's rows from the days that ``events`` fall on. A null time is a day too."""
+        days = [day for (day,) in events.select(F.unix_date(_day())).distinct().collect()]
+        is_wanted = F.unix_date("day").isin(days) | (F.isnull("day") & F.lit(None in days))
+        return self._store.read_all("deliveries").where(is_wanted).drop("day")
 
     def merge(self, files: DataFrame) -> DataFrame:
         """Append the new events in ``files``, and report the counts per day of event time.
 
         A new event arrives when its first file was modified and gets an unused ``delivery_id``.
         """
-        before = self.deliveries()
+        self._store.fold()
+        before = self._store.read_all("days")
         incoming = materialize(
             decode_files(files, "modified_at")
             .where(has_content())
             .groupBy(*EVENT_FIELDS)
             .agg(F.count("*").alias("n_copies"), F.min("modified_at").alias("arrived_at"))
         )
-        last_id = before.agg(F.max("delivery_id")).first()[0] or 0
-        new = _not_in(incoming, before).withColumn(
-            "delivery_id", F.try_add(F.lit(last_id), F.monotonically_increasing_id() + 1)
-        )
-        inserted = self._store.read("deliveries", self._store.publish({"deliveries": new}))
+        # Structs are compared, since their fields match when both are null.
+        event = F.struct(*EVENT_FIELDS).alias("event")
+        held = self.on_days_of(incoming).select(event).distinct()
+        last_id = before.agg(F.max("last_id")).first()[0] or 0
+        next_id = F.try_add(F.lit(last_id), F.monotonically_increasing_id() + 1)
+        new = incoming.select("*", event).join(held, "event", "left_anti").drop("event")
+        with scratch_scope():
+            inserted = self._append(materialize(new.withColumn("delivery_id", next_id)))
         return _counts_per_day(
-            n_before=before.withColumn("n_copies", F.lit(1)),
-            n_incoming=incoming,
-            n_inserted=inserted.withColumn("n_copies", F.lit(1)),
-            n_after=self.deliveries().withColumn("n_copies", F.lit(1)),
+            n_before=before,
+            n_incoming=incoming.withColumn("event_day", _day()),
+            n_inserted=inserted,
+        ).withColumn("n_after", F.col("n_before") + F.col("n_inserted"))
+
+    def _append(self, deliveries: DataFrame) -> DataFrame:
+        """Publish further rows, and return their counts per day."""
+        days = deliveries.groupBy(_day().alias("event_day")).agg(
+            F.count("*").alias("n_copies"), F.max("delivery_id").alias("last_id")
         )
+        tables = {"deliveries": deliveries.withColumn("day", _day()), "days": days}
+        return self._store.read("days", self._store.publish(tables))
 
 
-def _not_in(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """The incoming events that equal no row of the history.
-
-    Only the hours of the history in which an incoming event falls are shuffled for the comparison.
-    Structs are compared, since their fields match when both are null.
-    """
-    hour = F.struct(slot("event_time", HOUR).alias("number")).alias("hour")
-    event = F.struct(*EVENT_FIELDS).alias("event")
-    hours = materialize(incoming.select(hour).distinct())
-    held = skew_join(history.select(hour, event), hours, "hour", "left_semi").select("event")
-    return incoming.select("*", event).join(held.distinct(), "event", "left_anti").drop("event")
+def _day() -> Column:
+    return utc_day("event_time")
 
 
 def _counts_per_day(**tables: DataFrame) -> DataFrame:
-    """One column per table, with the sum of its ``n_copies`` on each UTC day."""
-    day = utc_day("event_time").alias("event_day")
-    parts = (rows.select(day, F.col("n_copies").alias(name)) for name, rows in tables.items())
+    """One column per table, with the sum of its ``n_copies`` on each ``event_day``."""
+    parts = (rows.select("event_day", F.col("n_copies").alias(n)) for n, rows in tables.items())
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.groupBy("event_day").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in tables))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.balanced.running import next_row, with_running
-from marketgraph.balanced.skew import salted_join
+from marketgraph.balanced.running import max_before, next_row, with_running
+from marketgraph.balanced.skew import first_per_group, salted_join, skew_join
 from marketgraph.functions.events import present
-from marketgraph.operators.graph import newest_vertices, weighted_edges
-from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, Graph
+from marketgraph.operators.graph import newest_first, newest_vertices, weighted_edges
+from marketgraph.schema import ACTIONS, EDGE_COLUMNS, OFFER, PRODUCT, SELLER, USER, Graph
 from marketgraph.storage.scratch import materialize
 
 PER_SNAPSHOT = ("snapshot_id",)
@@ -97,6 +97,42 @@ def changes(snapshot_edges: DataFrame) -> DataFrame:
     )
 
 
+def restored_vertices(snapshots: Graph) -> DataFrame:
+    """A vertex for every id that a snapshot's edges name and its vertices lack.
+
+    Type and label come from the id's last earlier snapshot, ``from_snapshot_id``. Without one, the
+    id's place in the snapshot's own edges tells its type.
+    """
+    is_offer = F.col("relationship").eqNullSafe(OFFER)
+    ends = F.stack(F.lit(2), "dst", F.lit(True), F.lit(False), "src", F.lit(False), is_offer)
+    role = F.when(F.bool_or("is_dst"), PRODUCT).when(F.bool_or("offers"), SELLER).otherwise(USER)
+    key = ["snapshot_id", "id"]
+    missing = materialize(
+        snapshots.edges.select("snapshot_id", ends.alias("id", "is_dst", "offers"))
+        .where(present("id"))
+        .groupBy(*key)
+        .agg(role.alias("role"))
+        .join(snapshots.vertices.select(*key).distinct(), key, "left_anti")
+    )
+    sightings = skew_join(snapshots.vertices, missing.select("id").distinct(), "id", "left_semi")
+    stored = first_per_group(sightings, key, newest_first("snapshot_id"))
+    rows = stored.select(*key, F.struct("snapshot_id", "type", "label").alias("row"))
+    timeline = materialize(missing.unionByName(rows, allowMissingColumns=True))
+
+    own_label = F.when(F.col("role") == SELLER, F.col("id"))
+    was_seen = present("last")
+    return (
+        with_running(timeline, ["id"], ["snapshot_id"], last=max_before("row"))
+        .where(present("role"))
+        .select(
+            *key,
+            F.when(was_seen, F.col("last.type")).otherwise(F.col("role")).alias("type"),
+            F.when(was_seen, F.col("last.label")).otherwise(own_label).alias("label"),
+            F.col("last.snapshot_id").alias("from_snapshot_id"),
+        )
+    )
+
+
 def last_seen_vertices(snapshot_vertices: DataFrame) -> DataFrame:
     """One vertex per id, as its newest snapshot has it."""
     return newest_vertices(snapshot_vertices.where(present("id")), "snapshot_id")

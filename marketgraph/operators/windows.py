@@ -1,12 +1,21 @@
 """Action counts per sliding window of event time."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import is_action
-from marketgraph.functions.times import DAY, plus_seconds, sliding_window, slot, slot_start
+from marketgraph.functions.times import (
+    DAY,
+    HEAD_START,
+    plus_seconds,
+    sliding_window,
+    slot,
+    slot_start,
+    with_early_watermark,
+)
 from marketgraph.schema import ACTIONS
 from marketgraph.settings import Windowing
 from marketgraph.storage.folder import Folder
@@ -18,9 +27,14 @@ COUNTS_SCHEMA = (
 COUNTS_KEYS = ("window_start", "action_type")
 
 
-def with_lateness_bound(events: DataFrame, windowing: Windowing) -> DataFrame:
-    """Let a stream forget windows that the lateness bound has passed. No effect on a table."""
-    return events.withWatermark("event_time", f"{windowing.lateness_seconds} seconds")
+def within_lateness_bound(
+    events: DataFrame, windowing: Windowing, aggregate: Callable[[DataFrame, Windowing], DataFrame]
+) -> DataFrame:
+    """Aggregate a stream by window, forgetting the windows that the lateness bound has passed."""
+    head_start = HEAD_START + -HEAD_START % windowing.slide_seconds
+    bounded = with_early_watermark(events, f"{windowing.lateness_seconds} seconds", head_start)
+    back = {bound: plus_seconds(bound, -head_start) for bound in ("window_start", "window_end")}
+    return aggregate(bounded, windowing).withColumns(back)
 
 
 def window_bounds() -> list[Column]:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.operators import dashboard, excerpts, graph
+from marketgraph.operators.dashboard import RECENT
 from marketgraph.plans.sql_parts import EDGES, FEED, VERTICES
 from marketgraph.schema import VERTEX_COLUMNS
 from marketgraph.sources.exports import decode_exports
+from marketgraph.sources.replay import FILE_ORDER, Replay, workspace
 from marketgraph.sources.tables import event_files, feed_events, read_for_parsing
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.scratch import materialize, output_folder
+from marketgraph.streaming.dashboard import RefreshLoop
 
 
 def dashboard_graph_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,29 +24,49 @@ def dashboard_graph_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.graph_panels(decode_exports(read_for_parsing(spark, data_dir, "export_files")))
 
 
-def dashboard_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_recent_activity(
+    spark: SparkSession, data_dir: str, recent: int = RECENT
+) -> DataFrame:
     """Count the actions, and the purchases per category, in the 100 newest event files.
 
     A row is one ``item`` of the ``panel`` actions or purchases, with its count and rank. Unreadable
-    files are passed over, so that one bad file cannot blank the panels.
+    files are passed over, so that one bad file cannot blank the panels. ``recent`` changes the 100.
+    """
+    newest = dashboard.events_of_newest_files(event_files(spark, data_dir), recent)
+    return dashboard.activity_panels(newest)
+
+
+def dashboard_refresh_loop(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recent: int = RECENT,
+    refresh_seconds: int = 5,
+) -> DataFrame:
+    """Publish the dashboard's side column every five seconds as files land, with its legend.
+
+    One row per refresh, ``panel`` and ``item``, counted over the ``recent`` newest files of that
+    moment. An interval in which no file landed needs no refresh.
     """
-    return dashboard.activity_panels(dashboard.events_of_newest_files(event_files(spark, data_dir)))
+    job = RefreshLoop(output_folder(spark, output_dir), recent, refresh_seconds)
+    with workspace(spark, output_dir) as folder:
+        return job.run_replay(Replay(folder, data_dir, "event_files", FILE_ORDER, job.columns))
 
 
-def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_events(spark: SparkSession, data_dir: str, recent: int = RECENT) -> DataFrame:
     """Fetch the 100 most recently delivered events of the history.
 
     Returns whole deliveries, the newest at ``position`` 1. Those that hold nothing are left out.
     """
-    return dashboard.recent_events(feed_events(spark, data_dir))
+    return dashboard.recent_events(feed_events(spark, data_dir), recent)
 
 
-def recent_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_action_counts(spark: SparkSession, data_dir: str, recent: int = RECENT) -> DataFrame:
     """Fill the dashboard's two activity panels from the history's 100 latest deliveries.
 
     The columns are those of ``dashboard_recent_activity``, which reads raw files instead.
     """
-    return dashboard.activity_panels(recent_events(spark, data_dir))
+    return dashboard.activity_panels(recent_events(spark, data_dir, recent))
 
 
 def vertex_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +83,7 @@ def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row, ``n_vertices`` and ``n_edges``, for the graph panel's caption.
     """
-    return dashboard.graph_size(graph.graph_of(feed_events(spark, data_dir)))
+    return graph.size_of(feed_events(spark, data_dir))
 
 
 def busiest_subgraph(
@@ -107,6 +130,24 @@ SELECT panel, item, count(*) AS n,
 FROM items WHERE item IS NOT NULL GROUP BY panel, item
 """
 
+DASHBOARD_REFRESH_LOOP_SQL = r"""
+WITH files AS (
+    SELECT if(json_valid(content) AND regexp_matches(content, '^\s*\{'), content, NULL) AS doc,
+        time_bucket(INTERVAL 5 SECOND, make_timestamp(epoch_us(modified_at))) AS interval_start,
+        row_number() OVER (ORDER BY modified_at, file_id) AS number
+    FROM event_files WHERE ends_with(file_name, '.json')),
+refreshes AS (
+    SELECT interval_start + INTERVAL 5 SECOND AS refresh_at, max(number) AS last
+    FROM files GROUP BY ALL),
+items AS (
+    SELECT number, 'actions' AS panel, doc ->> 'action_type' AS item FROM files
+    UNION ALL
+    SELECT number, 'purchases', doc ->> 'product_cat' FROM files
+    WHERE (doc ->> 'action_type') = 'ACHAT')
+SELECT refresh_at, panel, item, count(*) AS n
+FROM refreshes JOIN items ON number BETWEEN last - 99 AND last WHERE item IS NOT NULL GROUP BY ALL
+"""
+
 RECENT_EVENTS_SQL = f"""
 WITH {FEED}
 SELECT delivery_id,

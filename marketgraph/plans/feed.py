@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgraph.operators import quality
+from marketgraph.operators.archive import FileArchive
 from marketgraph.operators.ingest import EventHistory, LoadedFiles
 from marketgraph.plans.sql_parts import FEED, KNOWN_ACTION, LINES
-from marketgraph.sources.tables import feed_events, price_bands, read_for_parsing
+from marketgraph.sources.tables import event_files, feed_events, price_bands, read_for_parsing
 from marketgraph.storage.scratch import output_folder
 from marketgraph.storage.versions import publish_tables
 
@@ -76,6 +77,19 @@ def action_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.action_mix(feed_events(spark, data_dir))
 
 
+def archive_landing_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pack the landed JSON files into a verified daily archive; return its manifest.
+
+    The 100 newest stay out, as the dashboard still reads them. A row gives the size and SHA-256 of
+    a file as it was read back, and says that the landed one may be cleared. None is cleared here.
+    """
+    archive = FileArchive(output_folder(spark, output_dir) / "archive")
+    archive.add(event_files(spark, data_dir))
+    return archive.manifest()
+
+
 INGEST_EVENT_FILES_SQL = f"WITH {LINES} SELECT * FROM lines"
 
 MERGE_NEW_EVENTS_SQL = f"""
@@ -149,3 +163,11 @@ SELECT action_type, coalesce(n, 0) AS n_events, coalesce(n / sum(n) OVER (), 0)
     coalesce(expected_share, 0)::DOUBLE AS expected_share
 FROM counts FULL JOIN expected USING (action_type)
 """
+
+ARCHIVE_LANDING_FILES_SQL = """
+SELECT file_id, file_name, make_timestamp(epoch_us(modified_at)) AS modified_at,
+    make_timestamp(epoch_us(modified_at))::DATE AS archive_day, strlen(content) AS n_bytes,
+    sha256(content) AS sha256
+FROM event_files WHERE ends_with(file_name, '.json')
+ORDER BY modified_at DESC, file_id DESC OFFSET 100
+"""

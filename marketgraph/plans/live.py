@@ -12,15 +12,19 @@ from marketgraph.streaming.counts import ActionCounts
 from marketgraph.streaming.graphs import GraphExport
 from marketgraph.streaming.service import LiveService
 
+# A backlog is taken in far larger batches than the live service's ten files.
+CATCH_UP = Pacing(files_per_batch=20_000)
+
 
 def stream_action_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
     """Stream the landed JSON files into a table of action counts per sliding window.
 
     Returns the table as the last batch left it: an ``event_count`` per window and action. An event
     that comes after the lateness bound has closed one of its windows is missing from that window;
-    ``late_window_repair`` puts such counts right.
+    ``late_window_repair`` puts such counts right. Windows close between batches, so the ``pacing``,
+    and nothing else, decides which late events still count.
     """
     job = ActionCounts(output_folder(spark, output_dir) / "action_counts")
     with replay.workspace(spark, output_dir) as folder:
@@ -57,7 +61,7 @@ def run_both_streams(
         feed = replay.history_as_json(folder, data_dir, pacing)
         feed.land()
         folders = feed.landing.path, output.path
-        service = LiveService(spark, LiveSettings(*folders, None, windowing, feed.pacing))
+        service = LiveService(spark, LiveSettings(*folders, None, windowing, feed.part_pacing))
         with feed.sized():
             service.run()
     return service.summary()

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgraph.functions.events import present
 from marketgraph.operators import snapshots
 from marketgraph.sources import tables
+from marketgraph.sources.replay import FILE_ORDER, Replay, workspace
 from marketgraph.storage.formats import CSV
-from marketgraph.storage.scratch import output_folder
+from marketgraph.storage.scratch import materialize, output_folder
 from marketgraph.storage.versions import publish_tables
+from marketgraph.streaming.dashboard import CurrentGraph
 
 
 def graph_csv_roundtrip(
@@ -74,6 +77,38 @@ def compact_snapshots(
     return publish_tables(output_folder(spark, output_dir) / "cumulative_graph", halves)["edges"]
 
 
+def repair_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mend torn snapshots by restoring the vertices that their edges lack; return those vertices.
+
+    The repaired vertices and edges are published together, so that the dashboard drops no edge any
+    more. Edges with a null end cannot be mended and go to a quarantine.
+    """
+    stored = tables.snapshots(spark, data_dir)
+    restored = materialize(snapshots.restored_vertices(stored))
+    repaired = {
+        "snapshot_vertices": stored.vertices.unionByName(restored.drop("from_snapshot_id")),
+        "snapshot_edges": stored.edges.where(present("src", "dst")),
+        "quarantine": stored.edges.where(~present("src", "dst")),
+    }
+    publish_tables(output_folder(spark, output_dir) / "repaired", repaired)
+    return restored
+
+
+def publish_current_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the newest complete graph export at one fixed place; return which was current when.
+
+    Outside readers follow the pointer file ``graph/_CURRENT``. An export with a half that is absent
+    or cut off, or without a vertex, never displaces the current one.
+    """
+    job = CurrentGraph(output_folder(spark, output_dir))
+    with workspace(spark, output_dir) as folder:
+        return job.run_replay(Replay(folder, data_dir, "export_files", FILE_ORDER, job.columns))
+
+
 GRAPH_CSV_ROUNDTRIP_SQL = """
 SELECT 'vertex' AS kind, * FROM snapshot_vertices
 UNION ALL BY NAME
@@ -134,3 +169,39 @@ WHERE relationship IN ('VUES', 'AIME', 'ACHAT', 'PROPOSE')
     AND src IN (SELECT id FROM snapshot_vertices) AND dst IN (SELECT id FROM snapshot_vertices)
 GROUP BY src, dst, relationship
 """
+
+REPAIR_SNAPSHOTS_SQL = """
+WITH ends AS (
+    SELECT snapshot_id, dst AS id, 'Product' AS role FROM snapshot_edges
+    UNION ALL
+    SELECT snapshot_id, src, if(relationship = 'PROPOSE', 'Seller', 'User') FROM snapshot_edges),
+missing AS (
+    SELECT snapshot_id, id, min(role) AS role
+    FROM ends ANTI JOIN snapshot_vertices USING (snapshot_id, id)
+    WHERE id IS NOT NULL GROUP BY ALL)
+SELECT m.snapshot_id, m.id, if(v.id IS NULL, role, v.type) AS type,
+    if(v.id IS NULL AND role = 'Seller', m.id, v.label) AS label, v.snapshot_id AS from_snapshot_id
+FROM missing m LEFT JOIN snapshot_vertices v ON v.id = m.id AND v.snapshot_id < m.snapshot_id
+QUALIFY row_number() OVER (
+    PARTITION BY m.snapshot_id, m.id
+    ORDER BY v.snapshot_id DESC, v.type NULLS LAST, v.label DESC NULLS LAST) = 1
+"""
+
+PUBLISH_CURRENT_GRAPH_SQL = r"""
+WITH halves AS (
+    SELECT export_id, file_name, {'at': epoch_us(modified_at), 'id': file_id} AS place,
+        regexp_extract_all(content, '("[^"]*")*[^,\r\n]*(,("[^"]*")*[^,\r\n]*)*') AS records,
+        greatest(len([r FOR r IN records IF r <> '']) - 1, 0) AS n,
+        ends_with(content, chr(10)) AS is_whole
+    FROM export_files
+    QUALIFY row_number() OVER (PARTITION BY export_id, file_name ORDER BY place) = 1),
+pairs AS (
+    SELECT export_id, greatest(v.place, e.place) AS later, v.n AS n_vertices, e.n AS n_edges
+    FROM halves v JOIN halves e USING (export_id)
+    WHERE v.file_name = 'graph_vertices.csv' AND e.file_name = 'graph_edges.csv'
+        AND v.is_whole AND e.is_whole AND v.n > 0)
+SELECT export_id, row_number() OVER (ORDER BY later) AS version,
+    make_timestamp(later.at) AS current_from,
+    make_timestamp(lead(later.at) OVER (ORDER BY later)) AS current_to, n_vertices, n_edges
+FROM pairs
+"""

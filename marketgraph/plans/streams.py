@@ -12,7 +12,7 @@ from marketgraph.plans.sql_parts import (
     WINDOWED,
 )
 from marketgraph.sources import replay, tables
-from marketgraph.sources.replay import ARRIVAL_ORDER, EVENT_ORDER
+from marketgraph.sources.replay import ANY_ORDER, ARRIVAL_ORDER, EVENT_ORDER, Replay
 from marketgraph.storage.scratch import output_folder
 from marketgraph.streaming.conversions import LikeReminders, PurchaseAttribution
 from marketgraph.streaming.counts import ClosedWindows, WindowUsers
@@ -114,7 +114,9 @@ def stream_unconverted_likes(
     yet are still waiting.
     """
     job = LikeReminders(output_folder(spark, output_dir))
-    return _over_history(job, data_dir, output_dir, EVENT_ORDER)
+    reminders = _over_history(job, data_dir, output_dir, EVENT_ORDER)
+    job.compact()
+    return reminders
 
 
 def stream_category_purchases(
@@ -161,7 +163,9 @@ def stream_recent_graph(
     Returns the edges that are left after the last batch, each with the time it was ``last_seen``.
     """
     job = RecentGraph(output_folder(spark, output_dir))
-    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
+    _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
+    job.compact()
+    return job.result()
 
 
 def approx_heavy_vertices(
@@ -173,7 +177,7 @@ def approx_heavy_vertices(
     and too low by at most a thousandth of the type's ``n_total``.
     """
     job = HeavyVertices(output_folder(spark, output_dir))
-    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
+    return _over_history(job, data_dir, output_dir, ANY_ORDER)
 
 
 def stream_component_merges(
@@ -186,7 +190,7 @@ def stream_component_merges(
     """
     job = ComponentTracker(output_folder(spark, output_dir))
     job.start_from(tables.snapshot_edges(spark, data_dir))
-    return _over_history(job, data_dir, output_dir, ARRIVAL_ORDER)
+    return _over_history(job, data_dir, output_dir, ANY_ORDER)
 
 
 def stream_dedup_events(
@@ -216,7 +220,7 @@ def stream_price_band_alerts(
     """
     job = PriceBandAlerts(output_folder(spark, output_dir), tables.price_bands(spark, data_dir))
     with replay.workspace(spark, output_dir) as folder:
-        return job.run_replay(replay.archived_files(folder, data_dir, job.columns))
+        return job.run_replay(Replay(folder, data_dir, "event_files", ANY_ORDER, job.columns))
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""

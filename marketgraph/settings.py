@@ -24,17 +24,23 @@ class Pacing:
 
     With ``drain`` a job works through the files that are already there, without pausing between
     batches, and then ends. Otherwise it looks for new files every ``trigger_seconds``.
+
+    A job remembers the name of every file that it has read. With ``max_file_age_days`` it forgets
+    those that are so much older than the newest, and then also skips new files of that age.
     """
 
     files_per_batch: int = 10
     trigger_seconds: int = 5
     drain: bool = False
+    max_file_age_days: int | None = None
 
     def __post_init__(self) -> None:
         if self.files_per_batch < 1:
             raise ValueError("a batch needs at least one file")
         if self.trigger_seconds < 0:
             raise ValueError("the trigger interval cannot be negative")
+        if self.max_file_age_days is not None and self.max_file_age_days < 1:
+            raise ValueError("files have to be remembered for at least a day")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ VERTEX_FILE = "graph_vertices.csv"
 EDGE_FILE = "graph_edges.csv"
 
 # Both files have three text fields, so they are parsed in the same pass.
-_FIELDS = "first string, second string, third string"
+_N_FIELDS = 3
 
 
 def decode_exports(files: DataFrame) -> Graph:
@@ -31,7 +31,9 @@ def decode_exports(files: DataFrame) -> Graph:
         skew_join(filled, complete, "export_id", "left_semi")
         .select("export_id", "is_vertex", F.posexplode(csv_records(F.col("content"))))
         .where(F.col("pos") > 0)
-        .select("export_id", "is_vertex", F.inline(F.array(csv_fields(F.col("col"), _FIELDS))))
+        .select("export_id", "is_vertex", csv_fields(F.col("col")).alias("fields"))
+        .withColumns({f"field_{n}": F.get("fields", n) for n in range(_N_FIELDS)})
+        .drop("fields")
     )
     vertices, edges = (records.where(F.col("is_vertex") == side) for side in (True, False))
     return Graph(

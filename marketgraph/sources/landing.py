@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from marketgraph.functions.json_events import event_fields, has_text, json_object
+from marketgraph.functions.json_events import event_fields, has_text, json_object, or_oversized
 from marketgraph.schema import EVENT_FIELDS
 from marketgraph.settings import Pacing
 
+# Left to itself, Spark skips files that are a week older than the newest.
+_ANY_AGE_DAYS = 10_000_000
+
 
 def decode_events(rows: DataFrame, text: str) -> DataFrame:
     """Add ``malformed`` and the eight event fields, read from the JSON in column ``text``."""
     # Going through a generator keeps later filters from being pushed down into a second parse.
-    parsed = rows.withColumn("_raw", F.explode_outer(F.array(json_object(F.col(text)))))
-    raw = F.col("_raw")
+    parsed, raw = rows, F.col("_raw")
+    for attempt in (json_object(F.col(text)), or_oversized(raw, F.col(text))):
+        parsed = parsed.withColumn("_raw", F.explode_outer(F.array(attempt)))
     return parsed.select(*rows.columns, raw.isNull().alias("malformed"), *event_fields(raw))
 
 
@@ -29,14 +34,18 @@ def decode_files(files: DataFrame, *keep: str) -> DataFrame:
     return decode_events(lines, "line")
 
 
+def file_reader(spark: SparkSession, pacing: Pacing) -> DataStreamReader:
+    """A reader that takes a folder's files at the given pace."""
+    age = f"{pacing.max_file_age_days or _ANY_AGE_DAYS}d"
+    return spark.readStream.options(maxFilesPerTrigger=pacing.files_per_batch, maxFileAge=age)
+
+
 def stream_events(spark: SparkSession, events_dir: str, pacing: Pacing = Pacing()) -> DataFrame:
     """The folder's well-formed events as a stream, oldest files first.
 
     A file is read once, so senders should write it elsewhere and move it in when it is complete.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", pacing.files_per_batch).text(
-        events_dir, lineSep="\n"
-    )
+    lines = file_reader(spark, pacing).text(events_dir, lineSep="\n")
     return decode_events(lines, "value").where(~F.col("malformed")).select(*EVENT_FIELDS)
 
 

@@ -1,45 +1,56 @@
-"""Replaying a stored table as a stream, to rebuild what a streaming job derives from it."""
+"""Replaying a stored table as a stream, to rebuild what a streaming job derives from it.
+
+Each row of a stored table stands for one delivered file, so ``files_per_batch`` counts rows. That
+setting alone decides where batches end. The table's bytes and the cluster's cores only decide into
+how many parts, and so tasks, a batch is packed.
+"""
 
 import math
 import re
-import time
-from collections import deque
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketgraph.balanced.running import with_row_number
 from marketgraph.functions.json_events import event_json
 from marketgraph.session import SHUFFLE_PARTITIONS, scoped_conf, shuffle_partitions
 from marketgraph.settings import Pacing
 from marketgraph.sources import landing, tables
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.formats import PARQUET, TEXT, FileFormat
+from marketgraph.storage.formats import PARQUET, TEXT
 from marketgraph.storage.scratch import scratch_folder
 from marketgraph.storage.versions import VersionedTables
 
 EVENT_ORDER = ("event_time", "delivery_id")
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 FILE_ORDER = ("modified_at", "file_id")
+ANY_ORDER = ()
+
+# For jobs whose result does not depend on the batches: so many, or more to keep them this short.
+USUAL_BATCHES = 3
+LONGEST_BATCH = 1_000_000_000
 
-MIN_BATCHES = 3
+# How much of the stored table goes into one part, and so into one task.
+MIN_PART_BYTES = 512 << 10
+MAX_PART_BYTES = 128 << 20
 
-# How much of the stored table goes into one file, and so into one task.
-MIN_FILE_BYTES = 512 << 10
-MAX_FILE_BYTES = 128 << 20
+_MOVES_AT_A_TIME = 16
 
 # How Spark names a written file: the number of the task, then that of the file within the task.
 _PART_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\..*")
 
 
 class Replay:
-    """A stored table, cut into consecutive files that wait to be moved into a landing folder.
+    """A stored table, packed into consecutive parts that wait to be moved into a landing folder.
 
-    The files are kept in ``folder``, so a later replay there goes on where this one stopped. With
+    The parts are kept in ``folder``, so a later replay there goes on where this one stopped. With
     ``as_json`` the only column is JSON text, which goes through the live feed's reader. Batches
-    follow back to back. Without a ``pacing``, they are as wide as the table and the cluster allow.
+    follow back to back. Without an ``order`` nothing is shuffled, and a batch may be shorter than
+    the ``pacing`` allows.
     """
 
     def __init__(
@@ -53,37 +64,51 @@ class Replay:
         pacing: Pacing | None = None,
     ) -> None:
         self._spark = spark = folder.spark
-        source = tables.location(spark, data_dir, table)
-        n_bytes = source.size_in_bytes()
-        width = _tasks_per_batch(spark, n_bytes)
-        least = Pacing().files_per_batch if as_json else 1
-        self.pacing = replace(pacing or Pacing(max(least, width)), drain=True)
-        self._partitions = min(shuffle_partitions(spark), max(width, n_bytes // MAX_FILE_BYTES))
-
-        rows, per_batch = tables.read(spark, data_dir, table), self.pacing.files_per_batch
-        ordered, rows_per_file = _cut(rows, order, n_bytes, per_batch)
-        parts = ordered.select(*columns)
-        file_format = (TEXT if as_json else PARQUET).in_files_of(rows_per_file)
-        origin = {"table": source.path, "bytes": n_bytes, "order": list(order)}
-        self._staged = _stage(folder / "staged", parts, file_format, origin)
-        self._schema = None if as_json else parts.schema
-
+        source, rows = tables.location(spark, data_dir, table), tables.read(spark, data_dir, table)
+        n_bytes, n_rows = source.size_in_bytes(), max(1, rows.count())
+        usual = Pacing(min(math.ceil(n_rows / USUAL_BATCHES), LONGEST_BATCH))
+        self.pacing = replace(pacing or usual, drain=True)
+        batch_rows = min(self.pacing.files_per_batch, n_rows)
+        width = min(batch_rows, _tasks_for(spark, n_bytes * batch_rows // n_rows))
+
+        file_format = TEXT if as_json else PARQUET
+        if order:
+            parts = _dealt(rows, order, n_rows, batch_rows, width).select(*columns)
+        else:
+            parts, file_format = rows.select(*columns), file_format.in_files_of(batch_rows // width)
+        origin = [source.path, n_bytes, list(order), parts.columns, batch_rows]
+        store = VersionedTables(folder / "staged", {"parts": parts.schema}, file_format)
+        notes = {"of": origin, "width": width}
+        staged = store.latest() or store.publish({"parts": parts}, notes=notes)
+        if staged.notes["of"] != origin:
+            raise ValueError(f"{folder.path} holds a replay of other input; use a new folder")
+
+        # What a reader of the landing folder has to be told, as it counts parts.
+        self.part_pacing = Pacing(staged.notes["width"], drain=True)
         self.landing = (folder / "landing").create()
-        self._waiting = deque(_in_order(self._staged))
-        self._n_files = len(self._waiting) + len(_in_order(self.landing))
-        self.n_batches = math.ceil(self._n_files / per_batch)
+        self._staged = store.folder / staged.name / "parts"
+        self._schema = None if as_json else parts.schema
+        self._waiting = set(self._staged.names())
+        self._parts = _in_order([*self._waiting, *self.landing.names()])
+        self.n_batches = math.ceil(len(self._parts) / self.part_pacing.files_per_batch)
 
     def land(self, share: float = 1.0) -> DataFrame:
-        """Let the next ``share`` of the waiting files arrive, and return the folder's stream."""
-        now = int(time.time())
-        for _ in range(math.ceil(len(self._waiting) * share)):
-            # Spark takes files in the order of their modification times.
-            modified = now + self._n_files - len(self._waiting)
-            self._staged.deliver(self._waiting.popleft(), self.landing, modified * 1000)
+        """Let the batches arrive up to this ``share`` of all, and return the folder's stream."""
+        width = self.part_pacing.files_per_batch
+        due = self._parts[: math.ceil(self.n_batches * share) * width]
+
+        def deliver(number: int, name: str) -> None:
+            if name in self._waiting:
+                # Spark takes files in the order of their modification times.
+                self._staged.deliver(name, self.landing, modified_millis=(number + 1) * 1000)
+
+        with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
+            list(pool.map(deliver, range(len(due)), due))
+        self._waiting.difference_update(due)
 
         if self._schema is None:
-            return landing.stream_events(self._spark, self.landing.path, self.pacing)
-        reader = self._spark.readStream.option("maxFilesPerTrigger", self.pacing.files_per_batch)
+            return landing.stream_events(self._spark, self.landing.path, self.part_pacing)
+        reader = landing.file_reader(self._spark, self.part_pacing)
         return reader.schema(self._schema).parquet(self.landing.path)
 
     def sized(self) -> AbstractContextManager[None]:
@@ -91,7 +116,8 @@ class Replay:
 
         Spark fits a batch shuffle to its data by itself, but not the state of a stream.
         """
-        return scoped_conf(self._spark, {SHUFFLE_PARTITIONS: str(self._partitions)})
+        partitions = min(shuffle_partitions(self._spark), self.part_pacing.files_per_batch)
+        return scoped_conf(self._spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 
 @contextmanager
@@ -122,46 +148,28 @@ def history_as_json(folder: Folder, data_dir: str, pacing: Pacing | None = None)
     return Replay(folder, data_dir, "feed_events", EVENT_ORDER, [line], as_json=True, pacing=pacing)
 
 
-def archived_files(folder: Folder, data_dir: str, columns: Sequence[str]) -> Replay:
-    """The archived landing folder, as one row per file."""
-    return Replay(folder, data_dir, "event_files", FILE_ORDER, columns)
-
-
 def archived_json(folder: Folder, data_dir: str, pacing: Pacing | None = None) -> Replay:
-    """The archived landing folder as raw text, with neighbouring small files packed together."""
+    """The archived landing folder as raw text, with the files of a batch packed together."""
     text = F.coalesce("content", F.lit("")).alias("text")
     return Replay(folder, data_dir, "event_files", FILE_ORDER, [text], as_json=True, pacing=pacing)
 
 
-def _tasks_per_batch(spark: SparkSession, n_bytes: int) -> int:
-    """One task for each core of the cluster, unless the table is too small to fill them."""
-    fillable = max(2, n_bytes // (MIN_BATCHES * MIN_FILE_BYTES))
-    return min(spark.sparkContext.defaultParallelism, fillable)
-
-
-def _cut(
-    rows: DataFrame, order: Sequence[str], n_bytes: int, per_batch: int
-) -> tuple[DataFrame, int]:
-    """The rows in consecutive partitions, and how many go into a file; 0 for one per partition."""
-    n_files = per_batch * max(MIN_BATCHES, math.ceil(n_bytes / MAX_FILE_BYTES / per_batch))
-    n_tasks = max(shuffle_partitions(rows.sparkSession), MIN_BATCHES * per_batch)
-    if n_files <= n_tasks:
-        # Order matters only between files, so these partitions need no sorting.
-        return rows.repartitionByRange(n_files, *order), 0
-    ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return ordered, math.ceil(rows.count() / n_files)
+def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """One task for each core of the cluster, unless the batch is too small or large for that."""
+    fillable = min(spark.sparkContext.defaultParallelism, max(2, n_bytes // MIN_PART_BYTES))
+    return max(fillable, math.ceil(n_bytes / MAX_PART_BYTES))
 
 
-def _stage(folder: Folder, parts: DataFrame, file_format: FileFormat, origin: dict) -> Folder:
-    """Write the files, unless an earlier replay of the same table has done so."""
-    origin = {**origin, "columns": parts.columns}
-    store = VersionedTables(folder, {"parts": parts.schema}, file_format)
-    version = store.latest() or store.publish({"parts": parts}, notes=origin)
-    if version.notes() != origin:
-        raise ValueError(f"{folder.path} holds the replay of other input; use a new output folder")
-    return version.folder / "parts"
+def _dealt(
+    rows: DataFrame, order: Sequence[str], n_rows: int, batch_rows: int, width: int
+) -> DataFrame:
+    """Each run of ``batch_rows`` rows in ``order``, dealt over ``width`` partitions of its own."""
+    batch = F.expr(f"(_number - 1) div {batch_rows}")
+    part = batch * width + (F.col("_number") - 1) % batch_rows % width
+    numbered = with_row_number(rows, [], order, "_number")
+    return numbered.repartitionById(math.ceil(n_rows / batch_rows) * width, part.cast("int"))
 
 
-def _in_order(folder: Folder) -> list[str]:
-    parts = filter(None, map(_PART_NAME.fullmatch, folder.names()))
+def _in_order(names: list[str]) -> list[str]:
+    parts = filter(None, map(_PART_NAME.fullmatch, names))
     return [part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]

@@ -8,6 +8,9 @@ from functools import cached_property
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# These file systems rename in one step. An object store instead shows a file only once it is whole.
+_RENAMING_SCHEMES = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -51,10 +54,6 @@ class Folder:
         """The size of everything under this path."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def write_text(self, name: str, text: str = "") -> None:
-        """Create a small text file. Fails if it exists."""
-        self.write_bytes(name, text.encode())
-
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._files.create((self / name)._location, False)
@@ -63,6 +62,25 @@ class Folder:
         finally:
             stream.close()
 
+    def swap_text(self, name: str, text: str) -> None:
+        """Give a small pointer file new content, so that readers see either the old or the new."""
+        target, draft = (self / name)._location, (self / f"{name}.next")._location
+        renames = self.is_mounted() or self._files.getUri().getScheme() in _RENAMING_SCHEMES
+        # A checksum file could not be swapped in the same step.
+        files = self._files.getRawFileSystem() if self.is_mounted() else self._files
+        stream = files.create(draft if renames else target, True)
+        stream.write(text.encode())
+        stream.close()
+        if self.is_mounted():
+            if not files.rename(draft, target):
+                raise OSError(f"cannot update {name} in {self.path}")
+        elif renames:
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open((self / name)._location)

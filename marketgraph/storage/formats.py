@@ -5,12 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketgraph.functions.csv_text import QUOTING
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -19,25 +18,45 @@ class FileFormat:
     name: str
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    partition_column: str | None = None
 
     def in_files_of(self, n_rows: int) -> FileFormat:
         """The same format, with a new file started after every ``n_rows`` rows."""
         return replace(self, write_options={**self.write_options, "maxRecordsPerFile": str(n_rows)})
 
+    def partitioned_by(self, column: str) -> FileFormat:
+        """The same format, with a subfolder for each value of ``column`` in tables that have it."""
+        return replace(self, partition_column=column)
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder."""
-        rows.write.save(path, self.name, **self.write_options)
+        writer = rows.write
+        if self.partition_column in rows.columns:
+            together = rows.hint("rebalance", self.partition_column)
+            writer = together.write.partitionBy(self.partition_column)
+        writer.save(path, self.name, **self.write_options)
 
     def read(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
         """Read the folders as one table."""
-        return spark.read.load(list(paths), self.name, schema, **self.read_options)
+        load = partial(spark.read.load, format=self.name, schema=schema, **self.read_options)
+        if self.partition_column not in schema.names:
+            return load(list(paths))
+        # Spark finds partitions under only one root at a time.
+        return reduce(DataFrame.union, map(load, paths)).select(*schema.names)
 
 
 PARQUET = FileFormat("parquet")
 
 TEXT = FileFormat("text")
 
-_CSV_DIALECT = {**QUOTING, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+# RFC 4180 quoting: a quote is escaped by doubling it and a backslash is an ordinary character.
+_QUOTING = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CSV_DIALECT = {**_QUOTING, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 # UTF-8 CSV with a header. Null is an empty field and empty text is a pair of quotes. Fields may
 # span lines, so a file cannot be split between tasks and has to stay moderate.

@@ -7,7 +7,10 @@ from marketgraph.storage.versions import VersionedTables
 
 
 class GraphExports:
-    """Numbered CSV exports of a graph. A reader always gets both halves of the same export."""
+    """Numbered CSV exports of a graph. A reader always gets both halves of the same export.
+
+    The folder's file ``_CURRENT`` is JSON whose key ``current`` names the newest export's folder.
+    """
 
     def __init__(self, folder: Folder) -> None:
         schemas = {"graph_vertices": VERTEX_SCHEMA, "graph_edges": EDGE_SCHEMA}
@@ -17,6 +20,14 @@ class GraphExports:
         """Export a graph under the next number, or in place of export ``number``."""
         self._store.publish({"graph_vertices": graph.vertices, "graph_edges": graph.edges}, number)
 
+    def fold(self) -> None:
+        """Fold older exports into Parquet, so that :meth:`combined` never has many to read."""
+        self._store.fold()
+
+    def retire(self, before: int) -> None:
+        """Remove the exports below ``before`` that this object published."""
+        self._store.retire(before)
+
     def is_empty(self) -> bool:
         """Whether nothing has been exported yet."""
         return self._store.latest() is None
@@ -30,7 +41,7 @@ class GraphExports:
 
     def combined(self) -> Graph:
         """The rows of all exports together, with whatever repeats between them."""
-        versions = list(self._store.newest_first())
+        versions = self._store.newest_first()
         return Graph(
             self._store.read_all("graph_vertices", versions),
             self._store.read_all("graph_edges", versions),

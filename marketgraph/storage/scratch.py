@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from marketgraph.session import is_local
 from marketgraph.storage.folder import Folder, OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -62,15 +64,26 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table, and read that.
 
     Besides cutting the lineage, this gives the optimizer a true size to choose joins by, and lets
-    later steps read only the columns they need.
+    later steps read only the columns they need. A loop can name the earlier result of this function
+    that it is ``replacing``, which is then released.
     """
-    path = (scratch_folder(rows.sparkSession, "table") / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet((folder / "rows").path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path)
+    _folder_of[table] = folder
+    if replacing is not None:
+        release(replacing)
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a result of :func:`materialize`. Any other DataFrame is left alone."""
+    if table in _folder_of:
+        _folder_of.pop(table).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.versions import Version, VersionedTables
+from marketgraph.storage.versions import VersionedTables
 
 
 class UpsertTable:
     """A Parquet table in which the rows last written under a key replace the earlier ones.
 
     An upsert writes only the rows it is given and readers merge. As rows carry whole values rather
-    than increments, repeating an upsert leaves the table as it is.
+    than increments, repeating an upsert leaves the table as it is. Beyond ``compact_after``
+    versions the updates are folded together, and into the base only once they rival it.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], compact_after: int = 50
+        self, folder: Folder, schema: str, keys: Sequence[str], compact_after: int | None = None
     ) -> None:
         self._store = VersionedTables(folder, {"rows": f"{schema}, _version bigint"})
         self._keys = keys
@@ -25,36 +26,23 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and replace those of known keys."""
-        self._publish(rows, compacted=False)
-        if len(self._live_versions()) > self._compact_after:
-            self.compact()
+        number = self._store.next_number()
+        stamped = rows.withColumn("_version", F.lit(number).cast("bigint"))
+        self._store.publish({"rows": stamped}, number)
+        self._store.fold(self._newest, self._compact_after)
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        versions = self._live_versions()
+        versions = self._store.newest_first()
         rows = self._store.read_all("rows", versions)
-        if len(versions) > 1:
-            newest = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest)).where(F.col("_age") == 1)
-        return rows.drop("_version", "_age")
+        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
 
     def compact(self) -> None:
-        """Fold the updates into one version that holds every current row."""
-        versions = self._live_versions()
+        """Fold base and updates into one version that holds every current row."""
+        versions = self._store.newest_first()
         if len(versions) > 1:
-            self._publish(self.current(), compacted=True)
-            # What was just folded stays for readers that are still on it.
-            self._store.retire(before=versions[-1].number)
+            self._store.merge(versions, self._newest)
 
-    def _publish(self, rows: DataFrame, compacted: bool) -> None:
-        number = self._store.next_number()
-        stamped = rows.withColumn("_version", F.lit(number).cast("bigint"))
-        self._store.publish({"rows": stamped}, number, {"compacted": True} if compacted else None)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._store.newest_first():
-            live.append(version)
-            if version.notes().get("compacted"):
-                break
-        return live
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -5,17 +5,17 @@ A folder of versions looks like this::
     0000000007.001/vertices/     first attempt at version 7, cut short by a failure
     0000000007.002/vertices/     second attempt
     0000000007.002/edges/
-    0000000007.002/_PUBLISHED    empty marker, written last
+    _CURRENT                     {"current": "0000000007.002", "versions": [...]}
 
-Nothing is overwritten. Of each version, readers take the last attempt that has a marker, which
-turns Spark's at-least-once batch delivery into exactly-once output. A folder has one writer.
+No table is overwritten. A version counts once the pointer file, which is replaced in one step,
+lists it. A later attempt takes the place of an earlier one there, which turns Spark's at-least-once
+batch delivery into exactly-once output. Readers never list the folder. It has one writer.
 """
 
 import json
-import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate, count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,21 +25,24 @@ from pyspark.sql.types import StructType
 from marketgraph.storage.folder import Folder, OwnFolder
 from marketgraph.storage.formats import PARQUET, FileFormat
 
-_ATTEMPT = re.compile(r"(\d{10})\.\d{3}")
-_MARKER = "_PUBLISHED"
-_NOTES = "notes.json"
+POINTER = "_CURRENT"
+
+# Tables that grow by a version per batch are folded when they have more versions than this.
+MAX_VERSIONS = 24
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published version; its tables are the subfolders of ``folder``."""
+    """One published version; its tables are the subfolders of the folder ``name``.
 
-    number: int
-    folder: Folder
+    ``notes`` are a few plain values. A ``folded`` version stands for all that it has replaced.
+    """
 
-    def notes(self) -> dict[str, Any]:
-        """The few plain values that were published along with the tables."""
-        return json.loads(self.folder.read_text(_NOTES)) if (self.folder / _NOTES).exists() else {}
+    name: str
+    number: int
+    n_bytes: int
+    folded: bool
+    notes: Mapping[str, Any]
 
 
 class VersionedTables:
@@ -57,7 +60,9 @@ class VersionedTables:
             for name, schema in schemas.items()
         }
         self._format = file_format
-        self._own: list[tuple[int, OwnFolder]] = []
+        self._folded_format = file_format if file_format.name == PARQUET.name else PARQUET
+        self._own: dict[str, OwnFolder] = {}
+        self._folded_away: list[Version] = []
 
     def publish(
         self,
@@ -66,26 +71,20 @@ class VersionedTables:
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Publish the next version, or version ``number`` in place of any earlier attempt at it."""
-        if number is None:
-            number = self.next_number()
-        names = (f"{number:010d}.{attempt:03d}" for attempt in count(1))
-        target = self.folder.claim(next(n for n in names if not (self.folder / n).exists()))
-        self._own.append((number, target))
-        for name, schema in self._schemas.items():
-            self._format.write(tables[name].select(*schema.names), (target / name).path)
-        if notes:
-            target.write_text(_NOTES, json.dumps(notes))
-        target.write_text(_MARKER)
-        return Version(number, target)
-
-    def newest_first(self) -> Iterator[Version]:
-        """The published versions, each in its last complete attempt."""
-        found = None
-        for name in reversed(self.folder.names()):
-            match = _ATTEMPT.fullmatch(name)
-            if match and int(match[1]) != found and (self.folder / name / _MARKER).exists():
-                found = int(match[1])
-                yield Version(found, self.folder / name)
+        versions = self.newest_first()
+        number = self.next_number() if number is None else number
+        if any(version.folded and version.number >= number for version in versions):
+            raise ValueError(f"version {number} of {self.folder.path} has been folded into others")
+        new = self._write(tables, number, notes or {}, folded=False)
+        self._point_at([new, *(version for version in versions if version.number != number)])
+        return new
+
+    def newest_first(self) -> list[Version]:
+        """The published versions."""
+        if not (self.folder / POINTER).exists():
+            return []
+        listed = json.loads(self.folder.read_text(POINTER))["versions"]
+        return [Version(**entry) for entry in listed]
 
     def latest(self, before: int | None = None) -> Version | None:
         """The newest version, or the newest one numbered below ``before``."""
@@ -103,17 +102,68 @@ class VersionedTables:
     def read_all(self, name: str, versions: Iterable[Version] | None = None) -> DataFrame:
         """The rows of one table in all published versions, or in the given ones."""
         spark, schema = self.folder.spark, self._schemas[name]
-        versions = self.newest_first() if versions is None else versions
-        paths = [(version.folder / name).path for version in versions]
-        if paths:
-            return self._format.read(spark, schema, paths)
+        versions = self.newest_first() if versions is None else list(versions)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(1).select(*nulls).limit(0)
+        rows = None if versions else spark.range(1).select(*nulls).limit(0)
+        for folded in {version.folded for version in versions}:
+            paths = [(self.folder / v.name / name).path for v in versions if v.folded == folded]
+            part = (self._folded_format if folded else self._format).read(spark, schema, paths)
+            rows = part if rows is None else rows.union(part)
+        return rows
+
+    def fold(
+        self,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        beyond: int | None = None,
+    ) -> None:
+        """Keep the versions of tables that are read together from growing ``beyond`` a number.
+
+        Recent versions are rewritten as one, with ``condense`` applied to their rows. An older one
+        joins them only once they are half its size, so small batches leave a large base alone. The
+        newest version stays as it is, as its batch may yet be replayed.
+        """
+        settled = self.newest_first()[1:]
+        newer_bytes = list(accumulate(version.n_bytes for version in settled))
+        older = enumerate(settled[1:], 1)
+        outweighed = [n for n, version in older if version.n_bytes < 2 * newer_bytes[n - 1]]
+        if outweighed and len(settled) >= (beyond or MAX_VERSIONS):
+            self.merge(settled[: outweighed[-1] + 1], condense)
+
+    def merge(self, neighbours: list[Version], condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace consecutive versions, given newest first, by one with their condensed rows."""
+        tables = {name: condense(self.read_all(name, neighbours)) for name in self._schemas}
+        merged = self._write(tables, neighbours[0].number, neighbours[0].notes, folded=True)
+        self._point_at([merged, *(v for v in self.newest_first() if v not in neighbours)])
+        # What was just replaced stays until the next merge, for readers that are still on it.
+        self._remove_own(self._folded_away)
+        self._folded_away = neighbours
 
     def retire(self, before: int) -> None:
         """Remove the versions below ``before`` that this object published. All others stay."""
-        while self._own and self._own[0][0] < before:
-            self._own.pop(0)[1].remove()
+        versions = self.newest_first()
+        if old := [v for v in versions if v.number < before and v.name in self._own]:
+            self._point_at([version for version in versions if version not in old])
+            self._remove_own(old)
+
+    def _write(
+        self, tables: Mapping[str, DataFrame], number: int, notes: Mapping[str, Any], folded: bool
+    ) -> Version:
+        names = (f"{number:010d}.{attempt:03d}" for attempt in count(1))
+        name = next(name for name in names if not (self.folder / name).exists())
+        self._own[name] = target = self.folder.claim(name)
+        file_format = self._folded_format if folded else self._format
+        for table, schema in self._schemas.items():
+            file_format.write(tables[table].select(*schema.names), (target / table).path)
+        return Version(name, number, target.size_in_bytes(), folded, notes)
+
+    def _point_at(self, versions: list[Version]) -> None:
+        listed = [vars(version) for version in sorted(versions, key=lambda v: -v.number)]
+        pointer = {"current": listed[0]["name"] if listed else None, "versions": listed}
+        self.folder.swap_text(POINTER, json.dumps(pointer))
+
+    def _remove_own(self, versions: list[Version]) -> None:
+        for name in self._own.keys() & {version.name for version in versions}:
+            self._own.pop(name).remove()
 
 
 def publish_tables(

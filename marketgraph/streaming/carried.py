@@ -13,7 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from marketgraph.functions.times import plus_seconds
+from marketgraph.schema import DELIVERY_SCHEMA
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.versions import Version, VersionedTables
 from marketgraph.streaming.job import StreamJob, for_each_batch
@@ -44,57 +47,109 @@ class CarriedJob(StreamJob):
     # The column that moves the job's clock, if it needs one.
     clock_column: str | None = None
 
+    # If set, deliveries that are further behind the clock go to the stragglers instead of the step.
+    lateness_seconds: int | None = None
+
     def __init__(self, folder: Folder, state_schema: str, output_schema: str | None = None) -> None:
         super().__init__(folder)
         self._states = VersionedTables(folder / "state", {"rows": state_schema})
         outputs = {"rows": output_schema} if output_schema else {}
         self._outputs = VersionedTables(folder / "output", outputs)
+        fields = StructType.fromDDL(DELIVERY_SCHEMA)
+        read = [field for field in fields if field.name in self.columns]
+        self._stragglers = VersionedTables(folder / "stragglers", {"rows": StructType(read)})
 
     @abstractmethod
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         """Work in one batch."""
 
-    def first_state(self) -> DataFrame:
-        """The state that the first batch starts from."""
-        return self._states.read("rows", None)
-
     def state(self) -> DataFrame:
         """The state that the last batch left."""
-        return self._state_of(self._states.latest())
+        return self._state_of(self._states.newest_first())
 
     def time(self) -> Column:
         """Where the last batch left the clock."""
-        return _instant(_micros_of(self._states.latest()))
+        return _instant(_micros_of(self._states.newest_first()))
 
     def output(self) -> DataFrame:
         """The final rows of all batches up to the one that left :meth:`state`."""
-        done = self._states.next_number()
-        versions = (version for version in self._outputs.newest_first() if version.number < done)
-        return self._outputs.read_all("rows", versions)
+        return self._so_far(self._outputs)
+
+    def stragglers(self) -> DataFrame:
+        """The deliveries that came too late to be worked in."""
+        return self._so_far(self._stragglers)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream.select(*self.columns), self._advance)
 
-    def _state_of(self, version: Version | None) -> DataFrame:
-        return self._states.read("rows", version) if version else self.first_state()
+    def _so_far(self, table: VersionedTables) -> DataFrame:
+        done = self._states.next_number()
+        return table.read_all("rows", (v for v in table.newest_first() if v.number < done))
+
+    def _state_of(self, versions: list[Version]) -> DataFrame:
+        return self._states.read_all("rows", versions[:1])
+
+    def _tidy_state(self, batch_id: int, clock: Clock) -> None:
+        # Until Spark has recorded this batch as done, a replay may need the state before it.
+        self._states.retire(before=batch_id - 1)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        last = self._states.latest(before=batch_id)
-        before = now = _micros_of(last)
+        earlier = [version for version in self._states.newest_first() if version.number < batch_id]
+        before = now = _micros_of(earlier)
         if self.clock_column:
-            newest = F.max(F.unix_micros(self.clock_column))
-            now = batch.agg(F.greatest(newest, F.lit(before))).first()[0]
-
-        step = self.step(self._state_of(last), batch, Clock(_instant(before), _instant(now)))
+            is_late = self._is_straggler(_instant(before))
+            newest = F.greatest(F.max(F.unix_micros(self.clock_column)), F.lit(before))
+            now, n_late = batch.agg(newest, F.count_if(is_late)).first()
+            if n_late:
+                _append(self._stragglers, batch.where(is_late), batch_id)
+                batch = batch.where(~is_late)
+
+        clock = Clock(_instant(before), _instant(now))
+        step = self.step(self._state_of(earlier), batch, clock)
         if step.output is not None:
-            self._outputs.publish({"rows": step.output}, batch_id)
+            _append(self._outputs, step.output, batch_id)
         self._states.publish({"rows": step.state}, batch_id, {"clock": now})
-        # Until Spark has recorded this batch as done, a replay may need the state before it.
-        self._states.retire(before=batch_id - 1)
+        self._tidy_state(batch_id, clock)
+
+    def _is_straggler(self, time: Column) -> Column:
+        if self.lateness_seconds is None:
+            return F.lit(False)
+        watermark = plus_seconds(time, -self.lateness_seconds)
+        return (F.col(self.clock_column) < watermark).eqNullSafe(True)
+
+
+class JournaledJob(CarriedJob):
+    """A job whose state is too large to write in every batch.
+
+    A step is given all that earlier steps have entered, and its ``state`` is only what it adds.
+    """
+
+    @abstractmethod
+    def condense(self, entries: DataFrame, time: Column) -> DataFrame:
+        """What has to be kept, at this time, of the entries of some consecutive batches."""
+
+    def state(self) -> DataFrame:
+        return self.condense(super().state(), self.time())
+
+    def compact(self) -> None:
+        """Condense all stored entries now. The job's last batch must have been recorded as done."""
+        if versions := self._states.newest_first():
+            self._states.merge(versions, lambda entries: self.condense(entries, self.time()))
+
+    def _state_of(self, versions: list[Version]) -> DataFrame:
+        return self._states.read_all("rows", versions)
+
+    def _tidy_state(self, batch_id: int, clock: Clock) -> None:
+        self._states.fold(lambda entries: self.condense(entries, clock.before))
+
+
+def _append(table: VersionedTables, rows: DataFrame, batch_id: int) -> None:
+    table.publish({"rows": rows}, batch_id)
+    table.fold()
 
 
-def _micros_of(state: Version | None) -> int:
-    return state.notes()["clock"] if state else _DAWN_MICROS
+def _micros_of(states: list[Version]) -> int:
+    return states[0].notes["clock"] if states else _DAWN_MICROS
 
 
 def _instant(micros: int) -> Column:

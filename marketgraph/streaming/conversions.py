@@ -1,6 +1,6 @@
 """Following views and likes to purchases as the events stream in, in event-time order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import is_action
@@ -9,8 +9,7 @@ from marketgraph.operators.conversions import likes_without_purchase, views_befo
 from marketgraph.operators.journeys import timed_interactions
 from marketgraph.schema import LIKE, PURCHASE, VIEW
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.scratch import materialize
-from marketgraph.streaming.carried import CarriedJob, Clock, Step
+from marketgraph.streaming.carried import CarriedJob, Clock, JournaledJob, Step
 
 _COLUMNS = ("delivery_id", "user_id", "product_id", "action_type", "event_time")
 _SUBJECT_SCHEMA = "delivery_id bigint, user_id string, product_id string"
@@ -21,7 +20,8 @@ class PurchaseAttribution(CarriedJob):
     """Attributes each purchase to the same user's views of the product shortly before.
 
     A purchase waits until the lateness bound has passed it, since a view may still be on its way.
-    A view is forgotten once no waiting or future purchase can reach back to it.
+    A view is forgotten once no waiting or future purchase can reach back to it. Events from beyond
+    the lateness bound go to the stragglers.
     """
 
     columns = _COLUMNS
@@ -33,11 +33,11 @@ class PurchaseAttribution(CarriedJob):
         views = "n_views bigint, first_view_at timestamp, last_view_at timestamp"
         super().__init__(folder, _STATE_SCHEMA, f"{_SUBJECT_SCHEMA}, {views}")
         self._lookback = lookback_seconds
-        self._lateness = lateness_seconds
+        self.lateness_seconds = lateness_seconds
 
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         events = timed_interactions(batch).where(is_action(VIEW, PURCHASE)).unionByName(state)
-        watermark = plus_seconds(clock.now, -self._lateness)
+        watermark = plus_seconds(clock.now, -self.lateness_seconds)
         settled = F.col("event_time") < watermark
         in_reach = is_action(VIEW) & (plus_seconds("event_time", self._lookback) >= watermark)
         return Step(events.where(~settled | in_reach), self._attribute(events.where(settled)))
@@ -51,11 +51,11 @@ class PurchaseAttribution(CarriedJob):
         return self.output().unionByName(self._attribute(self.state()))
 
 
-class LikeReminders(CarriedJob):
+class LikeReminders(JournaledJob):
     """Raises one reminder for each like that no purchase followed by its deadline.
 
-    The state holds the likes that are neither bought nor due, and the purchases recent enough to
-    answer a like that is still on its way.
+    A batch enters only its own likes and purchases, and looks only at the likes that fall due in
+    it. Events from beyond the lateness bound go to the stragglers.
     """
 
     columns = _COLUMNS
@@ -66,19 +66,30 @@ class LikeReminders(CarriedJob):
     ) -> None:
         super().__init__(folder, _STATE_SCHEMA, f"{_SUBJECT_SCHEMA}, due_at timestamp")
         self._deadline = deadline_seconds
-        self._lateness = lateness_seconds
+        self.lateness_seconds = lateness_seconds
 
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
-        events = timed_interactions(batch).unionByName(state)
-        likes, purchases = events.where(is_action(LIKE)), events.where(is_action(PURCHASE))
-        unanswered = materialize(likes_without_purchase(likes, purchases, self._deadline))
+        fresh = timed_interactions(batch).where(is_action(LIKE, PURCHASE))
+        events = fresh.unionByName(state).where(self._is_pending(clock.before))
+        due = self._unanswered(events.where(~self._is_pending(clock.now)), events)
+        reminders = due.withColumn("due_at", plus_seconds("event_time", self._deadline))
+        return Step(fresh.where(self._is_pending(clock.now)), reminders)
 
-        watermark = plus_seconds(clock.now, -self._lateness)
-        due_at = plus_seconds("event_time", self._deadline)
-        waiting = unanswered.where(due_at >= watermark)
-        recent_purchases = purchases.where(F.col("event_time") >= watermark)
-        reminders = unanswered.where(due_at < watermark).withColumn("due_at", due_at)
-        return Step(waiting.unionByName(recent_purchases), reminders)
+    def condense(self, entries: DataFrame, time: Column) -> DataFrame:
+        # A purchase stays for a whole deadline, as the like it answers may be stored elsewhere.
+        pending = entries.where(self._is_pending(time))
+        return self._unanswered(pending, pending).unionByName(pending.where(is_action(PURCHASE)))
+
+    def state(self) -> DataFrame:
+        """The likes that are neither bought nor due."""
+        return super().state().where(is_action(LIKE))
 
     def result(self) -> DataFrame:
         return self.output()
+
+    def _is_pending(self, time: Column) -> Column:
+        return F.col("event_time") >= plus_seconds(time, -self._deadline - self.lateness_seconds)
+
+    def _unanswered(self, asked: DataFrame, events: DataFrame) -> DataFrame:
+        likes, purchases = asked.where(is_action(LIKE)), events.where(is_action(PURCHASE))
+        return likes_without_purchase(likes, purchases, self._deadline)

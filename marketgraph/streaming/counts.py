@@ -32,8 +32,7 @@ class ActionCounts(UpsertJob):
         self._windowing = windowing
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        bounded = windows.with_lateness_bound(stream, self._windowing)
-        return windows.action_counts(bounded, self._windowing)
+        return windows.within_lateness_bound(stream, self._windowing, windows.action_counts)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self._refresh_view()
@@ -60,8 +59,7 @@ class ClosedWindows(AppendJob):
         self._windowing = windowing
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        bounded = windows.with_lateness_bound(stream, self._windowing)
-        return windows.action_counts(bounded, self._windowing)
+        return windows.within_lateness_bound(stream, self._windowing, windows.action_counts)
 
 
 class WindowUsers(UpsertJob):
@@ -77,12 +75,16 @@ class WindowUsers(UpsertJob):
         self._windowing = windowing
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return (
-            windows.with_lateness_bound(stream.where(present("user_id")), self._windowing)
-            .groupBy(sliding_window(self._windowing), "action_type")
-            .agg(
-                F.count("*").alias("n_events"),
-                F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
-            )
-            .select(*windows.window_bounds(), "*")
+        with_user = stream.where(present("user_id"))
+        return windows.within_lateness_bound(with_user, self._windowing, _window_users)
+
+
+def _window_users(events: DataFrame, windowing: Windowing) -> DataFrame:
+    return (
+        events.groupBy(sliding_window(windowing), "action_type")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
         )
+        .select(*windows.window_bounds(), "action_type", "n_events", "approx_users")
+    )

@@ -1,6 +1,6 @@
 """Graphs that are built, expired and split into components as the events stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,8 +12,8 @@ from marketgraph.schema import EDGE_COLUMNS, EDGE_SCHEMA, Graph
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.scratch import cached, materialize, scratch_scope
-from marketgraph.storage.versions import VersionedTables
-from marketgraph.streaming.carried import CarriedJob, Clock, Step
+from marketgraph.storage.versions import Version, VersionedTables
+from marketgraph.streaming.carried import Clock, JournaledJob, Step
 from marketgraph.streaming.job import StreamJob, for_each_batch
 
 _LINK_COLUMNS = ("user_id", "product_id", "seller_id", "action_type")
@@ -43,6 +43,7 @@ class GraphExport(StreamJob):
         with cached(batch):
             if not graph.mentioned_ids(batch).isEmpty():
                 self.exports.publish(graph.graph_of(batch), batch_id)
+        self.exports.fold()
 
     def cumulative(self) -> Graph:
         """All published batches as one graph, with one vertex per id and weighted edges."""
@@ -59,8 +60,8 @@ class GraphExport(StreamJob):
         return rows.select("kind", "id", "dst", "relationship", "type", "label", "n")
 
 
-class RecentGraph(CarriedJob):
-    """Publishes after each batch the edges seen lately; older ones drop out of what is stored.
+class RecentGraph(JournaledJob):
+    """Keeps the edges seen lately. A batch writes only its own; folding drops the expired ones.
 
     The present is the latest arrival, so a sender's fast clock cannot expire anyone else's edges.
     """
@@ -73,10 +74,12 @@ class RecentGraph(CarriedJob):
         self._span = span_seconds
 
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
-        return Step(
-            graph.edge_sightings(batch, F.col("event_time").alias("last_seen"))
-            .unionByName(state)
-            .where(F.col("last_seen") > plus_seconds(clock.now, -self._span))
+        seen = graph.edge_sightings(batch, F.col("event_time").alias("last_seen"))
+        return Step(self.condense(seen, clock.now))
+
+    def condense(self, entries: DataFrame, time: Column) -> DataFrame:
+        return (
+            entries.where(F.col("last_seen") > plus_seconds(time, -self._span))
             .groupBy(*EDGE_COLUMNS)
             .agg(F.max("last_seen").alias("last_seen"))
         )
@@ -85,15 +88,19 @@ class RecentGraph(CarriedJob):
         return self.state()
 
 
-class ComponentTracker(CarriedJob):
+class ComponentTracker(JournaledJob):
     """Keeps the component of every linked id current, without reading earlier events again.
 
     A batch's links are first lifted to links between existing components. Most vanish, as they lie
     inside one, and only the graph of the remaining ones has to be solved.
+
+    Every id points at the ``root`` of its component, whose own entry has the component's least id
+    as ``name``, and its ``size``. Of merging components the largest keeps its root, so only the
+    members of the smaller ones are entered anew. An id's latest entry has the greatest size.
     """
 
     columns = _LINK_COLUMNS
-    _SCHEMA = "id string, old_component_id string, component_id string"
+    _SCHEMA = "id string, old_component_id string, root string, name string, size bigint"
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, self._SCHEMA)
@@ -103,25 +110,44 @@ class ComponentTracker(CarriedJob):
         """Write the components of the graph that precedes the stream, unless that has been done."""
         if self._stored.latest() is None:
             with scratch_scope():
-                found = components(graph.undirected(stored_edges))
-                table = found.withColumn("old_component_id", F.col("component_id"))
+                found = components(graph.undirected(stored_edges)).toDF("id", "name", "size")
+                name = F.col("name")
+                table = found.withColumns({"old_component_id": name, "root": name})
                 self._stored.publish({"components": table})
 
-    def first_state(self) -> DataFrame:
-        return self._stored.read("components", self._stored.latest())
-
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
-        lifted = graph.links(batch)
+        def entries_of(ids: DataFrame) -> DataFrame:
+            return self.condense(state.join(ids, "id", "left_semi"), clock.now)
+
+        lifted = materialize(graph.links(batch))
+        ends = lifted.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        roots = materialize(entries_of(ends).select("id", "root"))
         for end, name in (("a", "src"), ("b", "dst")):
-            known = state.select(F.col("id").alias(end), F.col("component_id").alias(name))
-            lifted = skew_join(lifted, known, end, "left").withColumn(name, F.coalesce(name, end))
-        merges = materialize(components(graph.undirected(lifted)).select("id", "component_id"))
+            lifted = skew_join(lifted, roots.toDF(end, name), end, "left")
+            lifted = lifted.withColumn(name, F.coalesce(name, end))
+        merging = materialize(components(graph.undirected(lifted)).select("id", "component_id"))
+
+        parts = merging.join(entries_of(merging), "id", "left").fillna({"size": 1})
+        wholes = parts.groupBy("component_id").agg(
+            F.max_by("id", F.struct("size", "id")).alias("root"),
+            F.min(F.coalesce("name", "id")).alias("name"),
+            F.sum("size").alias("size"),
+        )
+        heads = materialize(skew_join(parts.drop("root", "name", "size"), wholes, "component_id"))
+        is_member = F.col("id") != F.col("root")
+        moves = heads.where(is_member).select(F.col("id").alias("former"), "root", "name", "size")
+        members = state.where(is_member).withColumnRenamed("root", "former").drop("name", "size")
+        followers = skew_join(members, moves, "former")
+        return Step(heads.unionByName(followers, allowMissingColumns=True))
 
-        renamed = skew_join(state, merges.toDF("component_id", "merged"), "component_id", "left")
-        renamed = renamed.withColumn("component_id", F.coalesce("merged", "component_id"))
-        newcomers = merges.join(state, "id", "left_anti")
-        return Step(renamed.unionByName(newcomers, allowMissingColumns=True))
+    def condense(self, entries: DataFrame, time: Column) -> DataFrame:
+        return first_per_group(entries, ["id"], [F.desc("size")])
 
     def result(self) -> DataFrame:
         """Each id's component now, and as ``old_component_id`` in the stored graph alone."""
-        return self.state()
+        entries = self.state()
+        names = entries.where("id = root").select("root", F.col("name").alias("component_id"))
+        return skew_join(entries, names, "root").select("id", "old_component_id", "component_id")
+
+    def _state_of(self, versions: list[Version]) -> DataFrame:
+        return super()._state_of(versions).union(self._stored.read_all("components"))

@@ -81,7 +81,7 @@ class StreamJob(ABC):
             query.stop()
 
     def run_replay(self, replay: Replay, share: float = 1.0) -> DataFrame:
-        """Work through the next ``share`` of a replayed table and return the result."""
+        """Work through a replayed table, up to this ``share`` of it, and return the result."""
         with replay.sized():
             self.run(replay.land(share), replay.pacing)
         return self.result()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketgraph.functions.events import present
-from marketgraph.functions.times import DAY, plus_seconds
+from marketgraph.functions.times import DAY, HEAD_START, plus_seconds, with_early_watermark
 from marketgraph.operators.quality import prices_out_of_band
 from marketgraph.schema import DELIVERY_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from marketgraph.sources.landing import decode_files
@@ -42,14 +42,11 @@ class FirstSightings(StreamJob):
         return {**super().conf(), "spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        accepted = stream.where(_in_time(self._horizon)).withWatermark("event_time", self._memory)
+        accepted = with_early_watermark(stream.where(_in_time(self._horizon)), self._memory)
         # A watermark on event time alone would let one fast clock expire everyone's events. This
         # branch passes no row, but Spark follows the slower of the two watermarks.
-        arrivals = (
-            stream.select(F.col("arrived_at").alias("event_time"))
-            .withWatermark("event_time", self._memory)
-            .where(~present("event_time"))
-        )
+        arrival_times = stream.select(F.col("arrived_at").alias("event_time"))
+        arrivals = with_early_watermark(arrival_times, self._memory).where(~present("event_time"))
         # Unlike dropDuplicates, an aggregation folds a flood of copies before the shuffle. In a
         # stream, the current time is that of the batch, so a new event has just one such time.
         first_seen = (
@@ -58,11 +55,13 @@ class FirstSightings(StreamJob):
             .groupBy(*EVENT_FIELDS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
+            .withColumn("event_time", plus_seconds("event_time", -HEAD_START))
         )
         return for_each_batch(first_seen, self._append, "update")
 
     def _append(self, events: DataFrame, batch_id: int) -> None:
         self._store.publish({"events": events}, batch_id)
+        self._store.fold()
 
     def result(self) -> DataFrame:
         return self._store.read_all("events")

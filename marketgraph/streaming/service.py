@@ -74,12 +74,20 @@ class LiveService:
         events = stream_events(self._spark, self._events.path, self._pacing)
         run_together([self.counts, self.graph], events, self._pacing, stop)
 
-    def panels(self) -> dict[str, DataFrame]:
-        """What the dashboard shows at this moment, by title. It can be read from any process."""
+    def panels(self, recent: int = dashboard.RECENT) -> dict[str, DataFrame]:
+        """What the dashboard shows at this moment, by title. It can be read from any process.
+
+        The activity is that of the ``recent`` newest files.
+        """
         current = self.graph.exports.current()
-        panels = {"graph size": dashboard.graph_size(current), "graph": dashboard.drawing(current)}
+        panels = {
+            "graph size": dashboard.graph_size(current),
+            "graph": dashboard.drawing(current),
+            "legend": dashboard.legend(self._spark),
+        }
         if self._events.exists():
-            newest = dashboard.events_of_newest_files(read_files(self._spark, self._events.path))
+            files = read_files(self._spark, self._events.path)
+            newest = dashboard.events_of_newest_files(files, recent)
             panels["recent activity"] = dashboard.activity_panels(newest)
         newest_first = F.desc("window_start"), "action_type"
         return {**panels, "action counts": self.counts.result().orderBy(*newest_first)}

@@ -19,7 +19,8 @@ class UserSessions(CarriedJob):
     """Writes each session once, when no event can extend it any more, and then forgets it.
 
     The state has one row per open session and product, so even a crawler's endless session is
-    spread over many tasks and its products are never gathered in a set.
+    spread over many tasks and its products are never gathered in a set. An event from beyond the
+    lateness bound could overlap a finished session, so it goes to the stragglers.
     """
 
     columns = ("event_time", "user_id", "product_id", "action_type")
@@ -34,7 +35,7 @@ class UserSessions(CarriedJob):
             f"{_SESSION_SCHEMA}, n_events bigint, n_products bigint, n_purchases bigint",
         )
         self._gap = gap_seconds
-        self._lateness = lateness_seconds
+        self.lateness_seconds = lateness_seconds
 
     def step(self, state: DataFrame, batch: DataFrame, clock: Clock) -> Step:
         # An event starts out as a session of its own.
@@ -49,7 +50,7 @@ class UserSessions(CarriedJob):
         sessions = self._session_of_each_slot(parts)
         joined = materialize(skew_join(condensed, sessions, ["user_id", "slot"]))
 
-        finished = plus_seconds("session_end", self._gap + self._lateness) < clock.now
+        finished = plus_seconds("session_end", self._gap + self.lateness_seconds) < clock.now
         going_on = joined.where(~finished).groupBy(*_SESSION, "product_id").agg(*_totals())
         return Step(going_on, _summaries(joined.where(finished)))
 

@@ -7,7 +7,7 @@ from marketgraph.sources.exports import EDGE_FILE, VERTEX_FILE, decode_exports
 from tests.support.marketplace import as_csv, at, frame
 from tests.support.tables import assert_same_rows, rows_of
 
-FIELDS = st.text(',"\r\n\\ #aé🏡', max_size=6)
+FIELDS = st.text(',"\r\n\\ #aé🏡\0\uffff', max_size=6)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)

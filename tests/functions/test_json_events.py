@@ -29,6 +29,18 @@ def test_only_one_whole_object_is_well_formed(spark):
     assert all(row[-8:] == (None,) * 8 for row in rows if row.malformed)
 
 
+def test_an_object_is_well_formed_however_large_its_parts(spark):
+    nested = "[" * 30_000 + "]" * 30_000
+    extras = [f'"{"k" * 60_000}": 1', f'"n": {"9" * 5_000}', f'"deep": {nested}']
+    good = [f'{as_json(event(user_id=42, user_city="é"))[:-1]}, {extra}}}' for extra in extras]
+    bad = [line + tail for line in good for tail in ("}", " x", "{}")]
+    bad += [good[0][:-1], f"[{good[0]}]", *(good[2].replace("[]", x) for x in ("[}", "[1 2]"))]
+    rows = decoded(spark, good + bad)
+    assert [row.malformed for row in rows] == [False] * len(good) + [True] * len(bad)
+    expected = (at(0), "42", "é", "prod_1", "Mode", "sel_1", "VUES", 20.0)
+    assert [row[-8:] for row in rows[: len(good)]] == [expected] * len(good)
+
+
 def test_times_are_iso_and_in_utc_unless_they_say_otherwise(spark):
     noon = datetime(2026, 3, 16, 12)
     cases = {

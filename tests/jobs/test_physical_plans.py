@@ -1,17 +1,17 @@
 """Scans read only what a job needs, and the plain jobs shuffle no more than they must."""
 
-import os
 import re
 
 import pytest
 
 from marketgraph.plans.catalog import JOBS
 from tests.support.plans import plan_of
+from tests.support.tables import stored_tables
 
 
 @pytest.fixture
 def plan(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    data_dir = str(stored_tables("sf0.001"))
     return lambda job_name: plan_of(JOBS[job_name](spark, data_dir))
 
 
@@ -40,3 +40,8 @@ def test_conformance_takes_one_pass_and_broadcasts_only_the_bands(plan):
     text = plan("feed_conformance")
     assert text.count("feed_events.parquet") == 1
     assert "BroadcastHashJoin LeftOuter BuildRight" in text and "hashpartitioning" not in text
+
+
+def test_counting_the_graph_reads_no_labels(plan):
+    text = plan("graph_counts")
+    assert not re.search("ReadSchema: .*(user_city|product_cat|event_time)|Window", text)

@@ -1,13 +1,18 @@
 """What jobs leave in their output folder, and what running them there again does."""
 
+import re
+
 import pytest
 
-from marketgraph.operators.ingest import LoadedFiles
+from marketgraph.operators.archive import FileArchive
+from marketgraph.operators.ingest import EventHistory, LoadedFiles
 from marketgraph.operators.windows import live_counts_table
 from marketgraph.schema import DELIVERY_SCHEMA
+from marketgraph.sources.tables import SCHEMAS
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.versions import VersionedTables
-from tests.support.marketplace import as_json, at, event, write_tables
+from tests.support.marketplace import as_json, at, event, frame, write_tables
+from tests.support.plans import plan_of
 from tests.support.tables import Tables, assert_same_rows, rows_of
 
 
@@ -55,6 +60,20 @@ def test_merging_the_same_files_again_inserts_nothing(run):
     assert [row[1:] for row in run("merge_new_events", **tables)] == [(3, 3, 0, 3)]
 
 
+def test_a_later_merge_reads_only_the_incoming_days(spark, output):
+    day, history = 86_400, EventHistory(output)
+    history.start_from(frame(spark, [event(None), *(event(n * day) for n in range(5))]))
+    history.merge(frame(spark, landed(as_json(event(day + 1))), "event_files"))
+
+    compared = history.on_days_of(frame(spark, [event(day + 2), event(None)]))
+    assert {row.event_time for row in rows_of(compared)} == {None, at(day), at(day + 1)}
+    filters = re.findall("PartitionFilters: (.*)", plan_of(compared))
+    assert len(filters) == 2 and all("unix_date(day" in text for text in filters)
+    report = history.merge(frame(spark, landed(as_json(event(day + 2))), "event_files"))
+    assert not any("/deliveries/" in file for file in report.inputFiles())
+    assert sorted(row.n_after for row in rows_of(report)) == [1, 1, 1, 1, 1, 3]
+
+
 def test_every_row_is_either_clean_or_in_quarantine(run, output):
     run("split_valid_events", feed_events=[event(user_city=None), event(user_id="7", price=0.0)])
     schemas = {"clean": DELIVERY_SCHEMA, "quarantine": f"{DELIVERY_SCHEMA}, reason string"}
@@ -96,3 +115,65 @@ def test_a_replay_goes_on_where_it_stopped_and_refuses_other_input(run):
     assert_same_rows(run("stream_category_purchases", feed_events=events), first)
     with pytest.raises(ValueError, match="other input"):
         run("stream_category_purchases", feed_events=events[:5])
+
+
+def test_an_interrupted_archive_run_loses_and_doubles_no_file(spark, output, monkeypatch):
+    contents = [None, "", "{}", "{}", " é\r\n", "newest"]
+    files = [(n, "a.json", at(n * 30_000), text) for n, text in enumerate(contents)]
+    archive = FileArchive(output)
+    archive.add(frame(spark, files[:3], "event_files"), spared=1)
+    first_day = archive.restore(at(0).date())
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(archive._manifest, "publish", None)
+        archive.add(frame(spark, files, "event_files"), spared=1)
+    assert archive.restore(at(86_400).date()).isEmpty()
+    for _ in range(2):
+        FileArchive(output).add(frame(spark, files, "event_files"), spared=1)
+
+    assert sorted(rows_of(first_day)) == files[:2]
+    assert sorted(rows_of(archive.restore(at(86_400).date()))) == files[2:5]
+    assert [row.n_bytes for row in sorted(rows_of(archive.manifest()))] == [None, 0, 2, 2, 5]
+
+
+def test_repairing_the_repaired_snapshots_restores_nothing(run, output):
+    vertices = [(1, "u", "User", "Lyon"), (1, "u", "User", "Paris"), (9, "p", "Product", "Mode")]
+    edges = [(5, "u", "p", "VUES"), (5, "s", "p", "PROPOSE"), (5, "x", None, None)]
+    assert sorted(run("repair_snapshots", snapshot_vertices=vertices, snapshot_edges=edges)) == [
+        (5, "p", "Product", None, None),
+        (5, "s", "Seller", "s", None),
+        (5, "u", "User", "Paris", 1),
+        (5, "x", "User", None, None),
+    ]
+    halves = {name: SCHEMAS[name] for name in ("snapshot_vertices", "snapshot_edges")}
+    store = VersionedTables(output / "repaired", halves | {"quarantine": halves["snapshot_edges"]})
+    assert rows_of(store.read_all("quarantine")) == edges[2:]
+    assert run("repair_snapshots", **{name: rows_of(store.read_all(name)) for name in halves}) == []
+
+
+def test_a_torn_export_never_displaces_the_current_graph(run, output):
+    def half(file_id, export_id, name, records):
+        return file_id, export_id, f"graph_{name}.csv", at(file_id), f"header\r\n{records}"
+
+    # The last export's vertex file is cut off on purpose.
+    files = [
+        *(half(0, 7, "vertices", "a,User,\r\nb,User,\r\n"), half(1, 3, "edges", "")),
+        *(half(2, 3, "vertices", "c,User,\r\n"), half(3, 9, "edges", "")),
+        *(half(4, 7, "edges", "a,b,VUES\r\n"), half(5, 9, "vertices", "d,Us")),
+    ]
+    for _ in range(2):
+        log = sorted(run("publish_current_graph", export_files=files))
+        assert log == [(3, 1, at(2), at(4), 1, 0), (7, 2, at(4), None, 2, 1)]
+    assert rows_of(GraphExports(output / "graph").current().edges) == [("a", "b", "VUES")]
+
+
+def test_a_refresh_takes_the_set_number_of_files_and_comes_with_the_legend(spark, tmp_path, output):
+    contents = [as_json(event(0, action)) for action in ("VUES", "AIME", "ACHAT")] + ["junk", "{}"]
+    tables = Tables(spark, write_tables(tmp_path / "tables", event_files=landed(*contents)))
+    options = {"output_dir": output.path, "recent": 3, "refresh_seconds": 2}
+    rows = rows_of(tables.run("dashboard_refresh_loop", **options))
+    shown = {2: ["VUES", "AIME"], 4: ["AIME", "ACHAT", "Mode"], 6: ["ACHAT", "Mode"]}
+    expected = [(at(seconds), item, 1) for seconds, items in shown.items() for item in items]
+    assert_same_rows([(row.refresh_at, row.item, row.n) for row in rows], expected)
+    legend = VersionedTables(output / "legend", {"rows": "type string, color string"})
+    assert ("User", "#4C9BE8") in rows_of(legend.read("rows", legend.latest()))

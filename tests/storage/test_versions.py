@@ -1,13 +1,19 @@
 """Publishing tables together, updating keyed tables, and the formats they are stored in."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marketgraph.schema import EDGE_COLUMNS, VERTEX_COLUMNS, Graph
+from marketgraph.storage import versions
+from marketgraph.storage.folder import Folder
 from marketgraph.storage.formats import CSV
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.upserts import UpsertTable
-from marketgraph.storage.versions import VersionedTables, publish_tables
+from marketgraph.storage.versions import POINTER, VersionedTables, publish_tables
 from tests.support.marketplace import ODD_TEXTS, frame
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -37,7 +43,7 @@ def test_publishing_a_number_again_replaces_it(spark, folder):
     for value, number in ((1, 4), (2, 9), (3, 4)):
         store.publish(both(spark, value), number, {"value": value})
     assert sorted(rows_of(store.read_all("right"))) == [(2,), (3,)]
-    assert store.latest(before=9).notes() == {"value": 3}
+    assert store.latest(before=9).notes == {"value": 3}
 
 
 def test_versions_of_an_earlier_run_are_never_removed(spark, folder):
@@ -62,7 +68,38 @@ def test_the_last_upsert_of_a_key_wins_across_compactions(spark, folder):
         table.upsert(rows.withColumn("value", F.lit(value)))
         expected.update(dict.fromkeys(keys, value))
     assert_same_rows(rows_of(UpsertTable(folder, schema, ["key"]).current()), expected.items())
-    assert len(folder.names()) < 6
+    assert len(set(folder.names()) - {POINTER}) < 6
+
+
+def test_small_upserts_never_rewrite_a_large_base(spark, folder):
+    table = UpsertTable(folder, "id bigint, value bigint", ["id"], compact_after=2)
+    table.upsert(spark.range(50_000).withColumn("value", F.xxhash64("id")))
+    base = set(table.current().inputFiles())
+    for value in range(6):
+        table.upsert(spark.range(10).withColumn("value", F.lit(value).cast("bigint")))
+    assert base < set(table.current().inputFiles())
+    assert table.current().count() == 50_000 and table.current().where("value = 5").count() == 10
+
+
+def test_reading_exports_takes_no_more_paths_as_they_pile_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 3)
+    monkeypatch.delattr(Folder, "names")
+    exports = GraphExports(folder)
+    for number in range(14):
+        row = spark.range(1).select(F.lit(str(number)), F.lit(""), F.lit(None).cast("string"))
+        exports.publish(Graph(row.toDF(*VERTEX_COLUMNS), row.toDF(*EDGE_COLUMNS)))
+        exports.fold()
+
+    reader = GraphExports(folder)
+    assert_same_rows(rows_of(reader.combined().edges), [(str(n), "", None) for n in range(14)])
+    assert len({Path(file).parent for file in reader.combined().edges.inputFiles()}) <= 3
+    assert len(list(Path(folder.path).iterdir())) <= 7
+    assert rows_of(reader.current().vertices) == [("13", "", None)]
+
+    current = Path(folder.path, json.loads(Path(folder.path, POINTER).read_text())["current"])
+    assert any('13,"",' in part.read_text() for part in current.glob("graph_edges/*.csv"))
+    with pytest.raises(ValueError, match="folded"):
+        exports.publish(reader.current(), 2)
 
 
 def test_csv_keeps_every_text_and_tells_null_from_empty(spark, folder):

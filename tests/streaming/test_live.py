@@ -1,5 +1,6 @@
 """The counting job, the graph job and the service that runs both. Broken lines are made up."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketgraph.settings import LiveSettings, Pacing
 from marketgraph.sources.landing import stream_events
+from marketgraph.storage import versions
 from marketgraph.streaming.counts import ActionCounts
 from marketgraph.streaming.graphs import GraphExport
 from marketgraph.streaming.service import LiveService
@@ -55,6 +57,38 @@ def test_open_windows_survive_a_stop_and_files_are_read_once(json_feed, folder):
     assert counts == {(-30, "VUES"): 2, (0, "VUES"): 2, (-30, None): 1, (0, None): 1}
 
 
+def test_a_file_far_older_than_the_newest_is_still_read(spark, json_feed, folder):
+    os.utime(json_feed.land(event(0)))
+    job = GraphExport(folder / "graph")
+    query = job.start(stream_events(spark, str(json_feed.path)), Pacing(trigger_seconds=0))
+    try:
+        query.processAllAvailable()
+        json_feed.land(event(1, "ACHAT"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.cumulative().edges.count() == 3
+
+
+def test_a_failure_during_a_fold_loses_and_doubles_nothing(json_feed, folder, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 2)
+    for _ in range(5):
+        json_feed.land(event(seller_id=None))
+    point_at = versions.VersionedTables._point_at
+
+    def fail_once_folded(store, listed):
+        if any(version.folded for version in listed):
+            raise OSError("power cut")
+        point_at(store, listed)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(versions.VersionedTables, "_point_at", fail_once_folded)
+        json_feed.run(GraphExport(folder / "graph"))
+    recovered = GraphExport(folder / "graph")
+    json_feed.run(recovered)
+    assert rows_of(recovered.cumulative().edges) == [("usr_1", "prod_1", "VUES", 5)]
+
+
 def test_the_newest_batch_with_a_vertex_is_the_current_graph(json_feed, folder):
     json_feed.land(event())
     json_feed.land(event(user_id="", user_city=None, seller_id=None))
@@ -100,6 +134,7 @@ def test_the_service_follows_new_files_until_it_is_told_to_stop(spark, json_feed
     assert {entry.name for entry in (tmp_path / "progress").iterdir()} == {"action_counts", "graph"}
     panels = service.panels()
     assert rows_of(panels["graph size"]) == [(3, 2)]
+    assert ("Seller", "#5EBD7A") in rows_of(panels["legend"])
     expected = [("actions", "ACHAT", 1, 1), ("purchases", "Mode", 1, 1)]
     assert_same_rows(rows_of(panels["recent activity"]), expected)
 

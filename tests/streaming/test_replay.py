@@ -6,26 +6,52 @@ import pytest
 
 from marketgraph.settings import Pacing
 from marketgraph.sources import replay
-from tests.support.marketplace import at, event, write_tables
-from tests.support.tables import rows_of
+from tests.support.marketplace import as_json, at, event, write_tables
+from tests.support.tables import Tables, rows_of
 
 
-@pytest.mark.parametrize("max_file_bytes, min_batches", [(1 << 20, 3), (1 << 10, 6)])
-def test_batches_are_in_order(spark, folder, tmp_path, monkeypatch, max_file_bytes, min_batches):
-    monkeypatch.setattr(replay, "MAX_FILE_BYTES", max_file_bytes)
-    events = [event(seconds) for seconds in random.Random(0).sample(range(500), 500)]
-    data_dir = str(write_tables(tmp_path / "tables", feed_events=events))
-    feed = replay.history(folder / "replay", data_dir, replay.EVENT_ORDER, ["event_time"])
-
+def batches_of(feed, folder):
     batches = []
     writer = feed.land().writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
     writer = writer.option("checkpointLocation", (folder / "progress").path)
     writer.trigger(availableNow=True).start().awaitTermination()
+    return batches
 
-    assert len(batches) >= min_batches
+
+def landed(seconds):
+    return [(n, f"event_{n}.json", at(n), as_json(event(time))) for n, time in enumerate(seconds)]
+
+
+@pytest.mark.parametrize("longest_batch, n_batches", [(1_000, 3), (90, 6)])
+def test_batches_are_in_order(folder, tmp_path, monkeypatch, longest_batch, n_batches):
+    monkeypatch.setattr(replay, "LONGEST_BATCH", longest_batch)
+    events = [event(seconds) for seconds in random.Random(0).sample(range(500), 500)]
+    data_dir = str(write_tables(tmp_path / "tables", feed_events=events))
+    feed = replay.history(folder / "replay", data_dir, replay.EVENT_ORDER, ["event_time"])
+
+    batches = batches_of(feed, folder)
+    assert len(batches) == n_batches
     assert [time for batch in batches for (time,) in sorted(batch)] == list(map(at, range(500)))
 
 
+@pytest.mark.parametrize("n_files, sizes", [(10, [10, 10, 5]), (5, [5] * 5), (24, [24, 1])])
+def test_the_pacing_counts_source_files(folder, tmp_path, n_files, sizes):
+    data_dir = str(write_tables(tmp_path / "tables", event_files=landed(range(25))))
+    feed = replay.archived_json(folder / "replay", data_dir, Pacing(n_files))
+    assert list(map(len, batches_of(feed, folder))) == sizes
+
+
+def test_the_size_of_the_parts_does_not_change_which_events_are_late(spark, tmp_path, monkeypatch):
+    seconds = random.Random(0).sample(range(0, 3_000, 10), 60)
+    tables = Tables(spark, write_tables(tmp_path / "tables", event_files=landed(seconds)))
+    results = []
+    for part_bytes in (1 << 20, 100):
+        monkeypatch.setattr(replay, "MAX_PART_BYTES", part_bytes)
+        results.append(sorted(rows_of(tables.run("stream_action_counts", pacing=Pacing(15)))))
+    assert results[0] == results[1]
+    assert 60 <= sum(row.event_count for row in results[0]) < 120
+
+
 def test_a_replay_ends_whatever_its_pacing(folder, tmp_path):
     data_dir = str(write_tables(tmp_path / "tables"))
     feed = replay.archived_json(folder / "replay", data_dir, Pacing(files_per_batch=2))

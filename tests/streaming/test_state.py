@@ -1,17 +1,22 @@
 """Jobs remember across batches exactly as long as they must, and count a replayed batch once."""
 
+from datetime import datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from marketgraph.storage import versions
 from marketgraph.streaming.conversions import LikeReminders, PurchaseAttribution
-from marketgraph.streaming.counts import ActionCounts, ClosedWindows
-from marketgraph.streaming.graphs import RecentGraph
+from marketgraph.streaming.counts import ActionCounts, ClosedWindows, WindowUsers
+from marketgraph.streaming.graphs import ComponentTracker, RecentGraph
 from marketgraph.streaming.heavy_hitters import HeavyVertices
 from marketgraph.streaming.screening import FirstSightings, SetAside
 from marketgraph.streaming.sessions import UserSessions
 from marketgraph.streaming.surges import BurstUsers, TrendingProducts
 from marketgraph.streaming.totals import CategoryPurchases, EdgeTotals, ProductState
 from tests.support.feeds import FILE_BY_FILE, forget_last_commit
-from tests.support.marketplace import at, event
+from tests.support.marketplace import START, at, event
 from tests.support.tables import assert_same_rows, rows_of
 
 HOUR, DAY, TICK = 3_600, 86_400, 1e-6
@@ -29,7 +34,7 @@ def only_batches_with_input(spark):
     "kind",
     [
         *(ActionCounts, ClosedWindows, CategoryPurchases, EdgeTotals),
-        *(ProductState, FirstSightings, UserSessions),
+        *(ProductState, FirstSightings, UserSessions, RecentGraph, ComponentTracker),
     ],
 )
 def test_a_replayed_batch_counts_once(feed, folder, only_batches_with_input, kind):
@@ -42,6 +47,53 @@ def test_a_replayed_batch_counts_once(feed, folder, only_batches_with_input, kin
     assert_same_rows(feed.run(kind(folder / "job")), uninterrupted)
 
 
+@pytest.mark.parametrize(
+    "kind, n_rows", [(ActionCounts, 2), (ClosedWindows, 2), (WindowUsers, 2), (FirstSightings, 1)]
+)
+def test_an_event_before_1970_is_not_late(feed, folder, kind, n_rows):
+    feed.land(event((datetime(1969, 7, 20, 20, 17) - START).total_seconds()))
+    feed.land(event(0))
+    times = [row[0] for row in feed.run(kind(folder / "job")) if row[0].year == 1969]
+    assert len(times) == n_rows and max(times) == datetime(1969, 7, 20, 20, 17)
+
+
+@pytest.mark.parametrize(
+    "kind", [ComponentTracker, RecentGraph, LikeReminders, EdgeTotals, ProductState]
+)
+def test_small_batches_on_a_large_state_write_few_rows(feed, folder, monkeypatch, kind):
+    def likes(numbers):
+        return [event(0, "AIME", user_id=f"usr_{n}", product_id=f"prod_{n}") for n in numbers]
+
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 3)
+    job = kind(folder / "job")
+    feed.land(*likes(range(5_000, 8_000)))
+    feed.run(job)
+    large = set(Path(job.folder.path).rglob("*.parquet"))
+    for start in (30, 20, 10):
+        feed.land(*likes(range(start, start + 10)))
+    feed.run(job)
+    written = set(Path(job.folder.path).rglob("*.parquet")) - large
+    assert 30 <= sum(pq.read_metadata(file).num_rows for file in written) < 200
+
+
+def test_folding_the_journal_changes_no_reminder(feed, folder, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 2)
+    feed.land(*(event(0, "AIME", product_id=f"prod_{n}") for n in range(3)))
+    for hours, product in ((1, "prod_0"), (2, "prod_9"), (3, "prod_2"), (25, "prod_1"), (50, "x")):
+        feed.land(event(hours * HOUR, "ACHAT", product_id=product))
+    assert feed.run(LikeReminders(folder / "job")) == [(1, "usr_1", "prod_1", at(DAY))]
+
+
+@pytest.mark.parametrize("kind", [UserSessions, PurchaseAttribution, LikeReminders])
+def test_stragglers_go_to_a_side_table_and_change_no_result(feed, folder, kind):
+    feed.land(event(0), event(20, "ACHAT"), event(2 * DAY))
+    job = kind(folder / "job")
+    before = feed.run(job)
+    feed.land(event(10, "AIME"), event(15, "ACHAT", product_id="prod_2"))
+    assert_same_rows(feed.run(job), before)
+    assert sorted(row.event_time for row in rows_of(job.stragglers())) == [at(10), at(15)]
+
+
 def test_a_session_outlasts_a_pause_of_exactly_its_gap(feed, folder):
     feed.land(event(0), event(1_800, user_id="usr_2"))
     feed.land(event(1_800, "ACHAT"), event(3_600 + TICK, product_id=None))

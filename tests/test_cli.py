@@ -39,6 +39,12 @@ def test_a_job_saves_its_result_and_leaves_no_scratch_tables(spark, command, tmp
     assert set(shared.glob("marketgraph-*/*")) == before
 
 
+def test_the_number_of_recent_events_can_be_set(command, tmp_path):
+    data = write_tables(tmp_path / "tables", feed_events=[event(n) for n in range(5)])
+    command("run", "recent_action_counts", "--data", data, "--recent", 2, "--save", tmp_path / "n")
+    assert pq.read_table(tmp_path / "n")["n"].to_pylist() == [2]
+
+
 def test_panels_show_what_the_service_wrote(spark, command, tmp_path):
     JsonFeed(spark, tmp_path / "events").land(event(0, "ACHAT"))
     folders = "--events", tmp_path / "events", "--output", tmp_path / "output"
