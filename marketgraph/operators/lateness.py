@@ -22,6 +22,7 @@ from marketgraph.storage.scratch import materialize
 from marketgraph.storage.upserts import UpsertTable
 
 _CANDIDATE_BOUNDS = (0, 10, 30, MINUTE, 5 * MINUTE, HOUR, DAY)
+_COUNTS = ("n_events", "n_first", "n_last")
 
 
 def admissions(
@@ -30,13 +31,22 @@ def admissions(
     """Per trigger, window and action: the events that arrived, and whether they came too ``late``.
 
     A trigger's ``clock`` is the greatest event time of all earlier triggers. Less the lateness
-    bound, that is the watermark, which closes the windows that end at or before it.
+    bound, that is the watermark, which closes the windows that end at or before it. Of the
+    ``n_events``, ``n_first`` lie in no earlier window and ``n_last`` in no later one.
     """
+    time, slide = F.col("event_time"), windowing.slide_seconds
+    counts = {
+        "n_events": F.count("*"),
+        "n_first": F.count_if(time >= plus_seconds("window.end", -slide)),
+        "n_last": F.count_if(time < plus_seconds("window.start", slide)),
+        "newest": F.max(time),
+    }
     trigger_start = slot_start("arrived_at", pacing.trigger_seconds).alias("trigger_start")
     cells = materialize(
-        deliveries.groupBy(trigger_start, sliding_window(windowing), "action_type")
-        .agg(F.count("*").alias("n_events"), F.max("event_time").alias("newest"))
-        .select("trigger_start", *window_bounds(), "action_type", "n_events", "newest")
+        deliveries.withColumn("window", sliding_window(windowing))
+        .groupBy(trigger_start, "window", "action_type")
+        .agg(*(value.alias(name) for name, value in counts.items()))
+        .select("trigger_start", *window_bounds(), "action_type", *counts)
     )
     triggers = cells.groupBy("trigger_start").agg(F.max("newest").alias("newest"))
     day = slot("trigger_start", DAY)
@@ -73,22 +83,32 @@ def live_and_late_counts(admitted: DataFrame) -> DataFrame:
 def losses_by_bound(admitted: DataFrame, bounds: Sequence[int] = _CANDIDATE_BOUNDS) -> DataFrame:
     """From :func:`admissions`: what the live counts would have missed under each lateness bound.
 
-    ``n_missed`` counts an event once for each window that misses it, and ``n_low_counts`` is the
-    number of stored counts that this leaves too low.
+    ``n_missed_events`` are missing from at least one of their windows, which is ``missed_share`` of
+    all timed events, and ``n_lost_events`` from all of them. ``n_missed_entries`` counts an event
+    once for each window that misses it, and ``n_low_counts`` stored counts are left too low.
     """
-    missed = {bound: f"missed_{bound}" for bound in bounds}
+
+    def late(bound: int) -> Column:
+        sums = (F.sum(F.when(_is_late(bound), F.col(name))).alias(name) for name in _COUNTS)
+        return F.struct(*sums).alias(f"late_{bound}")
+
+    def total(bound: int, name: str) -> Column:
+        return F.zeroifnull(F.sum(f"late_{bound}.{name}"))
+
     counts = admitted.groupBy("window_start", "action_type").agg(
-        F.sum("n_events").alias("n_events"),
-        *(F.sum(F.when(_is_late(b), F.col("n_events"))).alias(name) for b, name in missed.items()),
+        F.sum("n_first").alias("n_first"), *map(late, bounds)
     )
+    # Windows close in order, so an event's first window is the first to miss it.
     options = (
         F.struct(
             F.lit(bound).alias("lateness_seconds"),
-            F.zeroifnull(F.sum(name)).alias("n_missed"),
-            F.zeroifnull(F.sum(name) / F.sum("n_events")).alias("missed_share"),
-            F.count(name).alias("n_low_counts"),
+            total(bound, "n_first").alias("n_missed_events"),
+            F.zeroifnull(total(bound, "n_first") / F.sum("n_first")).alias("missed_share"),
+            total(bound, "n_last").alias("n_lost_events"),
+            total(bound, "n_events").alias("n_missed_entries"),
+            F.count(f"late_{bound}.n_events").alias("n_low_counts"),
         )
-        for bound, name in missed.items()
+        for bound in bounds
     )
     return counts.agg(F.array(*options).alias("options")).select(F.inline("options"))
 

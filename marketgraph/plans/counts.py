@@ -69,8 +69,11 @@ def late_window_repair(
 def lateness_bound_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the live counts would miss under lateness bounds from none to a day.
 
-    One row per bound, with the events missed and the counts left too low. A longer bound misses
-    fewer events but keeps windows open longer.
+    One row per bound: the events that some window misses, those that all their windows miss, and
+    the counts left too low. A longer bound misses fewer events but keeps windows open longer.
+
+    The watermark here follows all earlier five-second triggers. Spark's own lags one batch more, so
+    a live job that keeps up misses slightly fewer events.
     """
     return lateness.losses_by_bound(lateness.admissions(feed_events(spark, data_dir)))
 
@@ -161,8 +164,9 @@ FROM admitted GROUP BY ALL HAVING late_count > 0
 LATENESS_BOUND_OPTIONS_SQL = f"""
 WITH {_ADMITTED},
 bounds AS (SELECT unnest([0, 10, 30, 60, 300, 3600, 86400]) AS lateness_seconds)
-SELECT lateness_seconds, count(window_start) AS n_missed,
-    n_missed / greatest((SELECT count(*) FROM admitted), 1) AS missed_share,
+SELECT lateness_seconds, count(DISTINCT delivery_id) AS n_missed_events,
+    n_missed_events / greatest((SELECT count(event_time) FROM feed), 1) AS missed_share,
+    count(delivery_id) - n_missed_events AS n_lost_events, count(delivery_id) AS n_missed_entries,
     count(DISTINCT (window_start, action_type)) FILTER (window_start IS NOT NULL) AS n_low_counts
 FROM bounds LEFT JOIN admitted
     ON epoch_us(watermark) - epoch_us(window_end) >= (lateness_seconds - 10) * 1000000::BIGINT
