@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.balanced.skew import skew_join
+from marketgraph.balanced.skew import multiplying_join, skew_join
 from marketgraph.storage.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def triangles(links: DataFrame) -> DataFrame:
             F.when(a_is_lower, F.col("b")).otherwise(F.col("a")).alias("y"),
         )
     )
-    paths = skew_join(upward, upward.toDF("y", "z"), "y")
+    paths = multiplying_join(upward, upward.toDF("y", "z"), ["y"])
     return skew_join(paths, upward.toDF("x", "z"), ["x", "z"], "left_semi").select("x", "y", "z")
 
 

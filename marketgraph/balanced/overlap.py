@@ -11,14 +11,20 @@ pairs nobody. Each set also carries a small bitmap of its tokens, by which the j
 down most sets that meet by chance (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
-from collections.abc import Sequence
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.running import with_row_number
-from marketgraph.balanced.skew import skew_join, tiled_matches, top_per_group, with_group_size
+from marketgraph.balanced.skew import (
+    multiplying_join,
+    skew_join,
+    tiled_matches,
+    top_per_group,
+    with_group_size,
+)
 from marketgraph.storage.scratch import materialize
 
 _WORD_BITS = 64
@@ -30,13 +36,13 @@ def jaccard() -> Column:
     return F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
 
 
-def pairs_sharing(members: DataFrame, at_least: int, ubiquitous: Sequence = ()) -> DataFrame:
+def pairs_sharing(members: DataFrame, at_least: int, heavy_above: float = math.inf) -> DataFrame:
     """All pairs of owners that share ``at_least`` tokens, which must be two or more.
 
-    Columns: ``a`` before ``b``, ``n_shared``, and the set sizes ``n_a`` and ``n_b``. A caller may
-    name the few most popular tokens as ``ubiquitous``, to leave out pairs that share only those.
+    Columns: ``a`` before ``b``, ``n_shared``, and the set sizes ``n_a`` and ``n_b``. Pairs that
+    share only tokens with more owners than ``heavy_above`` are left out.
     """
-    return _pairs(with_tails(members, at_least, ubiquitous), at_least)
+    return _pairs(with_tails(members, at_least, heavy_above), at_least)
 
 
 def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
@@ -60,7 +66,7 @@ def pairs_alike(members: DataFrame, min_jaccard: float, min_size: int) -> DataFr
     return _pairs(_marked(ranked, shapes), 1, threshold / (1 + threshold))
 
 
-def with_tails(members: DataFrame, at_least: int, ubiquitous: Sequence = ()) -> DataFrame:
+def with_tails(members: DataFrame, at_least: int, heavy_above: float = math.inf) -> DataFrame:
     """The members of the sets that could share ``at_least`` tokens with another, materialized.
 
     ``in_tail`` marks the tokens that need not find candidates, and ``profile`` describes the set.
@@ -68,10 +74,15 @@ def with_tails(members: DataFrame, at_least: int, ubiquitous: Sequence = ()) ->
     if at_least < 2:
         raise ValueError("listing every pair that shares a single token is quadratic")
     ranked = _with_popularity(members)
-    popular = top_per_group(ranked, ["owner"], [F.desc("popularity")], at_least + len(ubiquitous))
-    in_head = (F.col("position") >= at_least) & ~F.col("token").isin(*ubiquitous)
+    is_heavy = F.col("popularity.n_owners") > heavy_above
+    # Heavy tokens are all in the tail. The head ends among the most popular of the others.
+    leading = top_per_group(ranked.where(~is_heavy), ["owner"], [F.desc("popularity")], at_least)
+    if heavy_above < math.inf:
+        n_heavy = ranked.where(is_heavy).groupBy("owner").count()
+        behind_heavy = F.col("position") + F.zeroifnull("count")
+        leading = leading.join(n_heavy, "owner", "left").withColumn("position", behind_heavy)
     shapes = (
-        popular.where(in_head)
+        leading.where(F.col("position") >= at_least)
         .groupBy("owner")
         .agg(F.max("popularity").alias("head_end"), (F.min("position") - 1).alias("n_tail"))
     )
@@ -134,9 +145,10 @@ def _pairs(marked: DataFrame, at_least: int, share: Fraction = Fraction(0)) -> D
 
     tails = marked.where("in_tail").select(F.col("owner").alias("prober"), "token")
     held = marked.select("owner", "token", F.lit(True).alias("held"))
+    probes = multiplying_join(hopeful, tails, ["prober"], "left")
     in_order = F.col("prober") < F.col("owner")
     return (
-        skew_join(skew_join(hopeful, tails, "prober", "left"), held, ["owner", "token"], "left")
+        skew_join(probes, held, ["owner", "token"], "left")
         .groupBy(*pair, "count")
         .agg((F.col("count") + F.count("held")).alias("n_shared"))
         .where(F.col("n_shared") >= F.col("needed"))

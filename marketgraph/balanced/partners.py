@@ -1,23 +1,24 @@
 """Each set's few best partners, exactly, without listing every pair that shares a token.
 
 The input is that of :mod:`marketgraph.balanced.overlap`. Nearly all overlapping pairs have just one
-token in common, or nothing but tokens that most sets hold. Among the owners of such a *bond*, a
-partner's rank depends only on its own size and id. One that is not among the bond's first
-``limit`` + 1 owners in that order is beaten by ``limit`` others, so leaving it out changes nothing.
-The pairs with more in common are few, and are listed in full.
-"""
+token in common, or nothing but *heavy* tokens, which very many sets hold.
 
-from collections.abc import Sequence
+Among the owners of a single token, a partner's rank depends only on its own size and id. The same
+goes for a *class*, the owners that hold exactly the same heavy tokens. One that is not among the
+first ``limit`` + 1 owners in that order is beaten by ``limit`` others, so leaving it out changes
+nothing. So only classes are compared, however many heavy tokens there are. The pairs that share
+more, a light token among it, are few and are listed in full.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.overlap import jaccard, pairs_sharing
-from marketgraph.balanced.skew import skew_join, top_per_group, with_group_size
+from marketgraph.balanced.skew import multiplying_join, skew_join, top_per_group, with_group_size
+from marketgraph.storage.scratch import materialize
 
-# A token counts as ubiquitous with more owners than this, if it is among the few most popular.
+# A token is heavy with more owners than this. The result is the same for any value.
 UBIQUITOUS_OWNERS = 2_000
-_MAX_UBIQUITOUS = 8
 
 
 def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame:
@@ -25,49 +26,52 @@ def best_partners(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame
 
     Partners rank by Jaccard similarity or else by ``n_shared``, then by id, and get a ``position``.
     """
-    ubiquitous = _ubiquitous_tokens(members)
-    directions = F.stack(F.lit(2), "a", "b", "n_a", "n_b", "b", "a", "n_b", "n_a")
-    close = pairs_sharing(members, 2, ubiquitous)
-    found = close.select(directions.alias("a", "b", "n_a", "n_b"), "n_shared")
+    found = candidates(members, limit, by_jaccard)
+    partners = found.groupBy("a", "b", "n_a", "n_b").agg(F.max("n_shared").alias("n_shared"))
+    return top_per_group(partners, ["a"], _best_first(by_jaccard), limit)
 
-    sized = with_group_size(members, "owner", "size")
-    own_merit = ["size", "owner"] if by_jaccard else ["owner"]
-    single = sized.withColumns({"bond": F.col("token"), "n_shared": F.lit(1)})
-    found = found.unionByName(_best_by_bond(single, own_merit, limit))
-    if len(ubiquitous) > 1:
-        found = found.unionByName(_best_by_bond(_combinations(sized, ubiquitous), own_merit, limit))
 
-    partners = found.groupBy("a", "b", "n_a", "n_b").agg(F.max("n_shared").alias("n_shared"))
-    merit = jaccard() if by_jaccard else F.col("n_shared")
-    return top_per_group(partners, ["a"], [merit.desc(), "b"], limit)
-
-
-def _ubiquitous_tokens(members: DataFrame) -> list:
-    popular = members.groupBy("token").count().where(F.col("count") > UBIQUITOUS_OWNERS)
-    most_first = popular.orderBy(F.desc("count"), F.desc("token"))
-    return [row.token for row in most_first.take(_MAX_UBIQUITOUS)]
-
-
-def _combinations(sized: DataFrame, tokens: Sequence) -> DataFrame:
-    """For each owner, every way to pick two or more of the ``tokens`` it holds, as a bit mask."""
-    bits = F.map_from_arrays(F.lit(list(tokens)), F.lit([1 << n for n in range(len(tokens))]))
-    return (
-        sized.where(F.col("token").isin(*tokens))
-        .groupBy("owner", "size")
-        .agg(F.bit_or(bits[F.col("token")]).alias("held"))
-        .withColumn("bond", F.explode(F.sequence(F.lit(1), "held")))
-        .where(F.col("bond").bitwiseAND(F.col("held")) == F.col("bond"))
-        .withColumn("n_shared", F.bit_count("bond"))
-        .where(F.col("n_shared") > 1)
-    )
+def candidates(members: DataFrame, limit: int, by_jaccard: bool) -> DataFrame:
+    """Pairs (a, b, n_a, n_b, n_shared) that include every best partner with its full overlap."""
+    found = _both_ways(pairs_sharing(members, 2, heavy_above=UBIQUITOUS_OWNERS))
 
+    own_merit = ["n_b", "b"] if by_jaccard else ["b"]
+    sized = materialize(with_group_size(members, "owner", "size").select("owner", "size", "token"))
+    foremost = top_per_group(sized.toDF("b", "n_b", "token"), ["token"], own_merit, limit + 1)
+    single = multiplying_join(sized.toDF("a", "n_a", "token"), materialize(foremost), ["token"])
+    found = found.union(single.withColumn("n_shared", F.lit(1)).select(found.columns))
 
-def _best_by_bond(bonds: DataFrame, own_merit: Sequence[str], limit: int) -> DataFrame:
-    """Pair each owner of a ``bond`` with the bond's foremost other owners."""
-    foremost = top_per_group(bonds.select("bond", "owner", "size"), ["bond"], own_merit, limit + 1)
-    holders = bonds.withColumnsRenamed({"owner": "a", "size": "n_a"})
-    return (
-        skew_join(holders, foremost.withColumnsRenamed({"owner": "b", "size": "n_b"}), "bond")
-        .where(F.col("a") != F.col("b"))
-        .select("a", "b", "n_a", "n_b", "n_shared")
+    heavy = materialize(members.groupBy("token").count().where(F.col("count") > UBIQUITOUS_OWNERS))
+    if heavy.count() > 1:
+        held = skew_join(sized, heavy, "token", "left_semi")
+        found = found.union(_by_class(held, own_merit, by_jaccard, limit).select(found.columns))
+    return found.where(F.col("a") != F.col("b"))
+
+
+def _best_first(by_jaccard: bool) -> list[Column | str]:
+    return [(jaccard() if by_jaccard else F.col("n_shared")).desc(), "b"]
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = F.stack(F.lit(2), "a", "b", "n_a", "n_b", "b", "a", "n_b", "n_a")
+    return pairs.select(directions.alias("a", "b", "n_a", "n_b"), "n_shared")
+
+
+def _by_class(held: DataFrame, own_merit: list[str], by_jaccard: bool, limit: int) -> DataFrame:
+    """Pair each owner with those that are its best partners by the ``held`` heavy tokens alone."""
+    # A class is named by a 128-bit digest of its tokens, which needs no list of them.
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "token")).alias(seed) for seed in ("high", "low"))
+    owners = materialize(held.groupBy("owner", "size").agg(F.struct(*halves).alias("class")))
+    classed = skew_join(held, owners.drop("size"), "owner")
+    tokens = materialize(classed.select(F.col("class").alias("owner"), "token").distinct())
+
+    within = tokens.groupBy("owner").count().select("owner", "owner", "count")
+    overlaps = _both_ways(pairs_sharing(tokens, 2)).select("a", "b", "n_shared").union(within)
+    foremost = top_per_group(owners.toDF("b", "n_b", "other"), ["other"], own_merit, limit + 1)
+    offers = multiplying_join(
+        overlaps.toDF("class", "other", "n_shared"), materialize(foremost), ["other"]
     )
+    # By Jaccard, which overlap is best depends on the owner's own size, so each keeps its foremost.
+    rivals = ["class", "n_shared"] if by_jaccard else ["class"]
+    best = top_per_group(offers, rivals, [F.desc("n_shared"), *own_merit], limit + 1)
+    return multiplying_join(owners.toDF("a", "n_a", "class"), materialize(best), ["class"])

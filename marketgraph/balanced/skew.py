@@ -80,6 +80,39 @@ def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(size / part) for key, size in sizes.items() if size > least}
 
 
+def multiplying_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of distinct rows, in which a key may have many rows on both sides.
+
+    Such a key is little input and much output, which neither a sample nor adaptive execution sees.
+    So the output of each key is counted beforehand, and every key with much of it is salted: its
+    left rows are split, and its right rows go to every part. ``right`` should be materialized.
+    """
+    counted = right.groupBy(*on).agg(F.count("*").alias("_fanout"))
+    fanouts = materialize(counted.where("_fanout > 1"))
+    if fanouts.isEmpty():
+        return skew_join(left, right, on, how)
+
+    left, n_tasks = materialize(left), shuffle_partitions(left.sparkSession)
+    n_parts = F.ceil(F.col("count") / SMALL_GROUP_ROWS * F.col("_fanout"))
+    n_salts = F.least(n_parts, _SALTS_PER_TASK * F.least("count", F.lit(n_tasks))).alias("_n_salts")
+    sized = left.groupBy(*on).count().join(fanouts, list(on))
+    salts = materialize(sized.select(*on, n_salts).where("_n_salts > 1"))
+    if salts.isEmpty():
+        return skew_join(left, right, on, how)
+
+    def side(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = skew_join(rows, salts, on, "left").withColumn("_salt", salt).drop("_n_salts")
+        # Spark must neither merge these small partitions nor broadcast its way around them.
+        return salted.repartition(n_tasks, *on, "_salt").hint("merge")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    split = side(left, F.pmod(F.xxhash64(*left.columns), n_salts))
+    copied = side(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return split.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

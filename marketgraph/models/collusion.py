@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketgraph.algorithms.components import components
 from marketgraph.algorithms.network import both_ways
 from marketgraph.balanced import overlap
-from marketgraph.balanced.skew import skew_join, tiled_matches
+from marketgraph.balanced.skew import multiplying_join, skew_join, tiled_matches
 from marketgraph.functions.events import is_action
 from marketgraph.functions.times import HOUR, MICROS_PER_SECOND, slot
 from marketgraph.operators.journeys import timed_interactions
@@ -74,7 +74,7 @@ def _accomplices(endorsements: DataFrame, within_seconds: int, min_products: int
     suspects = met.select(by_size[0]["owner"], by_size[1]["owner"]).toDF("a", "b").distinct()
 
     times = marked.select("owner", "token", "at")
-    of_a = skew_join(suspects, times.toDF("a", "token", "at_a"), "a")
+    of_a = multiplying_join(suspects, times.toDF("a", "token", "at_a"), ["a"])
     of_both = skew_join(of_a, times.toDF("b", "token", "at_b"), ["b", "token"])
     apart = F.abs(F.unix_micros("at_a") - F.unix_micros("at_b"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketgraph.algorithms.triangles import clustering, triangles
 from marketgraph.balanced import overlap
 from marketgraph.balanced.partners import best_partners
-from marketgraph.balanced.skew import skew_join, top_per_group
+from marketgraph.balanced.skew import multiplying_join, skew_join, top_per_group
 from marketgraph.functions.events import is_action, present
 from marketgraph.schema import LIKE, PURCHASE
 from marketgraph.storage.scratch import materialize
@@ -60,9 +60,9 @@ def also_bought(events: DataFrame, limit: int = 5, n_partners: int = 10) -> Data
     """
     buyers = _buyers(events)
     bought = buyers.toDF("product_id", "user_id")
-    partners = best_partners(buyers, n_partners, by_jaccard=False)
+    partners = materialize(best_partners(buyers, n_partners, by_jaccard=False))
     suggestions = (
-        skew_join(buyers.toDF("a", "user_id"), partners, "a")
+        multiplying_join(buyers.toDF("a", "user_id"), partners, ["a"])
         .groupBy("user_id", F.col("b").alias("product_id"))
         .agg(F.sum("n_shared").alias("score"))
         .join(bought, ["user_id", "product_id"], "left_anti")
@@ -125,7 +125,7 @@ def _frequent_triples(pairs: DataFrame, buyers: DataFrame, min_support: int) ->
     triple = ["rarest", "second", "third"]
     candidates = triangles(sized_links).select(*(by_buyers[i] for i in range(3))).toDF(*triple)
 
-    baskets = skew_join(candidates, buyers.toDF("rarest", "user_id"), "rarest")
+    baskets = multiplying_join(candidates, buyers.toDF("rarest", "user_id"), ["rarest"])
     for product in triple[1:]:
         bought = buyers.toDF(product, "user_id")
         baskets = skew_join(baskets, bought, [product, "user_id"], "left_semi")

@@ -73,3 +73,31 @@ def test_several_tokens_that_every_set_holds_cost_no_pairs(spark):
     members = spark.range(100_000).select(F.col("id").alias("owner"), tokens.alias("token"))
     best = partners.best_partners(members, 2, by_jaccard=False).where("a = 500")
     assert sorted(rows_of(best.select("position", "b", "n_shared"))) == [(1, 501, 4), (2, 0, 3)]
+
+
+@pytest.mark.parametrize("by_jaccard", [False, True])
+def test_thirty_heavy_tokens_leave_the_result_exact(spark, monkeypatch, by_jaccard):
+    monkeypatch.setattr(partners, "UBIQUITOUS_OWNERS", 20)
+    rng = random.Random(5)
+    ranges = [range(rng.randrange(60), rng.randrange(90, 150)) for _ in range(30)]
+    sets = [
+        {-1 - n for n, held in enumerate(ranges) if owner in held}
+        | set(rng.sample(range(90), rng.randrange(9)))
+        for owner in range(150)
+    ]
+    ranked = defaultdict(list)
+    for a, b, shared, n_a, n_b in all_pairs(sets):
+        for owner, other in ((a, b), (b, a)) if shared else ():
+            merit = shared / (n_a + n_b - shared) if by_jaccard else shared
+            ranked[owner].append((-merit, other, shared))
+    rows = [(owner, token) for owner, tokens in enumerate(sets) for token in tokens]
+    members = materialize(spark.createDataFrame(rows, "owner int, token int"))
+    best = partners.best_partners(members, 3, by_jaccard).select("a", "b", "n_shared")
+    expected = [(a, b, shared) for a in ranked for _, b, shared in sorted(ranked[a])[:3]]
+    assert_same_rows(rows_of(best), expected)
+
+
+def test_with_thirty_heavy_tokens_candidates_stay_few_per_owner(spark):
+    tokens = F.explode(F.array(*map(F.lit, range(-30, 0)), F.floor(F.col("id") / 2)))
+    members = spark.range(6_000).select(F.col("id").alias("owner"), tokens.alias("token"))
+    assert partners.candidates(materialize(members), 2, by_jaccard=True).count() < 100 * 6_000

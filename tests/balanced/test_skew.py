@@ -2,10 +2,12 @@
 
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketgraph.balanced import skew
 from marketgraph.session import scoped_conf
+from marketgraph.storage.scratch import materialize
 from tests.support.plans import plan_of, rows_per_task
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -46,6 +48,16 @@ def test_a_flood_of_copies_is_salted_and_unmatched_rows_are_kept(spark):
     assert joined.where("known").count() == 30_001
 
 
+@pytest.mark.parametrize("how, n_rows", [("inner", 90_000), ("left", 90_600)])
+def test_no_task_emits_most_of_a_multiplied_key(spark, everything_is_hot, how, n_rows):
+    # So few rows would be broadcast, or merged into one partition, if Spark went by their bytes.
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    left = spark.range(0, 900, 1, 1).select("id", key)
+    right = spark.range(300).select(F.col("id").alias("other"), F.lit(-1).cast("long").alias("key"))
+    sizes = rows_per_task(skew.multiplying_join(left, materialize(right), ["key"], how))
+    assert sum(sizes) == n_rows and max(sizes) < n_rows / 2
+
+
 def test_a_ranking_trims_its_groups_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     best = skew.top_per_group(rows, ["key"], [F.desc("id")], 2)
