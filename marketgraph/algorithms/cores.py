@@ -3,25 +3,63 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import Network
-from marketgraph.storage.scratch import checkpoint
+from marketgraph.algorithms.frontier import BucketedArcs
+from marketgraph.algorithms.network import both_ways
+from marketgraph.balanced.skew import skew_join
+from marketgraph.storage.scratch import materialize
 
 
-def core(network: Network, min_neighbours: int = 5) -> DataFrame:
+def core(links: DataFrame, min_neighbours: int = 5) -> DataFrame:
     """The largest set of vertices in which each has ``min_neighbours`` neighbours inside the set.
 
     Vertices with too few neighbours leave, all at once, and tell their neighbours so, until no
-    vertex has to leave any more.
+    vertex has to leave any more. A layer reads only the buckets of those who leave, and writes only
+    the vertices that have lost a neighbour so far. Once that has cost as much as the graph is
+    large, the graph is stored anew without those who have left.
     """
-    state = network.vertices.withColumn("core_neighbours", F.col("degree"))
-    stays = F.col("core_neighbours") >= min_neighbours
-    while not (leaving := state.where(~stays)).isEmpty():
-        losses = network.send(leaving.withColumn("core_neighbours", F.lit(-1)))
-        state = checkpoint(
-            state.where(stays)
-            .unionByName(losses, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.max("degree").alias("degree"), F.sum("core_neighbours").alias("core_neighbours"))
-            .where(F.col("degree").isNotNull())
-        )
-    return state.select("id", "core_neighbours", F.col("degree").alias("n_neighbours"))
+    arcs = both_ways(materialize(links))
+    degrees = materialize(arcs.groupBy("id").agg(F.count("*").alias("n_left")))
+    counts, is_settled = _peel(arcs, degrees, min_neighbours)
+    while not is_settled:
+        of_remaining = skew_join(arcs, counts, "id", "left_semi")
+        counts, is_settled = _peel(of_remaining, counts, min_neighbours)
+    return counts.toDF("id", "core_neighbours").join(degrees.toDF("id", "n_neighbours"), "id")
+
+
+def _peel(arcs: DataFrame, counts: DataFrame, least: int) -> tuple[DataFrame, bool]:
+    """Peel layers for a while. Returns the counts that are left, and whether nobody is leaving.
+
+    A vertex with fewer than ``least`` neighbours ``n_left`` has yet to tell them that it leaves.
+    """
+    is_short = F.col("n_left") < least
+    (budget,) = counts.agg(F.zeroifnull(F.sum("n_left"))).first()
+    staying = counts.where(~is_short).toDF("neighbour", "n_before")
+    stored = BucketedArcs(skew_join(arcs, staying, "neighbour"), budget)
+
+    first = counts.where(is_short).withColumns({"n_before": F.col("n_left"), "leaves": F.lit(True)})
+    layer = stored.watch(first, F.col("leaves"))
+    touched = materialize(layer.rows)
+    while layer.buckets() and budget >= 0:
+        losses = stored.leaving(touched.where("leaves").select("id"), layer.buckets())
+        layer = stored.watch(_after(touched, losses, least), F.col("leaves"))
+        touched = materialize(layer.rows, replacing=touched)
+        budget -= layer.n_rows()
+    stored.remove()
+
+    changed = touched.where(~is_short | F.col("leaves")).select("id", "n_left")
+    left = counts.join(touched, "id", "left_anti").union(changed)
+    return materialize(left, replacing=touched), not layer.buckets()
+
+
+def _after(touched: DataFrame, losses: DataFrame, least: int) -> DataFrame:
+    """The touched vertices after one more layer. One ``leaves`` if this layer has left it short."""
+    earlier = touched.select("id", "n_before", F.col("n_before") - F.col("n_left"), F.lit(0))
+    fresh = losses.select("neighbour", "n_before", F.lit(0), F.lit(1))
+    had = F.col("n_before") - F.sum("n_earlier")
+    has = had - F.sum("n_fresh")
+    return (
+        earlier.union(fresh)
+        .toDF("id", "n_before", "n_earlier", "n_fresh")
+        .groupBy("id", "n_before")
+        .agg(has.alias("n_left"), ((had >= least) & (has < least)).alias("leaves"))
+    )

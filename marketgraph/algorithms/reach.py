@@ -5,33 +5,39 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import Network
+from marketgraph.algorithms.frontier import BucketedArcs
+from marketgraph.algorithms.network import Network, both_ways
 from marketgraph.storage.scratch import checkpoint, materialize, scratch_folder
 
 # 2**9 HyperLogLog registers: about 300 bytes per vertex, with a standard error of 4.6%.
 _SKETCH_BITS = 9
 
+_ONE_HOP_ON = ("landmark_id", "neighbour", "hops + 1")
 
-def distances(network: Network, landmarks: DataFrame) -> DataFrame:
+
+def distances(links: DataFrame, landmarks: DataFrame) -> DataFrame:
     """The ``hops`` on a shortest path from each landmark ``id`` to every vertex it can reach.
 
-    A breadth-first search from all landmarks at once. In an undirected graph a level can only touch
-    itself and the levels next to it, so older levels are never read again.
+    A breadth-first search from all landmarks at once, in which a hop reads only the arcs in its
+    frontier's buckets. In an undirected graph a level can only touch itself and the levels next to
+    it, so older levels are never read again.
     """
-    spark = landmarks.sparkSession
+    spark, links = landmarks.sparkSession, materialize(links)
+    arcs = BucketedArcs(both_ways(links), 2 * links.count())
     levels = scratch_folder(spark, "levels")
     found = landmarks.select(F.col("id").alias("landmark_id"), "id", F.lit(0).alias("hops"))
     reader = spark.read.schema(found.schema)
     behind = found.limit(0)
     for hops in count():
-        found.write.parquet((levels / str(hops)).path)
-        frontier = reader.parquet((levels / str(hops)).path)
-        if frontier.isEmpty():
+        level = arcs.watch(found, F.lit(True))
+        level.rows.write.parquet((levels / str(hops)).path)
+        if not level.buckets():
+            arcs.remove()
             return reader.parquet((levels / "*").path)
+        frontier = reader.parquet((levels / str(hops)).path)
         found = (
-            network.send(frontier.withColumn("hops", F.col("hops") + 1))
-            .unionByName(frontier)
-            .unionByName(behind)
+            frontier.union(behind)
+            .union(arcs.leaving(frontier, level.buckets()).selectExpr(*_ONE_HOP_ON))
             .groupBy("landmark_id", "id")
             .agg(F.min("hops").alias("hops"))
             .where(F.col("hops") > hops)

@@ -1,15 +1,18 @@
 """The graph algorithms on shapes that are hard for them: long chains, hubs, planted groups."""
 
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms import components, modularity
-from marketgraph.algorithms.network import open_network
+from marketgraph.algorithms import components, cores, modularity, reach
+from marketgraph.algorithms.frontier import BucketedArcs
+from marketgraph.algorithms.network import both_ways, open_network
 from marketgraph.session import scoped_conf
+from marketgraph.storage.scratch import application_folder, materialize
 from tests.support import by_hand
-from tests.support.plans import rows_per_task
+from tests.support.plans import plan_of, rows_per_task
 from tests.support.tables import rows_of
 
 
@@ -26,6 +29,7 @@ def test_components_when_a_task_sees_only_scraps_of_a_long_chain(spark, monkeypa
     expected = {a: a for a, _ in pairs} | by_hand.components(by_hand.linked(pairs))
 
     monkeypatch.setattr(components, "BATCHES_AT_A_TIME", 2)
+    monkeypatch.setattr(components, "LAST_STEP_LINKS", 20)
     with scoped_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         rows = rows_of(components.components(links_of(spark, pairs)))
     assert sorted(row[:2] for row in rows) == sorted(expected.items())
@@ -48,3 +52,27 @@ def test_modularity_finds_cliques_that_hang_together_by_single_links(spark):
     top = max(row.level for row in rows)
     found = {row.id: row.community_id for row in rows if row.level == top}
     assert found == {member: clique[0] for clique in cliques for member in clique}
+
+
+def test_a_small_frontier_reads_only_its_bucket(spark, everything_is_hot):
+    chain = links_of(spark, ((f"v{n}", f"v{n + 1}") for n in range(400)))
+    arcs = BucketedArcs(both_ways(chain), 800)
+    frontier = arcs.watch(spark.range(1).select(F.lit("v7").alias("id")), F.lit(True))
+    found = arcs.leaving(materialize(frontier.rows), frontier.buckets())
+    assert sorted(row.neighbour for row in rows_of(found)) == ["v6", "v8"]
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+", plan_of(found))
+
+
+def test_distances_are_exact_along_a_chain(spark, everything_is_hot):
+    chain = links_of(spark, ((f"v{n}", f"v{n + 1}") for n in range(25)))
+    found = reach.distances(chain, spark.range(1).select(F.lit("v0").alias("id")))
+    assert sorted(rows_of(found)) == sorted(("v0", f"v{n}", n) for n in range(26))
+
+
+def test_a_long_tail_is_peeled_off_the_core_and_its_layers_are_released(spark):
+    ring = [("a", "b"), ("b", "c"), ("a", "c"), ("a", "t0")]
+    tail = [(f"t{n}", f"t{n + 1}") for n in range(20)]
+    n_before = len(application_folder(spark).names())
+    found = rows_of(cores.core(links_of(spark, ring + tail), min_neighbours=2))
+    assert sorted(found) == [("a", 2, 3), ("b", 2, 2), ("c", 2, 2)]
+    assert len(application_folder(spark).names()) < n_before + 10
