@@ -8,16 +8,19 @@ members. The work is done on 64-bit hashes of the ids, which Spark aggregates wi
 ids with the same hash would merely end up in the same community.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.network import Network, both_ways, open_network
 from marketgraph.balanced.skew import skew_join
-from marketgraph.storage.scratch import materialize
+from marketgraph.storage.scratch import materialize, release
 
 _SHARE_MOVING_DOWN = 0.6
+_IDLE_SWEEPS = 2
 
 # The most that is added to a gain in order to settle a tie the same way in every run.
 _TIE_BREAK = 1e-7
@@ -33,12 +36,12 @@ class _Level:
     modularity: float
 
 
-def community_hierarchy(links: DataFrame, sweeps: int = 4, min_gain: float = 0.1) -> DataFrame:
+def community_hierarchy(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """One row per vertex and ``level``, from 1 (finest), with its community on that level.
 
     A community is named by its least id and lies wholly within ``parent_id`` on the next level.
-    ``modularity`` rates the level's whole partition. Levels are added while each still accounts for
-    ``min_gain`` of the modularity reached. A loop in ``links`` only says that its vertex exists.
+    ``modularity`` rates the level's whole partition. Sweeps and levels go on until they add
+    less than ``tolerance`` to it. A loop in ``links`` only says that its vertex exists.
     """
     links = materialize(links)
     weight = (F.col("a") != F.col("b")).cast("bigint")
@@ -46,25 +49,40 @@ def community_hierarchy(links: DataFrame, sweeps: int = 4, min_gain: float = 0.1
     nodes = materialize(both_ways(hashed).groupBy("id").agg(F.sum("weight").alias("strength")))
     total = nodes.agg(F.sum("strength")).first()[0] or 1
 
-    levels = [_next_level(nodes, hashed, total, sweeps)]
-    gain = levels[0].modularity
-    while abs(gain) > min_gain * abs(levels[-1].modularity):
-        level = _next_level(levels[-1].nodes, levels[-1].links, total, sweeps)
-        gain = level.modularity - levels[-1].modularity
-        if gain <= 0:
+    levels = [_next_level(nodes, hashed, total, tolerance)]
+    while not levels[-1].links.isEmpty():
+        level = _next_level(levels[-1].nodes, levels[-1].links, total, tolerance)
+        if level.modularity < levels[-1].modularity + tolerance:
             break
         levels.append(level)
     return _memberships(both_ways(links).select("id").distinct(), levels)
 
 
-def _next_level(nodes: DataFrame, links: DataFrame, total: int, sweeps: int) -> _Level:
-    members = nodes.withColumn("community", F.col("id"))
-    placed = members.withColumn("volume", F.col("strength"))
+def _settled_members(nodes: DataFrame, links: DataFrame, total: int, tolerance: float) -> DataFrame:
+    """Sweep until the modularity has stopped rising, and return the best partition that was seen.
+
+    A sweep rates the partition that it starts from. Moves are made at the same time and partly by
+    lot, so a single sweep without gain does not mean that none is left.
+    """
+    members = best = nodes.withColumn("community", F.col("id"))
+    best_fit, n_idle = -math.inf, 0
     with open_network(links) as network:
-        for sweep in range(sweeps):
-            members = materialize(_moved(members, _ties(network, placed), total, sweep))
+        for sweep in count():
             placed = skew_join(members, _volumes(members), "community")
-
+            moved = materialize(_moved(members, _ties(network, placed), total, sweep))
+            fit, n_restless = moved.agg(F.zeroifnull(F.sum("fit")), F.count_if("restless")).first()
+            n_idle = 0 if fit >= best_fit + tolerance else n_idle + 1
+            if fit > best_fit:
+                members, best, best_fit = best, members, fit
+            release(members)
+            members = moved
+            if not n_restless or n_idle == _IDLE_SWEEPS:
+                release(moved)
+                return best
+
+
+def _next_level(nodes: DataFrame, links: DataFrame, total: int, tolerance: float) -> _Level:
+    members = _settled_members(nodes, links, total, tolerance)
     fused = materialize(_volumes(members).toDF("id", "strength"))
     homes = members.select("id", "community")
     between = materialize(
@@ -99,21 +117,29 @@ def _moved(members: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataF
 
     Neighbours could then swap communities for ever. So a move to a larger community is always made,
     but one to a smaller community only by lot, and never in the first sweep.
+
+    ``fit`` is a vertex's part of the modularity before the move, less the links inside the vertex,
+    and a ``restless`` vertex had a better community than its own.
     """
     stays = F.col("target") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)
     merit = gain + _TIE_BREAK * F.when(stays, 1).otherwise(_lot("target", sweep))
+    surplus = F.col("weight") - F.col("strength") * (F.col("volume") / total)
 
     option = ("volume", "target")
     best = F.struct(*(F.max_by(name, "merit").alias(name) for name in option))
     own = F.struct(*(F.max(F.when(stays, F.col(name))).alias(name) for name in option))
     moves = (best > own) | (_lot("id", sweep) < (_SHARE_MOVING_DOWN if sweep else 0))
     return (
-        skew_join(ties, members, "id")
+        skew_join(ties, members.select("id", "strength", "community"), "id")
         .withColumn("merit", merit)
         .groupBy("id", "strength")
-        .agg(F.when(moves, best).otherwise(own)["target"].alias("community"))
+        .agg(
+            F.when(moves, best).otherwise(own)["target"].alias("community"),
+            (F.sum(F.when(stays, surplus)) / total).alias("fit"),
+            (best != own).alias("restless"),
+        )
     )
 
 

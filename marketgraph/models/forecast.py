@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.functions.events import is_action
 from marketgraph.functions.times import HOUR, slot
 from marketgraph.schema import ACTIONS
+from marketgraph.storage.scratch import materialize
 
 # A past day with less than this share of a typical hour's day is taken for downtime, not demand.
 _MIN_DAY_SHARE = 0.2
@@ -17,56 +18,67 @@ _RUSH_MARGIN = 3
 
 
 def forecast_action_counts(
-    events: DataFrame, cutoff: datetime, horizon_hours: int = 72, history_days: int = 28
+    events: DataFrame, cutoff: datetime, horizon_hours: int = 72
 ) -> DataFrame:
     """Per action and hour from ``cutoff`` on: a ``forecast``, and the true ``n_events`` so far.
 
     The forecast is the weekday's volume times the share of that hour of the day times the share of
-    the action, all learned from the days before the cutoff with short rushes trimmed away.
+    the action, learned from all events before the cutoff with short rushes trimmed away.
     """
     first_hour = int(cutoff.timestamp()) // HOUR
-    start, end = first_hour - 24 * history_days, first_hour + horizon_hours
-    hour = F.col("hour")
-    counts = (
+    end = first_hour + horizon_hours
+    counts = materialize(
         events.where(is_action(*ACTIONS))
-        .where(F.col("event_time") >= F.timestamp_seconds(F.lit(start * HOUR)))
         .where(F.col("event_time") < F.timestamp_seconds(F.lit(end * HOUR)))
-        .groupBy(slot("event_time", HOUR).alias("hour"))
-        .agg(*(F.count_if(is_action(action)).alias(action) for action in ACTIONS))
+        .groupBy(slot("event_time", HOUR).alias("hour"), "action_type")
+        .agg(F.count("*").alias("n_events"))
     )
-    # From here on there is one row per hour of history and horizon, a few hundred in all.
-    grid = events.sparkSession.range(start, end).toDF("hour").join(counts, "hour", "left").fillna(0)
+    past = counts.where(F.col("hour") < first_hour)
+    totals = dict(past.groupBy("action_type").sum("n_events").collect())
+    shares = [totals.get(action, 0) / max(1, sum(totals.values())) for action in ACTIONS]
 
-    def over(aggregate: Column, *keys: Column) -> Column:
-        return aggregate.over(Window.partitionBy(*keys))
-
-    day, time_of_day = F.floor(hour / 24), hour % 24
-    past = F.when(hour < first_hour, sum(F.col(action) for action in ACTIONS))
-    typical_day = over(F.median(F.when(F.col("past") > 0, F.col("day_total"))))
-    usable = F.when(F.col("day_total") >= _MIN_DAY_SHARE * typical_day, F.col("past"))
-    ceiling = _RUSH_FACTOR * over(F.median("usable"), time_of_day) + _RUSH_MARGIN
-    history = (
-        grid.withColumn("past", past)
-        .withColumn("day_total", over(F.sum("past"), day))
-        .withColumn("usable", usable)
-        .withColumn("calm", F.when(F.col("usable") > ceiling, ceiling).otherwise(F.col("usable")))
-        .withColumn("usual", over(F.avg("calm"), time_of_day))
+    history = materialize(_calm_hours(past, first_hour))
+    usual = history.select("time_of_day", "usual").distinct()
+    weekday_factor = F.try_divide(F.sum("calm"), F.sum("usual")).alias("factor")
+    volume = F.zeroifnull("usual") * F.coalesce("factor", F.lit(1.0))
+    by_action = F.explode(F.map_from_arrays(F.lit(list(ACTIONS)), F.lit(shares)))
+    return (
+        _with_rhythm(events.sparkSession.range(first_hour, end).toDF("hour"))
+        .select("*", by_action.alias("action_type", "share"))
+        .join(usual, "time_of_day", "left")
+        .join(history.groupBy("weekday").agg(weekday_factor), "weekday", "left")
+        .join(counts, ["hour", "action_type"], "left")
+        .select(
+            F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+            "action_type",
+            F.zeroifnull("n_events").alias("n_events"),
+            (volume * F.col("share")).alias("forecast"),
+        )
     )
-    usual_so_far = F.when(F.col("calm").isNotNull(), F.col("usual"))
-    weekday_factor = F.try_divide(over(F.sum("calm"), day % 7), over(F.sum(usual_so_far), day % 7))
-    volume = F.col("usual") * F.coalesce(weekday_factor, F.lit(1.0))
 
-    def outlook(action: str) -> Column:
-        seen = over(F.sum(F.when(hour < first_hour, F.col(action))))
-        forecast = F.zeroifnull(volume * F.try_divide(seen, over(F.sum("past"))))
-        return F.struct(
-            F.lit(action).alias("action_type"),
-            F.col(action).alias("n_events"),
-            forecast.alias("forecast"),
-        )
 
+def _with_rhythm(hours: DataFrame) -> DataFrame:
+    day = F.floor(F.col("hour") / 24)
+    return hours.withColumns({"time_of_day": F.pmod("hour", 24), "weekday": F.pmod(day, 7)})
+
+
+def _calm_hours(past: DataFrame, first_hour: int) -> DataFrame:
+    """Every hour of the days in service: its ``calm`` count, and what is ``usual`` at its time."""
+    hours = past.groupBy("hour").agg(F.sum("n_events").alias("n_events"))
+    day_total = F.sum("n_events").over(Window.partitionBy("day"))
+    dated = hours.withColumn("day", F.floor(F.col("hour") / 24)).withColumn("day_total", day_total)
+    typical_day = dated.agg(F.median("day_total")).scalar()
+    days = dated.where(F.col("day_total") >= _MIN_DAY_SHARE * typical_day).select("day").distinct()
+
+    # Such a group has one row per day of the calendar.
+    same_time = Window.partitionBy("time_of_day")
+    ceiling = _RUSH_FACTOR * F.median("n_events").over(same_time) + _RUSH_MARGIN
     return (
-        history.withColumn("outlooks", F.array(*map(outlook, ACTIONS)))
-        .where(hour >= first_hour)
-        .select(F.timestamp_seconds(hour * HOUR).alias("hour_start"), F.inline("outlooks"))
+        days.select(F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour"))
+        .where(F.col("hour") < first_hour)
+        .join(hours, "hour", "left")
+        .fillna(0)
+        .transform(_with_rhythm)
+        .withColumn("calm", F.least("n_events", ceiling))
+        .withColumn("usual", F.avg("calm").over(same_time))
     )

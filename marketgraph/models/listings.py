@@ -7,13 +7,12 @@ product out of its own estimate exactly, as the sums are integers, and never com
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.balanced.skew import skew_join
+from marketgraph.balanced.skew import first_per_group, multiplying_join, skew_join
 from marketgraph.functions.events import in_event_order, is_priced, present
 from marketgraph.functions.numbers import exact_sum
-from marketgraph.models.categories import known_bands
 from marketgraph.operators import graph
 from marketgraph.schema import OFFER
 from marketgraph.storage.scratch import materialize
@@ -29,6 +28,12 @@ _CATEGORY_SAY = 0.5
 _VOTE_FLOOR = 0.05
 _BAND_FLOOR = 0.03
 
+# Prices beyond this many doublings or halvings of 1 share the outermost octave.
+_OCTAVES = 64
+
+# A peer group is the products of one seller, or of one user.
+_GROUP = ("src", "is_seller")
+
 
 def fair_prices(deliveries: DataFrame, bands: DataFrame) -> DataFrame:
     """Each product's latest category and price, and the ``fair_price`` that its peers suggest.
@@ -50,7 +55,7 @@ def fair_prices(deliveries: DataFrame, bands: DataFrame) -> DataFrame:
         .select("product_id", "latest.*", "level", F.lit(1).alias("n"))
     )
     listings = products.select("product_id", "product_cat", "n", "level")
-    peers = _peer_means(deliveries, listings, ["level"], within=["product_cat"])
+    peers = _peer_levels(deliveries, listings)
 
     category_level = F.try_divide("others_level", "others_n")
     prior = F.coalesce(category_level, F.col("middle") * _LOG_UNITS)
@@ -68,29 +73,37 @@ def fair_prices(deliveries: DataFrame, bands: DataFrame) -> DataFrame:
 def infer_categories(events: DataFrame, bands: DataFrame) -> DataFrame:
     """Each product's most frequent valid category, and the one that its peers and prices suggest.
 
-    A category scores by the peers' votes for it times how well the prices fit its band.
+    A category scores by the peers' votes for it times how well the prices fit its band. A product
+    is scored only for the categories that its peers vote for, and for the narrowest band near each
+    of its prices, so there may be any number of categories. Without either, it gets the first one.
     """
-    known = known_bands(bands)
-    names = F.lit([band.product_cat for band in known])
-    mentions = F.array(*(F.count_if(F.col("product_cat") == band.product_cat) for band in known))
-    commonest = _best(names, F.col("mentions"))
-    products = materialize(
-        events.where(present("product_id"))
-        .groupBy("product_id")
-        .agg(mentions.alias("mentions"), F.array(*map(_band_fit, known)).alias("fits"))
-        .withColumn("known_cat", F.when(F.array_max("mentions") > 0, commonest))
+    listed = events.where(present("product_id"))
+    mentions = listed.groupBy("product_id", "product_cat").count()
+    valid = skew_join(mentions, bands, "product_cat", "left_semi")
+    commonest = first_per_group(valid, ["product_id"], [F.desc("count"), "product_cat"])
+    known = commonest.select("product_id", F.col("product_cat").alias("known_cat"))
+    ids = mentions.select("product_id").distinct()
+    products = materialize(ids.join(known, "product_id", "left"))
+
+    prices = materialize(listed.where(is_priced()).groupBy("product_id", "price").count())
+    options = (
+        _votes(events, products)
+        .unionByName(_bands_near(prices, bands), allowMissingColumns=True)
+        .groupBy("product_id", "product_cat")
+        .agg(F.zeroifnull(F.max("votes")).alias("votes"))
+    )
+    # How likely the product's prices are if they spread evenly, by ratio, over the band.
+    inside = F.when(F.col("price").between(F.col("min_price"), F.col("max_price")), F.col("count"))
+    fit = F.zeroifnull(F.sum(inside) / F.sum("count")) / F.max(_band_width()) + _BAND_FLOOR
+    scored = (
+        multiplying_join(skew_join(options, bands, "product_cat"), prices, ["product_id"], "left")
+        .groupBy("product_id", "product_cat", "votes")
+        .agg(((F.col("votes") + _VOTE_FLOOR) * fit).alias("score"))
     )
-    ballots = {
-        f"vote_{index}": F.col("known_cat").eqNullSafe(band.product_cat).cast("int")
-        for index, band in enumerate(known)
-    }
-    listings = products.withColumns({"n": present("known_cat").cast("int"), **ballots})
-    peers = _peer_means(events, listings.select("product_id", "n", *ballots), list(ballots))
-
-    votes = F.array(*(F.zeroifnull(f"peer_{name}") for name in ballots))
-    scores = F.zip_with(votes, "fits", lambda vote, fit: (vote + _VOTE_FLOOR) * fit)
-    return products.join(peers, "product_id", "left").select(
-        "product_id", "known_cat", _best(names, scores).alias("predicted_cat")
+    best = first_per_group(scored, ["product_id"], [F.desc("score"), "product_cat"])
+    predicted = F.coalesce("product_cat", F.lit(bands.agg(F.min("product_cat")).first()[0]))
+    return products.join(best, "product_id", "left").select(
+        "product_id", "known_cat", predicted.alias("predicted_cat")
     )
 
 
@@ -98,18 +111,38 @@ def _log(value: Column, otherwise: Column) -> Column:
     return F.when((value > 0) & (value < math.inf), F.log(value)).otherwise(otherwise)
 
 
-def _band_fit(band: Row) -> Column:
-    """Aggregate: how likely a product's prices are if they spread evenly, by ratio, over a band."""
-    inside = F.col("price").between(band.min_price, band.max_price).cast("int")
-    share_inside = F.zeroifnull(F.avg(F.when(is_priced(), inside)))
-    is_regular = 0 < band.min_price < band.max_price < math.inf
-    width = math.log(band.max_price / band.min_price) if is_regular else 1.0
-    return share_inside / width + _BAND_FLOOR
+def _band_width() -> Column:
+    is_regular = (0 < F.col("min_price")) & (F.col("min_price") < F.col("max_price"))
+    return _log(F.when(is_regular, F.col("max_price") / F.col("min_price")), otherwise=F.lit(1.0))
+
+
+def _bands_near(prices: DataFrame, bands: DataFrame) -> DataFrame:
+    """For each product and price: the narrowest band that reaches into the price's octave."""
+
+    def octave(price: str) -> Column:
+        bounded = F.least(F.greatest(price, F.lit(2.0**-_OCTAVES)), F.lit(2.0**_OCTAVES))
+        return F.floor(F.log2(bounded))
+
+    spanned = F.explode(F.sequence(octave("min_price"), octave("max_price")))
+    order = [_band_width(), "product_cat"]
+    narrowest = first_per_group(bands.withColumn("octave", spanned), ["octave"], order)
+    near = skew_join(prices.withColumn("octave", octave("price")), narrowest, "octave")
+    return near.select("product_id", "product_cat")
 
 
-def _best(names: Column, scores: Column) -> Column:
-    """The first of the names with the highest score."""
-    return F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
+def _votes(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product and category: the ``votes`` of its peer groups, by their other products."""
+    members = _memberships(events, products.withColumn("n", present("known_cat").cast("int")))
+    category = F.col("known_cat").alias("product_cat")
+    ballots = materialize(members.where(present("known_cat")).groupBy(*_GROUP, category).count())
+    voters = _with_others(members, _GROUP, ["n"]).where(F.col("others_n") > 0)
+    own = F.col("known_cat").eqNullSafe(F.col("product_cat")).cast("int")
+    return (
+        multiplying_join(voters, ballots, _GROUP)
+        .where(F.col("count") > own)
+        .groupBy("product_id", "product_cat")
+        .agg(exact_sum(_say() * (F.col("count") - own) / F.col("others_n")).alias("votes"))
+    )
 
 
 def _with_others(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -119,26 +152,25 @@ def _with_others(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -
     return skew_join(rows, sums, group).withColumns(less_own)
 
 
-def _peer_means(
-    events: DataFrame, listings: DataFrame, values: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Per product: its peer groups' total ``say``, and ``peer_<value>``, their means times it.
-
-    ``n`` in ``listings`` tells whether a product has the values. A group gains say with its first
-    few products and loses it again as it grows indiscriminate, like a crawler's.
-    """
+def _memberships(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each listing once for every peer group that it is in, materialized."""
     is_seller = (F.col("relationship") == OFFER).alias("is_seller")
     ties = graph.edge_sightings(events).select(F.col("dst").alias("product_id"), "src", is_seller)
-    members = materialize(skew_join(ties.distinct(), listings, "product_id"))
+    return materialize(skew_join(ties.distinct(), listings, "product_id"))
+
 
+def _say() -> Column:
+    """A group gains say with its first few products, and loses it as it grows indiscriminate."""
     n = F.col("others_n")
-    say = F.when(F.col("is_seller"), _SELLER_SAY).otherwise(1.0) * n / (n + 2) / (1 + n / 50)
+    return F.when(F.col("is_seller"), _SELLER_SAY).otherwise(1.0) * n / (n + 2) / (1 + n / 50)
+
+
+def _peer_levels(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per product: its peer groups' total ``say``, and ``peer_level``, their means times it."""
+    weighted = _say() * F.col("others_level") / F.col("others_n")
     return (
-        _with_others(members, ["src", "is_seller", *within], ["n", *values])
-        .where(n > 0)
+        _with_others(_memberships(events, listings), [*_GROUP, "product_cat"], ["n", "level"])
+        .where(F.col("others_n") > 0)
         .groupBy("product_id")
-        .agg(
-            exact_sum(say).alias("say"),
-            *(exact_sum(say * F.col(f"others_{v}") / n).alias(f"peer_{v}") for v in values),
-        )
+        .agg(exact_sum(_say()).alias("say"), exact_sum(weighted).alias("peer_level"))
     )

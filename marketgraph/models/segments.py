@@ -1,12 +1,14 @@
 """Clustering users by the categories they spend their attention on."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketgraph.balanced.running import with_row_number
+from marketgraph.balanced.skew import skew_join
 from marketgraph.functions.events import is_action, present
-from marketgraph.models.categories import known_bands
 from marketgraph.schema import ACTIONS
 from marketgraph.storage.scratch import materialize
 
@@ -16,22 +18,34 @@ def user_segments(
 ) -> DataFrame:
     """Each user's ``segment``, by k-means on the share of their events in each known category.
 
-    K-means can settle on a poor split, so the tightest of several differently seeded fits is kept.
+    Profiles are sparse, so there may be any number of categories. K-means can settle on a poor
+    split, so the tightest of several differently seeded fits is kept.
     """
-    categories = [band.product_cat for band in known_bands(bands)]
-    shares = (F.count_if(F.col("product_cat") == name) / F.count("*") for name in categories)
+    categories = with_row_number(bands.select("product_cat"), [], ["product_cat"], "number")
+    acts = events.where(is_action(*ACTIONS) & present("user_id"))
+    counts = skew_join(acts.groupBy("user_id", "product_cat").count(), categories, "product_cat")
+    entries = F.array_sort(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "count")))
+    shares = F.transform("entries.count", lambda count: count / F.col("n_events"))
     profiles = materialize(
-        events.where(is_action(*ACTIONS) & present("user_id"))
-        .where(F.col("product_cat").isin(categories))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_events"), F.array(*shares).alias("shares"))
+        counts.groupBy("user_id")
+        .agg(F.sum("count").alias("n_events"), entries.alias("entries"))
+        .withColumn("features", _sparse_vector(bands.count(), F.col("entries.index"), shares))
+        .drop("entries")
     )
     # Spark's k-means needs at least two different points.
-    if not profiles.agg(F.min("shares") != F.max("shares")).first()[0]:
+    point = F.unwrap_udt("features")
+    if not profiles.agg(F.min(point) != F.max(point)).first()[0]:
         return profiles.select("user_id", "n_events", F.lit(0).alias("segment"))
 
-    profiles = profiles.withColumn("features", array_to_vector("shares"))
     kmeans = KMeans(k=n_segments, maxIter=50, tol=1e-3, predictionCol="segment")
     fits = (kmeans.setSeed(seed).fit(profiles) for seed in range(attempts))
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(profiles).select("user_id", "n_events", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes one, but reads its stored form, of type 0, from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]

@@ -6,8 +6,8 @@ import pytest
 
 from marketgraph.models import forecast, listings, propensity
 from tests.support.by_hand import CUTOFF
-from tests.support.marketplace import BANDS, awkward_tables, frame
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.marketplace import BANDS, awkward_tables, frame, write_tables
+from tests.support.tables import Tables, assert_same_rows, rows_of
 
 EVENTS = awkward_tables()["feed_events"]
 UTC_CUTOFF = CUTOFF.replace(tzinfo=timezone.utc)
@@ -36,6 +36,16 @@ def test_later_events_do_not_move_the_forecast(spark):
     assert_same_rows(first, second)
 
 
+def test_later_events_do_not_move_the_recommendations(spark, tmp_path):
+    earlier = [row for row in EVENTS if not is_later(row)]
+    first, second = (
+        Tables(spark, write_tables(tmp_path / name, feed_events=rows)).run("recommend_products")
+        for name, rows in (("all", EVENTS), ("earlier", earlier))
+    )
+    assert first and len(earlier) < len(EVENTS)
+    assert_same_rows(rows_of(first), rows_of(second))
+
+
 @pytest.mark.parametrize(
     "model, change",
     [(listings.fair_prices, {"price": 777.0}), (listings.infer_categories, {"product_cat": None})],
