@@ -2,7 +2,7 @@
 
 Two texts are copies if they are identical once their ASCII white space is deleted. Copies are
 combined three times: inside the task that reads them, then per digest and salt, then across the
-salts. A text with a billion copies thus sends one row per portion to the first shuffle, spread over
+salts. A text with a billion copies thus sends one row per batch to the first shuffle, spread over
 all salts, and one row per salt to the second. Digests only bring candidates together: each stage
 groups by the full content, so a collision merges nothing.
 
@@ -20,13 +20,10 @@ from pyspark.sql import functions as F
 from marketgraph.balanced.skew import skew_join
 from marketgraph.llm.kernels.arrays import opens_run
 from marketgraph.llm.steps import look_up, settle
-from marketgraph.llm.tasks import Batches, map_batches, portions, text_or_empty
+from marketgraph.llm.tasks import Batches, map_batches, text_or_empty
 
 SALTS = 256
 
-# A task combines the copies within this many bytes of text at a time.
-COMBINE_BYTES = 32 << 20
-
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -124,12 +121,10 @@ def _combine_locally(batches: Batches) -> Batches:
     """The best row of each content, with the ids of all its rows as ``members``, its own first."""
     best_first = [("group", "ascending"), ("n_chars", "descending"), ("doc_id", "ascending")]
     for batch in batches:
-        for rows in portions(batch["content"], COMBINE_BYTES):
-            portion = batch[rows]
-            group = portion["content"].dictionary_encode().indices
-            ranks = portion.select(["n_chars", "doc_id"]).append_column("group", group)
-            order = pc.sort_indices(ranks, sort_keys=best_first).to_numpy()
-            starts = np.flatnonzero(opens_run(group.to_numpy()[order]))
-            bounds = np.append(starts, len(order)).astype(np.int32)
-            members = pa.ListArray.from_arrays(bounds, portion["doc_id"].take(order))
-            yield portion.take(order[starts]).append_column("members", members)
+        group = batch["content"].dictionary_encode().indices
+        ranks = batch.select(["n_chars", "doc_id"]).append_column("group", group)
+        order = pc.sort_indices(ranks, sort_keys=best_first).to_numpy()
+        starts = np.flatnonzero(opens_run(group.to_numpy()[order]))
+        bounds = np.append(starts, len(order)).astype(np.int32)
+        members = pa.ListArray.from_arrays(bounds, batch["doc_id"].take(order))
+        yield batch.take(order[starts]).append_column("members", members)

@@ -3,6 +3,7 @@
 import random
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # The two classes that are no family: ordinary text, and the notice of some other licence.
@@ -162,4 +163,4 @@ def starter_examples(spark: SparkSession, per_class: int = 250, seed: int = 0) -
         rows += [(amid_prose(other_notice()), UNKNOWN) for _ in range(2)]
         rows += [(amid_prose(text), NO_LICENSE) for text in dice.choices(_LOOK_ALIKES, k=3)]
         rows += [(amid_prose(numbers()), NO_LICENSE), (" ".join(prose(200)), NO_LICENSE)]
-    return spark.createDataFrame(rows, "text string, family string")
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["text", "family"]))

@@ -8,6 +8,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
@@ -62,7 +63,8 @@ _LETTERS = string.ascii_lowercase * 3 + "éèñóäü"
 def starter_examples(spark: SparkSession, n_lines: int = 2_500, seed: int = 0) -> DataFrame:
     """Lines of invented prose with personal data and look-alikes: text, and its labelled spans."""
     dice = random.Random(seed)
-    return spark.createDataFrame([_labelled(_line(dice)) for _ in range(n_lines)], SCHEMA)
+    lines = pa.Table.from_pylist([_labelled(_line(dice)) for _ in range(n_lines)])
+    return spark.createDataFrame(lines, SCHEMA)
 
 
 def _line(dice: random.Random) -> str:
@@ -90,10 +92,10 @@ def _line(dice: random.Random) -> str:
     return re.sub(r"#|\{\w+\}", lambda match: fillers[match[0]](), line)
 
 
-def _labelled(marked: str) -> tuple[str, list[tuple[str, int, int]]]:
+def _labelled(marked: str) -> dict:
     text, *rest = re.split(r"<(\w+)\|([^>]*)>", marked)
     spans = []
     for kind, value, after in zip(rest[::3], rest[1::3], rest[2::3]):
-        spans.append((kind, len(text), len(text) + len(value)))
+        spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
         text += value + after
-    return text, spans
+    return {"text": text, "spans": spans}

@@ -27,6 +27,11 @@ PORTION_BYTES = 400_000
 # What a row counts for beside its bytes, which bounds the rows of a portion.
 _ROW_BYTES = 64
 
+# A batch is held several times over outside the heap. Unless the session says otherwise, it is
+# kept well below Spark's own limit of 64 MB.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 6 << 20
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -40,7 +45,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for work that is written in this library."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -51,7 +56,7 @@ def map_texts(
 
     Null arrives as the empty text, and bytes that are not UTF-8 as U+FFFD.
     """
-    _ship_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
@@ -100,6 +105,12 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let the executors import the library, unless it already came as an archive."""
     package, context = Path(marketgraph.__file__).parent, spark.sparkContext
