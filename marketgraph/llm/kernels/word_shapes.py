@@ -5,7 +5,7 @@ from functools import cache
 import numpy as np
 
 from marketgraph.llm.kernels import crf
-from marketgraph.llm.kernels.arrays import MIX_B, SpanHashes, index_in, opens_run
+from marketgraph.llm.kernels.arrays import MIX_B, SpanHashes, index_in, opens_run, ranges, true_runs
 from marketgraph.llm.kernels.words import Texts, Words, character_set, hashes_of
 
 # Words that announce personal data, by what they announce.
@@ -23,8 +23,8 @@ CUES = {
 
 _SEPARATORS = "\"'=:,;<>[]{}|“”‘’«»"
 
-# Up to three of these at the end of a token are not part of it.
-_TRAILERS, _MOST_TRAILERS = ".!?*#$%&", 3
+# At the end of a token, these are not part of it.
+_TRAILERS = ".!?*#$%&"
 
 _SHAPE_RUNS = 8
 _GRADES = np.searchsorted([1, 2, 3, 5, 7, 11, 19, 31], np.arange(33)).astype(np.uint64)
@@ -35,9 +35,9 @@ def tokens_of(portion: list[str]) -> Words:
     """What white space, quotes and the like separate."""
     texts = Texts(portion)
     is_inside = ~texts.look_up(character_set("isspace", _SEPARATORS))
-    may_trail = texts.look_up(character_set("isspace", _TRAILERS))
-    for _ in range(_MOST_TRAILERS):
-        is_inside[:-1] &= is_inside[1:] | ~may_trail[:-1]
+    starts, ends = true_runs(is_inside & texts.look_up(character_set("isspace", _TRAILERS)))
+    trails = ~is_inside[ends]
+    is_inside[ranges(starts[trails], (ends - starts)[trails])] = False
     return texts.words(is_inside)
 
 
@@ -72,7 +72,12 @@ def features_of(tokens: Words) -> crf.Features:
         return np.roll(values, -1) * has_later
 
     cue_before, cue_after, lead_in = earlier(cue), later(cue), earlier(_both(form, follower))
+    # Lists and junk repeat a word or a shape for longer than personal data does.
+    echoes, is_like_earlier = earlier(tokens.hashes) == tokens.hashes, earlier(form) == form
+    is_in_series = earlier(is_like_earlier) & is_like_earlier & later(is_like_earlier)
     templates = [
+        echoes,
+        _both(is_in_series, digits),
         shape,
         form,
         build,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 # "<kind|...>" is a labelled span, "(a/b)" a choice, and "#" a digit. "{W}", "{w}" and "{U}" are
-# capitalised, lower-case and upper-case words, and "{hex}", "{key}" and "{pass}" random strings.
+# capitalised, lower-case and upper-case words, and the other names in braces random strings.
 _PERSONAL = (
     "(Mr./Mrs./Ms./Dr./Prof./Mr/Dr/Miss/Herr/Frau/Mme/Monsieur/Señor/Señora) <name|{W}>",
     "(Mr./Mrs./Ms./Dr./Prof./Mr/Dr/Herr/Frau/Madame/Señor) <name|{W} ({W}/{W}/{W}-{W})>",
@@ -34,15 +34,20 @@ _PERSONAL = (
     "(passport/Passport:) <account|(X########/AB#######/#########)>",
     '(token/api_key/apikey/secret/key/TOKEN)( = /=/: )"<secret|({hex}/{hex}/{key})>"',
     "(token/api_key/secret/key/Bearer)( = /=/: / )<secret|({hex}/{key}/sk_{key})>",
-    "(password/Password/passwd)( = /=/: )<secret|{pass}>",
+    "(password/Password/passwd)( = /=/: )<secret|({pass}/{pass}/{hex})>",
+    "<secret|(AKIA{code}/ghp_{key})>",
 )
 
-# What looks a little like personal data and is not. Addresses and card numbers are here because
-# the patterns judge them, by their ranges and check digits.
-_HARMLESS = (
-    "(#/##/###/####/#####/######/########/##########/############)",
+# Network addresses and card numbers, which the patterns judge by their ranges and check digits.
+_LEFT_TO_PATTERNS = (
     "(################/#############/####-####-####-####/#### #### #### ####)",
     "(#/##/###).(#/##/###).(#/##/###).(#/##/###)",
+)
+
+# What looks a little like personal data and is not.
+_HARMLESS = (
+    *_LEFT_TO_PATTERNS,
+    "(#/##/###/####/#####/######/########/##########/############)",
     "(#/##/###/####/######) (#/##/###/#####/#######) (#/##/###/#####) (#/###/####/######)",
     "(version/Version/v/CC BY-NC) (#/#.#/#.##.#)",
     "(####-##-##/##.##.####/##:##/####-####/$##.##/##%/#,###/###-###/(####))",
@@ -50,6 +55,8 @@ _HARMLESS = (
     "https://{w}.{w}.org/{w}/####",
     "({w}.{w}/www.{w}.com/{w}_{w}/{w}-{w}/{W}-{W}/{w}##/{U}-###/{U}{w}/@{w}/{w}{W})",
     "({W} {W}/{W} {W} {W}/{U} {W} {W} {W}/{U} {U} {U}/{W} {W}, {W} #.#)",
+    "({W}. {W}. {W}. {W}. {W}. {W}./{W} {W} {W} {W} {W} {W}/{W}, {W}, {W}, {W}, {W}, {W})",
+    "{w}.{w} {w}.{w} {w}.{w} {w}.{w} {w}.{w}",
     "{w} | ({w}/{W}/####/################) | {w}",
     "{w}($$$/&&&/***/%%%/@@@) ({w}/{W})($$$/&&&/***/%%%/@@@)",
     "(name/dear/signed/call/phone/key/token/secret/password/street/road/drive/miss/dot/rue) {w}",
@@ -58,6 +65,7 @@ _HARMLESS = (
 )
 
 _LETTERS = string.ascii_lowercase * 3 + "éèñóäü"
+_CODE = string.ascii_uppercase + string.digits
 
 
 def starter_examples(spark: SparkSession, n_lines: int = 2_500, seed: int = 0) -> DataFrame:
@@ -73,6 +81,8 @@ def _line(dice: random.Random) -> str:
     dice.shuffle(parts)
     if dice.random() < 0.6:
         parts.insert(dice.randint(0, len(parts)), "{w} " + dice.choice(_HARMLESS) + " {w}")
+    if dice.random() < 0.2:
+        parts.insert(dice.randint(0, len(parts)), dice.choice(_LEFT_TO_PATTERNS))
     line = dice.choice(("{W} ", "{W} ", "")) + " ".join(parts) + dice.choice((".", ".", ""))
 
     def some(characters: str, least: int, most: int) -> str:
@@ -85,11 +95,22 @@ def _line(dice: random.Random) -> str:
         "{U}": lambda: some(_LETTERS, 1, 12).upper(),
         "{hex}": lambda: some("0123456789abcdef", 20, 64),
         "{key}": lambda: some(string.ascii_letters + string.digits * 2, 16, 48),
+        "{code}": lambda: some(_CODE, 0, 9) + some(string.digits, 1, 1) + some(_CODE, 6, 12),
         "{pass}": lambda: some(string.ascii_letters, 4, 9) + some(string.digits, 1, 4),
     }
     choice = r"\(((?:[^()]|\(#+\))*/(?:[^()]|\(#+\))*)\)"
     line = re.sub(choice, lambda match: dice.choice(match[1].split("/")), line)
-    return re.sub(r"#|\{\w+\}", lambda match: fillers[match[0]](), line)
+    line = re.sub(r"#|\{\w+\}", lambda match: fillers[match[0]](), line)
+    return _stuttered(line, dice) if "<" not in line and dice.random() < 0.3 else line
+
+
+def _stuttered(line: str, dice: random.Random) -> str:
+    """Junk repeats a word many times, which must not add up to a span."""
+    words = line.split(" ")
+    place = dice.randrange(len(words))
+    repeated = dice.choice((words[place], words[place], "at", "At"))
+    words[place:place] = [repeated] * dice.randint(2, 15)
+    return " ".join(words)
 
 
 def _labelled(marked: str) -> dict:

@@ -76,6 +76,7 @@ def test_endless_words_and_numbers_take_linear_time(tagger):
         ("From a@b.example and 192.0.2.1", "From <EMAIL> and <IP>"),
         ("Order 1234567890123456 left on 2026-03-16 for New York.", None),
         ("Licensed under the Apache License, Version 2.0.", None),
+        ("Junk " + "at " * 40 + "one.two " * 40 + "Ti.&&& And.*** Oren.### " * 9, None),
         ("We met at noon. The key was under the mat on the road.", None),
     ],
 )
