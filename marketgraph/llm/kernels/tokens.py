@@ -3,12 +3,10 @@
 import json
 import re
 import struct
-from collections.abc import Callable, Hashable
 
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 170_000
-_REMEMBERED_STEMS = 340_000
+_REMEMBERED_WORDS = 690_000
 
 # The steps before the model of a tokenizer that folds case, drops white space, and gives its model
 # each run of letters or of punctuation on its own.
@@ -40,25 +38,39 @@ _WORD_BY_WORD = {
     },
 }
 
-# Latin-1 letters, which those steps only put in lower case, and punctuation behind them.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Latin-1 letters, which those steps only put in lower case.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# A full stop or comma behind a letter, where those steps split anyway.
+_MARK_AFTER_LETTER = {
+    b" " + mark: re.compile(re.escape(mark) + rb"(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))")
+    for mark in (b".", b",")
+}
 
 # A byte-level model sees each byte that does not print as a character from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+_STAND_INS = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(0x100)]
 
 
-class _Memo(dict):
-    """A function's results, all forgotten when there are too many."""
+class _KnownWords(dict):
+    """The ids of words, worked out on first sight and all forgotten when there are too many."""
 
-    def __init__(self, compute: Callable, capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._encode, self._tokenize = tokenizer.encode, tokenizer.model.tokenize
 
-    def __missing__(self, key: Hashable) -> bytes:
-        if len(self) >= self._capacity:
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not (word.isalpha() or _PLAIN_WORD.fullmatch(text)):
+            ids = packed(self._encode(text, add_special_tokens=False).ids)
+        elif not text.islower():
+            ids = self[text.lower().encode()]
+        else:
+            seen = text if word.isascii() else word.decode("latin-1").translate(_STAND_INS)
+            ids = packed([token.id for token in self._tokenize(seen)])
+        if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        self[key] = value = self._compute(key)
-        return value
+        self[word] = ids
+        return ids
 
 
 class TextEncoder:
@@ -68,34 +80,18 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         parts = json.loads(definition)
-        self._goes_word_by_word = all(
-            parts[step] == expected for step, expected in _WORD_BY_WORD.items()
-        ) and all(re.fullmatch(r"<\S+>", token["content"]) for token in parts["added_tokens"])
-        self._words = _Memo(self._encode_word, _REMEMBERED_WORDS)
-        self._stems = _Memo(self._encode_stem, _REMEMBERED_STEMS)
+        has_steps = all(parts[step] == expected for step, expected in _WORD_BY_WORD.items())
+        stay_whole = all(re.fullmatch(r"<[^\s.,]+>", t["content"]) for t in parts["added_tokens"])
+        self._words = _KnownWords(self._tokenizer) if has_steps and stay_whole else None
 
     def encode(self, text: bytes) -> bytes:
         """The ids of valid UTF-8."""
-        if self._goes_word_by_word:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_whole(text.decode())
-
-    def _encode_whole(self, text: str) -> bytes:
-        return packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = _PLAIN_WORD.fullmatch(text)
-        if plain is None:
-            return self._encode_whole(text)
-        return self._stems[plain[1].lower()] + self._stems[plain[2]]
-
-    def _encode_stem(self, stem: str) -> bytes:
-        if not stem.isascii():
-            stem = stem.encode().decode("latin-1").translate(_STAND_INS)
-        return packed([token.id for token in self._model.tokenize(stem)])
+        if self._words is None:
+            return packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        for spaced, mark in _MARK_AFTER_LETTER.items():
+            text = mark.sub(spaced, text)
+        return b"".join(map(self._words.__getitem__, text.split()))
 
 
 def packed(ids: list[int]) -> bytes:
