@@ -60,13 +60,14 @@ def _serve(arguments: argparse.Namespace) -> None:
     except ValueError as error:
         raise SystemExit(f"marketgraph: {error}") from None
     folders = arguments.events, arguments.output, arguments.checkpoints
-    service = LiveService(get_session(arguments.master), LiveSettings(*folders, windowing, pacing))
+    settings = LiveSettings(*folders, windowing, pacing, arguments.keep_recent)
+    service = LiveService(get_session(arguments.master), settings)
     with _stop_on_signal() as stop:
         service.run(stop)
 
 
 def _show_panels(arguments: argparse.Namespace) -> None:
-    settings = LiveSettings(arguments.events, arguments.output)
+    settings = LiveSettings(arguments.events, arguments.output, recent_files=arguments.keep_recent)
     service = LiveService(get_session(arguments.master), settings)
     with _stop_on_signal() as stop:
         while True:
@@ -109,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--events", required=True, help="folder in which JSON event files land")
     folders.add_argument("--output", required=True, help="folder of the counts and graph exports")
+    folders.add_argument("--keep-recent", type=int, help="newest files that the service keeps")
 
     parser = argparse.ArgumentParser(prog="marketgraph", description=__doc__)
     commands = parser.add_subparsers(required=True)

@@ -206,7 +206,7 @@ def stream_dedup_events(
     with replay.workspace(spark, output_dir) as folder:
         feed = replay.history(folder, data_dir, ARRIVAL_ORDER, aside.columns)
         with feed.sized():
-            run_together([first, aside], feed.land(), feed.pacing)
+            run_together(dict.fromkeys([first, aside], feed.land()), feed.pacing)
     return first.result()
 
 

@@ -47,7 +47,8 @@ class Pacing:
 class LiveSettings:
     """Everything the live service needs: where events land, where results and progress go.
 
-    Without a ``checkpoint_dir``, progress is recorded inside ``output_dir``.
+    Without a ``checkpoint_dir``, progress is recorded inside ``output_dir``. With ``recent_files``,
+    the service also keeps the activity in so many of the newest files.
     """
 
     events_dir: str
@@ -55,3 +56,4 @@ class LiveSettings:
     checkpoint_dir: str | None = None
     windowing: Windowing = Windowing()
     pacing: Pacing = Pacing()
+    recent_files: int | None = None

@@ -11,6 +11,8 @@ from marketgraph.settings import Pacing
 # Left to itself, Spark skips files that are a week older than the newest.
 _ANY_AGE_DAYS = 10_000_000
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def decode_events(rows: DataFrame, text: str) -> DataFrame:
     """Add ``malformed`` and the eight event fields, read from the JSON in column ``text``."""
@@ -54,13 +56,19 @@ def read_files(spark: SparkSession, events_dir: str) -> DataFrame:
 
     Files that a filter on name or modification time rules out are not opened.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(events_dir)
-        .select(
-            F.xxhash64("_metadata.file_name").alias("file_id"),
-            "_metadata.file_name",
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
+    return _as_event_files(spark.read.format("binaryFile").load(events_dir))
+
+
+def stream_files(spark: SparkSession, events_dir: str, pacing: Pacing = Pacing()) -> DataFrame:
+    """What :func:`read_files` gives, as a stream, oldest files first."""
+    reader = file_reader(spark, pacing).format("binaryFile").schema(_WHOLE_FILE)
+    return _as_event_files(reader.load(events_dir))
+
+
+def _as_event_files(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("_metadata.file_name").alias("file_id"),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )

@@ -51,8 +51,11 @@ class RefreshLoop(CarriedJob):
         landed = decode_events(batch.where(F.col("file_name").endswith(".json")), "content")
         files = materialize(landed.select(state.columns).union(state))
         closes = (self._refresh_at() > clock.before) & (self._refresh_at() <= clock.now)
-        newest = files.orderBy(*map(F.desc, _FILE_ORDER)).limit(self._recent)
-        return Step(newest, self._panels(files, closes))
+        return Step(_newest(files, self._recent), self._panels(files, closes))
+
+    def newest(self, limit: int) -> DataFrame:
+        """The events of the newest files so far, of which the job keeps ``recent``."""
+        return _newest(self.state(), limit)
 
     def result(self) -> DataFrame:
         """The final refreshes, and that of the interval which is still open."""
@@ -130,6 +133,10 @@ class CurrentGraph(JournaledJob):
         )
 
 
+def _newest(files: DataFrame, limit: int) -> DataFrame:
+    return files.orderBy(*map(F.desc, _FILE_ORDER)).limit(limit)
+
+
 def _complete(halves: DataFrame) -> DataFrame:
     """The exports with a vertex and two halves that are not cut off, dated by the later half."""
     content = F.col("content")

@@ -1,7 +1,7 @@
-"""Running several jobs on one input, and the live service made of the counting and graph jobs."""
+"""Running several jobs side by side, and the live service made of the counting and graph jobs."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping
 from contextlib import ExitStack
 from threading import Event
 
@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketgraph.operators import dashboard
 from marketgraph.settings import LiveSettings, Pacing
-from marketgraph.sources.landing import read_files, stream_events
+from marketgraph.sources.landing import read_files, stream_events, stream_files
 from marketgraph.storage.folder import Folder
 from marketgraph.streaming.counts import ActionCounts
+from marketgraph.streaming.dashboard import RefreshLoop
 from marketgraph.streaming.graphs import GraphExport
 from marketgraph.streaming.job import StreamJob
 
@@ -22,7 +23,7 @@ _GRACE_SECONDS = 10
 
 
 def run_together(
-    jobs: Sequence[StreamJob], stream: DataFrame, pacing: Pacing, stop: Event | None = None
+    inputs: Mapping[StreamJob, DataFrame], pacing: Pacing, stop: Event | None = None
 ) -> None:
     """Run the jobs until one ends or ``stop`` is set; then stop all and raise the first failure.
 
@@ -32,7 +33,7 @@ def run_together(
     going_on = any if pacing.drain else all
     queries = []
     with ExitStack() as running:
-        for job in jobs:
+        for job, stream in inputs.items():
             queries.append(job.start(stream, pacing))
             running.callback(_stop_between_batches, queries[-1])
         while True:
@@ -54,7 +55,11 @@ def _stop_between_batches(query: StreamingQuery) -> None:
 
 
 class LiveService:
-    """The counting job and the graph job on one landing folder, each with its own checkpoint."""
+    """The counting job and the graph job on one landing folder, each with its own checkpoint.
+
+    With ``recent_files`` set, a third job keeps the dashboard's side column. The panels then read
+    that instead of listing the landing folder at every refresh.
+    """
 
     def __init__(self, spark: SparkSession, settings: LiveSettings) -> None:
         self._spark = spark
@@ -66,13 +71,20 @@ class LiveService:
             output / "action_counts", self._progress / "action_counts", settings.windowing
         )
         self.graph = GraphExport(output / "graph", self._progress / "graph")
+        self.activity = None
+        if settings.recent_files:
+            seconds = max(1, settings.pacing.trigger_seconds)
+            self.activity = RefreshLoop(output / "activity", settings.recent_files, seconds)
 
     def run(self, stop: Event | None = None) -> None:
-        """Create any missing folder and run both jobs, as :func:`run_together` does."""
+        """Create any missing folder and run the jobs, as :func:`run_together` does."""
         for folder in (self._events, self._output, self._progress):
             folder.create()
         events = stream_events(self._spark, self._events.path, self._pacing)
-        run_together([self.counts, self.graph], events, self._pacing, stop)
+        inputs = {self.counts: events, self.graph: events}
+        if self.activity:
+            inputs[self.activity] = stream_files(self._spark, self._events.path, self._pacing)
+        run_together(inputs, self._pacing, stop)
 
     def panels(self, recent: int = dashboard.RECENT) -> dict[str, DataFrame]:
         """What the dashboard shows at this moment, by title. It can be read from any process.
@@ -85,7 +97,9 @@ class LiveService:
             "graph": dashboard.drawing(current),
             "legend": dashboard.legend(self._spark),
         }
-        if self._events.exists():
+        if self.activity:
+            panels["recent activity"] = dashboard.activity_panels(self.activity.newest(recent))
+        elif self._events.exists():
             files = read_files(self._spark, self._events.path)
             newest = dashboard.events_of_newest_files(files, recent)
             panels["recent activity"] = dashboard.activity_panels(newest)

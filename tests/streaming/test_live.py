@@ -139,6 +139,16 @@ def test_the_service_follows_new_files_until_it_is_told_to_stop(spark, json_feed
     assert_same_rows(rows_of(panels["recent activity"]), expected)
 
 
+def test_a_service_that_keeps_the_newest_files_needs_no_listing(spark, json_feed, tmp_path):
+    for action in ("VUES", "VUES", "AIME"):
+        json_feed.land(event(0, action))
+    output, options = str(tmp_path / "out"), {"pacing": Pacing(2, drain=True), "recent_files": 2}
+    LiveService(spark, LiveSettings(str(json_feed.path), output, **options)).run()
+    panels = LiveService(spark, LiveSettings(str(tmp_path / "gone"), output, **options)).panels()
+    expected = [("actions", "AIME", 1, 1), ("actions", "VUES", 1, 2)]
+    assert_same_rows(rows_of(panels["recent activity"]), expected)
+
+
 def test_when_one_job_fails_both_stop_and_the_failure_is_raised(spark, json_feed, tmp_path):
     def refuse(_batch, _batch_id):
         raise OSError("disk full")
