@@ -5,11 +5,6 @@ follows the first value, unpacks arrays and reads numbers as timestamps. These e
 same parser under a fixed schema but accept exactly one well-formed object.
 """
 
-import json
-import re
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +19,18 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    # Size alone does not make an object malformed.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
-# Spark's parser refuses very long names, numbers and strings, and very deep nesting. None of that
-# fits into a text of this length.
-_SAFE_BYTES = 1_000
-
-# One JSON token, after any white space.
-_TOKEN = re.compile(
-    r'[ \t\r\n]*+([][{}:,]|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)"
-)
+# The parser also refuses very long keys, and would recurse into a deeply nested price. No event
+# field has a long key or holds an array or object, so in a long text such keys are emptied: the
+# pattern matches every string, and its groups hold what stays of it.
+_SHORT_TEXT_BYTES = 1_000
+_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_LONG_KEY = rf'(?=(?:[^"\\]|\\.){{100}}+){_VALID_CONTENT}(?="\s*+:)'
+_CONTAINER_KEY = rf'{_VALID_CONTENT}(?="\s*+:\s*+[\[{{])'
+_STRING = rf'(?s)(")(?:{_LONG_KEY}|{_CONTAINER_KEY})(")|("(?:[^"\\]++|\\.)*+"?)'
 
 # ISO 8601 date and time. Groups: up to the minute; seconds and fraction; offset.
 _ISO_TIME = (
@@ -59,8 +55,10 @@ def json_object(text: Column) -> Column:
     seal only if it has consumed all of the text.
     """
     seal = F.xxhash64(text)
+    is_short = F.octet_length(text) <= _SHORT_TEXT_BYTES
+    tamed = F.when(is_short, text).otherwise(F.regexp_replace(text, _STRING, "$1$2$3"))
     envelope = F.concat(
-        F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
+        F.lit('{"items":['), tamed, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
     )
 
     def unwrap(parsed: Column) -> Column:
@@ -71,63 +69,6 @@ def json_object(text: Column) -> Column:
     return F.get(F.transform(F.array(F.from_json(envelope, _ENVELOPE, _STRICT)), unwrap), 0)
 
 
-def or_oversized(raw: Column, text: Column) -> Column:
-    """The :func:`json_object` ``raw``, or else the object that was merely too large for its parser.
-
-    Only long texts that were refused reach Python; for all others it is sent a null.
-    """
-    refused = F.when(raw.isNull() & (F.octet_length(text) > _SAFE_BYTES), F.make_valid_utf8(text))
-    second = F.arrow_udf(_unlimited_parser(), f"{_RAW_FIELDS}, price double, is_object boolean")
-    fields = second(refused)
-    typed = fields.withField("price", fields["price"].cast("variant")).dropFields("is_object")
-    return F.coalesce(raw, F.when(fields["is_object"], typed))
-
-
-def _unlimited_parser() -> Callable[[pa.Array], pa.Array]:
-    """The second parse, as a closure, which executors can run without having this package."""
-    text_keys = (JSON_TIME_KEY, *_TEXT_FIELDS)
-    kinds = dict.fromkeys(text_keys, pa.string()) | {"price": pa.float64(), "is_object": pa.bool_()}
-
-    def top_level(text: str) -> dict | None:
-        """Parse each array and object as it closes and leave a null, so that nothing recurses."""
-        unclosed, end = [[]], 0
-        while token := _TOKEN.match(text, end):
-            end = token.end()
-            if token[1] in "[{":
-                unclosed.append([])
-            unclosed[-1].append(token[1])
-            if token[1] in "]}":
-                flat = " ".join(unclosed.pop())
-                value = json.loads(flat, parse_int=str.encode, parse_float=str.encode)
-                if len(unclosed) == 1:
-                    is_alone = not unclosed[0] and not text[end:].strip(" \t\r\n")
-                    return value if is_alone and isinstance(value, dict) else None
-                unclosed[-1].append("null")
-        return None
-
-    def as_text(value: object) -> str | None:
-        value = value.encode(errors="replace") if isinstance(value, str) else value
-        return value.decode() if isinstance(value, bytes) else None
-
-    def fields_of(text: str) -> dict:
-        try:
-            found = top_level(text)
-        except ValueError:
-            found = None
-        if found is None:
-            return {}
-        price = float(found["price"]) if isinstance(found.get("price"), bytes) else None
-        texts = {key: as_text(found.get(key)) for key in text_keys}
-        return {**texts, "price": price, "is_object": True}
-
-    def parse(texts: pa.Array) -> pa.Array:
-        refused = texts.dictionary_encode()
-        parsed = [*map(fields_of, refused.dictionary.to_pylist()), {}]
-        return pa.array(parsed, pa.struct(kinds)).take(refused.indices.fill_null(len(parsed) - 1))
-
-    return parse
-
-
 def iso_timestamp(text: Column) -> Column:
     """An ISO 8601 date and time as an instant, in UTC unless it has an offset; else null."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from marketgraph.functions.json_events import event_fields, has_text, json_object, or_oversized
+from marketgraph.functions.json_events import event_fields, has_text, json_object
 from marketgraph.schema import EVENT_FIELDS
 from marketgraph.settings import Pacing
 
@@ -17,9 +17,8 @@ _WHOLE_FILE = "path string, modificationTime timestamp, length long, content bin
 def decode_events(rows: DataFrame, text: str) -> DataFrame:
     """Add ``malformed`` and the eight event fields, read from the JSON in column ``text``."""
     # Going through a generator keeps later filters from being pushed down into a second parse.
-    parsed, raw = rows, F.col("_raw")
-    for attempt in (json_object(F.col(text)), or_oversized(raw, F.col(text))):
-        parsed = parsed.withColumn("_raw", F.explode_outer(F.array(attempt)))
+    parsed = rows.withColumn("_raw", F.explode_outer(F.array(json_object(F.col(text)))))
+    raw = F.col("_raw")
     return parsed.select(*rows.columns, raw.isNull().alias("malformed"), *event_fields(raw))
 
 

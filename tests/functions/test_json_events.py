@@ -4,6 +4,8 @@ import json
 import random
 from datetime import datetime
 
+import pytest
+
 from marketgraph.functions.json_events import event_json
 from marketgraph.schema import EVENT_FIELDS
 from marketgraph.sources.landing import decode_events, decode_files
@@ -41,6 +43,14 @@ def test_an_object_is_well_formed_however_large_its_parts(spark):
     assert [row[-8:] for row in rows[: len(good)]] == [expected] * len(good)
 
 
+def test_a_huge_price_spoils_no_other_field_and_long_values_stay_whole(spark):
+    city = 'a \\"key\\": [' * 5_000
+    prices = ["[" * 50_000 + "]" * 50_000, "2." + "0" * 5_000]
+    rows = decoded(spark, [f'{{"pric\\u0065": {p}, "user_city": "{city}"}}' for p in prices])
+    expected = [(price, json.loads(f'"{city}"')) for price in (None, 2.0)]
+    assert [(row.price, row.user_city) for row in rows] == expected
+
+
 def test_times_are_iso_and_in_utc_unless_they_say_otherwise(spark):
     noon = datetime(2026, 3, 16, 12)
     cases = {
@@ -63,9 +73,10 @@ def test_an_unreadable_value_nulls_only_its_own_field(spark):
         assert (row.malformed, row.price, row.user_id, row.seller_id) == (False, None, "42", None)
 
 
-def test_damaged_lines_are_judged_as_python_judges_them(spark):
+@pytest.mark.parametrize("extra", ["", f', "{"k" * 120}": 1' + ', "a\\"b": [{"c": {}}]' * 50])
+def test_damaged_lines_are_judged_as_python_judges_them(spark, extra):
     rng = random.Random(0)
-    whole = as_json(event(user_city='é"\\', price=12.5))
+    whole = as_json(event(user_city='é"\\', price=12.5))[:-1] + extra + "}"
 
     def damaged():
         start = rng.randrange(len(whole))
