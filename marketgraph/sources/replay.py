@@ -30,7 +30,7 @@ ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 FILE_ORDER = ("modified_at", "file_id")
 ANY_ORDER = ()
 
-# For jobs whose result does not depend on the batches: so many, or more to keep them this short.
+# Without a pacing there are about so many batches, or more to keep them this short.
 USUAL_BATCHES = 3
 LONGEST_BATCH = 1_000_000_000
 
@@ -38,6 +38,9 @@ LONGEST_BATCH = 1_000_000_000
 MIN_PART_BYTES = 512 << 10
 MAX_PART_BYTES = 128 << 20
 
+# As JSON text, stored rows are about this many times the bytes and the work.
+_JSON_WEIGHT = 5
+
 _MOVES_AT_A_TIME = 16
 
 # How Spark names a written file: the number of the task, then that of the file within the task.
@@ -50,7 +53,8 @@ class Replay:
     The parts are kept in ``folder``, so a later replay there goes on where this one stopped. With
     ``as_json`` the only column is JSON text, which goes through the live feed's reader. Batches
     follow back to back. Without an ``order`` nothing is shuffled, and a batch may be shorter than
-    the ``pacing`` allows.
+    the ``pacing`` allows. A job whose result does not depend on the batches can leave the pacing
+    out, which saves numbering the rows.
     """
 
     def __init__(
@@ -69,13 +73,19 @@ class Replay:
         usual = Pacing(min(math.ceil(n_rows / USUAL_BATCHES), LONGEST_BATCH))
         self.pacing = replace(pacing or usual, drain=True)
         batch_rows = min(self.pacing.files_per_batch, n_rows)
-        width = min(batch_rows, _tasks_for(spark, n_bytes * batch_rows // n_rows))
+        batch_bytes = n_bytes * batch_rows // n_rows
+        self._partitions = min(shuffle_partitions(spark), _tasks_for(spark, batch_bytes))
+        width = min(batch_rows, _tasks_for(spark, batch_bytes * (_JSON_WEIGHT if as_json else 1)))
+        n_parts = math.ceil(n_rows / batch_rows) * width
 
         file_format = TEXT if as_json else PARQUET
-        if order:
-            parts = _dealt(rows, order, n_rows, batch_rows, width).select(*columns)
+        if not order:
+            file_format = file_format.in_files_of(batch_rows // width)
+        elif pacing:
+            rows = _counted_out(rows, order, batch_rows, width).repartitionById(n_parts, "_part")
         else:
-            parts, file_format = rows.select(*columns), file_format.in_files_of(batch_rows // width)
+            rows = rows.repartitionByRange(n_parts, *order)
+        parts = rows.select(*columns)
         origin = [source.path, n_bytes, list(order), parts.columns, batch_rows]
         store = VersionedTables(folder / "staged", {"parts": parts.schema}, file_format)
         notes = {"of": origin, "width": width}
@@ -116,8 +126,7 @@ class Replay:
 
         Spark fits a batch shuffle to its data by itself, but not the state of a stream.
         """
-        partitions = min(shuffle_partitions(self._spark), self.part_pacing.files_per_batch)
-        return scoped_conf(self._spark, {SHUFFLE_PARTITIONS: str(partitions)})
+        return scoped_conf(self._spark, {SHUFFLE_PARTITIONS: str(self._partitions)})
 
 
 @contextmanager
@@ -160,14 +169,11 @@ def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
     return max(fillable, math.ceil(n_bytes / MAX_PART_BYTES))
 
 
-def _dealt(
-    rows: DataFrame, order: Sequence[str], n_rows: int, batch_rows: int, width: int
-) -> DataFrame:
-    """Each run of ``batch_rows`` rows in ``order``, dealt over ``width`` partitions of its own."""
+def _counted_out(rows: DataFrame, order: Sequence[str], batch_rows: int, width: int) -> DataFrame:
+    """Add ``_part``: each run of ``batch_rows`` rows in ``order`` has ``width`` of its own."""
     batch = F.expr(f"(_number - 1) div {batch_rows}")
     part = batch * width + (F.col("_number") - 1) % batch_rows % width
-    numbered = with_row_number(rows, [], order, "_number")
-    return numbered.repartitionById(math.ceil(n_rows / batch_rows) * width, part.cast("int"))
+    return with_row_number(rows, [], order, "_number").withColumn("_part", part.cast("int"))
 
 
 def _in_order(names: list[str]) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketgraph.algorithms.components import components
+from marketgraph.algorithms.components import components, representatives
 from marketgraph.balanced.skew import first_per_group, skew_join
 from marketgraph.functions.times import DAY, plus_seconds
 from marketgraph.operators import graph
@@ -120,12 +120,13 @@ class ComponentTracker(JournaledJob):
             return self.condense(state.join(ids, "id", "left_semi"), clock.now)
 
         lifted = materialize(graph.links(batch))
+        n_links = lifted.count()
         ends = lifted.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         roots = materialize(entries_of(ends).select("id", "root"))
         for end, name in (("a", "src"), ("b", "dst")):
             lifted = skew_join(lifted, roots.toDF(end, name), end, "left")
             lifted = lifted.withColumn(name, F.coalesce(name, end))
-        merging = materialize(components(graph.undirected(lifted)).select("id", "component_id"))
+        merging = representatives(graph.undirected(lifted), n_links).toDF("id", "component_id")
 
         parts = merging.join(entries_of(merging), "id", "left").fillna({"size": 1})
         wholes = parts.groupBy("component_id").agg(
