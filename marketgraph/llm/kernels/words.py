@@ -1,8 +1,11 @@
 """A portion of texts as one array of code points, and the words in it."""
 
+import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
+from typing import TypeVar
 
 import numpy as np
 
@@ -10,6 +13,11 @@ from marketgraph.llm.kernels.arrays import SpanHashes, bounds_of, owners, true_r
 
 NEWLINE = ord("\n")
 
+# A longer text is worked on in sections, as the arrays take up to 100 bytes per character.
+SECTION_CHARS = 400_000
+
+_Result = TypeVar("_Result")
+
 
 def _characters() -> np.ndarray:
     return np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
@@ -103,3 +111,24 @@ def hashes_of(words: list[str]) -> np.ndarray:
     """What :attr:`Words.hashes` gives for these words."""
     texts = Texts(words)
     return Words(texts, texts.bounds[:-1], texts.bounds[1:] - 1).hashes
+
+
+def by_section(
+    portion: list[str], work: Callable[[list[str]], list[_Result]], boundary: str = "\n"
+) -> list[list[tuple[int, _Result]]]:
+    """For each text, the offset of each of its sections and what ``work`` gives for it.
+
+    Sections end after the pattern ``boundary``, across which ``work`` must not look.
+    """
+    whole = iter(work([text for text in portion if len(text) <= SECTION_CHARS] or [""]))
+
+    def sections_of(text: str) -> list[tuple[int, _Result]]:
+        results, start = [], 0
+        while start < len(text):
+            cut = re.compile(boundary).search(text, start + SECTION_CHARS)
+            end = cut.end() if cut else len(text)
+            results.append((start, *work([text[start:end]])))
+            start = end
+        return results
+
+    return [sections_of(t) if len(t) > SECTION_CHARS else [(0, next(whole))] for t in portion]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketgraph.llm.kernels.arrays import GOLDEN, index_in, opens_run
 from marketgraph.llm.kernels.fitting import minimize, softmax, sum_by
-from marketgraph.llm.kernels.words import NEWLINE, Texts, Words, character_set
+from marketgraph.llm.kernels.words import NEWLINE, Texts, Words, by_section, character_set
 from marketgraph.llm.license_notices import NO_LICENSE, TEMPLATES, UNKNOWN
 from marketgraph.llm.tasks import map_texts
 
@@ -39,7 +39,7 @@ _PENALTY, _TOLERANCE = 0.1, 1e-3
 _TEMPERATURES = np.geomspace(0.5, 8, 41)
 
 # A line break ends a paragraph after one of these. Elsewhere it only wraps a sentence.
-_PARAGRAPH_ENDS = [ord(character) for character in ".!?:\n"]
+_PARAGRAPH_ENDS = ".!?:\n"
 
 _NOTICE = pa.struct(
     {
@@ -89,6 +89,13 @@ class LicenseModel:
 
     def scan(self, portion: list[str]) -> list[list[tuple]]:
         """The notices of each text."""
+        boundary = f"[{_PARAGRAPH_ENDS}]\r?\n"
+        return [
+            [(at + start, at + end, *rest) for at, found in parts for start, end, *rest in found]
+            for parts in by_section(portion, self._scan_sections, boundary)
+        ]
+
+    def _scan_sections(self, portion: list[str]) -> list[list[tuple]]:
         words = _words_of(portion)
         opens = words.follow(_paragraph_breaks(words.texts))
         firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
@@ -172,7 +179,8 @@ def _words_of(portion: list[str]) -> Words:
 def _paragraph_breaks(texts: Texts) -> np.ndarray:
     breaks = np.flatnonzero(texts.codes == NEWLINE)
     before = breaks - 1 - (texts.codes[breaks - 1] == ord("\r"))
-    return np.append(breaks[np.isin(texts.codes[before], _PARAGRAPH_ENDS)], texts.bounds)
+    ends_paragraph = np.isin(texts.codes[before], list(map(ord, _PARAGRAPH_ENDS)))
+    return np.append(breaks[ends_paragraph], texts.bounds)
 
 
 def _grams(words: Words, paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketgraph.llm.kernels import crf
 from marketgraph.llm.kernels.arrays import opens_run
 from marketgraph.llm.kernels.word_shapes import features_of, tokens_of
-from marketgraph.llm.kernels.words import NEWLINE, Texts, Words
+from marketgraph.llm.kernels.words import NEWLINE, Texts, Words, by_section
 from marketgraph.llm.tasks import map_texts
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -57,10 +57,21 @@ class Tagger:
 
     def find(self, portion: list[str]) -> list[list[Span]]:
         """The spans of each text, by start; those of patterns first, in the order of the kinds."""
-        tokens = tokens_of(portion)
-        found: list[list[Span]] = [[] for _ in portion]
+        return [
+            [Span(kind, at + start, at + end) for at, spans in parts for kind, start, end in spans]
+            for parts in by_section(portion, self._find_in_sections)
+        ]
+
+    def redact(self, portion: list[str]) -> list[str | None]:
+        """Each text with its spans replaced, or null if it has none."""
+        found = zip(portion, self.find(portion))
+        return [_redacted(text, spans) if spans else None for text, spans in found]
+
+    def _find_in_sections(self, sections: list[str]) -> list[list[Span]]:
+        tokens = tokens_of(sections)
+        found: list[list[Span]] = [[] for _ in sections]
         is_matched = np.zeros(len(tokens.texts.codes), bool)
-        for number, span in _pattern_spans(portion, tokens.texts):
+        for number, span in _pattern_spans(sections, tokens.texts):
             found[number].append(span)
             is_matched[tokens.texts.bounds[number] :][span.start : span.end] = True
         for number, span in self._tagged_spans(tokens):
@@ -68,11 +79,6 @@ class Tagger:
                 found[number].append(span)
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
-    def redact(self, portion: list[str]) -> list[str | None]:
-        """Each text with its spans replaced, or null if it has none."""
-        found = zip(portion, self.find(portion))
-        return [_redacted(text, spans) if spans else None for text, spans in found]
-
     def _tagged_spans(self, tokens: Words) -> Iterator[tuple[int, Span]]:
         scores = self.chain.scores([features_of(tokens)])
         labels = self.chain.best_labels(scores, tokens.opens_line)

@@ -10,6 +10,7 @@ from hashlib import sha256
 import pytest
 
 from marketgraph.llm import jobs, personal_data, personal_data_examples
+from marketgraph.llm.kernels import words
 from tests.llm import corpora
 
 
@@ -95,6 +96,14 @@ def test_held_out_lines_are_tagged_accurately(spark, tagger):
     assert len(truth & found) / len(found) > 0.97 and len(truth & found) / len(truth) > 0.95
 
 
+def test_sections_of_a_long_text_give_the_spans_of_the_whole(spark, tagger, monkeypatch):
+    lines = personal_data_examples.starter_examples(spark, 200, seed=2).collect()
+    texts = ["a@b.example", "\n".join(row.text for row in lines), ""]
+    whole = tagger.find(texts)
+    monkeypatch.setattr(words, "SECTION_CHARS", 300)
+    assert len(whole[1]) > 50 and tagger.find(texts) == whole
+
+
 def test_redacting_keeps_rows_columns_and_clean_texts(spark, tagger):
     docs = corpora.documents(spark, corpora.awkward_rows())
     assert personal_data.redact(docs, tagger).collect() == docs.collect()
