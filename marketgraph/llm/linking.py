@@ -5,11 +5,11 @@ every pair that it has connected already, so a group of copies costs one compari
 
 A group that is too large for one task is dealt into blocks, and a few anchor members visit all of
 them. What joins the most popular anchor is the group's core, which is connected across the blocks.
-Only members outside the core are then compared with the whole group, in tiles. Nothing is capped,
-and the work is quadratic only in the members that resemble no core.
+Only members outside the core are then compared with the whole group, in tiles. If those are many,
+the group is a crowd of strangers, and the caller may split it up more finely. Nothing is capped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice
 
@@ -25,9 +25,15 @@ from marketgraph.llm.tasks import Batches, groups, map_batches
 # Given a tile's payloads: a test of one member, by its position, against several others.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given a table of ids: a ``group`` for each id that can have a match, which is in the same group.
+Regroup = Callable[[DataFrame], DataFrame]
+
 BLOCK_ROWS = 2_000
 BLOCK_BYTES = 2 << 20
 
+# A group is a crowd if the members outside its core fill more blocks than this.
+CROWD_BLOCKS = 2
+
 _ANCHORS = 8
 _TILES_PER_BATCH = 2_000
 
@@ -35,7 +41,9 @@ _TILES_PER_BATCH = 2_000
 _ANCHOR, _MEMBER, _SEEKER, _SOUGHT = range(4)
 
 
-def spanning_links(members: DataFrame, matcher: Matcher) -> DataFrame:
+def spanning_links(
+    members: DataFrame, matcher: Matcher, regroup: Regroup | None = None
+) -> DataFrame:
     """Links (a, b) among the rows (group, id, payload) that connect what ``matcher`` connects."""
     members = settle(members)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _n_blocks().alias("n_blocks"))
@@ -48,22 +56,41 @@ def spanning_links(members: DataFrame, matcher: Matcher) -> DataFrame:
         own_block = F.array(F.coalesce(_one_of("n_blocks"), F.lit(0)))
         blocks = F.when(is_anchor, _all_of("n_blocks")).otherwise(own_block)
         links = settle(_link(sized, blocks, F.when(is_anchor, _ANCHOR).otherwise(_MEMBER), matcher))
-        links = links.union(_link_loose(sized.where("n_blocks > 1"), links, large, matcher))
+        split = sized.where("n_blocks > 1")
+        loose = settle(split.join(_cores(links, large), ["group", "id"], "left_anti"))
+        for more in _link_loose(loose, split, matcher, regroup):
+            links = links.unionByName(more, allowMissingColumns=True)
     return settle(links.where("id != root").select("id", "root").toDF("a", "b").distinct())
 
 
-def _link_loose(
-    members: DataFrame, links: DataFrame, large: DataFrame, matcher: Matcher
-) -> DataFrame:
-    """Compare the members outside a large group's core with all its members."""
+def _cores(links: DataFrame, large: DataFrame) -> DataFrame:
+    """The group and id of the members that are linked to their large group's most popular root."""
     votes = look_up(links, large, "group", "left_semi").groupBy("group", "root").count()
     roots = votes.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    cores = skew_join(links, roots, ["group", "root"]).select("group", "id")
-    loose = settle(members.join(cores, ["group", "id"], "left_anti"))
-    if loose.isEmpty():
-        return links.limit(0)
+    return skew_join(links, roots, ["group", "root"]).select("group", "id")
+
 
+def _link_loose(
+    loose: DataFrame, members: DataFrame, matcher: Matcher, regroup: Regroup | None
+) -> Iterator[DataFrame]:
+    """Tables of the links between the ``loose`` members and all ``members`` of their groups."""
     strips = settle(loose.groupBy("group").agg(_n_blocks().alias("n_strips")))
+    (most_strips,) = strips.agg(F.zeroifnull(F.max("n_strips"))).first()
+    if regroup and most_strips > CROWD_BLOCKS:
+        is_crowd = F.col("n_strips") > CROWD_BLOCKS
+        crowds = look_up(members, strips.where(is_crowd), "group", "left_semi")
+        crowded = settle(crowds.select("id", "payload").distinct())
+        regrouped = look_up(crowded, regroup(crowded.select("id")), "id")
+        yield spanning_links(regrouped, matcher).toDF("id", "root")
+        strips = strips.where(~is_crowd)
+    if most_strips:
+        yield _link_strips(loose, members, strips, matcher)
+
+
+def _link_strips(
+    loose: DataFrame, members: DataFrame, strips: DataFrame, matcher: Matcher
+) -> DataFrame:
+    """Compare each strip of a group's loose members with each block of all its members."""
     both = loose.withColumn("role", F.lit(_SEEKER)).unionByName(
         members.withColumn("role", F.lit(_SOUGHT))
     )

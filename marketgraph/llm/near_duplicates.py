@@ -9,6 +9,9 @@ is everything that links connect.
    well enough. Candidates connect into clusters.
 3. The texts of each cluster meet once, and are linked by their exact similarity.
 
+A passage that very many documents hold can fill a band or a cluster with strangers. Such a crowd is
+not compared pair by pair, but split by its rarest shingles, which loses no link.
+
 Only the texts in clusters are compared. With the default settings, a pair right at the threshold is
 missed about once in 10,000, a more similar one far less often, and no link is false.
 """
@@ -16,22 +19,26 @@ missed about once in 10,000, a more similar one far less often, and no link is f
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms.components import components, representatives
-from marketgraph.llm.kernels.arrays import binary_column, flatten_binary
+from marketgraph.balanced.skew import skew_join, with_group_size
+from marketgraph.llm.kernels.arrays import binary_column, flatten_binary, owners
 from marketgraph.llm.kernels.shingles import Comparer, Shingles, shingles_of, sketches_of
 from marketgraph.llm.linking import spanning_links
 from marketgraph.llm.steps import look_up, settle
-from marketgraph.llm.tasks import map_texts, portions, text_or_empty
+from marketgraph.llm.tasks import Batches, map_batches, map_texts, portions, text_or_empty
 
 # A pair stays a candidate unless its estimate lies this many standard errors under the threshold.
 _STANDARD_ERRORS = 4.2
 
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -52,6 +59,16 @@ class Likeness:
         table = sketches_of(shingles_of(texts, self.shingle_words), self.registers)
         return binary_column(table.ravel(), np.arange(len(texts) + 1) * self.registers)
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        """The id, key and share of its text's weight, for every shingle of the rows (id, text)."""
+        for batch in batches:
+            for rows in portions(batch["text"]):
+                found = shingles_of(batch["text"][rows].to_pylist(), self.shingle_words)
+                text = owners(found.counts)
+                shares = found.weights / np.bincount(text, found.weights)[text]
+                columns = [batch["id"][rows].take(text), found.keys.view(np.int64), shares]
+                yield pa.record_batch(columns, ["id", "key", "share"])
+
     def by_sketches(self, sketches: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """A test that nearly all pairs at the threshold pass, and some below it."""
         table = flatten_binary(sketches)[0].reshape(len(sketches), -1)
@@ -75,7 +92,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     a doc_id are one document with one verdict. A row without an id takes no part and is kept, with
     no class id. Other columns are ignored. No rows give no rows.
     """
-    classed = look_up(docs.select("doc_id"), _linked(docs, likeness), "doc_id", "left")
+    ids = docs.select(F.col("doc_id").cast("long"))
+    classed = look_up(ids, _linked(docs, likeness), "doc_id", "left")
     class_id = F.coalesce("class_id", "doc_id")
     return classed.select(
         "doc_id",
@@ -94,13 +112,12 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _linked(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The doc_id, class_id and class_size of the documents that have a link."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
-    candidates = spanning_links(_band_mates(texts, likeness), likeness.by_sketches)
-    clusters = representatives(candidates, candidates.count()).toDF("id", "group")
-    members = look_up(texts, clusters, "id").select(
-        "group", "id", F.make_valid_utf8(text_or_empty()).alias("payload")
-    )
-    links = spanning_links(members, likeness.by_texts)
+    text = F.make_valid_utf8(text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("long"), text).toDF("id", "text").dropna(subset="id")
+    regroup = partial(_prefix_groups, texts, likeness)
+    candidates = spanning_links(_band_mates(texts, likeness), likeness.by_sketches, regroup)
+    members = look_up(texts.toDF("id", "payload"), _groups_of(candidates), "id")
+    links = spanning_links(members, likeness.by_texts, regroup)
     return settle(components(links, links.count()).toDF("doc_id", "class_id", "class_size"))
 
 
@@ -116,3 +133,25 @@ def _band_mates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     banded = sketches.select(F.explode(F.array(*bands)).alias("group"), "id", "payload")
     shared = settle(banded.groupBy("group").count().where("count > 1").select("group"))
     return look_up(banded, shared, "group", "left_semi")
+
+
+def _groups_of(links: DataFrame) -> DataFrame:
+    return representatives(links, links.count()).toDF("id", "group")
+
+
+def _prefix_groups(texts: DataFrame, likeness: Likeness, ids: DataFrame) -> DataFrame:
+    """Group some documents by exact prefix filtering (Xiao et al., WWW 2008).
+
+    Add up a text's weight from its commonest shingle to its rarest. Two near duplicates each have
+    at least the threshold's share of their weight in common, and one of them has 2t / (1 + t). So
+    their rarest common shingle comes after that much in both, and commoner ones need link nobody.
+    """
+    chosen = look_up(texts, ids, "id", "left_semi")
+    listed = map_batches(chosen, likeness.list_shingles, "id long, key long, share double")
+    shared = with_group_size(settle(listed), "key", "n_holders").where("n_holders > 1")
+    reach = F.sum("share").over(Window.partitionBy("id").orderBy(F.desc("n_holders"), "key"))
+    least = likeness.threshold - _ROUNDING
+    rarest = settle(shared.withColumn("reach", reach).where(F.col("reach") >= least))
+    hubs = rarest.where(F.col("reach") >= 2 * least / (1 + least)).groupBy("key").min("id")
+    links = skew_join(rarest.select("key", "id"), hubs, "key").drop("key").toDF("a", "b")
+    return _groups_of(settle(links.where("a != b").distinct()))

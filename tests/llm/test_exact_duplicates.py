@@ -34,7 +34,7 @@ def rows_with_copies() -> list[tuple]:
     return rows
 
 
-def test_groups_and_keepers(spark):
+def test_groups_and_keepers(spark, nothing_is_broadcast):
     rows = rows_with_copies()
     found = exact_duplicates.copy_groups(corpora.documents(spark, rows), salts=2).collect()
     assert Counter(map(tuple, found)) == groups_by_hand(rows)

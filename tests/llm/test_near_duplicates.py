@@ -76,8 +76,10 @@ def test_a_sketch_does_not_depend_on_the_other_texts():
     assert (sketches_of(shingles_of(texts, 5), 125) == alone).all()
 
 
-@pytest.mark.parametrize("block_rows", [linking.BLOCK_ROWS, 12])
-def test_classes_are_those_of_all_pairs(spark, monkeypatch, block_rows):
+@pytest.mark.usefixtures("nothing_is_broadcast")
+@pytest.mark.parametrize(("block_rows", "crowd_blocks"), [(2_000, 2), (12, 100), (12, 1)])
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, block_rows, crowd_blocks):
+    monkeypatch.setattr(linking, "CROWD_BLOCKS", crowd_blocks)
     monkeypatch.setattr(linking, "BLOCK_ROWS", block_rows)
     rows = rows_with_near_copies()
     classes = classes_by_hand(rows)
@@ -93,6 +95,21 @@ def test_a_flood_of_copies_needs_one_link_each(spark, monkeypatch):
     assert linking.spanning_links(members, near_duplicates.Likeness().by_texts).count() == 4_999
 
 
+@pytest.mark.parametrize("own_words", [18, 45])
+def test_a_crowd_around_one_passage_is_not_compared_pair_by_pair(spark, monkeypatch, own_words):
+    dice, dealt, deal = random.Random(0), [], linking.gather
+    passage = corpora.prose(dice, 100)
+    texts = [f"{passage} {n} {corpora.prose(dice, own_words)}" for n in range(3_000)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[:300]]))
+
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(linking, "gather", lambda *a: dealt.append(a[0].count()) or deal(*a))
+    found = near_duplicates.duplicate_classes(corpora.documents(spark, rows))
+    assert dict(row[:2] for row in found.collect()) == {n: n % 3_000 for n in range(3_300)}
+    _by_band, *afterwards = dealt
+    assert sum(afterwards) < 3 * len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates.duplicate_classes(corpora.documents(spark, [])).collect() == []
 

@@ -79,7 +79,7 @@ def test_copies_add_no_runs_to_the_index():
 
 
 @pytest.mark.parametrize(("is_cramped", "width"), [(False, 50), (True, 50), (False, 17)])
-def test_removals_are_exact(spark, monkeypatch, is_cramped, width):
+def test_removals_are_exact(spark, nothing_is_broadcast, monkeypatch, is_cramped, width):
     if is_cramped:
         sizes = {"SLAB": 9_000, "BUCKET": 100_000, "SHARD": 20_000, "GROUP": 1_500}
         for name, n_bytes in sizes.items():

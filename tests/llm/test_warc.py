@@ -45,7 +45,7 @@ def archive_of(parts: list[bytes], digest: str | None = None) -> bytes:
     return sink.getvalue()
 
 
-def test_pages_come_back_in_chunks_with_running_digests(spark, folder):
+def test_pages_come_back_in_chunks_with_running_digests(spark, folder, nothing_is_broadcast):
     chunks = warc.page_chunks(corpora.documents(spark, PAGES, SCHEMA), chunk_bytes=1_000)
     files = warc.write_archives(chunks, folder / "a b", file_bytes=500)
     read = warc.read_chunks(files, chunk_bytes=777)
