@@ -3,7 +3,8 @@
 In each step, every task joins up the links that it holds and elects the member with the least hash
 as the root of each piece. A vertex that was met under several roots links those roots, and they are
 the graph of the next step. That graph is smaller by a constant factor whatever the diameter, so the
-steps are few and ever cheaper. A hub's links are spread over many tasks like any others.
+steps are few and ever cheaper. A hub's links are spread over many tasks like any others. The
+small graph that is left in the end is finished in one step.
 """
 
 import math

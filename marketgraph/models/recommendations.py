@@ -80,7 +80,7 @@ def _niches(events: DataFrame, interest: DataFrame, sweeps: int) -> DataFrame:
     for _ in range(sweeps):
         users = _elect(skew_join(interest, products, "product_id"), "user_id", telling)
         votes = skew_join(interest, users, "user_id")
-        products = materialize(_elect(votes, "product_id", F.col("weight")))
+        products = materialize(_elect(votes, "product_id", F.col("weight")), replacing=products)
     return products
 
 
