@@ -8,7 +8,9 @@ is the one with the greatest expected share of its words.
 The model is fitted on a bounded sample. Applying it shuffles nothing.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgraph.balanced.skew import top_per_group
 from marketgraph.llm.kernels import crf
-from marketgraph.llm.kernels.arrays import SpanHashes, bounds_of, index_in, opens_run, ranges
+from marketgraph.llm.kernels.arrays import (
+    SpanHashes,
+    bounds_of,
+    index_in,
+    opens_run,
+    owners,
+    ranges,
+)
 from marketgraph.llm.kernels.fitting import sum_by
-from marketgraph.llm.kernels.words import Texts, Words, character_set
+from marketgraph.llm.kernels.words import Texts, Words, by_section, character_set
 from marketgraph.llm.tasks import map_texts, text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -32,7 +40,7 @@ EXCERPT_CHARS = 400
 LEAST_SHARE = 0.4
 
 _AFFIX_LENGTHS = (2, 3, 4)
-_MOST_PER_LANGUAGE = 1_000
+_LOTS = 1 << 52
 _PURITY_GRADES = 4
 _WORDS_PER_SWITCH = 12
 _WORDS_PER_CHAIN = 40
@@ -64,6 +72,13 @@ class _Lexicon(NamedTuple):
         return np.append(self.entries, 0)[index_in(hashes, self.words)]
 
 
+class _Labelled(NamedTuple):
+    """A section's expected words in each language, and its runs as start, end and label."""
+
+    n_words: np.ndarray
+    runs: list[list[int]]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """What :func:`train` learns."""
@@ -74,20 +89,30 @@ class LanguageModel:
 
     def judge(self, portion: list[str]) -> pa.Array:
         """The language, score and segments of each text."""
-        words = _words_of(portion)
+        return pa.array(map(self._verdict, by_section(portion, self._label)), _VERDICT)
+
+    def _label(self, sections: list[str]) -> list[_Labelled]:
+        words = _words_of(sections)
         distinct = pa.array(words.hashes).dictionary_encode()
         codes, examples = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.int64)
         examples[codes] = np.arange(len(codes))
         scores = self.chain.scores(_features(words, examples, self.lexicon)).take(codes, axis=0)
         chances = self.chain.marginals(scores, words.opens_line)
-
-        names, n_words = pa.array([*self.languages, UNDETERMINED]), np.diff(words.bounds)
-        expected = sum_by(words.text_numbers, chances, len(portion))
-        best = np.where(n_words > 0, expected.argmax(axis=1), len(self.languages))
-        share = (expected.max(axis=1) / np.maximum(n_words, 1)).clip(0, 1)
-        share *= self.languages != [UNDETERMINED]
-        segments = _segments(words, chances.argmax(axis=1), names)
-        return pa.StructArray.from_arrays([names.take(best), share, segments], type=_VERDICT)
+        expected = sum_by(words.text_numbers, chances, len(sections))
+        return list(map(_Labelled, expected, _runs(words, chances.argmax(axis=1))))
+
+    def _verdict(self, sections: list[tuple[int, _Labelled]]) -> tuple[str, float, list[tuple]]:
+        n_words = sum(section.n_words for _, section in sections)
+        if not n_words.any() or self.languages == [UNDETERMINED]:
+            return UNDETERMINED, 0.0, []
+        segments: list[tuple] = []
+        for offset, section in sections:
+            for start, end, label in section.runs:
+                lang = self.languages[label]
+                goes_on = segments and segments[-1][2] == lang
+                first = segments.pop()[0] if goes_on else offset + start
+                segments.append((first, offset + end, lang))
+        return self.languages[n_words.argmax()], n_words.max() / n_words.sum(), segments
 
 
 def train(
@@ -100,20 +125,12 @@ def train(
     and spliced into code-switched lines, on which the field is fitted. Without any labelled row,
     the model calls everything ``und``.
     """
-    text, lot = F.make_valid_utf8(text_or_empty()), F.xxhash64("doc_id", "text")
-    offset = F.pmod(lot, F.greatest(F.length(text) - excerpt_chars, F.lit(1))).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & (text != "")).select(
-        F.col("lang").cast("string"),
-        F.substring(text, offset + 1, excerpt_chars).alias("excerpt"),
-        lot.alias("lot"),
-    )
-    drawn = top_per_group(excerpts, ["lang"], ["lot"], min(sample_docs, _MOST_PER_LANGUAGE))
-    sample = drawn.orderBy("position", "lang").limit(sample_docs).collect()
-
-    languages = sorted({row.lang for row in sample}) or [UNDETERMINED]
-    words = _words_of([row.excerpt for row in sample])
-    labels = np.array([languages.index(row.lang) for row in sample], np.int64)[words.text_numbers]
-    for_lexicon = np.array([row.position % 2 == 0 for row in sample], bool)[words.text_numbers]
+    sample = _excerpts(labelled, sample_docs, excerpt_chars)
+    languages = sorted(sample) or [UNDETERMINED]
+    sizes = np.array([len(sample[lang]) for lang in languages])
+    words = _words_of([excerpt for lang in languages for excerpt in sample[lang]])
+    labels = owners(sizes)[words.text_numbers]
+    for_lexicon = (ranges(0, sizes) % 2 == 1)[words.text_numbers]
     lexicon = _Lexicon.of(words.hashes[for_lexicon], labels[for_lexicon], len(languages))
 
     spliced = _spliced(np.flatnonzero(~for_lexicon))
@@ -148,6 +165,26 @@ def keep_identified(
     return docs.where(map_texts(docs, model.judge, _VERDICT)["score"] >= least_share)
 
 
+def _excerpts(labelled: DataFrame, n_docs: int, n_chars: int) -> dict[str, list[str]]:
+    """By language, excerpts of documents that are drawn by lot."""
+    lang, text = F.col("lang").cast("string"), F.make_valid_utf8(text_or_empty())
+    labelled = labelled.where(lang.isNotNull())
+    sizes = dict(labelled.groupBy(lang).count().orderBy(F.desc("count"), "lang").take(n_docs))
+    sample = defaultdict(list)
+    if not sizes:
+        return sample
+
+    # About the document's place in a shuffled queue of its language, found without any shuffle.
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_LOTS))
+    turn = lot / _LOTS * F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[lang]
+    offset = (lot % F.greatest(F.length(text) - n_chars, F.lit(1))).cast("int")
+    near_front = labelled.where((turn < n_docs) & (text != ""))
+    drawn = near_front.select(turn, lang, F.substring(text, offset + 1, n_chars))
+    for _, name, excerpt in drawn.toDF("turn", "lang", "excerpt").sort("turn", "lang").take(n_docs):
+        sample[name].append(excerpt)
+    return sample
+
+
 def _words_of(portion: list[str]) -> Words:
     texts = Texts(portion)
     return texts.words(texts.look_up(character_set("isalpha")))
@@ -182,11 +219,10 @@ def _features(words: Words, chosen: np.ndarray, lexicon: _Lexicon) -> list[crf.F
     ]
 
 
-def _segments(words: Words, labels: np.ndarray, names: pa.Array) -> pa.Array:
+def _runs(words: Words, labels: np.ndarray) -> list[list[list[int]]]:
     opens = opens_run(words.text_numbers, labels)
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     origins = words.texts.bounds[words.text_numbers[firsts]]
     starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
-    fields = [starts, ends, names.take(labels[firsts])]
-    bounds = np.searchsorted(firsts, words.bounds).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=_SEGMENT))
+    runs = np.column_stack([starts, ends, labels[firsts]]).tolist()
+    return [runs[first:end] for first, end in pairwise(np.searchsorted(firsts, words.bounds))]

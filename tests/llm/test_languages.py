@@ -6,6 +6,7 @@ from zlib import crc32
 import pytest
 
 from marketgraph.llm import jobs, languages
+from marketgraph.llm.kernels import words
 from tests.llm import corpora
 
 SCHEMA = f"{corpora.SCHEMA}, lang string"
@@ -39,6 +40,14 @@ def test_neighbours_decide_for_a_word_without_evidence(model):
     assert [part["lang"] for verdict in verdicts for part in verdict["segments"]] == ["de", "fr"]
 
 
+def test_sections_of_a_long_text_give_the_verdict_of_the_whole(model, monkeypatch):
+    dice = random.Random(4)
+    text = "\n".join(corpora.prose(dice, 20, lang) for lang in dice.choices(["en", "fr"], k=60))
+    (whole,) = model.judge([text]).to_pylist()
+    monkeypatch.setattr(words, "SECTION_CHARS", 300)
+    assert model.judge([text]).to_pylist() == [{**whole, "score": pytest.approx(whole["score"])}]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = corpora.awkward_rows(30_000)
     found = languages.identify(corpora.documents(spark, rows), model).collect()
