@@ -45,10 +45,10 @@ def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     rows count in ``group_size`` and exactly one of them is kept. Other columns are ignored. No rows
     give no rows.
     """
-    singles, local, winners = _combine(docs, F.lit(True), salts)
+    singles, local, winners = _combine(docs.select("doc_id", "text"), F.lit(True), salts)
     alone = singles.select(
-        "doc_id",
-        F.col("doc_id").alias("keep_id"),
+        "row.doc_id",
+        F.col("row.doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
         "digest",
@@ -75,7 +75,7 @@ def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The rows that :func:`copy_groups` keeps, with all their columns, whatever their names."""
-    singles, _, winners = _combine(docs, F.struct("*"), salts)
+    singles, _, winners = _combine(docs, F.col("row"), salts)
     return singles.select("row.*").union(winners.select("row.*"))
 
 
@@ -83,19 +83,24 @@ def _digest_of(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def _combine(docs: DataFrame, row: Column, salts: int) -> _Combined:
-    content = text_or_empty()
+def _combine(docs: DataFrame, carried: Column, salts: int) -> _Combined:
+    """Each input row is packed into ``row``. Winners have what is ``carried`` under that name."""
+    content = text = text_or_empty("row.text")
     for character in _WHITE_SPACE:
         content = F.replace(content, F.lit(character))
-    keyed = docs.select(
-        F.col("doc_id").cast("long"),
-        F.length(text_or_empty()).alias("n_chars"),
-        content.cast("binary").alias("content"),
-        row.alias("row"),
-    ).withColumn("digest", _digest_of(F.col("content")))
+    content = content.cast("binary")
+    # Going through a generator keeps Spark from working the digest out again for each use.
+    digest = F.explode_outer(F.array(_digest_of(content)))
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("digest", digest)
 
     repeated = settle(keyed.groupBy("digest").count().where("count > 1").select("digest"))
-    candidates = look_up(keyed, repeated, "digest", "left_semi")
+    candidates = look_up(keyed, repeated, "digest", "left_semi").select(
+        "digest",
+        F.col("row.doc_id").cast("long").alias("doc_id"),
+        F.length(text).alias("n_chars"),
+        content.alias("content"),
+        carried.alias("row"),
+    )
     schema = candidates.withColumn("members", F.array("doc_id")).schema
     local = settle(
         map_batches(candidates, _combine_locally, schema)
