@@ -30,7 +30,7 @@ from marketgraph.storage.folder import Folder
 CHUNK_BYTES = 64 << 10
 FILE_BYTES = 256 << 20
 
-# A shorter payload is stored again, as a reference to it would save nothing.
+# A shorter payload is stored again, as pointing to it would save nothing.
 LEAST_REVISIT_BYTES = 100
 
 _BUFFER_BYTES = 1 << 20
@@ -110,7 +110,7 @@ def write_archives(
     captured_at: datetime | None = None,
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
-    """Write the records as ``.warc.gz`` files; return their manifest: path, n_records, n_bytes.
+    """Write ``.warc.gz`` files to a new folder; return their manifest: path, n_records, n_bytes.
 
     Each record's chunks must form a run, as :func:`page_chunks`, :func:`read_chunks` and
     :func:`in_record_order` leave them. The manifest is stored in the folder, and is what counts: a
