@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marketgraph.balanced.skew import skew_join
 from marketgraph.llm.steps import gather, look_up, settle
 from marketgraph.llm.tasks import Batches, groups, map_batches
+from marketgraph.storage.scratch import release
 
 # Given a tile's payloads: a test of one member, by its position, against several others.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -60,7 +61,9 @@ def spanning_links(
         loose = settle(split.join(_cores(links, large), ["group", "id"], "left_anti"))
         for more in _link_loose(loose, split, matcher, regroup):
             links = links.unionByName(more, allowMissingColumns=True)
-    return settle(links.where("id != root").select("id", "root").toDF("a", "b").distinct())
+    forest = settle(links.where("id != root").select("id", "root").toDF("a", "b").distinct())
+    release(members)
+    return forest
 
 
 def _cores(links: DataFrame, large: DataFrame) -> DataFrame:

@@ -130,9 +130,10 @@ def _band_mates(texts: DataFrame, likeness: Likeness) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("payload", band * width + 1, width))
         for band in range(likeness.bands)
     ]
-    banded = sketches.select(F.explode(F.array(*bands)).alias("group"), "id", "payload")
-    shared = settle(banded.groupBy("group").count().where("count > 1").select("group"))
-    return look_up(banded, shared, "group", "left_semi")
+    banded = sketches.select(F.explode(F.array(*bands)).alias("group"), "id")
+    shared = banded.groupBy("group").count().where("count > 1")
+    # Most bands are shared with nobody, so the sketches are attached only to those that are.
+    return skew_join(banded, shared, "group", "left_semi").join(sketches, "id")
 
 
 def _groups_of(links: DataFrame) -> DataFrame:
