@@ -43,6 +43,7 @@ from marketgraph.llm.kernels.arrays import (
 from marketgraph.llm.kernels.passages import Stretches, anchored, repeated_windows
 from marketgraph.llm.steps import gather, look_up, settle
 from marketgraph.llm.tasks import Batches, groups, map_batches, portions, text_or_empty
+from marketgraph.storage.scratch import release
 
 WINDOW_BYTES = 50
 
@@ -90,6 +91,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_BYTES) -> DataFrame:
     homes = settle(map_batches(gather(anchors, "bucket", order=["slab"]), _find_homes, _ANCHORS))
     passages = map_batches(_beside_slabs(slabs, homes), router.cut_passages, _PASSAGES)
     marks = reduce(DataFrame.union, _marks_of(passages, width))
+    release(homes)
     return map_batches(_beside_slabs(slabs, marks), _apply_marks, _RESULT)
 
 
@@ -99,7 +101,7 @@ def _beside_slabs(slabs: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _marks_of(passages: DataFrame, width: int) -> Iterator[DataFrame]:
-    """Tables of byte spans to remove. Crowded groups come round again under finer keys."""
+    """Tables of byte spans to remove. Crowded groups are taken again under finer keys."""
     for finer_anchor in (width // 2, width, None):
         # Rebalancing splits a flood of identical passages, and each part is thinned on its own.
         side_by_side = passages.hint("rebalance", "group").sortWithinPartitions(F.xxhash64("text"))
