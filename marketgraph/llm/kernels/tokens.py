@@ -6,7 +6,8 @@ import struct
 
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 690_000
+# About 50 MB in each Python worker.
+_REMEMBERED_WORDS = 345_000
 
 # The steps before the model of a tokenizer that folds case, drops white space, and gives its model
 # each run of letters or of punctuation on its own.
