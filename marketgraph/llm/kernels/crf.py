@@ -14,7 +14,11 @@ from marketgraph.llm.kernels.fitting import minimize, sum_by
 
 FEATURE_BITS = 18
 
+# Forward-backward takes a longer chain in blocks, as one chain alone would be a step per token.
+BLOCK_TOKENS = 512
+
 _TOLERANCE = 1e-3
+_SETTLED_LOG_ODDS = 1e-5
 
 
 def feature_ids(templates: list[np.ndarray], first_template: int = 0) -> np.ndarray:
@@ -128,8 +132,31 @@ class ChainModel:
         return sum(part.scores(self.weights) for part in features)
 
     def marginals(self, scores: np.ndarray, opens_chain: np.ndarray) -> np.ndarray:
-        """Each token's probability of each label given its whole chain, by forward-backward."""
-        return _Lattice(scores, self.transitions, Chains(opens_chain)).marginals()
+        """Each token's probability of each label given its whole chain, by forward-backward.
+
+        The blocks of a long chain run side by side, and pass messages over their seams until those
+        stop changing. That takes one pass per block at most, and mostly two, as a chain forgets.
+        """
+        places = ranges(0, np.diff(np.flatnonzero(opens_chain), append=len(opens_chain)))
+        opens_block = places % BLOCK_TOKENS == 0
+        blocks, seams = Chains(opens_block), np.flatnonzero(opens_block & ~opens_chain)
+        chances = _Lattice(scores, self.transitions, blocks).marginals()
+
+        moves = np.exp(self.transitions)
+        messages = np.zeros((2, len(seams), len(moves)), scores.dtype)
+        for _ in range(places.max(initial=0) // BLOCK_TOKENS):
+            # Each side of a seam sends its belief without what the other side has told it.
+            onward = (chances[seams - 1] / np.exp(messages[1])) @ moves
+            back = (chances[seams] / np.exp(messages[0])) @ moves.T
+            sent = np.log([onward, back])
+            sent -= sent.max(axis=2, keepdims=True)
+            if np.abs(sent - messages).max() < _SETTLED_LOG_ODDS:
+                break
+            messages, informed = sent, scores.copy()
+            informed[seams] += messages[0]
+            informed[seams - 1] += messages[1]
+            chances = _Lattice(informed, self.transitions, blocks).marginals()
+        return chances
 
     def best_labels(self, scores: np.ndarray, opens_chain: np.ndarray) -> np.ndarray:
         """The labels of each chain's most likely path, by Viterbi.

@@ -40,3 +40,14 @@ def test_transitions_label_tokens_that_have_no_telling_feature():
     features = [crf.Features(crf.feature_ids([np.where(opens_chain, labels, 2)]))]
     model = crf.fit(features, labels, opens_chain, n_labels=2, penalty=0.1)
     assert (model.best_labels(model.scores(features), opens_chain) == labels).all()
+
+
+@pytest.mark.parametrize("block_tokens", [1, 2, 7, 50])
+@pytest.mark.parametrize("evidence", [0.01, 3])
+def test_blocks_give_the_marginals_of_the_whole_chain(monkeypatch, block_tokens, evidence):
+    dice = np.random.default_rng(0)
+    scores, opens_chain = evidence * dice.normal(size=(300, 3)), np.isin(range(300), [0, 1, 101])
+    model = crf.ChainModel(np.empty((0, 3)), 6 * np.eye(3) + dice.normal(size=(3, 3)))
+    whole = model.marginals(scores, opens_chain)
+    monkeypatch.setattr(crf, "BLOCK_TOKENS", block_tokens)
+    assert model.marginals(scores, opens_chain) == pytest.approx(whole, abs=1e-4)
