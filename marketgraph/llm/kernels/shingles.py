@@ -1,5 +1,6 @@
 """Weighted word shingles, their ProbMinHash sketches, and their exact probability Jaccard."""
 
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from marketgraph.llm.kernels.arrays import (
     owners,
     ranges,
 )
-from marketgraph.llm.kernels.words import Texts, character_set
+from marketgraph.llm.kernels.words import Texts, by_section, character_set
 
 _KEY_BITS = np.uint64(48)
 _HALF = np.uint64(32)
@@ -34,21 +35,28 @@ def shingles_of(portion: list[str], width: int) -> Shingles:
 
     A shorter text is a single shingle. A portion has at most 65,536 texts.
     """
-    texts = Texts(portion)
-    words = texts.words(~texts.look_up(character_set("isspace")))
-    n_runs = np.maximum(np.diff(words.bounds) - width + 1, 1)
-    text, starts = owners(n_runs), ranges(words.bounds[:-1], n_runs)
-    hashes = SpanHashes(words.hashes).of(starts, np.minimum(starts + width, words.bounds[text + 1]))
+    parts = [[part for _, part in found] for found in by_section(portion, _word_hashes, r"\s")]
+    bounds = bounds_of([sum(map(len, of_text)) for of_text in parts])
+    words = np.concatenate([np.empty(0, np.uint64), *chain.from_iterable(parts)])
+    n_runs = np.maximum(np.diff(bounds) - width + 1, 1)
+    text, starts = owners(n_runs), ranges(bounds[:-1], n_runs)
+    hashes = SpanHashes(words).of(starts, np.minimum(starts + width, bounds[text + 1]))
 
     tagged = np.sort(text.astype(np.uint64) << _KEY_BITS | hashes >> (64 - _KEY_BITS))
     firsts = np.flatnonzero(opens_run(tagged))
     return Shingles(
-        counts=np.bincount(text[firsts], minlength=len(texts)),
+        counts=np.bincount(text[firsts], minlength=len(portion)),
         keys=tagged[firsts] << (64 - _KEY_BITS),
         weights=1 + np.log(np.diff(firsts, append=len(tagged))),
     )
 
 
+def _word_hashes(sections: list[str]) -> list[np.ndarray]:
+    texts = Texts(sections)
+    words = texts.words(~texts.look_up(character_set("isspace")))
+    return [words.hashes[start:end] for start, end in pairwise(words.bounds.tolist())]
+
+
 def sketches_of(shingles: Shingles, n_registers: int) -> np.ndarray:
     """One byte per text and register, by ProbMinHash (Ertl, IEEE TKDE 2022).
 

@@ -2,7 +2,7 @@
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import TypeVar
@@ -15,6 +15,9 @@ NEWLINE = ord("\n")
 
 # A longer text is worked on in sections, as the arrays take up to 100 bytes per character.
 SECTION_CHARS = 400_000
+LONGEST_SECTION = 1_000_000
+
+_UP_TO_LAST_BLANK = re.compile(r".*\s", re.DOTALL)
 
 _Result = TypeVar("_Result")
 
@@ -118,17 +121,24 @@ def by_section(
 ) -> list[list[tuple[int, _Result]]]:
     """For each text, the offset of each of its sections and what ``work`` gives for it.
 
-    Sections end after the pattern ``boundary``, across which ``work`` must not look.
+    Sections end after the pattern ``boundary``, across which ``work`` must not look. One that meets
+    none within :data:`LONGEST_SECTION` ends after its last white space, or else right there.
     """
     whole = iter(work([text for text in portion if len(text) <= SECTION_CHARS] or [""]))
 
-    def sections_of(text: str) -> list[tuple[int, _Result]]:
-        results, start = [], 0
-        while start < len(text):
-            cut = re.compile(boundary).search(text, start + SECTION_CHARS)
-            end = cut.end() if cut else len(text)
-            results.append((start, *work([text[start:end]])))
-            start = end
-        return results
+    def in_sections(text: str) -> list[tuple[int, _Result]]:
+        return [(start, *work([text[start:end]])) for start, end in _sections(text, boundary)]
+
+    return [in_sections(t) if len(t) > SECTION_CHARS else [(0, next(whole))] for t in portion]
+
 
-    return [sections_of(t) if len(t) > SECTION_CHARS else [(0, next(whole))] for t in portion]
+def _sections(text: str, boundary: str) -> Iterator[tuple[int, int]]:
+    start = 0
+    while start < len(text):
+        end = min(start + LONGEST_SECTION, len(text))
+        cut = re.compile(boundary).search(text, start + SECTION_CHARS, end)
+        if not cut and end < len(text):
+            cut = _UP_TO_LAST_BLANK.match(text, start, end)
+        end = cut.end() if cut else end
+        yield start, end
+        start = end

@@ -144,7 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and the ``segments`` of each ``text``.
 
     The score is the language's expected share of the words; equal shares go to the first name. A
-    segment is a run of words in one language: start and end, in code points, and lang.
+    segment is a run of words in one language: start and end, in code points, and lang. A line of
+    over 600,000 characters may be labelled as several.
 
     Every row gives one row, repeated or not. A text that is null or has no letter is ``und`` with
     score 0, and a long one counts whole. Only the text is used. Other columns pass through, nulls

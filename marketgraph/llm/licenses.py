@@ -162,7 +162,8 @@ def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Add the ``notices`` of each ``text``, one per paragraph that states a licence.
 
     A notice has its start and end in code points, its family, that family's probability, the share
-    of the closest template that it holds, and whether that confirms it.
+    of the closest template that it holds, and whether that confirms it. A paragraph of over 600,000
+    characters may be classified as several.
 
     Every row gives one row, repeated or not. A null or empty text has no notices, and a long one is
     scanned whole. Of equally likely families, the first by name is taken. Other columns pass

@@ -90,7 +90,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     Words are what white space separates, in lower case. A text shorter than a shingle is one
     shingle, so null, empty and blank texts form one class. Long texts count whole. Rows that repeat
     a doc_id are one document with one verdict. A row without an id takes no part and is kept, with
-    no class id. Other columns are ignored. No rows give no rows.
+    no class id. Other columns are ignored. No rows give no rows. A word of over a million
+    characters counts as one word for each million.
     """
     ids = docs.select(F.col("doc_id").cast("long"))
     classed = look_up(ids, _linked(docs, likeness), "doc_id", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketgraph.llm.kernels import crf
 from marketgraph.llm.kernels.arrays import opens_run
 from marketgraph.llm.kernels.word_shapes import features_of, tokens_of
-from marketgraph.llm.kernels.words import NEWLINE, Texts, Words, by_section
+from marketgraph.llm.kernels.words import by_section
 from marketgraph.llm.tasks import map_texts
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -30,6 +30,7 @@ SAMPLE_LINES = 5_000
 LONGEST_EXAMPLE = 2_000
 
 _LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
+_FROM_FIRST_SIGN = re.compile("[0-9@].*")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -57,29 +58,20 @@ class Tagger:
 
     def find(self, portion: list[str]) -> list[list[Span]]:
         """The spans of each text, by start; those of patterns first, in the order of the kinds."""
-        return [
+        tagged = (
             [Span(kind, at + start, at + end) for at, spans in parts for kind, start, end in spans]
-            for parts in by_section(portion, self._find_in_sections)
-        ]
+            for parts in by_section(portion, self._tag)
+        )
+        return list(map(_beside_patterns, portion, tagged))
 
     def redact(self, portion: list[str]) -> list[str | None]:
         """Each text with its spans replaced, or null if it has none."""
         found = zip(portion, self.find(portion))
         return [_redacted(text, spans) if spans else None for text, spans in found]
 
-    def _find_in_sections(self, sections: list[str]) -> list[list[Span]]:
+    def _tag(self, sections: list[str]) -> list[list[Span]]:
         tokens = tokens_of(sections)
         found: list[list[Span]] = [[] for _ in sections]
-        is_matched = np.zeros(len(tokens.texts.codes), bool)
-        for number, span in _pattern_spans(sections, tokens.texts):
-            found[number].append(span)
-            is_matched[tokens.texts.bounds[number] :][span.start : span.end] = True
-        for number, span in self._tagged_spans(tokens):
-            if not is_matched[tokens.texts.bounds[number] :][span.start : span.end].all():
-                found[number].append(span)
-        return [sorted(spans, key=lambda span: span.start) for spans in found]
-
-    def _tagged_spans(self, tokens: Words) -> Iterator[tuple[int, Span]]:
         scores = self.chain.scores([features_of(tokens)])
         labels = self.chain.best_labels(scores, tokens.opens_line)
         opens = opens_run(labels) | tokens.opens_line
@@ -88,7 +80,8 @@ class Tagger:
             number = tokens.text_numbers[first]
             origin = tokens.texts.bounds[number]
             start, end = int(tokens.starts[first] - origin), int(tokens.ends[last] - origin)
-            yield number, Span(self.kinds[labels[first] - 1], start, end)
+            found[number].append(Span(self.kinds[labels[first] - 1], start, end))
+        return found
 
 
 def train(
@@ -116,7 +109,8 @@ def train(
 def find(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the ``spans`` of personal data in each ``text``: kind, start and end, in code points.
 
-    Spans of different kinds can overlap. The tagger's are left out where patterns cover them.
+    Spans of different kinds can overlap. The tagger's are left out where patterns cover them. The
+    tagger may take a line of over 600,000 characters as several; the patterns never do.
 
     Every row gives one row, repeated or not. A null or empty text has no spans, and a long one is
     searched whole. Other columns pass through, nulls included; ``spans`` replaces its namesake.
@@ -142,18 +136,21 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _pattern_spans(portion: list[str], texts: Texts) -> Iterator[tuple[int, Span]]:
+def _beside_patterns(text: str, tagged: list[Span]) -> list[Span]:
+    """The spans of the patterns in the whole text, and the tagged ones that they do not cover."""
+    spans, is_matched = list(_pattern_spans(text)), np.zeros(len(text), bool)
+    for span in spans:
+        is_matched[span.start : span.end] = True
+    spans += (span for span in tagged if not is_matched[span.start : span.end].all())
+    return sorted(spans, key=lambda span: span.start)
+
+
+def _pattern_spans(text: str) -> Iterator[Span]:
     """Every pattern needs a digit or an "@" and stays in its line, so other lines are skipped."""
-    codes = texts.codes
-    line_ends = np.flatnonzero(codes == NEWLINE)
-    line_starts = np.append(0, line_ends + 1)
-    signs = np.flatnonzero(((codes >= ord("0")) & (codes <= ord("9"))) | (codes == ord("@")))
-    lines = np.unique(np.searchsorted(line_ends, signs))
-    numbers = np.searchsorted(texts.bounds, line_starts[lines], "right") - 1
-    starts, ends = (edge[lines] - texts.bounds[numbers] for edge in (line_starts, line_ends))
-    for number, start, end in zip(numbers.tolist(), starts.tolist(), ends.tolist()):
-        for kind, first, last in _matches(portion[number][start:end]):
-            yield number, Span(kind, start + first, start + last)
+    for rest in _FROM_FIRST_SIGN.finditer(text):
+        start = text.rfind("\n", 0, rest.start()) + 1
+        for kind, first, last in _matches(text[start : rest.end()]):
+            yield Span(kind, start + first, start + last)
 
 
 def _matches(line: str) -> Iterator[Span]:

@@ -3,6 +3,7 @@
 import pytest
 
 from marketgraph.llm import steps
+from marketgraph.llm.kernels import words
 from marketgraph.session import scoped_conf
 
 
@@ -12,3 +13,10 @@ def nothing_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(steps, "BROADCAST_ROWS", -1)
     with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def short_sections(monkeypatch):
+    """Make a line of some thousand characters count as endless."""
+    monkeypatch.setattr(words, "SECTION_CHARS", 2_000)
+    monkeypatch.setattr(words, "LONGEST_SECTION", 5_000)

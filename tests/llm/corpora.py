@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 
@@ -63,6 +64,17 @@ def documents(spark, rows, schema: str = SCHEMA):
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_NAMES))
 
 
+def peak_bytes(work, *arguments) -> int:
+    """The most memory that a call takes, once its tables and caches exist."""
+    work(*arguments)
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def stored_tables() -> str:
     return str(tables.stored_tables("sf0.01"))
 

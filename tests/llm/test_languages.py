@@ -48,6 +48,14 @@ def test_sections_of_a_long_text_give_the_verdict_of_the_whole(model, monkeypatc
     assert model.judge([text]).to_pylist() == [{**whole, "score": pytest.approx(whole["score"])}]
 
 
+def test_an_endless_line_counts_whole_in_little_memory(model, short_sections):
+    dice = random.Random(5)
+    line = f"{corpora.prose(dice, 8_000, 'fr')} {corpora.prose(dice, 12_000, 'de')}"
+    (verdict,) = model.judge([line]).to_pylist()
+    assert (verdict["lang_pred"], verdict["score"]) == ("de", pytest.approx(0.6, abs=0.01))
+    assert corpora.peak_bytes(model.judge, [line]) < 10 * len(line)
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = corpora.awkward_rows(30_000)
     found = languages.identify(corpora.documents(spark, rows), model).collect()

@@ -76,6 +76,14 @@ def test_a_sketch_does_not_depend_on_the_other_texts():
     assert (sketches_of(shingles_of(texts, 5), 125) == alone).all()
 
 
+def test_sections_of_a_long_text_give_its_shingles_in_less_memory(request):
+    texts = ["a b", corpora.prose(random.Random(0), 50_000) + " " * 12_000 + "end", ""]
+    whole, n_bytes = shingles_of(texts, 5), corpora.peak_bytes(shingles_of, texts, 5)
+    request.getfixturevalue("short_sections")
+    assert all(map(np.array_equal, shingles_of(texts, 5), whole))
+    assert corpora.peak_bytes(shingles_of, texts, 5) < n_bytes / 2
+
+
 @pytest.mark.usefixtures("nothing_is_broadcast")
 @pytest.mark.parametrize(("block_rows", "crowd_blocks"), [(2_000, 2), (12, 100), (12, 1)])
 def test_classes_are_those_of_all_pairs(spark, monkeypatch, block_rows, crowd_blocks):

@@ -104,6 +104,13 @@ def test_sections_of_a_long_text_give_the_spans_of_the_whole(spark, tagger, monk
     assert len(whole[1]) > 50 and tagger.find(texts) == whole
 
 
+def test_an_endless_line_takes_little_memory_and_loses_no_match(tagger, short_sections):
+    line = "4242 4242 4242 4242,+1 202 555 0143 " * 900 + "kim@example.org,192.0.2.1," * 900
+    assert [span for span in tagger.find([line])[0] if span.kind in PATTERNS] == spans_by_hand(line)
+    prose = corpora.prose(random.Random(0), 50_000)
+    assert corpora.peak_bytes(tagger.find, [prose]) < 5 * len(prose)
+
+
 def test_redacting_keeps_rows_columns_and_clean_texts(spark, tagger):
     docs = corpora.documents(spark, corpora.awkward_rows())
     assert personal_data.redact(docs, tagger).collect() == docs.collect()
