@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from marketgraph.llm.kernels.arrays import binary_column, bounds_of, chop
 from marketgraph.llm.kernels.tokens import TextEncoder, packed
 from marketgraph.llm.steps import settle
-from marketgraph.llm.tasks import Batches, map_batches, portions, text_or_empty
+from marketgraph.llm.tasks import Batches, map_batches, portions, streamed_groups, text_or_empty
+from marketgraph.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 SHARD_PIECES = 100_000
 
+# A shard with more than this many times its due is flooded.
+_FLOOD = 2
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _encoder_of = lru_cache(maxsize=1)(TextEncoder)
@@ -53,13 +57,23 @@ def pack(
     Pieces of equal length are placed in order of doc_id and piece. Other columns travel with their
     piece, so drop ``ids`` first if only the placement is wanted; the two added ones replace their
     namesakes. No pieces give no rows.
+
+    The placement does not depend on how the input is partitioned, unless so many pieces share a
+    doc_id, or have none, that they would flood a shard. Pieces are then dealt by their position.
     """
-    pieces = settle(pieces.drop("sequence_id", "offset"))
+    unplaced = pieces.drop("sequence_id", "offset")
+    pieces = settle(unplaced.withColumn("sequence_id", F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
+    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards))
+    flooded = pieces.groupBy(shard).count().where(F.col("count") > _FLOOD * shard_pieces)
+    if n_shards > _FLOOD and not flooded.isEmpty():
+        shard = F.pmod(F.xxhash64("sequence_id"), F.lit(n_shards))
+
     # A shard's sequences are numbered from the shard's own number, in steps of the shard count.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
+    dealt = pieces.withColumn("sequence_id", shard)
+    n_tasks = min(n_shards, shuffle_partitions(pieces.sparkSession))
     longest_first = dealt.repartitionById(
-        n_shards, F.col("sequence_id").cast("int")
+        n_tasks, (F.col("sequence_id") % n_tasks).cast("int")
     ).sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     schema = dealt.withColumn("offset", F.col("sequence_id")).schema
     return map_batches(longest_first, partial(_place, capacity, n_shards), schema)
@@ -145,7 +159,11 @@ def _cut(definition: str, capacity: int, ending: bytes, batches: Batches) -> Bat
 
 
 def _place(capacity: int, n_shards: int, batches: Batches) -> Batches:
-    """Pack the one shard that a task gets."""
+    for shard in streamed_groups(batches, "sequence_id"):
+        yield from _place_shard(capacity, n_shards, shard)
+
+
+def _place_shard(capacity: int, n_shards: int, batches: Batches) -> Batches:
     shard = OpenSequences(capacity)
     for batch in batches:
         places = [shard.place(length) for length in batch["length"].to_pylist()]

@@ -4,7 +4,8 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -84,25 +85,22 @@ def portions(column: pa.Array, n_bytes: int = PORTION_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(column)])]
 
 
+def streamed_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[Batches]:
+    """The batches of each run of rows with equal numeric ``keys``, as they arrive."""
+
+    def keyed_slices() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, end in pairwise([*np.flatnonzero(opens_run(*columns)).tolist(), len(batch)]):
+                yield [column[start] for column in columns], batch.slice(start, end - start)
+
+    return (map(itemgetter(1), run) for _, run in groupby(keyed_slices(), itemgetter(0)))
+
+
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
     """One batch for each run of rows with equal numeric ``keys``. The runs must be bounded."""
-    held: list[pa.RecordBatch] = []
-    held_key = None
-    for batch in batches:
-        columns = [batch[key].to_numpy() for key in keys]
-        for start, end in pairwise([*np.flatnonzero(opens_run(*columns)).tolist(), len(batch)]):
-            key = [column[start] for column in columns]
-            if held and key != held_key:
-                yield _joined(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            held_key = key
-    if held:
-        yield _joined(held)
-
-
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+    for parts in map(list, streamed_groups(batches, *keys)):
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
 def _prepare(spark: SparkSession) -> None:

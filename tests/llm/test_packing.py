@@ -79,6 +79,14 @@ def test_shards_pack_every_piece_once_and_tightly(spark):
     assert {row.sequence_id: row.ids for row in packing.sequences(placed).collect()} == joined
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_flood_of_one_id_is_spread_over_the_shards(spark, hot_id):
+    columns = f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "1 + id % 50 AS length"
+    placed = packing.pack(spark.range(3_000).selectExpr(*columns), 128, shard_pieces=150).collect()
+    assert sum(fills_of(placed, 128)) == 60 * sum(range(51))
+    assert max(Counter(row.sequence_id % 20 for row in placed).values()) < 225
+
+
 def test_no_documents_give_no_pieces(spark):
     corpora.vocabulary(jobs.PACKING_TOKENIZER)
     assert jobs.packing_plan(corpora.documents(spark, [])).collect() == []
