@@ -24,7 +24,6 @@ from marketgraph.llm import (
     vector_search,
     warc,
 )
-from marketgraph.llm.steps import settle
 from marketgraph.sources.tables import location
 from marketgraph.storage.scratch import output_folder
 
@@ -107,7 +106,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products of every fiftieth embedding among all others."""
-    vectors = settle(vector_search.quantize(read(spark, data_dir, "embeddings")))
+    vectors = vector_search.quantize(read(spark, data_dir, "embeddings"))
     queries = vectors.where(F.col("vec_id") % _QUERY_EVERY == 0)
     return vector_search.top_matches(queries, vectors, _NEIGHBOURS)
 

@@ -4,10 +4,14 @@ Queries are dealt into blocks and candidates into shards, and each task takes on
 shard at a time. Neither side is broadcast, so both may be of any size. In a tile, bounds from ever
 finer segment statistics rule most pairs out, and only the survivors are scored. A tile returns its
 best ``k`` per query, and those are merged.
+
+Once there are enough tiles for all cores, tiles grow as far as memory allows. A larger tile means
+fewer copies of each vector in the shuffle, and a higher score to beat, which prunes more pairs.
 """
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.skew import top_per_group
-from marketgraph.llm.kernels.arrays import index_in, opens_run
+from marketgraph.llm.kernels.arrays import index_in
 from marketgraph.llm.kernels.segment_search import best_matches
-from marketgraph.llm.steps import gather
+from marketgraph.llm.steps import gather, settle
 from marketgraph.llm.tasks import Batches, groups, map_batches
 
-BLOCK_QUERIES = 4_096
-SHARD_COMPONENTS = 500_000
+# The most that a tile is dealt: queries, and components on either side.
+BLOCK_QUERIES = 65_536
+SHARD_COMPONENTS = 4_000_000
+
+_LEAST_SHARD_COMPONENTS = 500_000
+_QUERIES_AT_A_TIME = 4_096
+
+
+class Extent(NamedTuple):
+    """The size of a table of vectors. An id counts as one component."""
+
+    n_vectors: int
+    n_components: int
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -38,17 +53,16 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` highest inner products: query_id, rank (from 1), vec_id and score.
 
-    Both tables hold vec_id and an integer ``vector``, and are read twice. A query does not match
-    its own vec_id, ties go to the smaller vec_id, and fewer candidates give fewer rows.
+    Both tables hold vec_id and an integer ``vector``. A query does not match its own vec_id, ties
+    go to the smaller vec_id, and fewer candidates give fewer rows.
 
     A row with a null id, vector or component takes no part. Of rows that repeat a vec_id, the one
     with the least vector counts. A shorter or empty vector is filled up with zeros, and a score
     stops at the end of the 64-bit range. Other columns are ignored. An empty side gives no rows.
     """
-    queries, candidates = _usable(queries), _usable(candidates)
-    n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    (n_components,) = candidates.agg(F.sum(F.size("vector") + 1)).first()
-    n_shards = max(1, math.ceil((n_components or 0) / SHARD_COMPONENTS))
+    queries, candidates = settle(_usable(queries)), settle(_usable(candidates))
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks, n_shards = tiling(_extent_of(queries), _extent_of(candidates), n_cores)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count))
@@ -59,15 +73,29 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     asking = queries.select("*", F.lit(True), one_of(n_blocks), each_of(n_shards))
     offered = candidates.select("*", F.lit(False), each_of(n_blocks), one_of(n_shards))
     dealt = asking.union(offered).toDF("vec_id", "vector", "is_query", "block", "shard")
-    tiles = gather(dealt, "block", "shard", order=["vec_id", "vector"])
+    tiles = gather(dealt, "block", "shard", order=["vec_id"])
     found = map_batches(tiles, partial(_search, k), "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def tiling(queries: Extent, candidates: Extent, n_cores: int) -> tuple[int, int]:
+    """The fewest blocks and shards whose tiles fit in memory and are enough for the cores."""
+    by_width = queries.n_components / SHARD_COMPONENTS
+    n_blocks = math.ceil(max(1, queries.n_vectors / BLOCK_QUERIES, by_width))
+    for_cores = min(n_cores / n_blocks, candidates.n_components / _LEAST_SHARD_COMPONENTS)
+    return n_blocks, math.ceil(max(1, for_cores, candidates.n_components / SHARD_COMPONENTS))
+
+
+def _extent_of(vectors: DataFrame) -> Extent:
+    return Extent(*vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector") + 1))).first())
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One whole vector per id. Repeats are combined where they are read, so none floods a tile."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.dropna().where(F.size(F.array_compact("vector")) == F.size("vector"))
+    whole = typed.dropna().where(F.size(F.array_compact("vector")) == F.size("vector"))
+    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _search(k: int, batches: Batches) -> Batches:
@@ -79,14 +107,16 @@ def _search(k: int, batches: Batches) -> Batches:
             queries, candidates = (
                 np.pad(side, ((0, 0), (0, width - side.shape[1]))) for side in (queries, candidates)
             )
-            best = best_matches(queries, candidates, index_in(query_ids, ids), k)
-            columns = [query_ids[best.queries], ids[best.candidates], best.scores]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            own = index_in(query_ids, ids)
+            for start in range(0, len(query_ids), _QUERIES_AT_A_TIME):
+                some = slice(start, start + _QUERIES_AT_A_TIME)
+                best = best_matches(queries[some], candidates, own[some], k)
+                columns = [query_ids[some][best.queries], ids[best.candidates], best.scores]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _matrix_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of rows that are sorted by id, and the first vector of each."""
-    rows = rows.filter(opens_run(rows["vec_id"].to_numpy()))
+    """The ids of the rows, and their vectors filled up to one width."""
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     matrix = np.zeros((len(rows), lengths.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = rows["vector"].flatten().to_numpy()

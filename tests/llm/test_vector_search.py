@@ -61,6 +61,31 @@ def test_matches_are_those_of_all_pairs(spark, monkeypatch, tiled):
     assert search(spark, [*vectors.items(), *ignored], 5) == matches_by_hand(vectors, 5)
 
 
+def test_a_flood_of_one_id_enters_its_tiles_once(spark, monkeypatch):
+    dealt, deal = [], vector_search.gather
+    monkeypatch.setattr(
+        vector_search, "gather", lambda *a, **k: dealt.append(a[0].count()) or deal(*a, **k)
+    )
+    assert search(spark, [(0, [2])] * 3_000 + [(1, [3])], 5) == [(0, 1, 1, 6)]
+    assert dealt == [3]
+
+
+@pytest.mark.parametrize(("n_vectors", "width"), [(10**6, 65), (10**9, 65), (10**7, 4_097)])
+def test_tiles_fit_in_memory_and_occupy_the_cores(n_vectors, width):
+    sides = [vector_search.Extent(n, n * width) for n in (n_vectors // 50, n_vectors)]
+    counts = vector_search.tiling(*sides, n_cores=100)
+    assert math.prod(counts) >= 100
+    for side, count in zip(sides, counts):
+        assert side.n_components / count <= vector_search.SHARD_COMPONENTS
+
+
+def test_a_block_of_very_many_queries_is_answered_in_full(spark):
+    queries = spark.range(9_000).selectExpr("id AS vec_id", "array(id + 1) AS vector")
+    found = vector_search.top_matches(queries, queries.where("vec_id >= 8998"), 1).collect()
+    expected = [(n, 1, 8_999, (n + 1) * 9_000) for n in range(8_999)]
+    assert sorted(found) == [*expected, (8_999, 1, 8_998, 9_000 * 8_999)]
+
+
 def test_few_or_no_candidates_give_few_or_no_rows(spark):
     assert search(spark, [(0, [1]), (1, [-2])], 5) == [(0, 1, 1, -2)]
     assert search(spark, [], 5) == []
