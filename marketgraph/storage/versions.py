@@ -153,7 +153,8 @@ class VersionedTables:
         self._own[name] = target = self.folder.claim(name)
         file_format = self._folded_format if folded else self._format
         for table, schema in self._schemas.items():
-            file_format.write(tables[table].select(*schema.names), (target / table).path)
+            columns = ("`" + column.replace("`", "``") + "`" for column in schema.names)
+            file_format.write(tables[table].select(*columns), (target / table).path)
         return Version(name, number, target.size_in_bytes(), folded, notes)
 
     def _point_at(self, versions: list[Version]) -> None:
