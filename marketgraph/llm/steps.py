@@ -1,8 +1,9 @@
 """Passing a table from one step of an operator to the next."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.balanced.skew import skew_join
@@ -15,9 +16,14 @@ BROADCAST_ROWS = 400_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, the shuffle files of each write are deleted when it ends."""
+    return scoped_conf(spark, _FREE_SHUFFLES)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them."""
-    with scoped_conf(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
