@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketgraph.llm import exact_duplicates, jobs, languages, near_duplicates, personal_data
+from marketgraph.llm.cli import run_as_script
 from marketgraph.llm.personal_data_examples import starter_examples
-from marketgraph.llm.steps import settle
+from marketgraph.llm.stages import run_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +59,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the stored documents, each written as Parquet for the next to read."""
-    docs = jobs.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the stored documents, each written as Parquet for the next to read.
+
+    An output folder keeps the table of every stage, and lets a failed run go on where it stopped.
+    """
+    return run_stages(spark, sf_dir, STAGES, output_dir)
+
+
+if __name__ == "__main__":
+    run_as_script(run)
