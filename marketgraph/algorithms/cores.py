@@ -1,33 +1,75 @@
 """The densely connected core of a graph."""
 
+from typing import NamedTuple
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.algorithms import outskirts
 from marketgraph.algorithms.frontier import BucketedArcs
 from marketgraph.algorithms.network import both_ways
 from marketgraph.balanced.skew import skew_join
 from marketgraph.storage.scratch import materialize
 
 
+class _Peeled(NamedTuple):
+    """The counts that some layers have left, and whether nobody is leaving any more."""
+
+    counts: DataFrame
+    n_layers: int
+    is_settled: bool
+
+
 def core(links: DataFrame, min_neighbours: int = 5) -> DataFrame:
     """The largest set of vertices in which each has ``min_neighbours`` neighbours inside the set.
 
     Vertices with too few neighbours leave, all at once, and tell their neighbours so, until no
     vertex has to leave any more. A layer reads only the buckets of those who leave, and writes only
     the vertices that have lost a neighbour so far. Once that has cost as much as the graph is
-    large, the graph is stored anew without those who have left.
+    large, the graph is stored anew without those who have left. Long cascades along thin parts of
+    the graph are followed in tasks.
+    """
+    links = materialize(links)
+    arcs = both_ways(links)
+    counts = degrees = materialize(arcs.groupBy("id").agg(F.count("*").alias("n_left")))
+    n_layers, attempt_at = 0, outskirts.FIRST_ATTEMPT_STEPS
+    while not (peeled := _peel(arcs, counts, min_neighbours, attempt_at - n_layers)).is_settled:
+        counts, n_layers = peeled.counts, n_layers + peeled.n_layers
+        if n_layers == attempt_at:
+            counts, attempt_at = _after_cascades(links, counts, min_neighbours), 2 * attempt_at
+        arcs = skew_join(both_ways(links), counts, "id", "left_semi")
+    inside = peeled.counts.toDF("id", "core_neighbours")
+    return inside.join(degrees.toDF("id", "n_neighbours"), "id")
+
+
+def _after_cascades(links: DataFrame, counts: DataFrame, least: int) -> DataFrame:
+    """The counts, with 0 for each vertex that a cascade among the fragile ones is sure to reach.
+
+    Whoever leaves takes fewer than ``least`` links along, so the vertices of a long cascade have
+    fewer than twice that many neighbours on average. Those are the fragile ones.
     """
-    arcs = both_ways(materialize(links))
-    degrees = materialize(arcs.groupBy("id").agg(F.count("*").alias("n_left")))
-    counts, is_settled = _peel(arcs, degrees, min_neighbours)
-    while not is_settled:
-        of_remaining = skew_join(arcs, counts, "id", "left_semi")
-        counts, is_settled = _peel(of_remaining, counts, min_neighbours)
-    return counts.toDF("id", "core_neighbours").join(degrees.toDF("id", "n_neighbours"), "id")
+    fragile = counts.where(F.col("n_left") < 2 * least)
+    for end in ("a", "b"):
+        links = skew_join(links, fragile.select("id").toDF(end), end, "left_semi")
+
+    def cascade(arcs: pd.DataFrame, vertices: pd.DataFrame) -> pd.DataFrame:
+        neighbours = arcs.groupby("id")["neighbour"].agg(list).to_dict()
+        n_left = dict(zip(vertices["id"], vertices["n_left"]))
+        leaving = [vertex for vertex in n_left if n_left[vertex] < least]
+        for vertex in leaving:
+            for other in neighbours[vertex]:
+                n_left[other] -= 1
+                if n_left[other] == least - 1:
+                    leaving.append(other)
+        return pd.DataFrame({"id": leaving, "n_left": 0})
+
+    gone = outskirts.walk_pieces(links, fragile, F.col("n_left") < least, cascade, counts.schema)
+    return materialize(counts.join(gone, "id", "left_anti").union(gone), replacing=gone)
 
 
-def _peel(arcs: DataFrame, counts: DataFrame, least: int) -> tuple[DataFrame, bool]:
-    """Peel layers for a while. Returns the counts that are left, and whether nobody is leaving.
+def _peel(arcs: DataFrame, counts: DataFrame, least: int, most_layers: int) -> _Peeled:
+    """Peel layers for a while.
 
     A vertex with fewer than ``least`` neighbours ``n_left`` has yet to tell them that it leaves.
     """
@@ -38,17 +80,17 @@ def _peel(arcs: DataFrame, counts: DataFrame, least: int) -> tuple[DataFrame, bo
 
     first = counts.where(is_short).withColumns({"n_before": F.col("n_left"), "leaves": F.lit(True)})
     layer = stored.watch(first, F.col("leaves"))
-    touched = materialize(layer.rows)
-    while layer.buckets() and budget >= 0:
+    touched, n_layers = materialize(layer.rows), 0
+    while layer.buckets() and budget >= 0 and n_layers < most_layers:
         losses = stored.leaving(touched.where("leaves").select("id"), layer.buckets())
         layer = stored.watch(_after(touched, losses, least), F.col("leaves"))
         touched = materialize(layer.rows, replacing=touched)
-        budget -= layer.n_rows()
+        budget, n_layers = budget - layer.n_rows(), n_layers + 1
     stored.remove()
 
     changed = touched.where(~is_short | F.col("leaves")).select("id", "n_left")
     left = counts.join(touched, "id", "left_anti").union(changed)
-    return materialize(left, replacing=touched), not layer.buckets()
+    return _Peeled(materialize(left, replacing=touched), n_layers, not layer.buckets())
 
 
 def _after(touched: DataFrame, losses: DataFrame, least: int) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgraph.algorithms import outskirts
 from marketgraph.algorithms.frontier import BucketedArcs
 from marketgraph.algorithms.network import Network, both_ways
+from marketgraph.balanced.skew import skew_join
 from marketgraph.storage.scratch import checkpoint, materialize, scratch_folder
 
 # 2**9 HyperLogLog registers: about 300 bytes per vertex, with a standard error of 4.6%.
@@ -20,14 +23,14 @@ def distances(links: DataFrame, landmarks: DataFrame) -> DataFrame:
 
     A breadth-first search from all landmarks at once, in which a hop reads only the arcs in its
     frontier's buckets. In an undirected graph a level can only touch itself and the levels next to
-    it, so older levels are never read again.
+    it, so a hop reads no older level. The far ends of a deep graph are walked in tasks.
     """
     spark, links = landmarks.sparkSession, materialize(links)
     arcs = BucketedArcs(both_ways(links), 2 * links.count())
     levels = scratch_folder(spark, "levels")
     found = landmarks.select(F.col("id").alias("landmark_id"), "id", F.lit(0).alias("hops"))
     reader = spark.read.schema(found.schema)
-    behind = found.limit(0)
+    behind, attempt_at = found.limit(0), outskirts.FIRST_ATTEMPT_STEPS
     for hops in count():
         level = arcs.watch(found, F.lit(True))
         level.rows.write.parquet((levels / str(hops)).path)
@@ -35,6 +38,12 @@ def distances(links: DataFrame, landmarks: DataFrame) -> DataFrame:
             arcs.remove()
             return reader.parquet((levels / "*").path)
         frontier = reader.parquet((levels / str(hops)).path)
+        if hops == attempt_at:
+            passed = reader.parquet((levels / "*").path).where(F.col("hops") != hops)
+            walked = _walk_outskirts(links, passed, frontier.union(behind), hops)
+            walked.where(F.col("hops") > hops).write.parquet((levels / f"beyond-{hops}").path)
+            frontier = materialize(frontier.exceptAll(walked), replacing=walked)
+            attempt_at *= 2
         found = (
             frontier.union(behind)
             .union(arcs.leaving(frontier, level.buckets()).selectExpr(*_ONE_HOP_ON))
@@ -45,6 +54,35 @@ def distances(links: DataFrame, landmarks: DataFrame) -> DataFrame:
         behind = frontier
 
 
+def _walk_outskirts(links: DataFrame, passed: DataFrame, edge: DataFrame, hops: int) -> DataFrame:
+    """All distances of ``hops`` or more in the small pieces that the searches have yet to cover.
+
+    ``edge`` holds the last two levels. Where all searches that go on have ``passed``, the graph is
+    cut: no shortest path from a frontier leads back there.
+    """
+    is_frontier = F.col("hops") == hops
+    searches = edge.where(is_frontier).select("landmark_id").distinct()
+    visits = skew_join(passed, searches, "landmark_id", "left_semi").groupBy("id").count()
+    covered = visits.where(F.col("count") == searches.count()).select("id")
+    for end in ("a", "b"):
+        links = skew_join(links, covered.toDF(end), end, "left_anti")
+
+    def walk(arcs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        neighbours, rows = arcs.groupby("id")["neighbour"].agg(list).to_dict(), []
+        for landmark_id, levels in known.groupby("landmark_id"):
+            distance = dict(zip(levels["id"], levels["hops"]))
+            queue = [vertex for vertex in distance if distance[vertex] == hops]
+            for vertex in queue:
+                onward = [other for other in neighbours[vertex] if other not in distance]
+                reached = dict.fromkeys(onward, distance[vertex] + 1)
+                distance.update(reached)
+                queue.extend(reached)
+            rows += ((landmark_id, vertex, distance[vertex]) for vertex in queue)
+        return pd.DataFrame(rows, columns=["landmark_id", "id", "hops"])
+
+    return outskirts.walk_pieces(links, edge, is_frontier, walk, edge.schema)
+
+
 def neighbourhood_sizes(network: Network) -> DataFrame:
     """Estimates of the vertices ``within_2`` and ``within_3`` hops of each, itself included.
 

@@ -2,11 +2,12 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, count, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms import components, cores, modularity, reach
+from marketgraph.algorithms import components, cores, modularity, outskirts, reach
 from marketgraph.algorithms.frontier import BucketedArcs
 from marketgraph.algorithms.network import both_ways, open_network
 from marketgraph.session import scoped_conf
@@ -20,6 +21,29 @@ def links_of(spark, pairs):
     return spark.createDataFrame(list(pairs), "a string, b string")
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """A list that grows with every hop or layer. The outskirts are first tried after two."""
+    taken, leaving = [], BucketedArcs.leaving
+    monkeypatch.setattr(BucketedArcs, "leaving", lambda *a: taken.append(a) or leaving(*a))
+    monkeypatch.setattr(outskirts, "FIRST_ATTEMPT_STEPS", 2)
+    return taken
+
+
+def tail_of(root: str, name: str, length: int) -> list[tuple[str, str]]:
+    return list(pairwise([root, *(f"{name}{n}" for n in range(length))]))
+
+
+def hops_by_hand(pairs, landmark: str) -> list[tuple]:
+    rows, seen, level = [], set(), {landmark}
+    for hops in count():
+        rows += ((landmark, vertex, hops) for vertex in level)
+        seen |= level
+        level = {end for pair in pairs if level.intersection(pair) for end in pair} - seen
+        if not level:
+            return rows
+
+
 def test_components_when_a_task_sees_only_scraps_of_a_long_chain(spark, monkeypatch):
     rng = random.Random(0)
     pairs = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(1_500)]
@@ -76,3 +100,26 @@ def test_a_long_tail_is_peeled_off_the_core_and_its_layers_are_released(spark):
     found = rows_of(cores.core(links_of(spark, ring + tail), min_neighbours=2))
     assert sorted(found) == [("a", 2, 3), ("b", 2, 2), ("c", 2, 2)]
     assert len(application_folder(spark).names()) < n_before + 10
+
+
+@pytest.mark.parametrize(("length", "piece_arcs", "n_steps"), [(600, 10_000, 3), (14, 22, 9)])
+def test_the_far_ends_take_no_hop_each(spark, monkeypatch, steps, length, piece_arcs, n_steps):
+    monkeypatch.setattr(outskirts, "PIECE_ARCS", piece_arcs)
+    ring = [*tail_of("b", "ring", 7), ("ring6", "c")]
+    pairs = [*combinations("abcd", 2), *tail_of("a", "long", length), *tail_of("d", "short", 5)]
+    pairs += [*ring, *tail_of("apart", "island", 6), ("never", "reached")]
+    landmarks = ["a", "c", "short0", "apart"]
+    found = reach.distances(links_of(spark, pairs), spark.createDataFrame(zip(landmarks), ["id"]))
+    assert sorted(rows_of(found)) == sorted(r for at in landmarks for r in hops_by_hand(pairs, at))
+    assert len(steps) == n_steps
+
+
+@pytest.mark.parametrize(("length", "piece_arcs"), [(2_000, 100_000), (6, 1)])
+def test_a_cascade_takes_no_layer_per_vertex(spark, monkeypatch, steps, length, piece_arcs):
+    monkeypatch.setattr(outskirts, "PIECE_ARCS", piece_arcs)
+    clique = [f"c{n}" for n in range(7)]
+    band = [*clique[:4], *(f"t{n}" for n in range(length))]
+    pairs = [(band[n - back], band[n]) for n in range(4, len(band)) for back in range(1, 5)]
+    found = cores.core(links_of(spark, [*combinations(clique, 2), *pairs]))
+    assert sorted(rows_of(found)) == list(zip(clique, [6] * 7, [7, 8, 9, 10, 6, 6, 6]))
+    assert len(steps) <= 6
