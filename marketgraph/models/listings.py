@@ -73,9 +73,10 @@ def fair_prices(deliveries: DataFrame, bands: DataFrame) -> DataFrame:
 def infer_categories(events: DataFrame, bands: DataFrame) -> DataFrame:
     """Each product's most frequent valid category, and the one that its peers and prices suggest.
 
-    A category scores by the peers' votes for it times how well the prices fit its band. A product
-    is scored only for the categories that its peers vote for, and for the narrowest band near each
-    of its prices, so there may be any number of categories. Without either, it gets the first one.
+    A category scores by the peers' votes for it times how well the prices fit its band. The best
+    of all categories wins, and of equals the first by name. Those with no vote and none of the
+    product's prices in their band share the lowest possible score, so they need no scoring, except
+    for the very first category, which wins if none scores higher.
     """
     listed = events.where(present("product_id"))
     mentions = listed.groupBy("product_id", "product_cat").count()
@@ -86,14 +87,15 @@ def infer_categories(events: DataFrame, bands: DataFrame) -> DataFrame:
     products = materialize(ids.join(known, "product_id", "left"))
 
     prices = materialize(listed.where(is_priced()).groupBy("product_id", "price").count())
+    first = products.select("product_id").crossJoin(bands.agg(F.min("product_cat")))
     options = (
         _votes(events, products)
-        .unionByName(_bands_near(prices, bands), allowMissingColumns=True)
+        .unionByName(_fitting_bands(prices, bands).union(first), allowMissingColumns=True)
         .groupBy("product_id", "product_cat")
         .agg(F.zeroifnull(F.max("votes")).alias("votes"))
     )
     # How likely the product's prices are if they spread evenly, by ratio, over the band.
-    inside = F.when(F.col("price").between(F.col("min_price"), F.col("max_price")), F.col("count"))
+    inside = F.when(_in_band(), F.col("count"))
     fit = F.zeroifnull(F.sum(inside) / F.sum("count")) / F.max(_band_width()) + _BAND_FLOOR
     scored = (
         multiplying_join(skew_join(options, bands, "product_cat"), prices, ["product_id"], "left")
@@ -101,9 +103,8 @@ def infer_categories(events: DataFrame, bands: DataFrame) -> DataFrame:
         .agg(((F.col("votes") + _VOTE_FLOOR) * fit).alias("score"))
     )
     best = first_per_group(scored, ["product_id"], [F.desc("score"), "product_cat"])
-    predicted = F.coalesce("product_cat", F.lit(bands.agg(F.min("product_cat")).first()[0]))
     return products.join(best, "product_id", "left").select(
-        "product_id", "known_cat", predicted.alias("predicted_cat")
+        "product_id", "known_cat", F.col("product_cat").alias("predicted_cat")
     )
 
 
@@ -116,18 +117,21 @@ def _band_width() -> Column:
     return _log(F.when(is_regular, F.col("max_price") / F.col("min_price")), otherwise=F.lit(1.0))
 
 
-def _bands_near(prices: DataFrame, bands: DataFrame) -> DataFrame:
-    """For each product and price: the narrowest band that reaches into the price's octave."""
+def _in_band() -> Column:
+    return F.col("price").between(F.col("min_price"), F.col("max_price"))
+
+
+def _fitting_bands(prices: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each product with every category whose band holds one of its prices, found by octave."""
 
     def octave(price: str) -> Column:
         bounded = F.least(F.greatest(price, F.lit(2.0**-_OCTAVES)), F.lit(2.0**_OCTAVES))
         return F.floor(F.log2(bounded))
 
     spanned = F.explode(F.sequence(octave("min_price"), octave("max_price")))
-    order = [_band_width(), "product_cat"]
-    narrowest = first_per_group(bands.withColumn("octave", spanned), ["octave"], order)
-    near = skew_join(prices.withColumn("octave", octave("price")), narrowest, "octave")
-    return near.select("product_id", "product_cat")
+    by_octave = materialize(bands.withColumn("octave", spanned))
+    near = multiplying_join(prices.withColumn("octave", octave("price")), by_octave, ["octave"])
+    return near.where(_in_band()).select("product_id", "product_cat").distinct()
 
 
 def _votes(events: DataFrame, products: DataFrame) -> DataFrame:
