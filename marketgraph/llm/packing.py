@@ -1,14 +1,16 @@
 """Best-fit packing of documents into training sequences (after Ding et al., ICML 2024).
 
-Only a document that is longer than a sequence is cut. The pieces are dealt at random into shards of
-bounded size, Spark sorts each shard by decreasing length, and a task streams through it, putting
-each piece into the fullest sequence that still has room. Every shard has the same mix of lengths as
-the whole corpus, so sharding costs about one part-filled sequence per shard.
+Only a document that is longer than a sequence is cut. From the longest piece of the whole corpus to
+the shortest, each goes into the fullest sequence that still has room. Pieces of equal length fill
+sequences of equal room alike, so this is planned from the number of pieces of each length, in runs
+whose number is bounded by the capacity, however large the corpus. Spark sorts the pieces in shards,
+and each piece finds its place in the plan by its rank.
 """
 
 import math
 from functools import lru_cache, partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,14 @@ from pyspark.sql import functions as F
 from marketgraph.llm.kernels.arrays import binary_column, bounds_of, chop
 from marketgraph.llm.kernels.tokens import TextEncoder, packed
 from marketgraph.llm.steps import settle
-from marketgraph.llm.tasks import Batches, map_batches, portions, streamed_groups, text_or_empty
+from marketgraph.llm.tasks import Batches, map_batches, portions, text_or_empty
 from marketgraph.session import shuffle_partitions
+from marketgraph.storage.scratch import release
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 SHARD_PIECES = 100_000
 
-# A shard with more than this many times its due is flooded.
-_FLOOD = 2
-
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _encoder_of = lru_cache(maxsize=1)(TextEncoder)
@@ -58,25 +58,27 @@ def pack(
     piece, so drop ``ids`` first if only the placement is wanted; the two added ones replace their
     namesakes. No pieces give no rows.
 
-    The placement does not depend on how the input is partitioned, unless so many pieces share a
-    doc_id, or have none, that they would flood a shard. Pieces are then dealt by their position.
+    The placement depends neither on how the input is partitioned nor on ``shard_pieces``, which
+    only spreads the sorting. Pieces that tie in length, doc_id and piece keep their input order.
     """
     unplaced = pieces.drop("sequence_id", "offset")
     pieces = settle(unplaced.withColumn("sequence_id", F.monotonically_increasing_id()))
-    n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards))
-    flooded = pieces.groupBy(shard).count().where(F.col("count") > _FLOOD * shard_pieces)
-    if n_shards > _FLOOD and not flooded.isEmpty():
-        shard = F.pmod(F.xxhash64("sequence_id"), F.lit(n_shards))
-
-    # A shard's sequences are numbered from the shard's own number, in steps of the shard count.
-    dealt = pieces.withColumn("sequence_id", shard)
+    counts = dict(pieces.groupBy("length").count().collect())
+    plan = _plan(counts, capacity)
+
+    n_shards = max(1, math.ceil(sum(counts.values()) / shard_pieces))
     n_tasks = min(n_shards, shuffle_partitions(pieces.sparkSession))
-    longest_first = dealt.repartitionById(
-        n_tasks, (F.col("sequence_id") % n_tasks).cast("int")
-    ).sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-    schema = dealt.withColumn("offset", F.col("sequence_id")).schema
-    return map_batches(longest_first, partial(_place, capacity, n_shards), schema)
+    order = F.desc("length"), "doc_id", "piece", "sequence_id"
+    longest_first = pieces.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    # Until a piece is placed, the two columns hold its serial number and the task that sorted it.
+    serial = {"sequence_id": F.monotonically_increasing_id(), "offset": F.spark_partition_id()}
+    numbered = settle(longest_first.withColumns(serial))
+    release(pieces)
+
+    shards = numbered.groupBy("offset").agg(F.min("sequence_id"), F.count("*")).drop("offset")
+    firsts, sizes = np.array(sorted(shards.collect()), np.int64).reshape(-1, 2).T
+    schema = numbered.withColumn("offset", F.col("sequence_id")).schema
+    return map_batches(numbered, partial(_place, plan, firsts, bounds_of(sizes)), schema)
 
 
 def sequences(placed: DataFrame) -> DataFrame:
@@ -94,6 +96,14 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+class Run(NamedTuple):
+    """Sequences that in turn take ``each`` pieces of one length, from ``offset`` on."""
+
+    sequences: range
+    each: int
+    offset: int
+
+
 class OpenSequences:
     """Sequences by the room left in them, under a segment tree that finds the tightest fit.
 
@@ -105,24 +115,41 @@ class OpenSequences:
         self._capacity = capacity
         self._first_leaf = 1 << capacity.bit_length()
         self._most_room = [0] * (2 * self._first_leaf)
-        self._with_room: list[list[int]] = [[] for _ in range(capacity)]
+        self._with_room: list[list[range]] = [[] for _ in range(capacity)]
         self._opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Reserve ``length`` tokens: the number of their sequence, and their offset in it."""
+        (run,) = self.place_many(length, 1)
+        return run.sequences[0], run.offset
+
+    def place_many(self, length: int, count: int) -> list[Run]:
+        """Reserve ``length`` tokens ``count`` times, each time in the tightest sequence."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens does not fit {self._capacity}")
-        if self._most_room[1] < length:
-            sequence, room = self._opened, self._capacity
-            self._opened += 1
-        else:
-            room = self._least_room_for(length)
-            sequence = self._with_room[room].pop()
-            self._update(room)
-        if room > length:
-            self._with_room[room - length].append(sequence)
-            self._update(room - length)
-        return sequence, self._capacity - room
+        runs = []
+        while count:
+            room = self._least_room_for(length) if self._most_room[1] >= length else self._capacity
+            # The tightest sequence stays the tightest for as long as another piece fits.
+            each = min(room // length, count)
+            taken = self._take(room, count // each)
+            if left := room - each * length:
+                self._with_room[left].append(taken)
+                self._update(left)
+            runs.append(Run(taken, each, self._capacity - room))
+            count -= each * len(taken)
+        return runs
+
+    def _take(self, room: int, most: int) -> range:
+        """Up to ``most`` sequences with exactly that much room, the latest to reach it first."""
+        if room == self._capacity:
+            self._opened += most
+            return range(self._opened - most, self._opened)
+        latest = self._with_room[room].pop()
+        if rest := latest[:-most]:
+            self._with_room[room].append(rest)
+        self._update(room)
+        return latest[::-1][:most]
 
     def _least_room_for(self, length: int) -> int:
         node = 1
@@ -158,16 +185,27 @@ def _cut(definition: str, capacity: int, ending: bytes, batches: Batches) -> Bat
             )
 
 
-def _place(capacity: int, n_shards: int, batches: Batches) -> Batches:
-    for shard in streamed_groups(batches, "sequence_id"):
-        yield from _place_shard(capacity, n_shards, shard)
+def _plan(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Per run: its pieces, first sequence, step to the next, pieces per sequence, and offset."""
+    opened = OpenSequences(capacity)
+    runs = [
+        (len(taken) * each, taken.start, taken.step, each, offset)
+        for length in sorted(counts, reverse=True)
+        for taken, each, offset in opened.place_many(length, counts[length])
+    ]
+    return np.array(runs, np.int64).reshape(-1, 5)
 
 
-def _place_shard(capacity: int, n_shards: int, batches: Batches) -> Batches:
-    shard = OpenSequences(capacity)
+def _place(plan: np.ndarray, firsts: np.ndarray, before: np.ndarray, batches: Batches) -> Batches:
+    """Look pieces up in the plan, given each shard's first serial number and the pieces before."""
+    run_starts = bounds_of(plan[:, 0])
     for batch in batches:
-        places = [shard.place(length) for length in batch["length"].to_pylist()]
-        numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        sequence_ids = batch["sequence_id"].to_numpy() + numbers * n_shards
-        placed = batch.drop_columns("sequence_id").append_column("sequence_id", sequence_ids)
-        yield placed.append_column("offset", offsets)
+        serials = batch["sequence_id"].to_numpy()
+        shard = np.searchsorted(firsts, serials, "right") - 1
+        ranks = before[shard] + serials - firsts[shard]
+        run = np.searchsorted(run_starts, ranks, "right") - 1
+        _, first, step, each, offset = plan[run].T
+        turn, slot = np.divmod(ranks - run_starts[run], each)
+        placed = batch.drop_columns(["sequence_id", "offset"])
+        placed = placed.append_column("sequence_id", first + turn * step)
+        yield placed.append_column("offset", offset + slot * batch["length"].to_numpy())

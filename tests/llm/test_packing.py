@@ -46,6 +46,19 @@ def test_the_tree_finds_the_tightest_sequence(case):
         rooms[sequence] = tightest - length
 
 
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 60))))
+def test_a_run_places_equal_pieces_as_they_would_go_one_by_one(counts):
+    at_once, singly = packing.OpenSequences(40), packing.OpenSequences(40)
+    for length, count in counts:
+        places = [
+            (sequence, run.offset + slot * length)
+            for run in at_once.place_many(length, count)
+            for sequence in run.sequences
+            for slot in range(run.each)
+        ]
+        assert places == [singly.place(length) for _ in range(count)]
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         packing.OpenSequences(8).place(9)
@@ -87,6 +100,21 @@ def test_a_flood_of_one_id_is_spread_over_the_shards(spark, hot_id):
     assert max(Counter(row.sequence_id % 20 for row in placed).values()) < 225
 
 
+def test_many_shards_fill_the_sequences_of_one_best_fit_pass(spark):
+    lengths, fills = random.Random(0).choices(range(1, 129), k=900), []
+    for length in sorted(lengths, reverse=True):
+        if fitting := [fill for fill in fills if fill + length <= 128]:
+            fills[fills.index(max(fitting))] += length
+        else:
+            fills.append(length)
+
+    rows = [(n, 0, length) for n, length in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = packing.pack(pieces, 128, shard_pieces=50).collect()
+    assert sorted(fills_of(placed, 128)) == sorted(fills)
+    assert sorted(placed) == sorted(packing.pack(pieces.repartition(3), 128).collect())
+
+
 def test_no_documents_give_no_pieces(spark):
     corpora.vocabulary(jobs.PACKING_TOKENIZER)
     assert jobs.packing_plan(corpora.documents(spark, [])).collect() == []
