@@ -15,7 +15,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.algorithms.network import Network, both_ways, open_network
+from marketgraph.algorithms.inboxes import Inboxes, open_inboxes
+from marketgraph.algorithms.network import both_ways
 from marketgraph.balanced.skew import skew_join
 from marketgraph.storage.scratch import materialize, release
 
@@ -66,10 +67,9 @@ def _settled_members(nodes: DataFrame, links: DataFrame, total: int, tolerance:
     """
     members = best = nodes.withColumn("community", F.col("id"))
     best_fit, n_idle = -math.inf, 0
-    with open_network(links) as network:
+    with open_inboxes(nodes, links) as inboxes:
         for sweep in count():
-            placed = skew_join(members, _volumes(members), "community")
-            moved = materialize(_moved(members, _ties(network, placed), total, sweep))
+            moved = materialize(_swept(inboxes, members, total, sweep))
             fit, n_restless = moved.agg(F.zeroifnull(F.sum("fit")), F.count_if("restless")).first()
             n_idle = 0 if fit >= best_fit + tolerance else n_idle + 1
             if fit > best_fit:
@@ -101,18 +101,24 @@ def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community").agg(F.sum("strength").alias("volume"))
 
 
-def _ties(network: Network, placed: DataFrame) -> DataFrame:
+def _swept(inboxes: Inboxes, members: DataFrame, total: int, sweep: int) -> DataFrame:
+    """The members after a sweep. All but hubs choose in their block, without a shuffle."""
+    placed = skew_join(members.select("id", "community"), _volumes(members), "community")
+    offers = inboxes.deliver(placed.withColumnRenamed("community", "target"))
+    moved = _moved(offers.where(~F.col("hub")), ["block"], total, sweep).drop("block")
+    if inboxes.has_hubs:
+        return moved.union(_moved(offers.where("hub"), [], total, sweep))
+    return moved
+
+
+def _ties(offers: DataFrame, scope: list[str]) -> DataFrame:
     """The ``weight`` from each vertex to each ``target``: its own community or a neighbour's."""
-    offered = placed.select("id", F.col("community").alias("target"), "volume")
-    return (
-        network.send(offered)
-        .unionByName(offered.withColumn("weight", F.lit(0)))
-        .groupBy("id", "target", "volume")
-        .agg(F.sum("weight").alias("weight"))
+    return offers.groupBy(*scope, "id", "strength", "target", "volume").agg(
+        F.zeroifnull(F.sum("weight")).alias("weight"), F.max("own").alias("stays")
     )
 
 
-def _moved(members: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataFrame:
+def _moved(offers: DataFrame, scope: list[str], total: int, sweep: int) -> DataFrame:
     """Move the vertices to their best communities, all at the same time.
 
     Neighbours could then swap communities for ever. So a move to a larger community is always made,
@@ -121,7 +127,7 @@ def _moved(members: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataF
     ``fit`` is a vertex's part of the modularity before the move, less the links inside the vertex,
     and a ``restless`` vertex had a better community than its own.
     """
-    stays = F.col("target") == F.col("community")
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / total)
     merit = gain + _TIE_BREAK * F.when(stays, 1).otherwise(_lot("target", sweep))
@@ -132,9 +138,9 @@ def _moved(members: DataFrame, ties: DataFrame, total: int, sweep: int) -> DataF
     own = F.struct(*(F.max(F.when(stays, F.col(name))).alias(name) for name in option))
     moves = (best > own) | (_lot("id", sweep) < (_SHARE_MOVING_DOWN if sweep else 0))
     return (
-        skew_join(ties, members.select("id", "strength", "community"), "id")
+        _ties(offers, scope)
         .withColumn("merit", merit)
-        .groupBy("id", "strength")
+        .groupBy(*scope, "id", "strength")
         .agg(
             F.when(moves, best).otherwise(own)["target"].alias("community"),
             (F.sum(F.when(stays, surplus)) / total).alias("fit"),
