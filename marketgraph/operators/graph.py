@@ -65,15 +65,15 @@ def newest_first(recency: str) -> list[Column]:
     return [F.desc_nulls_last(recency), F.asc_nulls_last("type"), F.desc_nulls_last("label")]
 
 
-def newest_vertices(sightings: DataFrame, recency: str) -> DataFrame:
+def newest_vertices(sightings: DataFrame, recency: str, scope: Sequence[str] = ()) -> DataFrame:
     """One vertex per id: the first of its sightings by :func:`newest_first`."""
-    variants = sightings.groupBy(*VERTEX_COLUMNS).agg(F.max(recency).alias(recency))
-    return first_per_group(variants, ["id"], newest_first(recency)).drop(recency)
+    variants = sightings.groupBy(*scope, *VERTEX_COLUMNS).agg(F.max(recency).alias(recency))
+    return first_per_group(variants, [*scope, "id"], newest_first(recency)).drop(recency)
 
 
-def vertices(events: DataFrame) -> DataFrame:
+def vertices(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The vertex table. Type and label come from the id's latest event."""
-    return newest_vertices(vertex_sightings(events, "event_time"), "event_time")
+    return newest_vertices(vertex_sightings(events, *scope, "event_time"), "event_time", scope)
 
 
 def user_edges(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -101,9 +101,9 @@ def edges(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return user_edges(events, scope).unionByName(seller_edges(events, scope))
 
 
-def graph_of(events: DataFrame) -> Graph:
-    """The graph of ``events``."""
-    return Graph(vertices(events), edges(events))
+def graph_of(events: DataFrame, scope: Sequence[str] = ()) -> Graph:
+    """The graph of ``events``, or a separate one for each value of the ``scope`` columns."""
+    return Graph(vertices(events, scope), edges(events, scope))
 
 
 def size_of(events: DataFrame) -> DataFrame:

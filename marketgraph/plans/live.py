@@ -41,7 +41,7 @@ def stream_graph_export(
     """
     job = GraphExport(output_folder(spark, output_dir) / "graph")
     with replay.workspace(spark, output_dir) as folder:
-        return job.run_replay(replay.archived_json(folder, data_dir, pacing))
+        return job.catch_up(replay.archived_json(folder, data_dir, pacing))
 
 
 def run_both_streams(

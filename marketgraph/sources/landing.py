@@ -1,6 +1,6 @@
 """The landing folder, where senders drop files of JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -41,13 +41,16 @@ def file_reader(spark: SparkSession, pacing: Pacing) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=pacing.files_per_batch, maxFileAge=age)
 
 
-def stream_events(spark: SparkSession, events_dir: str, pacing: Pacing = Pacing()) -> DataFrame:
+def stream_events(
+    spark: SparkSession, events_dir: str, pacing: Pacing = Pacing(), **of_file: Column
+) -> DataFrame:
     """The folder's well-formed events as a stream, oldest files first.
 
     A file is read once, so senders should write it elsewhere and move it in when it is complete.
+    ``of_file`` are further columns, made from the ``_metadata`` of an event's file.
     """
-    lines = file_reader(spark, pacing).text(events_dir, lineSep="\n")
-    return decode_events(lines, "value").where(~F.col("malformed")).select(*EVENT_FIELDS)
+    lines = file_reader(spark, pacing).text(events_dir, lineSep="\n").withColumns(of_file)
+    return decode_events(lines, "value").where(~F.col("malformed")).select(*EVENT_FIELDS, *of_file)
 
 
 def read_files(spark: SparkSession, events_dir: str) -> DataFrame:

@@ -34,6 +34,10 @@ ANY_ORDER = ()
 USUAL_BATCHES = 3
 LONGEST_BATCH = 1_000_000_000
 
+# A trigger has a fixed cost, so a job that can tell batches apart takes up to so many in one.
+BATCHES_PER_TRIGGER = 64
+BATCH_NUMBER = "batch_number"
+
 # How much of the stored table goes into one part, and so into one task.
 MIN_PART_BYTES = 512 << 10
 MAX_PART_BYTES = 128 << 20
@@ -77,6 +81,8 @@ class Replay:
         self._partitions = min(shuffle_partitions(spark), _tasks_for(spark, batch_bytes))
         width = min(batch_rows, _tasks_for(spark, batch_bytes * (_JSON_WEIGHT if as_json else 1)))
         n_parts = math.ceil(n_rows / batch_rows) * width
+        self._can_number = bool(as_json and order and pacing)
+        self._per_trigger = min(BATCHES_PER_TRIGGER, math.ceil(MAX_PART_BYTES / (batch_bytes or 1)))
 
         file_format = TEXT if as_json else PARQUET
         if not order:
@@ -121,6 +127,20 @@ class Replay:
         reader = landing.file_reader(self._spark, self.part_pacing)
         return reader.schema(self._schema).parquet(self.landing.path)
 
+    def land_numbered(self) -> DataFrame:
+        """Like :meth:`land`, but a trigger takes many whole batches and rows have their number.
+
+        That needs JSON that was counted out by a pacing. Other input comes one batch at a time.
+        """
+        one_by_one = self.land()
+        if not self._can_number:
+            return one_by_one
+        width = self.part_pacing.files_per_batch
+        part = F.regexp_extract("_metadata.file_name", _PART_NAME.pattern, 1).cast("bigint")
+        number = {BATCH_NUMBER: F.floor(part / width)}
+        pacing = replace(self.part_pacing, files_per_batch=width * self._per_trigger)
+        return landing.stream_events(self._spark, self.landing.path, pacing, **number)
+
     def sized(self) -> AbstractContextManager[None]:
         """Within a ``with`` block, start queries with as many partitions as suit a batch.
 

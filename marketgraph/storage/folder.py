@@ -119,6 +119,11 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made by :meth:`Folder.claim` in this run: the only kind that is ever removed."""
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move one of the folder's entries to the new path ``target``."""
+        if not self._files.rename((self / name)._location, target._location):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Delete the folder with its content."""
         self._files.delete(self._location, True)

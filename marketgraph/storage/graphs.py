@@ -1,5 +1,7 @@
 """Graphs published as the pair of CSV tables that the dashboard loads."""
 
+from collections.abc import Iterable
+
 from marketgraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.formats import CSV
@@ -20,6 +22,11 @@ class GraphExports:
         """Export a graph under the next number, or in place of export ``number``."""
         self._store.publish({"graph_vertices": graph.vertices, "graph_edges": graph.edges}, number)
 
+    def publish_each(self, graphs: Graph, column: str, numbers: Iterable[int]) -> None:
+        """Export several graphs, told apart by their number in ``column``, unless that is done."""
+        tables = {"graph_vertices": graphs.vertices, "graph_edges": graphs.edges}
+        self._store.publish_each(tables, column, numbers)
+
     def fold(self) -> None:
         """Fold older exports into Parquet, so that :meth:`combined` never has many to read."""
         self._store.fold()

@@ -13,6 +13,7 @@ batch delivery into exactly-once output. Readers never list the folder. It has o
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, count
@@ -79,6 +80,36 @@ class VersionedTables:
         self._point_at([new, *(version for version in versions if version.number != number)])
         return new
 
+    def publish_each(
+        self, tables: Mapping[str, DataFrame], column: str, numbers: Iterable[int]
+    ) -> None:
+        """Publish a version for each of ``numbers``, with the rows that have it in ``column``.
+
+        Each table is written in one pass, and the versions appear together. Numbers that have been
+        reached already are left as they are, so repeating a call changes nothing.
+        """
+        first = self.next_number()
+        due = [number for number in numbers if number >= first]
+        if not due:
+            return
+        draft = self.folder.claim(f"draft-{uuid.uuid4().hex}")
+        try:
+            names = {number: self._claim(number) for number in due}
+            for table in self._schemas:
+                rows = tables[table].select(*self._columns(table), column)
+                self._format.partitioned_by(column).write(rows, (draft / table).path)
+                written = set((draft / table).names())
+                for number, name in names.items():
+                    target = self._own[name] / table
+                    if f"{column}={number}" in written:
+                        draft.hand_over(f"{table}/{column}={number}", target)
+                    else:
+                        self._format.write(self.read(table, None), target.path)
+        finally:
+            draft.remove()
+        new = (Version(v, n, self._own[v].size_in_bytes(), False, {}) for n, v in names.items())
+        self._point_at([*new, *self.newest_first()])
+
     def newest_first(self) -> list[Version]:
         """The published versions."""
         if not (self.folder / POINTER).exists():
@@ -148,15 +179,22 @@ class VersionedTables:
     def _write(
         self, tables: Mapping[str, DataFrame], number: int, notes: Mapping[str, Any], folded: bool
     ) -> Version:
-        names = (f"{number:010d}.{attempt:03d}" for attempt in count(1))
-        name = next(name for name in names if not (self.folder / name).exists())
-        self._own[name] = target = self.folder.claim(name)
+        name = self._claim(number)
+        target = self._own[name]
         file_format = self._folded_format if folded else self._format
-        for table, schema in self._schemas.items():
-            columns = ("`" + column.replace("`", "``") + "`" for column in schema.names)
-            file_format.write(tables[table].select(*columns), (target / table).path)
+        for table in self._schemas:
+            file_format.write(tables[table].select(*self._columns(table)), (target / table).path)
         return Version(name, number, target.size_in_bytes(), folded, notes)
 
+    def _claim(self, number: int) -> str:
+        names = (f"{number:010d}.{attempt:03d}" for attempt in count(1))
+        name = next(name for name in names if not (self.folder / name).exists())
+        self._own[name] = self.folder.claim(name)
+        return name
+
+    def _columns(self, table: str) -> list[str]:
+        return ["`" + column.replace("`", "``") + "`" for column in self._schemas[table].names]
+
     def _point_at(self, versions: list[Version]) -> None:
         listed = [vars(version) for version in sorted(versions, key=lambda v: -v.number)]
         pointer = {"current": listed[0]["name"] if listed else None, "versions": listed}

@@ -9,6 +9,7 @@ from marketgraph.balanced.skew import first_per_group, skew_join
 from marketgraph.functions.times import DAY, plus_seconds
 from marketgraph.operators import graph
 from marketgraph.schema import EDGE_COLUMNS, EDGE_SCHEMA, Graph
+from marketgraph.sources.replay import BATCH_NUMBER, Replay
 from marketgraph.storage.folder import Folder
 from marketgraph.storage.graphs import GraphExports
 from marketgraph.storage.scratch import cached, materialize, scratch_scope
@@ -36,8 +37,15 @@ class GraphExport(StreamJob):
         # Batches would count from 0 again, and their exports would hide behind the older ones.
         if not self.checkpoint.names() and not self.exports.is_empty():
             raise ValueError(f"{self.folder.path} has exports but no checkpoint; use a new folder")
+        if BATCH_NUMBER in stream.columns:
+            return for_each_batch(stream.select(BATCH_NUMBER, *self.columns), self.export_batches)
         return for_each_batch(stream.select(*self.columns), self.export_batch)
 
+    def catch_up(self, replay: Replay) -> DataFrame:
+        """Publish the same exports as :meth:`run_replay`, working on many batches at a time."""
+        self.run(replay.land_numbered(), replay.pacing)
+        return self.result()
+
     def export_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the graph of one batch."""
         with cached(batch):
@@ -45,6 +53,14 @@ class GraphExport(StreamJob):
                 self.exports.publish(graph.graph_of(batch), batch_id)
         self.exports.fold()
 
+    def export_batches(self, batches: DataFrame, _trigger_id: int) -> None:
+        """Publish the graph of each of a few numbered batches."""
+        with cached(batches):
+            filled = graph.mentioned_ids(batches, BATCH_NUMBER).select(BATCH_NUMBER).distinct()
+            graphs = graph.graph_of(batches, [BATCH_NUMBER])
+            self.exports.publish_each(graphs, BATCH_NUMBER, [row[0] for row in filled.collect()])
+        self.exports.fold()
+
     def cumulative(self) -> Graph:
         """All published batches as one graph, with one vertex per id and weighted edges."""
         combined = self.exports.combined()
