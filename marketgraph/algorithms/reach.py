@@ -3,10 +3,11 @@
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph.algorithms import outskirts
+from marketgraph.algorithms.blocks import open_blocks
 from marketgraph.algorithms.frontier import BucketedArcs
 from marketgraph.algorithms.network import Network, both_ways
 from marketgraph.balanced.skew import skew_join
@@ -15,6 +16,9 @@ from marketgraph.storage.scratch import checkpoint, materialize, scratch_folder
 # 2**9 HyperLogLog registers: about 300 bytes per vertex, with a standard error of 4.6%.
 _SKETCH_BITS = 9
 
+# Up to so many arcs, a sketch is sent along each. Beyond, laying the graph out in blocks pays off.
+PLAIN_SKETCH_ARCS = 1_000_000
+
 _ONE_HOP_ON = ("landmark_id", "neighbour", "hops + 1")
 
 
@@ -87,8 +91,11 @@ def neighbourhood_sizes(network: Network) -> DataFrame:
     """Estimates of the vertices ``within_2`` and ``within_3`` hops of each, itself included.
 
     Every vertex holds a fixed-size sketch of its surroundings and, once per hop, merges in those of
-    its neighbours (Boldi, Rosa and Vigna, "HyperANF", 2011).
+    its neighbours (Boldi, Rosa and Vigna, "HyperANF", 2011). Within its error, an estimate
+    depends on the order of the merges, and so on how the graph is spread over the tasks.
     """
+    if network.n_arcs > PLAIN_SKETCH_ARCS:
+        return _sizes_by_blocks(network)
     itself = network.vertices.withColumn("neighbour", F.col("id"))
     sketch = F.hll_sketch_agg(F.xxhash64("neighbour"), _SKETCH_BITS).alias("sketch")
     sketches = (
@@ -110,3 +117,25 @@ def neighbourhood_sizes(network: Network) -> DataFrame:
         )
         sizes.append(name)
     return materialize(sketches.select("id", *sizes))
+
+
+def _sizes_by_blocks(network: Network) -> DataFrame:
+    def sketch_of(vertex: Column) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(vertex), _SKETCH_BITS)
+
+    def widened(gathered: DataFrame) -> DataFrame:
+        for part in ("from_lighter", "from_heavier"):
+            merged = F.coalesce(F.hll_union("sketch", part), "sketch")
+            gathered = gathered.withColumn("sketch", merged).drop(part)
+        return gathered
+
+    with open_blocks(network) as blocks:
+        itself = blocks.vertices.groupBy("block", "id").agg(sketch_of(F.col("id")).alias("sketch"))
+        nearest = blocks.gather_ids(sketch_of, F.hll_union_agg)
+        sketches = widened(nearest.join(itself.hint("merge"), ["block", "id"]))
+        at_least = F.col("degree") + 1
+        for name in ("within_2", "within_3"):
+            sketches = widened(blocks.gather(sketches, "sketch", F.hll_union_agg))
+            size = F.greatest(F.hll_sketch_estimate("sketch"), at_least)
+            sketches, at_least = sketches.withColumn(name, size), F.col(name)
+        return materialize(sketches.select("id", "within_2", "within_3"))
