@@ -9,6 +9,8 @@ user's best products are found, exactly, by reading a short way down a few share
 ever scored against the whole catalogue.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ _NICHE_PRIOR = 5
 # The lists are joined in pages, which spreads a user who has seen most of one over many tasks.
 _PAGE = 16
 
+# The greatest number of candidates that one task should weigh up.
+TASK_CANDIDATES = 1_000_000
+
 
 def recommend(events: DataFrame, limit: int = 10, sweeps: int = 2) -> DataFrame:
     """For every user in ``events``, the ``limit`` best products they have not interacted with."""
@@ -41,15 +46,22 @@ def recommend(events: DataFrame, limit: int = 10, sweeps: int = 2) -> DataFrame:
         exact_sum(F.col("weight")).alias("user_weight"), F.sum("n_seen").alias("n_seen")
     )
     niche_sizes = products.groupBy("niche").agg(F.sum("audience").alias("niche_audience"))
-    tastes = skew_join(skew_join(by_niche, users.drop("n_seen"), "user_id"), niche_sizes, "niche")
+    shares = skew_join(by_niche, users.drop("n_seen"), "user_id")
+    tastes = materialize(skew_join(shares, niche_sizes, "niche"))
+
+    # Reading down the lists multiplies the rows, which Spark does not foresee when it sizes tasks.
+    # So the candidates are dealt out by their greatest possible number before any task holds them.
+    n_pairs, cores = interest.count(), events.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(2 * (n_pairs + limit * tastes.count()) / TASK_CANDIDATES))
 
-    overall = F.col("audience") / max(interest.count(), 1)
+    overall = F.col("audience") / max(n_pairs, 1)
     in_niche = F.col("audience") / (F.col("niche_audience") + _NICHE_PRIOR)
     personal = F.col("weight") / F.col("user_weight") * in_niche + overall
     candidates = (
         _read_down(tastes, products, ["niche"], limit)
         .select(*_PAIR, personal.alias("score"))
         .union(_read_down(users, products, [], limit).select(*_PAIR, overall))
+        .repartition(n_tasks, *_PAIR)
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
         .join(interest, _PAIR, "left_anti")
@@ -88,7 +100,7 @@ def _read_down(readers: DataFrame, products: DataFrame, keys: list[str], limit:
     """Pair each reader with the top of their list, far enough to hold ``limit`` unseen products."""
     minus_audience = (-F.col("audience")).alias("minus_audience")
     listed = products.select(*keys, "product_id", "audience", minus_audience)
-    ranked = with_row_number(listed, keys, ["minus_audience", "product_id"], "rank")
+    ranked = materialize(with_row_number(listed, keys, ["minus_audience", "product_id"], "rank"))
     depth = F.col("n_seen") + limit
     pages = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE)))
     return salted_join(
