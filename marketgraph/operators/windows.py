@@ -1,12 +1,13 @@
 """Action counts per sliding window of event time."""
 
+import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketgraph.functions.events import is_action
+from marketgraph.functions.events import is_action, present
 from marketgraph.functions.times import (
     DAY,
     HEAD_START,
@@ -42,22 +43,66 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
-def action_counts(events: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+def action_counts(
+    events: DataFrame, windowing: Windowing = Windowing(), by: Sequence[str] = (), **peaks: Column
+) -> DataFrame:
     """The ``event_count`` per window and action, from a table or a stream.
 
-    Null and unknown actions are groups of their own; events without a time count nowhere.
+    Null and unknown actions are groups of their own; events without a time count nowhere. Groups
+    can be split ``by`` further columns, and come with their greatest value of each of ``peaks``.
     """
+    events = events.withColumns(peaks)
+    greatest = [F.max(name).alias(name) for name in peaks]
     if events.isStreaming:
         panes = events.withColumn("count", F.lit(1))
     else:
         # A table is first counted in panes that no window boundary cuts, so that it is these few
         # counts, and not the events, that are copied into the overlapping windows.
         pane = slot_start("event_time", math.gcd(windowing.window_seconds, windowing.slide_seconds))
-        panes = events.groupBy(pane.alias("event_time"), "action_type").count()
+        in_panes = events.groupBy(pane.alias("event_time"), "action_type", *by)
+        panes = in_panes.agg(F.count("*").alias("count"), *greatest)
+    return (
+        panes.groupBy(sliding_window(windowing), "action_type", *by)
+        .agg(F.sum("count").alias("event_count"), *greatest)
+        .select(*window_bounds(), "action_type", *by, "event_count", *peaks)
+    )
+
+
+def counts_by_batch(events: DataFrame, windowing: Windowing, batch: str) -> DataFrame:
+    """The action counts of each numbered ``batch``, and under a null number their totals.
+
+    ``reach`` is how many whole seconds after the window's start the newest event happened.
+    """
+    twice = events.withColumn(batch, F.explode(F.array(batch, F.lit(None))))
+    counts = action_counts(twice, windowing, [batch], reach=F.unix_seconds("event_time"))
+    return counts.withColumn("reach", F.col("reach") - F.unix_seconds("window_start"))
+
+
+def newest_by_batch(counts: DataFrame, batch: str) -> DataFrame:
+    """From :func:`counts_by_batch`, the epoch second of each batch's ``newest`` event."""
+    newest = F.max(F.unix_seconds("window_start") + F.col("reach")).alias("newest")
+    return counts.where(present(batch)).groupBy(batch).agg(newest)
+
+
+def updates_by_batch(counts: DataFrame, batch: str, watermarks: Mapping[int, int]) -> DataFrame:
+    """From :func:`counts_by_batch`, the totals that each batch changed, as it left them.
+
+    A batch changes no window that ends by its watermark, an epoch second, if it has one. A window
+    that is still open has missed no event, so its count is the total less that of later batches.
+    """
+    count = F.col("event_count")
+    total_and_later = (
+        Window.partitionBy(*COUNTS_KEYS)
+        .orderBy(F.desc_nulls_first(batch))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    so_far = F.sum(F.when(present(batch), -count).otherwise(count)).over(total_and_later)
+    watermark = F.from_json(F.lit(json.dumps(watermarks)), "map<string, bigint>")
+    is_closed = F.unix_seconds("window_end") <= watermark[F.col(batch).cast("string")]
     return (
-        panes.groupBy(sliding_window(windowing), "action_type")
-        .agg(F.sum("count").alias("event_count"))
-        .select(*window_bounds(), "action_type", "event_count")
+        counts.withColumn("event_count", so_far)
+        .where(present(batch) & ~is_closed.eqNullSafe(True))
+        .drop("reach")
     )
 
 

@@ -58,7 +58,8 @@ class Replay:
     ``as_json`` the only column is JSON text, which goes through the live feed's reader. Batches
     follow back to back. Without an ``order`` nothing is shuffled, and a batch may be shorter than
     the ``pacing`` allows. A job whose result does not depend on the batches can leave the pacing
-    out, which saves numbering the rows.
+    out, which saves numbering the rows. Batches that will be taken ``in_bulk``, many to a trigger,
+    occupy the cores together and are packed into fewer parts.
     """
 
     def __init__(
@@ -70,6 +71,7 @@ class Replay:
         columns: Sequence[Column | str],
         as_json: bool = False,
         pacing: Pacing | None = None,
+        in_bulk: bool = False,
     ) -> None:
         self._spark = spark = folder.spark
         source, rows = tables.location(spark, data_dir, table), tables.read(spark, data_dir, table)
@@ -79,10 +81,13 @@ class Replay:
         batch_rows = min(self.pacing.files_per_batch, n_rows)
         batch_bytes = n_bytes * batch_rows // n_rows
         self._partitions = min(shuffle_partitions(spark), _tasks_for(spark, batch_bytes))
-        width = min(batch_rows, _tasks_for(spark, batch_bytes * (_JSON_WEIGHT if as_json else 1)))
-        n_parts = math.ceil(n_rows / batch_rows) * width
         self._can_number = bool(as_json and order and pacing)
         self._per_trigger = min(BATCHES_PER_TRIGGER, math.ceil(MAX_PART_BYTES / (batch_bytes or 1)))
+        n_batches = math.ceil(n_rows / batch_rows)
+        together = min(n_batches, self._per_trigger) if in_bulk and self._can_number else 1
+        n_tasks = _tasks_for(spark, together * batch_bytes * (_JSON_WEIGHT if as_json else 1))
+        width = min(batch_rows, math.ceil(n_tasks / together))
+        n_parts = n_batches * width
 
         file_format = TEXT if as_json else PARQUET
         if not order:
@@ -180,7 +185,8 @@ def history_as_json(folder: Folder, data_dir: str, pacing: Pacing | None = None)
 def archived_json(folder: Folder, data_dir: str, pacing: Pacing | None = None) -> Replay:
     """The archived landing folder as raw text, with the files of a batch packed together."""
     text = F.coalesce("content", F.lit("")).alias("text")
-    return Replay(folder, data_dir, "event_files", FILE_ORDER, [text], as_json=True, pacing=pacing)
+    options = {"as_json": True, "pacing": pacing, "in_bulk": True}
+    return Replay(folder, data_dir, "event_files", FILE_ORDER, [text], **options)
 
 
 def _tasks_for(spark: SparkSession, n_bytes: int) -> int:

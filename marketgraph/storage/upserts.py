@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph.storage.folder import Folder
-from marketgraph.storage.versions import VersionedTables
+from marketgraph.storage.versions import Version, VersionedTables
 
 
 class UpsertTable:
@@ -26,23 +26,32 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and replace those of known keys."""
-        number = self._store.next_number()
-        stamped = rows.withColumn("_version", F.lit(number).cast("bigint"))
-        self._store.publish({"rows": stamped}, number)
+        self.upsert_in_turns(rows, F.lit(0), 1)
+
+    def upsert_in_turns(self, rows: DataFrame, turn: Column, n_turns: int) -> None:
+        """Do ``n_turns`` upserts in one write. ``turn`` says, from 0, which one a row is in."""
+        first = self._store.next_number()
+        stamped = rows.withColumn("_version", turn.cast("bigint") + first)
+        self._store.publish({"rows": stamped}, first + n_turns - 1)
         self._store.fold(self._newest, self._compact_after)
 
     def current(self) -> DataFrame:
         """The table as it stands."""
         versions = self._store.newest_first()
         rows = self._store.read_all("rows", versions)
-        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
+        return (self._newest(rows) if _may_overlap(versions) else rows).drop("_version")
 
     def compact(self) -> None:
         """Fold base and updates into one version that holds every current row."""
         versions = self._store.newest_first()
-        if len(versions) > 1:
+        if _may_overlap(versions):
             self._store.merge(versions, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _may_overlap(versions: list[Version]) -> bool:
+    """Whether several upserts are still unmerged. A version has the number of its last one."""
+    return len(versions) > 1 or any(v.number > 0 and not v.folded for v in versions)

@@ -1,5 +1,8 @@
 """Live counts per sliding window. Spark forgets a window once the lateness bound has passed it."""
 
+from functools import partial
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +12,14 @@ from marketgraph.functions.times import sliding_window
 from marketgraph.operators import windows
 from marketgraph.operators.sketches import user_sketch
 from marketgraph.settings import Windowing
+from marketgraph.sources.replay import BATCH_NUMBER, Replay
 from marketgraph.storage.folder import Folder
-from marketgraph.streaming.job import AppendJob, UpsertJob
+from marketgraph.storage.scratch import cached
+from marketgraph.storage.versions import VersionedTables
+from marketgraph.streaming.job import AppendJob, UpsertJob, for_each_batch
+
+# In a live stream, an event makes others late only from the second batch after its own.
+_WATERMARK_LAG = 2
 
 
 class ActionCounts(UpsertJob):
@@ -30,18 +39,65 @@ class ActionCounts(UpsertJob):
     ) -> None:
         super().__init__(folder, checkpoint)
         self._windowing = windowing
+        self._clocks = VersionedTables(self.checkpoint / "clocks", {})
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return windows.within_lateness_bound(stream, self._windowing, windows.action_counts)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self._refresh_view()
-        return super().writer(stream)
+        if BATCH_NUMBER not in stream.columns:
+            return super().writer(stream)
+        self._clocks.folder.create()
+        by_batch = partial(windows.counts_by_batch, batch=BATCH_NUMBER)
+        counts = windows.within_lateness_bound(stream, self._windowing, by_batch)
+        return for_each_batch(counts, self.store_batches, "update")
+
+    def catch_up(self, replay: Replay) -> DataFrame:
+        """Write the same updates as :meth:`run_replay`, working on many batches at a time.
+
+        The two keep different state, so a job that was begun batch by batch goes on that way.
+        """
+        if self.checkpoint.names() and not self._clocks.folder.exists():
+            return self.run_replay(replay)
+        self.run(replay.land_numbered(), replay.pacing)
+        return self.result()
 
     def store(self, changed: DataFrame) -> None:
         super().store(changed)
         self._refresh_view()
 
+    def store_batches(self, counts: DataFrame, trigger_id: int) -> None:
+        """Write the groups that each of a few numbered batches changed.
+
+        Spark's watermark moves only between triggers, so each batch is held to one of its own.
+        """
+        with cached(counts):
+            newest = dict(windows.newest_by_batch(counts, BATCH_NUMBER).collect())
+            if not newest:
+                return
+            watermarks = self._advance_clock(newest, trigger_id)
+            changed = windows.updates_by_batch(counts, BATCH_NUMBER, watermarks)
+            first, last = min(newest), max(newest)
+            self.table.upsert_in_turns(changed, F.col(BATCH_NUMBER) - first, last - first + 1)
+        self._refresh_view()
+
+    def _advance_clock(self, newest: dict[int, int], trigger_id: int) -> dict[int, int]:
+        """Record the ``newest`` second of each of a trigger's batches; return their watermarks."""
+        earlier = self._clocks.latest(before=trigger_id)
+        carried = earlier.notes["clock"] if earlier else []
+        numbers, seconds = zip(*carried, *sorted(newest.items()))
+        clock = list(zip(numbers, accumulate(seconds, max)))
+        self._clocks.publish({}, trigger_id, {"clock": clock[-_WATERMARK_LAG:]})
+        if earlier:
+            # Until Spark has recorded this trigger as done, a replay may need the clock before it.
+            self._clocks.retire(before=earlier.number)
+        return {
+            batch: max(seen) - self._windowing.lateness_seconds
+            for batch in newest
+            if (seen := [second for number, second in clock if number <= batch - _WATERMARK_LAG])
+        }
+
     def _refresh_view(self) -> None:
         self.result().createOrReplaceTempView(self.view_name)
 

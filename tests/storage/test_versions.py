@@ -71,6 +71,17 @@ def test_the_last_upsert_of_a_key_wins_across_compactions(spark, folder):
     assert len(set(folder.names()) - {POINTER}) < 6
 
 
+def test_the_last_turn_wins_within_one_write(spark, folder):
+    table = UpsertTable(folder, "key bigint, id bigint", ["key"])
+    rows = spark.range(5).withColumn("key", F.col("id") % 2)
+    table.upsert_in_turns(rows, F.col("id"), 5)
+    assert_same_rows(rows_of(table.current()), [(0, 4), (1, 3)])
+    table.compact()
+    assert spark.read.parquet(*table.current().inputFiles()).count() == 2
+    table.upsert(rows.where("id = 0"))
+    assert_same_rows(rows_of(table.current()), [(0, 0), (1, 3)])
+
+
 def test_small_upserts_never_rewrite_a_large_base(spark, folder):
     table = UpsertTable(folder, "id bigint, value bigint", ["id"], compact_after=2)
     table.upsert(spark.range(50_000).withColumn("value", F.xxhash64("id")))

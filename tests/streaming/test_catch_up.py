@@ -1,15 +1,17 @@
-"""A backlog is exported batch by batch, but in few triggers. Broken lines are made up."""
+"""A backlog is exported and counted batch by batch, in few triggers. Broken lines are made up."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketgraph.plans.live import stream_graph_export
-from marketgraph.settings import Pacing
+from marketgraph.plans.live import stream_action_counts, stream_graph_export
+from marketgraph.settings import Pacing, Windowing
 from marketgraph.sources import replay
 from marketgraph.storage import versions
+from marketgraph.streaming.counts import ActionCounts
 from marketgraph.streaming.graphs import GraphExport
 from tests.support.marketplace import as_json, at, event, write_tables
 from tests.support.tables import assert_same_rows, rows_of
@@ -32,6 +34,26 @@ def exports_in(folder: Path):
     return exports
 
 
+def unruly_files(start=0):
+    """Events out of order, on and just short of the lateness bound, and batches without any."""
+    pick = random.Random(0).choice
+
+    def line(n):
+        seconds = start + 30 * (n // 3 + pick([-4, -3, -2, -1, 0, 1])) + pick([0, 9.999999, 10])
+        return as_json(event(seconds, pick(["VUES", "AIME", None])))
+
+    texts = ["\n".join(line(n) for _ in range(3)) for n in range(20)]
+    return [None, "{}", *texts[:8], "not JSON", "", *texts[8:14], *[None] * 6, *texts[14:]]
+
+
+def updates_in(spark, folder: Path):
+    """The counts that were written, for each batch that changed any."""
+    updates = {}
+    for *row, version in rows_of(spark.read.parquet(*map(str, folder.glob("0*/rows")))):
+        updates.setdefault(version, []).append(row)
+    return [sorted(updates[version], key=repr) for version in sorted(updates)]
+
+
 def test_one_trigger_publishes_what_a_trigger_per_batch_does(spark, folder, tmp_path):
     texts = [as_json(event(-n, user_city=town)) for n, town in enumerate(["a", "b", "", None])]
     texts += ["not JSON", None, as_json(event(product_id=None)), "{}", as_json(event(9, "ACHAT"))]
@@ -65,3 +87,61 @@ def test_a_repeated_trigger_publishes_nothing_twice(folder, tmp_path, monkeypatc
     recovered.catch_up(feed)
     assert rows_of(recovered.cumulative().edges) == [("usr_1", "prod_1", "VUES", 9)]
     assert recovered.exports.current().edges.count() == 1
+
+
+def test_windows_close_between_the_batches_of_one_trigger(spark, tmp_path):
+    events = [event(70), event(10, "just in time"), event(50, "late"), event(10, "lost")]
+    data_dir = archive(tmp_path, map(as_json, events))
+    counts = stream_action_counts(spark, data_dir, str(tmp_path / "out"), Pacing(1))
+
+    counted = [(30, "VUES"), (60, "VUES"), (-30, "just in time"), (0, "just in time"), (30, "late")]
+    expected = [(at(start), at(start + 60), action, 1) for start, action in counted]
+    assert_same_rows(rows_of(counts), expected)
+    assert_same_rows(rows_of(spark.table("action_counts")), expected)
+    # One trigger counts, and one without input forgets the closed windows.
+    assert len(list(tmp_path.glob("out/action_counts/_checkpoint/commits/[0-9]*"))) == 2
+
+
+@pytest.mark.parametrize("windowing, start", [(Windowing(), 0), (Windowing(50, 20, 0), -3e9)])
+def test_each_batch_updates_the_same_counts_however_many_share_a_trigger(
+    spark, folder, tmp_path, monkeypatch, windowing, start
+):
+    data_dir = archive(tmp_path, unruly_files(start))
+    feed = replay.archived_json(folder / "replay", data_dir, Pacing(2))
+    expected = rows_of(ActionCounts(folder / "singly", windowing=windowing).run_replay(feed))
+
+    for n_batches in (2, 3, 64):
+        monkeypatch.setattr(replay, "BATCHES_PER_TRIGGER", n_batches)
+        feed = replay.archived_json(folder / "replay", data_dir, Pacing(2))
+        job = ActionCounts(folder / str(n_batches), windowing=windowing)
+        assert_same_rows(rows_of(job.catch_up(feed)), expected)
+        assert updates_in(spark, Path(job.folder.path)) == updates_in(spark, tmp_path / "singly")
+
+
+def test_counting_a_backlog_can_be_interrupted(folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "BATCHES_PER_TRIGGER", 3)
+    feed = replay.archived_json(folder / "replay", archive(tmp_path, unruly_files()), Pacing(3))
+    expected = rows_of(ActionCounts(folder / "whole").run_replay(feed))
+
+    class Interrupted(ActionCounts):
+        def store(self, changed):
+            super().store(changed)
+            raise OSError("power cut")
+
+        def store_batches(self, counts, trigger_id):
+            super().store_batches(counts, trigger_id)
+            if trigger_id == 1:
+                raise OSError("power cut")
+
+    for begin in (Interrupted.catch_up, Interrupted.run_replay):
+        output = folder / begin.__name__
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            begin(Interrupted(output), feed)
+        assert_same_rows(rows_of(ActionCounts(output).catch_up(feed)), expected)
+
+
+def test_batches_that_fill_the_cores_together_are_not_split(spark, folder, tmp_path):
+    n_batches = max(2, spark.sparkContext.defaultParallelism)
+    data_dir = archive(tmp_path, [as_json(event())] * 4 * n_batches)
+    feed = replay.archived_json(folder / "replay", data_dir, Pacing(4))
+    assert (feed.n_batches, feed.part_pacing.files_per_batch) == (n_batches, 1)
